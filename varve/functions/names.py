@@ -16,9 +16,19 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def text_sql(text: str) -> str:
+    """Any text as a SQL constant. Hex digits need no escaping, whatever the parser's settings."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+def any_null_sql(names: Iterable[str]) -> str:
+    """The SQL condition that at least one of the named columns is null."""
+    return " OR ".join(f"{quoted(name)} IS NULL" for name in names)
+
+
 def any_null(names: Iterable[str]) -> Column:
     """Whether at least one of the named columns is null."""
-    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in names))
+    return F.expr(any_null_sql(names))
 
 
 def same_values(left: str, right: str, names: Iterable[str]) -> Column:

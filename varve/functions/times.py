@@ -17,8 +17,10 @@ def instant_sql(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
-def instant(moment: datetime | Column) -> Column:
+def instant(moment: datetime | Column | None) -> Column:
     """A moment as a column. ``lit`` would read it in the machine's zone."""
+    if moment is None:
+        return F.lit(None).cast("timestamp_ntz")
     return F.expr(instant_sql(moment)) if isinstance(moment, datetime) else moment
 
 

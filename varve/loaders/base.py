@@ -86,7 +86,7 @@ class Loader(ABC):
         self.log = warehouse.log
         self.spec = spec
         self.schema = spec.stored_schema(self.bookkeeping)
-        self.table = warehouse.table(spec.name, self._file_schema())
+        self.table = warehouse.table(spec.name, self._file_schema(), spec.keys)
         self.severities = {
             **(UNKNOWN_MEMBER_CHECK if spec.unknown_member else {}),
             **self.default_severities,
@@ -222,6 +222,7 @@ class Loader(ABC):
             self.table.discard_unused()
             raise
         self.log.append(name, context, result.status, **entry)
+        self.table.discard_unused()
         return result
 
     def _load(
@@ -259,7 +260,7 @@ class Loader(ABC):
             return None, 0
         folder = (self.table.folder / "rejects").fresh()
         stamped = rows.withColumn("dw_session_no", F.lit(context.session_no))
-        counted, observation = measured(stamped, count=F.expr("count(*)"))
+        counted, observation = measured(stamped, count="count(*)")
         counted.write.parquet(folder.path)
         return f"rejects/{folder.name}", observation.get["count"]
 

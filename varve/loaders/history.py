@@ -145,7 +145,7 @@ class HistoryLoader(KeyedLoader):
         """The deleted version of a key that has come back."""
         return stored(LAST_CLOSED)
 
-    def _more_figures(self, context: LoadContext) -> dict[str, Column]:
+    def _more_figures(self, context: LoadContext) -> dict[str, str]:
         versions = [f"_{part}" for part in (*self.rewritten, *self.appended)]
         return grouped_history_figures(versions, self._effective_at(context))
 
@@ -194,7 +194,7 @@ class HistoryLoader(KeyedLoader):
             rows = rows.withColumn(key, F.coalesce(key, next_key(base.highest_key)))
         parts = (*self.rewritten, *self.appended)
         rows = self._to_files(rows.withColumn(PART, part))
-        return self.table.write(rows, base, parts, (), key, spec.cluster_by)
+        return self.table.write(rows, base, parts, key=key, cluster_by=spec.cluster_by)
 
     def _completed(self, history: DataFrame, context: LoadContext) -> DataFrame:
         spec = self.spec

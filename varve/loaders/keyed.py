@@ -1,4 +1,4 @@
-"""The merge that most loaders share: one shuffle brings each key's staged and stored rows together.
+"""The merge that most loaders share: one shuffle brings a key's staged and stored rows together.
 
 A key has at most one row in each part that a load can change. So one aggregation picks the batch's
 winning row, pre-aggregating hot keys, and pairs it with the stored rows. What becomes of them is a
@@ -6,19 +6,22 @@ projection, and the checks are measured on its output as it streams to the files
 """
 
 from abc import abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
+from decimal import Decimal, localcontext
 from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from varve.context import LoadContext, LoadType
-from varve.functions.names import any_null, quoted, same_values
+from varve.functions.names import any_null_sql, quoted, same_values, text_sql
 from varve.functions.times import instant_sql
 from varve.layout import UNKNOWN_KEY
 from varve.loaders.base import Draft, Loader
+from varve.loaders.patching import SmallBatch, small_batch
 from varve.operators.changes import change_type
 from varve.operators.rows import stack
 from varve.operators.surrogate_keys import next_key
@@ -54,6 +57,15 @@ def fresh_key() -> Column:
     return next_key(load_value("highest_key"))
 
 
+def stamp() -> dict[str, Column]:
+    """The audit columns of the running load."""
+    return {
+        "dw_session_no": load_value("session_no"),
+        "dw_package_name": load_value("package_name"),
+        "dw_update_date": load_value("now"),
+    }
+
+
 def amended(row: Column, **values: Column) -> Column:
     """A stored row with some values replaced."""
     for name, value in values.items():
@@ -65,7 +77,7 @@ class KeyedLoader(Loader):
     """A loader whose subclasses only say what each part holds for a key after the load.
 
     Attributes:
-        rewritten: The parts that a load can change. They are read and written anew.
+        rewritten: The parts that a load can change. They are written anew, or patched.
         appended: The parts that only grow. Their stored rows are neither read nor rewritten.
         transient: The parts that describe only the last load. They are replaced unread.
     """
@@ -75,100 +87,119 @@ class KeyedLoader(Loader):
     transient: ClassVar[tuple[str, ...]] = ()
 
     def current(self) -> DataFrame:
-        """The live rows. No other files are opened."""
+        """The live rows, without opening the files of older ones."""
         return self.table.read(CURRENT)
 
+    def row_counts(self) -> dict[str, int]:
+        """The published rows in each part, as counted by the last load."""
+        snapshot = self.table.latest()
+        totals = snapshot.load.get("totals", {})
+        parts = (*self.rewritten, *self.appended)
+        return {part: int(totals.get(f"{part}_rows", snapshot.row_count(part))) for part in parts}
+
     @abstractmethod
     def _next_rows(self) -> dict[str, Column]:
         """Per part, the key's row after the load (for appended parts: the row added), or null."""
 
     def _new_row(self, **bookkeeping: Column) -> Column:
-        """A row of the staged values, hashed and stamped, that gets a new surrogate key."""
+        """A row of the staged values, hashed and stamped, under a new surrogate key."""
         spec = self.spec
-        values = {name: F.col("_staged")[name] for name in spec.values}
+        values = {name: F.col(f"_staged.{quoted(name)}") for name in spec.values}
         values["dw_hash"] = self._row_hash(values | {key: F.col(key) for key in spec.keys})
-        values |= {spec.surrogate_key: fresh_key(), **self._stamp(), **bookkeeping}
-        return F.struct(*[values[name].alias(name) for name in self._row_fields])
+        values |= {spec.surrogate_key: fresh_key(), **stamp(), **bookkeeping}
+        return F.struct(*[values[name].alias(name) for name in self._row_type.names])
 
-    def _stamp(self) -> dict[str, Column]:
-        """The audit columns of the running load."""
-        return {
-            "dw_session_no": load_value("session_no"),
-            "dw_package_name": load_value("package_name"),
-            "dw_update_date": load_value("now"),
-        }
+    def _is_unchanged(self) -> Column:
+        """Whether the staged row leaves the key's current row as it is."""
+        return same_values("_staged", f"_{CURRENT}", self.spec.tracked)
 
     def _effective_at(self, context: LoadContext) -> datetime:
+        """The time that the table records for a load."""
         return context.effective_at
 
     def _unknown_bookkeeping(self) -> Mapping[str, Column]:
         """The unknown row's values in bookkeeping columns of this loader's own."""
         return {}
 
-    def _more_figures(self, context: LoadContext) -> dict[str, Column]:
-        """Aggregates over the keys' next rows, for checks of this loader's own."""
+    def _more_figures(self, context: LoadContext) -> dict[str, str]:
+        """SQL aggregates over the keys' next rows, for checks of this loader's own."""
         return {}
 
-    def _stored_rows(self, base: Snapshot, context: LoadContext) -> dict[str, DataFrame]:
-        """The rows that take part in the merge, by part."""
-        if not base.paths(CURRENT) and self.spec.unknown_member:
-            own = self._unknown_bookkeeping()
-            return {CURRENT: unknown_row(self.spark, self.spec, self.schema, context, own)}
-        parts = [part for part in self.rewritten if base.paths(part)]
-        return {part: self._from_files(self.table.read(part, snapshot=base)) for part in parts}
-
     def _from_files(self, rows: DataFrame) -> DataFrame:
+        """Stored rows in the columns of ``schema``, for a loader whose files have others."""
         return rows
 
     def _to_files(self, rows: DataFrame) -> DataFrame:
+        """The reverse of ``_from_files``."""
         return rows
 
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
-        spec = self.spec
-        paired = self._pair(batch, self._stored_rows(base, context))
-        merged = (
-            paired.withColumn("_load", self._parameters(context, base))
-            .withColumn("_change", self._change)
-            .select(*self._outcome)
-        )
-        figures = {**self._figures, **self._more_figures(context)}
-        merged, observation = measured(merged, **figures, **self._totals)
-
+        # A patch carries the totals forward, so it needs a base that has them.
+        has_totals = self._totals.keys() <= base.load.get("totals", {}).keys()
+        small = small_batch(batch, context, base, self.rewritten) if has_totals else None
+        sides = [self._staged_side(batch), *self._stored_sides(context, base, small)]
+        paired = stack(sides).groupBy(*self._keys).agg(*self._pairing)
+        if small:
+            paired = paired.where("_copies > 0 OR _is_patched")
+        paired = paired.select(*self._visible, self._parameters(context, base))
+        if small:
+            paired, before = measured(paired, **self._totals)
+
+        figures = self._figures | self._more_figures(context)
+        merged = paired.withColumn("_change", self._change).select(*self._outcome)
+        merged, after = measured(merged, **figures, **self._totals)
         parts = (*self.rewritten, *self.appended, *self.transient)
-        slots = ", ".join(f"struct('{part}' AS {PART}, _{part} AS _row)" for part in parts)
-        keys = list(map(quoted, spec.keys))
-        rows = (
-            merged.selectExpr(*keys, f"inline(array({slots}))")
-            .where("_row IS NOT NULL")
-            .selectExpr(PART, *keys, "_row.*")
-        )
         snapshot = self.table.write(
-            self._to_files(rows), base, parts, self.appended, spec.surrogate_key, spec.cluster_by
+            self._to_files(self._flattened(merged, parts)),
+            base,
+            parts,
+            keep=self.appended,
+            patch=self.rewritten if small else (),
+            key=self.spec.surrogate_key,
+            cluster_by=self.spec.cluster_by,
         )
-        found = observation.get
-        totals = {name: str(found[name] or 0) for name in self._totals}
-        return Draft(snapshot, {name: found[name] for name in figures}, totals)
 
-    def _pair(self, batch: DataFrame, stored_rows: dict[str, DataFrame]) -> DataFrame:
-        """One row per key: ``_staged``, its ``_copies`` in the batch, and a struct per part."""
-        spec = self.spec
-        keys = list(map(quoted, spec.keys))
+        found = after.get
+        totals = {name: found[name] or 0 for name in self._totals}
+        if small:
+            totals = _carried_forward(base.load["totals"], before.get, totals)
+        measures = {name: found[name] for name in figures}
+        measures["unknown_rows"] = int(totals["unknown_rows"])
+        return Draft(snapshot, measures, {name: str(total) for name, total in totals.items()})
+
+    def _staged_side(self, batch: DataFrame) -> DataFrame:
+        no_row = f"CAST(NULL AS struct<{_fields_sql(self._row_type)}>)"
+        return batch.selectExpr(
+            *self._keys,
+            f"{_struct_sql(self.spec.values)} AS _staged",
+            f"{_struct_sql(self.spec.newest_by or self.spec.values)} AS _order",
+            "false AS _is_patched",
+            *[f"{no_row} AS _{part}" for part in self.rewritten],
+        )
 
-        def struct(names) -> str:
-            return f"struct({', '.join(map(quoted, names))})"
+    def _stored_sides(
+        self, context: LoadContext, base: Snapshot, small: SmallBatch | None
+    ) -> Iterable[DataFrame]:
+        """The stored rows that take part in the merge, each as a struct named after its part."""
 
-        row_type = ", ".join(f"{quoted(n)}: {self.schema[n].dataType.simpleString()}" for n in self._row_fields)
-        staged = batch.selectExpr(
-            *keys,
-            f"{struct(spec.values)} AS _staged",
-            f"{struct(spec.newest_by or spec.values)} AS _order",
-            *[f"CAST(NULL AS struct<{row_type}>) AS _{part}" for part in self.rewritten],
-        )
-        others = [
-            rows.selectExpr(*keys, f"{struct(self._row_fields)} AS _{part}")
-            for part, rows in stored_rows.items()
-        ]
-        return stack([staged, *others]).groupBy(*keys).agg(*self._pairing)
+        def side(rows: DataFrame, part: str, is_patched: bool) -> DataFrame:
+            row = _struct_sql(self._row_type.names)
+            return rows.selectExpr(*self._keys, f"{is_patched} AS _is_patched", f"{row} AS _{part}")
+
+        if self.spec.unknown_member and not base.folders(CURRENT):
+            own = self._unknown_bookkeeping()
+            yield side(unknown_row(self.spark, self.spec, self.schema, context, own), CURRENT, False)
+        for part in self.rewritten:
+            if folders := base.folders(part):
+                rows = self._from_files(self.table.scan(folders))
+                yield side(small.narrow(rows, self.spec.keys) if small else rows, part, False)
+            if folders := base.patch_folders(part):
+                yield side(self._from_files(self.table.scan(folders)), part, True)
+
+    def _flattened(self, merged: DataFrame, parts: Iterable[str]) -> DataFrame:
+        slots = ", ".join(f"struct('{part}' AS {PART}, _{part} AS _row)" for part in parts)
+        rows = merged.selectExpr(*self._keys, f"inline(array({slots}))").where("_row IS NOT NULL")
+        return rows.selectExpr(PART, *self._keys, "_row.*")
 
     def _parameters(self, context: LoadContext, base: Snapshot) -> Column:
         """The load's parameters as one struct, so that all loads share their row expressions.
@@ -176,72 +207,105 @@ class KeyedLoader(Loader):
         The condition always holds. It stops the optimizer from folding the values into the
         generated code, which would then be compiled, and run cold, for every batch.
         """
-        parameters = F.struct(
-            F.expr(f"{base.highest_key}L AS highest_key"),
-            F.lit(context.session_no).alias("session_no"),
-            F.lit(context.package_name).alias("package_name"),
-            F.expr(f"{instant_sql(context.now)} AS now"),
-            F.expr(f"{instant_sql(self._effective_at(context))} AS effective_at"),
-            F.expr(f"{instant_sql(context.start_of_time)} AS start_of_time"),
-            F.expr(f"{instant_sql(context.open_end)} AS open_end"),
-            F.expr(f"{context.load_type is LoadType.INITIAL} AS is_initial"),
-            F.expr(f"{context.load_type is LoadType.FULL} AS is_full"),
-            F.expr(f"{context.reload_unchanged} AS reload_unchanged"),
-        )
-        return F.when(F.expr("_copies >= 0"), parameters)
+        parameters = {
+            "session_no": text_sql(context.session_no),
+            "package_name": text_sql(context.package_name),
+            "now": instant_sql(context.now),
+            "effective_at": instant_sql(self._effective_at(context)),
+            "start_of_time": instant_sql(context.start_of_time),
+            "open_end": instant_sql(context.open_end),
+            "is_initial": context.load_type is LoadType.INITIAL,
+            "is_full": context.load_type is LoadType.FULL,
+            "reload_unchanged": context.reload_unchanged,
+            "highest_key": f"{base.highest_key}L",
+        }
+        fields = ", ".join(f"{value} AS {name}" for name, value in parameters.items())
+        return F.expr(f"if(_copies >= 0, struct({fields}), NULL) AS _load")
+
+    @cached_property
+    def _keys(self) -> list[str]:
+        return list(map(quoted, self.spec.keys))
 
     @cached_property
-    def _row_fields(self) -> list[str]:
-        return [name for name in self.schema.names if name not in self.spec.keys]
+    def _row_type(self) -> StructType:
+        return StructType([field for field in self.schema if field.name not in self.spec.keys])
 
     @cached_property
     def _pairing(self) -> list[Column]:
-        return [
-            F.expr("max_by(_staged, _order) AS _staged"),
-            F.expr("count(_order) AS _copies"),
-            *[F.expr(f"any_value(_{part}, true) AS _{part}") for part in self.rewritten],
+        """The aggregates that give each key its staged row and, per part, its newest stored row."""
+        aggregates = [
+            "max_by(_staged, _order) AS _staged",
+            "count(_order) AS _copies",
+            "max(_is_patched) AS _is_patched",
         ]
+        for part in self.rewritten:
+            layer = f"if(_{part} IS NULL, NULL, _is_patched)"
+            aggregates += [f"max_by(_{part}, {layer}) AS _{part}", f"max({layer}) AS _{part}_layer"]
+        return list(map(F.expr, aggregates))
 
-    def _is_unchanged(self) -> Column:
-        return same_values("_staged", f"_{CURRENT}", self.spec.tracked)
+    @cached_property
+    def _visible(self) -> list[Column]:
+        """A key that is in the patch of any part has no row outside the patch."""
+        rows = [f"if(_{p}_layer = _is_patched, _{p}, NULL) AS _{p}" for p in self.rewritten]
+        return list(map(F.expr, [*self._keys, "_staged", "_copies", *rows]))
 
     @cached_property
     def _change(self) -> Column:
         deletes = load_value("is_full") & ~F.expr(self._is_unknown)
         return change_type("_staged", f"_{CURRENT}", self._is_unchanged(), deletes)
 
-    @property
+    @cached_property
     def _is_unknown(self) -> str:
         if not self.spec.unknown_member:
             return "false"
         return f"_{CURRENT}.{quoted(self.spec.surrogate_key)} <=> {UNKNOWN_KEY}"
 
     @cached_property
-    def _outcome(self) -> list[Column | str]:
+    def _outcome(self) -> list[Column]:
         rows = [row.alias(f"_{part}") for part, row in self._next_rows().items()]
-        return [*map(quoted, self.spec.keys), "_copies", "_change", *rows]
+        return [*map(F.col, [*self._keys, "_copies", "_change"]), *rows]
 
     @cached_property
-    def _figures(self) -> dict[str, Column]:
+    def _figures(self) -> dict[str, str]:
         """The figures of the batch checks. A raw batch counts each repeat as a row read."""
-        has_null_key = any_null(self.spec.keys)
-        is_written = F.count_if(F.expr(f"_copies > 0 AND _{CURRENT} IS NOT NULL") & ~has_null_key)
+        has_null_key = any_null_sql(self.spec.keys)
+        written = f"count_if(_copies > 0 AND _{CURRENT} IS NOT NULL AND NOT ({has_null_key}))"
         return {
-            "rows_accepted": F.sum("_copies"),
-            "rows_read": F.expr("count_if(_copies > 0)" if self.spec.newest_by else "sum(_copies)"),
-            "rows_written": is_written,
-            "keys_written": is_written,
-            "null_keys": F.sum(F.when(has_null_key, F.col("_copies"))),
-            "unknown_rows": F.expr(f"count_if({self._is_unknown})"),
-            **{name: F.count_if(changed(label)) for name, label in _CHANGE_COUNTS.items()},
+            "rows_accepted": "sum(_copies)",
+            "rows_read": "count_if(_copies > 0)" if self.spec.newest_by else "sum(_copies)",
+            "rows_written": written,
+            "keys_written": written,
+            "null_keys": f"sum(if({has_null_key}, _copies, 0))",
+            **{name: f"count_if(_change = '{label}')" for name, label in _CHANGE_COUNTS.items()},
         }
 
     @cached_property
-    def _totals(self) -> dict[str, Column]:
-        """The live rows after the load, and the sum over them of each control total."""
+    def _totals(self) -> dict[str, str]:
+        """What the table holds: rows per part, live rows, and their sum of each control total."""
         is_live = f"_{CURRENT} IS NOT NULL AND NOT ({self._is_unknown})"
-        sums = {
-            f"live_{name}": F.expr(f"sum(if({is_live}, _{CURRENT}.{quoted(name)}, NULL))")
-            for name in self.spec.control_totals
+        return {
+            **{f"{part}_rows": f"count(_{part})" for part in self.rewritten},
+            "unknown_rows": f"count_if({self._is_unknown})",
+            "live_rows": f"count_if({is_live})",
+            **{
+                f"live_{name}": f"sum(if({is_live}, _{CURRENT}.{quoted(name)}, NULL))"
+                for name in self.spec.control_totals
+            },
+        }
+
+
+def _carried_forward(earlier: Mapping[str, str], before: Mapping, after: Mapping) -> dict:
+    """The table's totals, from those of the touched keys before and after a patch."""
+    with localcontext(prec=40):
+        return {
+            name: Decimal(earlier[name]) - Decimal(before[name] or 0) + Decimal(total)
+            for name, total in after.items()
         }
-        return {"live_rows": F.expr(f"count_if({is_live})"), **sums}
+
+
+def _struct_sql(names: Iterable[str]) -> str:
+    return f"struct({', '.join(map(quoted, names))})"
+
+
+def _fields_sql(fields: StructType) -> str:
+    return ", ".join(f"{quoted(field.name)}: {field.dataType.simpleString()}" for field in fields)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from varve.context import LoadContext
 from varve.layout import AUDIT_COLUMNS
 from varve.loaders.base import LoadRefused
-from varve.loaders.keyed import KeyedLoader, amended, changed, fresh_key, load_value, stored
+from varve.loaders.keyed import KeyedLoader, amended, changed, fresh_key, load_value, stamp, stored
 from varve.operators.checks import BATCH_CHECKS
 from varve.sources.table import CURRENT
 from varve.spec import Severity
 
 DELETED = "deleted"
+DELETED_BEFORE_RETURN = "deleted_before_return"
 CLOCK_TOLERANCE = timedelta(seconds=1)
 
 
@@ -37,7 +38,7 @@ class Type1Loader(KeyedLoader):
         key = self.spec.surrogate_key
         kept_key = {key: F.coalesce(earlier[key], fresh_key())} if key else {}
         written = self._new_row(row_change_type=F.nvl2(earlier, F.lit("U"), F.lit("I")), **kept_key)
-        flagged = amended(stored(CURRENT), row_change_type=F.lit("D"), **self._stamp())
+        flagged = amended(stored(CURRENT), row_change_type=F.lit("D"), **stamp())
         return {
             CURRENT: F.when(changed("New", "Update"), written).when(
                 ~changed("Delete"), stored(CURRENT)
@@ -48,20 +49,21 @@ class Type1Loader(KeyedLoader):
     def _unknown_bookkeeping(self) -> dict[str, Column]:
         return {"row_change_type": F.lit("I")}
 
-    def _more_figures(self, context: LoadContext) -> dict[str, Column]:
-        return {"deleted_key": F.count(stored(DELETED))}
+    def _more_figures(self, context: LoadContext) -> dict[str, str]:
+        return {"deleted_key": f"count(_{DELETED})"}
 
 
 class FactLoader(KeyedLoader):
     """An incremental fact. A changed row is replaced under a new surrogate key.
 
-    A row that a Full batch lacks is flagged ``dw_is_deleted`` and never touched again, so a key
+    A row that a Full batch lacks is flagged ``dw_is_deleted`` and never changed again, so a key
     that returns is inserted beside it. A batch whose sources were not read at its effective time
     is refused, since it would refer to the wrong dimension versions.
     """
 
     bookkeeping = f"dw_is_deleted boolean, dw_hash string, {AUDIT_COLUMNS}"
-    appended = (DELETED,)
+    rewritten = (CURRENT, DELETED)
+    appended = (DELETED_BEFORE_RETURN,)
 
     def _guard(self, context: LoadContext) -> None:
         super()._guard(context)
@@ -72,7 +74,9 @@ class FactLoader(KeyedLoader):
     def _next_rows(self) -> dict[str, Column]:
         writes = changed("New", "Update") | (changed("Skip") & load_value("reload_unchanged"))
         written = self._new_row(dw_is_deleted=F.lit(False))
+        flagged = amended(stored(CURRENT), dw_is_deleted=F.lit(True))
         return {
             CURRENT: F.when(writes, written).when(~changed("Delete"), stored(CURRENT)),
-            DELETED: F.when(changed("Delete"), amended(stored(CURRENT), dw_is_deleted=F.lit(True))),
+            DELETED: F.when(changed("Delete"), flagged).when(~changed("New"), stored(DELETED)),
+            DELETED_BEFORE_RETURN: F.when(changed("New"), stored(DELETED)),
         }

@@ -1,0 +1,52 @@
+"""Deciding when a small Delta batch patches a large table instead of rewriting it."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from varve.context import LoadContext
+from varve.sources.table import Snapshot
+
+PATCH_FROM_ROWS_SETTING = "spark.varve.patchFromRows"
+DEFAULT_PATCH_FROM_ROWS = 100_000
+PATCH_SHARE_SETTING = "spark.varve.maxPatchShare"
+DEFAULT_PATCH_SHARE = 0.25
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+@dataclass(frozen=True)
+class SmallBatch:
+    """A counted batch that is small beside its table."""
+
+    rows: DataFrame
+    count: int
+
+    def narrow(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Drop stored rows that the batch cannot touch before they are shuffled; some may stay.
+
+        This broadcasts one 64-bit hash per row of the batch, so a larger batch drops nothing.
+        """
+        if self.count > MAX_BROADCAST_KEYS:
+            return stored
+        hashes = F.broadcast(self.rows.select(F.xxhash64(*keys).alias("_touched")))
+        return stored.join(hashes, F.xxhash64(*keys) == F.col("_touched"), "left_semi")
+
+
+def small_batch(
+    batch: DataFrame, context: LoadContext, base: Snapshot, parts: Sequence[str]
+) -> SmallBatch | None:
+    """The batch if it should patch ``parts``, or None if they should be rewritten.
+
+    Readers join a patch to the table, so it is folded in before it passes a share of the table.
+    """
+    settings = batch.sparkSession.conf
+    table_rows = base.row_count(*parts)
+    least_rows = int(settings.get(PATCH_FROM_ROWS_SETTING, str(DEFAULT_PATCH_FROM_ROWS)))
+    if context.is_snapshot or table_rows < least_rows:
+        return None
+    share = float(settings.get(PATCH_SHARE_SETTING, str(DEFAULT_PATCH_SHARE)))
+    room = share * table_rows - sum(base.patch_folders().values())
+    count = batch.count()
+    return SmallBatch(batch, count) if count <= room else None

@@ -57,5 +57,5 @@ class RegistryLoader(Loader):
         known = self.domain.entries(self.table.read(snapshot=base))
         added = self.domain.labelled(new_entries(batch, known, base.highest_key))
         rows = with_audit(added, context)
-        draft = self.table.write(rows, base, keep=list(base.folders), key="mk_value")
-        return Draft(draft, {"rows_new": draft.row_count - base.row_count})
+        draft = self.table.write(rows, base, keep=list(base.parts), key="mk_value")
+        return Draft(draft, {"rows_new": draft.row_count() - base.row_count()})

@@ -23,8 +23,9 @@ class ReplaceLoader(KeyedLoader):
     def _next_rows(self) -> dict[str, Column]:
         return {CURRENT: F.when(changed("New"), self._new_row()).otherwise(stored(CURRENT))}
 
-    def _stored_rows(self, base: Snapshot, context: LoadContext) -> dict[str, DataFrame]:
-        return super()._stored_rows(Snapshot(), context)
+    def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
+        emptied = Snapshot(highest_key=base.highest_key, number=base.number)
+        return super()._write(batch, context, emptied)
 
 
 class StaticLoader(ReplaceLoader):
@@ -52,4 +53,4 @@ class StaticLoader(ReplaceLoader):
         return rejected(reject(looked_up, not_stored=F.isnull("_held"))).drop("_held")
 
     def _is_filled(self, base: Snapshot) -> bool:
-        return base.row_count > bool(self.spec.unknown_member)
+        return base.row_count() > bool(self.spec.unknown_member)

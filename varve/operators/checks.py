@@ -190,8 +190,8 @@ def history_figures(
     return totals.first().asDict()
 
 
-def grouped_history_figures(versions: Sequence[str], moment: datetime) -> dict[str, Column]:
-    """The same history figures, for rows that hold a key's few ``versions`` as nullable structs.
+def grouped_history_figures(versions: Sequence[str], moment: datetime) -> dict[str, str]:
+    """The same figures as SQL, for rows that hold a key's few ``versions`` as nullable structs.
 
     Loaders use this form to check rows on their way to the files, without another shuffle.
     """
@@ -216,4 +216,4 @@ def grouped_history_figures(versions: Sequence[str], moment: datetime) -> dict[s
     figures = {name: f"sum(if({rows} > 1, {n}, 0))" for name, n in among_several.items()}
     is_alive = f"exists({held}, v -> v.dw_is_current OR {encloses(instant_sql(moment))})"
     figures["deleted_key"] = f"sum(if({is_alive}, 0, {rows}))"
-    return {name: F.expr(figure) for name, figure in figures.items()}
+    return figures

@@ -28,7 +28,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFr
     else:
         marks = origins.select("source", F.lit(True).alias("wanted")).distinct()
         paths = spread_join(paths, marks, ["source"])
-    known, span = store(paths.withColumn("distance", F.lit(1)), longest=F.max("distance")), 1
+    known, span = store(paths.withColumn("distance", F.lit(1)), longest="max(distance)"), 1
 
     while known.figures["longest"] == span:
         heads = known.rows.withColumnRenamed("target", "via")
@@ -46,7 +46,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFr
             .agg(F.min("distance").alias("distance"))
             .where(f"wanted OR distance = {span}")
         )
-        earlier, known = known, store(shortest, longest=F.expr("max(if(wanted, distance, 0))"))
+        earlier, known = known, store(shortest, longest="max(if(wanted, distance, 0))")
         earlier.discard()
     return known.rows.where("wanted").drop("wanted")
 
@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest")
         )
         # In a finished star, a node that has a lower neighbour has no other.
-        around = store(around, unsettled=F.expr("count_if(lowest < node AND lowest != highest)"))
+        around = store(around, unsettled="count_if(lowest < node AND lowest != highest)")
         if not around.figures["unsettled"]:
             around.discard()
             return known.rows

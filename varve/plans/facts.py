@@ -92,8 +92,10 @@ def archive_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         control_totals=["amount"],
         sources=[stage.spec.name],
     )
+    archived_days = set(archive.days())
     for context in feed.series:
-        of_the_day = archive.read(context.effective_at.date())
+        # A day whose batches were all empty has no folder in the archive.
+        of_the_day = archive.restore({context.effective_at.date()} & archived_days, "archive_date")
         stage.run(of_the_day.where(F.col("batch_at") == instant(context.effective_at)), context)
         fact.run(stage.read(), context)
 

@@ -193,8 +193,8 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
                 status = Status.FAILED
                 with suppress(DrillStop):
                     status = links.run(rows, context).status
-                table = links.table.latest()
-                sizes = table.row_count, table.row_counts.get(CURRENT, 0)
+                counts = links.row_counts()
+                sizes = sum(counts.values()), counts[CURRENT]
                 outcomes.append((attempt, context.effective_at, status, *sizes))
                 if status is Status.FAILED:
                     break

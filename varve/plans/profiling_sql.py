@@ -3,11 +3,12 @@
 from varve.plans.shared_sql import FIRST_POSTINGS, SNAPSHOTS
 
 REFRESH_STATISTICS = """
-SELECT column_name, count(*) AS row_count, count(*) - count(content) AS null_count,
+SELECT column_name, count(is_row) AS row_count, row_count - count(content) AS null_count,
     max(length(content)) FILTER (column_type = 'VARCHAR') AS max_length
-FROM (SELECT COLUMNS(*)::VARCHAR FROM posting_extracts)
-UNPIVOT INCLUDE NULLS (content FOR column_name IN (COLUMNS(*)))
-JOIN (DESCRIBE posting_extracts) USING (column_name) GROUP BY column_name
+FROM (DESCRIBE posting_extracts) LEFT JOIN (
+    SELECT *, true AS is_row FROM (SELECT COLUMNS(*)::VARCHAR FROM posting_extracts)
+    UNPIVOT INCLUDE NULLS (content FOR column_name IN (COLUMNS(*)))
+) USING (column_name) GROUP BY column_name
 """
 
 APPROX_KEY_CHURN = f"""

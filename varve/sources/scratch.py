@@ -6,9 +6,10 @@ optimizer its true size.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from varve.functions.names import quoted
 from varve.sources.folders import OwnFolder, work_folder
 
 
@@ -30,21 +31,21 @@ class Stored:
         self.folder.remove()
 
 
-def measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that are computed as the rows pass, at no extra scan.
+def measured(rows: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
+    """Attach SQL aggregates that are computed as the rows pass, at no extra scan.
 
     Attach them after the last shuffle: Spark counts the tasks of a job's final stage exactly
     once, but may count an earlier stage again when it is retried.
     """
     observation = Observation()
-    named = [figure.alias(name) for name, figure in figures.items()]
+    named = [F.expr(f"{figure} AS {quoted(name)}") for name, figure in figures.items()]
     return rows.observe(observation, *named), observation
 
 
-def store(rows: DataFrame, **figures: Column) -> Stored:
-    """Evaluate ``rows`` once into the shared work folder."""
+def store(rows: DataFrame, **figures: str) -> Stored:
+    """Evaluate ``rows`` once into the shared work folder, measuring ``figures`` on the way."""
     spark = rows.sparkSession
     folder = work_folder(spark, "scratch")
-    counted, observation = measured(rows, count=F.expr("count(*)"), **figures)
+    counted, observation = measured(rows, count="count(*)", **figures)
     counted.write.parquet(folder.path)
     return Stored(spark.read.schema(rows.schema).parquet(folder.path), observation.get, folder)

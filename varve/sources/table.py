@@ -1,22 +1,23 @@
 """Write, check, publish: Parquet tables that readers never see half-built.
 
 Rows are written to a new folder. Publishing adds one small numbered file that lists the folders
-the table now consists of, and readers follow the highest number. Nothing is renamed or rewritten
+the table now consists of, and readers follow the highest number. No data is renamed or rewritten
 in place, so the same steps work on object stores. A table has one writer at a time.
 
-A table is divided into named *parts*, such as its current and its closed versions. A load
-replaces the parts it can change and adds to the others, and all parts are published together.
+A table is divided into named *parts*, such as its current and its closed versions, which are
+published together. A write replaces a part, adds to it, or *patches* it: the patch holds the rows
+of the few keys that changed, and hides the part's own rows with those keys.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import islice
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from varve.functions.names import quoted
 from varve.operators.statistics import STATISTICS_SCHEMA, column_statistics
 from varve.sources.clustered import file_count, write_ordered
 from varve.sources.folders import Folder, OwnFolder
@@ -29,49 +30,56 @@ GENERATIONS_KEPT = 2
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table. It is a draft until it is published under a ``number``.
+    """One state of a table. A draft carries the ``number`` of the state that it follows.
 
     Attributes:
-        folders: The folders of each part, relative to the table.
-        row_counts: The rows in each part.
+        parts: Per part, its folders relative to the table, and the rows in each.
+        patch: The same for the patch, which covers the parts that it names.
         highest_key: The highest surrogate key ever given out, discarded rows included.
         load: What the writer recorded about the load that made this state.
     """
 
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    row_counts: dict[str, int] = field(default_factory=dict)
+    parts: dict[str, dict[str, int]] = field(default_factory=dict)
+    patch: dict[str, dict[str, int]] = field(default_factory=dict)
     highest_key: int = 0
     load: dict = field(default_factory=dict)
     number: int = 0
 
-    @property
-    def row_count(self) -> int:
-        """The rows in all parts."""
-        return sum(self.row_counts.values())
+    def folders(self, *parts: str) -> dict[str, int]:
+        """The folders of the named parts, or of all, without the patch."""
+        return _merged(self.parts, parts)
 
-    def paths(self, *parts: str) -> list[str]:
-        """The folders of the named parts, or of all."""
-        return [path for part in parts or self.folders for path in self.folders.get(part, [])]
+    def patch_folders(self, *parts: str) -> dict[str, int]:
+        """The folders of the patch of the named parts, or of all."""
+        return _merged(self.patch, parts)
+
+    def row_count(self, *parts: str) -> int:
+        """The rows in the named parts, or in all, without the patch."""
+        return sum(self.folders(*parts).values())
+
+
+def _merged(by_part: dict[str, dict[str, int]], parts: Sequence[str]) -> dict[str, int]:
+    return {path: rows for part in parts or by_part for path, rows in by_part.get(part, {}).items()}
 
 
 class Table:
-    """A published table with a fixed schema."""
+    """A published table with a fixed schema. Only a table with ``keys`` can be patched."""
 
-    def __init__(self, folder: Folder, schema: StructType):
+    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str] = ()):
         self.folder = folder
         self.schema = schema
+        self.keys = keys
         self._published = folder / "published"
         self._column_types = {f.name: f.dataType.simpleString() for f in schema}
         self._written: dict[str, OwnFolder] = {}
 
     def snapshots(self) -> Iterator[Snapshot]:
         """The published states, newest first. The files of the first two are always there."""
-        for name in reversed(self._published.names()):
-            record = json.loads(self._published.read_text(name))
-            if drift := record.pop("columns").items() ^ self._column_types.items():
+        for snapshot, column_types in self._records():
+            if drift := column_types.items() ^ self._column_types.items():
                 names = ", ".join(sorted({name for name, _ in drift}))
                 raise ValueError(f"{self.folder.path} is stored with other columns: {names}")
-            yield Snapshot(**record)
+            yield snapshot
 
     def latest(self) -> Snapshot:
         """The state that readers see: an empty one, numbered 0, while the table is missing."""
@@ -83,7 +91,19 @@ class Table:
 
     def read(self, *parts: str, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of the named parts, or of all, as published or as of ``snapshot``."""
-        paths = [(self.folder / path).path for path in (snapshot or self.latest()).paths(*parts)]
+        snapshot = snapshot or self.latest()
+        folders = snapshot.folders(*parts)
+        if not snapshot.patch_folders():
+            return self.scan(folders)
+        covered = folders.keys() & snapshot.folders(*snapshot.patch).keys()
+        rows, patch = self.scan(covered), self.scan(snapshot.patch_folders())
+        visible = rows.join(patch, [rows[key].eqNullSafe(patch[key]) for key in self.keys], "anti")
+        others = folders.keys() - covered | snapshot.patch_folders(*parts).keys()
+        return visible.unionByName(self.scan(others))
+
+    def scan(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's folders, whether or not a patch hides them."""
+        paths = [(self.folder / path).path for path in sorted(folders)]
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
     def write(
@@ -91,7 +111,9 @@ class Table:
         rows: DataFrame,
         base: Snapshot,
         parts: Sequence[str] = (CURRENT,),
+        *,
         keep: Sequence[str] = (),
+        patch: Sequence[str] = (),
         key: str | None = None,
         cluster_by: Sequence[str] = (),
     ) -> Snapshot:
@@ -99,34 +121,32 @@ class Table:
 
         Args:
             rows: The new rows. With several ``parts``, a ``dw_part`` column names each row's.
-            keep: The parts of ``base`` that stay and are added to. The others are replaced.
+            keep: The parts of ``base`` that stay and are added to.
+            patch: The parts of ``base`` that stay, with the new rows in place of their patch.
+                Every other part is replaced.
             key: The surrogate key column, whose highest value is remembered.
             cluster_by: Columns to order the files by.
         """
-        part = F.col(PART) if PART in rows.columns else F.lit(parts[0]).alias(PART)
-        rows = rows.select(part, *self.schema.names)
-        figures = {name: F.expr(f"count_if({PART} = '{name}')") for name in parts}
-        if key:
-            figures["highest_key"] = F.max(key)
+        part = PART if PART in rows.columns else f"'{parts[0]}' AS {PART}"
+        rows = rows.selectExpr(part, *map(quoted, self.schema.names))
+        figures = {name: f"count_if({PART} = '{name}')" for name in parts}
+        figures["highest_key"] = f"max({quoted(key) if key else 0})"
         target = (self.folder / "data").fresh()
         paths = {name: f"data/{target.name}/{PART}={name}" for name in parts}
         self._written |= {path: target / f"{PART}={name}" for name, path in paths.items()}
         found = _write_parts(rows, target.path, figures, cluster_by)
 
-        folders = {name: base.paths(name) for name in keep}
-        counts = {name: base.row_counts.get(name, 0) for name in keep}
-        for name in parts:
-            counts[name] = counts.get(name, 0) + found[name]
-            folders[name] = folders.get(name, []) + ([paths[name]] if found[name] else [])
-        highest_key = max(base.highest_key, found.get("highest_key") or 0)
-        return replace(base, folders=folders, row_counts=counts, highest_key=highest_key)
+        written = {name: {paths[name]: found[name]} if found[name] else {} for name in parts}
+        new_patch = {name: written.pop(name) for name in patch}
+        kept = {name: base.folders(name) | written.get(name, {}) for name in (*keep, *patch)}
+        highest_key = max(base.highest_key, found["highest_key"] or 0)
+        return Snapshot(written | kept, new_patch, highest_key, number=base.number)
 
     def publish(self, draft: Snapshot) -> Snapshot:
         """Make a draft the state that readers see. It fails if another writer came first."""
         snapshot = replace(draft, number=draft.number + 1)
         record = {**asdict(snapshot), "columns": self._column_types}
         self._published.create_text(f"{snapshot.number:010d}.json", json.dumps(record))
-        self.discard_unused()
         return snapshot
 
     def ensure(self) -> None:
@@ -136,16 +156,20 @@ class Table:
 
     def recreate(self) -> None:
         """Empty the table and give it this schema, whichever it had."""
-        self.publish(Snapshot(number=len(self._published.names())))
+        last, _ = next(self._records(), (Snapshot(), None))
+        self.publish(Snapshot(number=last.number))
 
-    def overwrite(self, rows: DataFrame, parts: Sequence[str] = (CURRENT,)) -> Snapshot:
+    def overwrite(self, rows: DataFrame, parts: Sequence[str] = (CURRENT,)) -> None:
         """Replace all rows. They may be derived from the table itself."""
-        return self.publish(self.write(rows, self.latest(), parts))
+        self.publish(self.write(rows, self.latest(), parts))
+        self.discard_unused()
 
-    def append(self, rows: DataFrame) -> Snapshot:
+    def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
         base = self.latest()
-        return self.publish(self.write(rows, base, keep=list(base.folders)))
+        if base.patch:
+            raise ValueError(f"{self.folder.path} is patched, so only its loader can add to it")
+        self.publish(self.write(rows, base, keep=list(base.parts)))
 
     def discard_unused(self) -> None:
         """Remove the folders that this object wrote and that no kept generation lists."""
@@ -175,10 +199,15 @@ class Table:
     def _statistics_folder(self, snapshot: Snapshot) -> Folder:
         return self.folder / f"statistics/{snapshot.number:010d}"
 
+    def _records(self) -> Iterator[tuple[Snapshot, dict[str, str]]]:
+        for name in reversed(self._published.names()):
+            record = json.loads(self._published.read_text(name))
+            column_types = record.pop("columns")
+            yield Snapshot(**record), column_types
+
     def _paths_in_use(self) -> set[str]:
-        names = self._published.names()[-GENERATIONS_KEPT:]
-        records = (json.loads(self._published.read_text(name)) for name in names)
-        return {path for r in records for paths in r["folders"].values() for path in paths}
+        kept = [snapshot for snapshot, _ in islice(self._records(), GENERATIONS_KEPT)]
+        return {path for snapshot in kept for path in snapshot.folders() | snapshot.patch_folders()}
 
 
 def _write_parts(rows: DataFrame, path: str, figures: dict, cluster_by: Sequence[str]) -> dict:

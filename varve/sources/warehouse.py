@@ -1,6 +1,7 @@
 """A warehouse: published tables and their logs under one root folder."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,11 +20,11 @@ class Warehouse:
         self.log = LoadLog(self.root / "load_log")
         self.check_log = CheckLog(self.root / "check_log")
 
-    def table(self, name: str, schema: StructType) -> Table:
+    def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> Table:
         """The table of that name, such as ``mart.asset``, whether or not it exists yet."""
         if not re.fullmatch(r"[^\W_][\w.-]*", name):
             raise ValueError(f"{name!r} cannot be the name of a table")
-        return Table(self.root / "tables" / name, schema)
+        return Table(self.root / "tables" / name, schema, keys)
 
     def save(self, name: str, rows: DataFrame) -> Table:
         """Publish ``rows`` as the whole content of a table, without checks or a log entry."""

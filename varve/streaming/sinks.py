@@ -11,6 +11,7 @@ from varve.functions.names import any_null
 from varve.layout import AUDIT_COLUMNS, VALIDITY_COLUMNS
 from varve.loaders.base import Draft, Loader, LoadResult
 from varve.loaders.keyed import KeyedLoader, changed, stored
+from varve.loaders.patching import small_batch
 from varve.operators.batches import BatchSeries, deliveries, history_of
 from varve.operators.checks import HISTORY_CHECKS, history_figures
 from varve.operators.columns import with_audit
@@ -42,7 +43,7 @@ class AppendLoader(Loader):
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
         keys = list(self.spec.keys)
         rows = self._staged(batch).dropDuplicates(keys)
-        if base.row_count:
+        if base.row_count():
             # Keys such as landing numbers mostly rise, so their range skips nearly all stored files.
             low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
             nearby = self.table.read(snapshot=base).where(F.col(keys[0]).between(low, high))
@@ -51,7 +52,7 @@ class AppendLoader(Loader):
         rows = rows.withColumn(PART, F.when(is_incomplete, QUARANTINE).otherwise(CURRENT))
         parts = (CURRENT, QUARANTINE)
         draft = self.table.write(with_audit(rows, context), base, parts, keep=parts)
-        return Draft(draft, {"rows_new": draft.row_count - base.row_count})
+        return Draft(draft, {"rows_new": draft.row_count() - base.row_count()})
 
 
 class NewestRowLoader(KeyedLoader):
@@ -104,7 +105,7 @@ class TotalsLoader(Loader):
         totals = stack([self.table.read(snapshot=base), batch]).groupBy(*spec.keys).agg(*sums)
         rows = with_audit(totals.where(F.col(spec.values[0]) != 0), context)
         draft = self.table.write(rows, base)
-        return Draft(draft, {"rows_written": draft.row_count})
+        return Draft(draft, {"rows_written": draft.row_count()})
 
 
 class RebuildLoader(Loader):
@@ -138,9 +139,10 @@ class RebuildLoader(Loader):
         keys = self.spec.keys
         touched = batch.select(*keys).distinct()
         events = spread_join(self.events.table.read(CURRENT), touched, keys, "left_semi")
-        others = delete_matching(self.table.read(snapshot=base), touched, keys)
-        draft = self.table.write(stack([others, with_audit(self._derive(events), context)]), base)
-        return Draft(draft, {"rows_stored": draft.row_count})
+        patch = [CURRENT] if small_batch(batch, context, base, [CURRENT]) else []
+        carried = self.table.scan(base.patch_folders()) if patch else self.table.read(snapshot=base)
+        rows = [delete_matching(carried, touched, keys), with_audit(self._derive(events), context)]
+        return Draft(self.table.write(stack(rows), base, patch=patch), {})
 
 
 class LateHistoryLoader(RebuildLoader):
@@ -155,11 +157,11 @@ class LateHistoryLoader(RebuildLoader):
         return history_of(delivered, spec.keys, spec.tracked, BatchSeries([]))
 
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
-        draft, counts, _ = super()._write(batch, context, base)
+        draft = super()._write(batch, context, base).snapshot
         written = self.table.read(snapshot=draft)
         rebuilt = written.where(F.col("dw_session_no") == context.session_no)
         figures = history_figures(rebuilt, self.spec.keys, "dw_version", context.effective_at)
-        return Draft(draft, {**counts, **{check: figures[check] for check in HISTORY_CHECKS}})
+        return Draft(draft, {check: figures[check] for check in HISTORY_CHECKS})
 
 
 class AttemptsLoader(RebuildLoader):
