@@ -130,7 +130,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             for n, (at, kind, lag) in reversed(list(enumerate(BATCHES)))
         ],
         "source_systems": [("eam", 10, None), ("gis", 20, "Maps")],
-        "key_domains": [(1, "asset", "1"), (7, "asset", "2"), (3, "catalog", "1"), (4, "finance", "1")],
+        "key_domains": [
+            (1, "asset", "1"), (7, "asset", "2"), (3, "catalog", "1"), (4, "finance", "1")
+        ],
         "key_registry": _registry(chance),
         "posting_extracts": landed(
             300,
@@ -162,10 +164,23 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         ),
         "status_extracts": landed(400, TIMES, SYSTEMS, NUMBERS, ["on", "on", None], ["a", None]),
         "link_extracts": landed(
-            400, without_a_full, SYSTEMS[2:], NUMBERS[6:], NUMBERS[6:], ["a"], AMOUNTS[3:], FLOATS[:3]
+            400, without_a_full, SYSTEMS[2:], NUMBERS[6:], NUMBERS[6:], ["a"], AMOUNTS[3:], FLOATS[
+                :3
+            ]
         ),
         "model_extracts": [
-            *landed(40, TIMES[2:5], SYSTEMS, models, [1, None], ["a"], [None], ["kg"], AMOUNTS[3:], FLOATS[:2]),
+            *landed(
+                40,
+                TIMES[2:5],
+                SYSTEMS,
+                models,
+                [1, None],
+                ["a"],
+                [None],
+                ["kg"],
+                AMOUNTS[3:],
+                FLOATS[:2],
+            ),
             (100, TIMES[1], "eam", 1, 1, "a", None, "kg", AMOUNTS[1], None),
             (101, TIMES[5], "eam", -1, 1, "a", None, "kg", AMOUNTS[3], None),
         ],
@@ -206,12 +221,13 @@ def _registry(chance: random.Random) -> list[tuple]:
 
 
 def _site_versions(chance: random.Random) -> list[tuple]:
+    areas = [Decimal(1)] * 3 + [None]
+    values = (["a"], ["NTH", "NTH", "U", None], ["a", None], ["a", None], areas)
     rows = []
     for site_sk in chance.sample(range(1, 900), 160):
         place = chance.randrange(len(BORDERS))
         stop = chance.choice([*BORDERS[max(0, place - 1) : place + 4], OPEN_END + SECOND])
         end = stop - chance.choice([1, 1, 1, 2] if stop > OPEN_END else [0, 1, 1, 2]) * SECOND
-        values = (["a"], ["NTH", "NTH", "U", None], ["a", None], ["a", None], [Decimal(1)] * 3 + [None])
         rows.append(
             (
                 site_sk,
@@ -239,7 +255,9 @@ def _load_log(chance: random.Random) -> list[tuple]:
         rows.append(
             (
                 entry_id,
-                day + timedelta(microseconds=chance.choice([0, 0, 999, 900_000, 3_999_999, 4_000_000])),
+                day + timedelta(
+                    microseconds=chance.choice([0, 0, 999, 900_000, 3_999_999, 4_000_000])
+                ),
                 chance.choice(["N1", "N2", "n1"]),
                 chance.choice(["ingest", "mart"]),
                 chance.choice(tables),

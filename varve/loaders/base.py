@@ -184,8 +184,8 @@ class Loader(ABC):
         return cast_to(accepted(screened), self.spec.declared)
 
     def _applied(self, context: LoadContext, base: Snapshot) -> LoadContext:
-        """The context that the batch is merged under: a missing table makes any load Initial."""
-        return context if base.number else replace(context, load_type=LoadType.INITIAL)
+        """The context that the batch is merged under: a table's first load is always Initial."""
+        return context if base.load else replace(context, load_type=LoadType.INITIAL)
 
     def _row_hash(self, values: Mapping[str, Column]) -> Column:
         """The stored fingerprint of the declared columns, given an expression for each."""
@@ -230,6 +230,7 @@ class Loader(ABC):
     ) -> LoadResult:
         """Write, check and publish. What is learned on the way is added to the log ``entry``."""
         self._guard(context)
+        self.table.ensure()
         base = self.table.latest()
         screened = self._screen(source)
         draft, (entry["rejects"], rows_rejected) = together(
@@ -238,9 +239,9 @@ class Loader(ABC):
             lambda: self._write_rejects(self._set_aside(screened, base), context),
         )
 
-        counts = {name: n or 0 for name, n in draft.figures.items() if name not in self.severities}
-        counts["rows_rejected"] = rows_rejected
-        checks = judge(draft.figures, self.severities, self.spec.row_limits.bounds(context.load_type))
+        figures = {**draft.figures, "rows_rejected": rows_rejected}
+        checks = judge(figures, self.severities, self.spec.row_limits.bounds(context.load_type))
+        counts = {name: n or 0 for name, n in figures.items() if name not in self.severities}
         entry.update(counts=counts, checks=checks, totals=base.load.get("totals"))
         status = Status.SUCCEEDED
         if not context.is_test:
@@ -255,7 +256,9 @@ class Loader(ABC):
         entry["totals"] = draft.totals
         return LoadResult(status, counts, checks)
 
-    def _write_rejects(self, rows: DataFrame | None, context: LoadContext) -> tuple[str | None, int]:
+    def _write_rejects(
+        self, rows: DataFrame | None, context: LoadContext
+    ) -> tuple[str | None, int]:
         if rows is None:
             return None, 0
         folder = (self.table.folder / "rejects").fresh()

@@ -21,8 +21,10 @@ from varve.loaders.keyed import KeyedLoader, amended, changed, load_value, store
 from varve.operators.batches import BatchSeries, deliveries, history_of
 from varve.operators.checks import (
     BATCH_CHECKS,
+    FLAG_TOTALS,
     HISTORY_CHECKS,
     CheckResult,
+    flag_versions,
     grouped_history_figures,
     history_figures,
     judge,
@@ -33,9 +35,11 @@ from varve.operators.history import read_as_of, rewind_to
 from varve.operators.ordered import Following, OrderedGroups
 from varve.operators.pairs import HISTORY_ONLY, HistoryPair, PointInTimeView
 from varve.operators.rows import stack
+from varve.operators.skew import NO_HOT_KEYS, FrequentKeys, hot_keys
 from varve.operators.surrogate_keys import next_key
 from varve.operators.unknown_member import with_true_unknown_member
 from varve.sources.logs import Status
+from varve.sources.scratch import measured
 from varve.sources.table import CURRENT, PART, Snapshot
 
 LAST_CLOSED = "last_closed"
@@ -65,23 +69,28 @@ class HistoryLoader(KeyedLoader):
         rows = self._from_files(self.table.read(*parts, snapshot=snapshot))
         return self._to_files(read_as_of(rows, moment))
 
-    def verify(self, moment: datetime, snapshot: Snapshot | None = None) -> list[CheckResult]:
+    def verify(self, moment: datetime) -> list[CheckResult]:
         """Run the history checks on all stored rows. A load checks only the rows it writes."""
-        rows = self._from_files(self.table.read(snapshot=snapshot))
-        figures = history_figures(rows, self.spec.keys, self._tie_breaker, moment)
-        return judge(figures, {check: self.severities[check] for check in HISTORY_CHECKS})
+        rows = self._from_files(self.read())
+        return self._judge_history(history_figures(rows, self.spec.keys, self._tie_breaker, moment))
 
-    def adopt(self, history: DataFrame, context: LoadContext) -> list[CheckResult]:
+    def adopt(
+        self, history: DataFrame, context: LoadContext, hot: FrequentKeys | None = None
+    ) -> list[CheckResult]:
         """Replace the table by a history built elsewhere, which later batches then continue.
 
         ``history`` needs the declared and the validity columns and is complete up to the context's
         effective time. Surrogate keys, hashes, audit columns and the unknown row are added where
         they are missing. It is published only if it passes the history checks.
         """
-        base = self.table.latest()
-        rows = self._completed(cast_to(history, self.spec.declared), context)
-        draft = self._write_whole(rows, base)
-        checks = self.verify(context.effective_at, draft)
+        keys, base = self.spec.keys, self.table.latest()
+        history = cast_to(history, self.spec.declared)
+        hot = hot_keys(history, keys) if hot is None else hot
+        rows = self._in_parts(self._completed(history, context), hot)
+        flagged = flag_versions(rows, keys, self._tie_breaker, context.effective_at, hot)
+        flagged, observation = measured(flagged, **FLAG_TOTALS)
+        draft = self._write_whole(flagged, base)
+        checks = self._judge_history(observation.get)
         raise_if_fatal(checks)
         self.table.publish(self._signed(draft, context, Status.SUCCEEDED))
         self.log.append(self.spec.name, context, Status.SUCCEEDED, checks=checks)
@@ -99,7 +108,7 @@ class HistoryLoader(KeyedLoader):
         *earlier, last = series
         rows = self._accepted(self._screen(extract)).where(series.holds())
         delivered = deliveries(rows, spec.keys, spec.newest_by, spec.values)
-        self.adopt(history_of(delivered, spec.keys, spec.tracked, series), last)
+        self.adopt(history_of(delivered, spec.keys, spec.tracked, series), last, NO_HOT_KEYS)
         for context in earlier:
             reason = f"backfilled by session {last.session_no}"
             self.log.append(spec.name, context, Status.SUCCEEDED, message=reason)
@@ -157,7 +166,8 @@ class HistoryLoader(KeyedLoader):
     def _rewound(self, base: Snapshot, context: LoadContext) -> Snapshot:
         rows = self._from_files(self.table.read(snapshot=base))
         moment = self._effective_at(context)
-        return self._write_whole(rewind_to(rows, moment, self.spec.surrogate_key, context.open_end), base)
+        rewound = rewind_to(rows, moment, self.spec.surrogate_key, context.open_end)
+        return self._write_whole(self._in_parts(rewound), base)
 
     def _publish(self, draft: Snapshot, context: LoadContext, base: Snapshot) -> None:
         # Releasing comes first: running an undone load again is harmless, forgetting one is not.
@@ -180,21 +190,23 @@ class HistoryLoader(KeyedLoader):
     def _is_last_closed(self, next_is_current: Column) -> Column:
         return next_is_current.isNull()
 
-    def _write_whole(self, history: DataFrame, base: Snapshot) -> Snapshot:
-        """Sort a complete history into its parts and write all of them."""
-        spec = self.spec
-        versions = OrderedGroups(history, spec.keys, ["dw_version"])
-        part = (
-            F.when(F.col("dw_is_current"), CURRENT)
-            .when(self._is_last_closed(F.col("_next_is_current")), LAST_CLOSED)
-            .otherwise(OLDER)
-        )
-        rows = versions.scan(history, _next_is_current=Following("dw_is_current"))
-        if key := spec.surrogate_key:
+    def _judge_history(self, figures: dict) -> list[CheckResult]:
+        return judge(figures, {check: self.severities[check] for check in HISTORY_CHECKS})
+
+    def _in_parts(self, history: DataFrame, hot: FrequentKeys | None = None) -> DataFrame:
+        """Name the part in which each row of a complete history belongs."""
+        versions = OrderedGroups(history, self.spec.keys, ["dw_version"], hot)
+        followed = versions.scan(history, _next_is_current=Following("dw_is_current"))
+        is_last_closed = self._is_last_closed(F.col("_next_is_current"))
+        part = F.when(F.col("dw_is_current"), CURRENT).when(is_last_closed, LAST_CLOSED)
+        return followed.withColumn(PART, part.otherwise(OLDER))
+
+    def _write_whole(self, rows: DataFrame, base: Snapshot) -> Snapshot:
+        """Write all parts anew, giving a surrogate key to each row that has none."""
+        if key := self.spec.surrogate_key:
             rows = rows.withColumn(key, F.coalesce(key, next_key(base.highest_key)))
-        parts = (*self.rewritten, *self.appended)
-        rows = self._to_files(rows.withColumn(PART, part))
-        return self.table.write(rows, base, parts, key=key, cluster_by=spec.cluster_by)
+        parts, order = (*self.rewritten, *self.appended), self.spec.cluster_by
+        return self.table.write(self._to_files(rows), base, parts, key=key, cluster_by=order)
 
     def _completed(self, history: DataFrame, context: LoadContext) -> DataFrame:
         spec = self.spec
@@ -203,7 +215,9 @@ class HistoryLoader(KeyedLoader):
             "dw_hash": self._row_hash({name: F.col(name) for name in spec.declared.names}),
             **audit_values(context),
         }
-        missing = {name: defaults[name] for name in self.schema.names if name not in history.columns}
+        missing = {
+            name: defaults[name] for name in self.schema.names if name not in history.columns
+        }
         rows = history.withColumns(missing).select(*self.schema.names)
         return with_true_unknown_member(rows, spec, context) if spec.unknown_member else rows
 

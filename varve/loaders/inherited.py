@@ -1,5 +1,7 @@
 """Loading a type 2 table that another system kept, and may have damaged."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,11 +48,11 @@ class InheritedHistoryLoader(Loader):
 
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
         keys, key = self.spec.keys, self.spec.surrogate_key
-        if base.number:
+        if base.load:
             history = self.table.read(snapshot=base)
         else:
             history = self.inherited
-            base = Snapshot(highest_key=max(history.agg(F.max(key)).first()[0] or 0, 0))
+            base = replace(base, highest_key=max(history.agg(F.max(key)).first()[0] or 0, 0))
         if self.backdated:
             history = rewind_to(history, context.effective_at, key, context.open_end)
 

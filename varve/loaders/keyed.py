@@ -182,19 +182,20 @@ class KeyedLoader(Loader):
     ) -> Iterable[DataFrame]:
         """The stored rows that take part in the merge, each as a struct named after its part."""
 
-        def side(rows: DataFrame, part: str, is_patched: bool) -> DataFrame:
+        def side(rows: DataFrame, part: str, is_patched: bool = False) -> DataFrame:
             row = _struct_sql(self._row_type.names)
             return rows.selectExpr(*self._keys, f"{is_patched} AS _is_patched", f"{row} AS _{part}")
 
         if self.spec.unknown_member and not base.folders(CURRENT):
             own = self._unknown_bookkeeping()
-            yield side(unknown_row(self.spark, self.spec, self.schema, context, own), CURRENT, False)
+            unknown = unknown_row(self.spark, self.spec, self.schema, context, own)
+            yield side(unknown, CURRENT)
         for part in self.rewritten:
             if folders := base.folders(part):
                 rows = self._from_files(self.table.scan(folders))
-                yield side(small.narrow(rows, self.spec.keys) if small else rows, part, False)
+                yield side(small.narrow(rows, self.spec.keys) if small else rows, part)
             if folders := base.patch_folders(part):
-                yield side(self._from_files(self.table.scan(folders)), part, True)
+                yield side(self._from_files(self.table.scan(folders)), part, is_patched=True)
 
     def _flattened(self, merged: DataFrame, parts: Iterable[str]) -> DataFrame:
         slots = ", ".join(f"struct('{part}' AS {PART}, _{part} AS _row)" for part in parts)

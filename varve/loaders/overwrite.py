@@ -69,7 +69,9 @@ class FactLoader(KeyedLoader):
         super()._guard(context)
         read_at = (context.read_at or context.effective_at).replace(microsecond=0)
         if abs(read_at - context.effective_at) > CLOCK_TOLERANCE:
-            raise LoadRefused(f"it was read at {read_at} but takes effect at {context.effective_at}")
+            raise LoadRefused(
+                f"it was read at {read_at} but takes effect at {context.effective_at}"
+            )
 
     def _next_rows(self) -> dict[str, Column]:
         writes = changed("New", "Update") | (changed("Skip") & load_value("reload_unchanged"))

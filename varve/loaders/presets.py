@@ -32,7 +32,9 @@ PRESETS = {
     "stage": Preset(ReplaceLoader),
     "full_fact": Preset(ReplaceLoader),
     "type1": Preset(Type1Loader, {**_NUMBERS, "severities": {"unknown_member": Severity.FATAL}}),
-    "daily_history": Preset(DailyHistoryLoader, {**_NUMBERS, "severities": {"key_not_null": Severity.WARNING}}),
+    "daily_history": Preset(
+        DailyHistoryLoader, {**_NUMBERS, "severities": {"key_not_null": Severity.WARNING}}
+    ),
     "daily_dimension": Preset(DailyDimensionLoader, _NUMBERS),
     "store_history": Preset(HistoryLoader, {"floats": Floats.TRUNCATE}),
     "domain_history": Preset(HistoryLoader, {**_DOMAIN, **_INTEGERS}),

@@ -16,6 +16,7 @@ from varve.functions.times import instant, instant_sql, recent_midnights
 from varve.layout import UNKNOWN_KEY, VALIDITY_NAMES
 from varve.operators.ordered import Following, HighestBefore, OrderedGroups, Previous, Total
 from varve.operators.rows import stack
+from varve.operators.skew import FrequentKeys, hot_keys
 from varve.spec import NO_LIMIT, Severity
 
 CHECK_COLUMNS = "check_name string, expected bigint, actual bigint, severity string, passed boolean"
@@ -26,7 +27,7 @@ KEY_CHECKS = {
     "key_unique": Severity.FATAL,
     "key_not_null": Severity.FATAL,
 }
-BATCH_CHECKS = {**KEY_CHECKS, "row_limits": Severity.FATAL}
+BATCH_CHECKS = {**KEY_CHECKS, "row_limits": Severity.FATAL, "rejected_rows": Severity.WARNING}
 UNKNOWN_MEMBER_CHECK = {"unknown_member": Severity.INFO}
 HISTORY_CHECKS = {
     "double_current": Severity.FATAL,
@@ -36,6 +37,8 @@ HISTORY_CHECKS = {
     "daily_cardinality": Severity.WARNING,
 }
 ROW_FLAGS = ("double_current", "overlap", "version_repeated", "deleted_key")
+# The history figures as aggregates over the result of `flag_versions`.
+FLAG_TOTALS = {check: f"sum(int({check}))" for check in HISTORY_CHECKS}
 
 
 @dataclass(frozen=True)
@@ -89,6 +92,8 @@ def judge(
                 return 0, figure("null_keys")
             case "unknown_member":
                 return 1, figure("unknown_rows")
+            case "rejected_rows":
+                return 0, figure("rows_rejected")
             case "row_limits":
                 return min(max(figure("rows_read"), bounds[0]), bounds[1]), figure("rows_read")
         return 0, figure(check)
@@ -134,7 +139,11 @@ def batch_figures(
 
 
 def flag_versions(
-    history: DataFrame, keys: Sequence[str], tie_breaker: str, moment: datetime
+    history: DataFrame,
+    keys: Sequence[str],
+    tie_breaker: str,
+    moment: datetime,
+    hot: FrequentKeys | None = None,
 ) -> DataFrame:
     """Add what each history check finds wrong with a row. ``tie_breaker`` is a unique column.
 
@@ -151,7 +160,8 @@ def flag_versions(
     midnights = recent_midnights(moment, CARDINALITY_DAYS)
     days = {f"_day_{number}": encloses(day) for number, day in enumerate(midnights)}
     counted = {"_current": F.col("dw_is_current"), "_in_force": encloses(moment), **days}
-    by_start = OrderedGroups(history, keys, ["dw_start_date", tie_breaker])
+    hot = hot_keys(history, keys) if hot is None else hot
+    by_start = OrderedGroups(history, keys, ["dw_start_date", tie_breaker], hot)
     rows = by_start.scan(
         history,
         _reach=HighestBefore("dw_end_date"),
@@ -162,7 +172,7 @@ def flag_versions(
     # decides for all of them.
     covered = "if(_start_before < dw_start_date AND _reach >= dw_start_date, dw_start_date, NULL)"
     rows = by_start.scan(rows, _covered_before=HighestBefore(F.expr(covered)))
-    by_version = OrderedGroups(history, keys, ["dw_version", tie_breaker])
+    by_version = OrderedGroups(history, keys, ["dw_version", tie_breaker], hot)
     rows = by_version.scan(rows, _lower=Previous("dw_version"), _higher=Following("dw_version"))
     shared_days = [(valid & (F.col(name) > 1)).cast("int") for name, valid in days.items()]
     return rows.select(
@@ -182,7 +192,7 @@ def history_figures(
     versions = history.select(*keys, surrogate_key, *VALIDITY_NAMES)
     start = F.when(F.col(surrogate_key) != UNKNOWN_KEY, F.col("dw_start_date"))
     totals = flag_versions(versions, keys, surrogate_key, moment).agg(
-        *[F.expr(f"sum(int({check})) AS {check}") for check in HISTORY_CHECKS],
+        *[F.expr(f"{total} AS {check}") for check, total in FLAG_TOTALS.items()],
         F.min(start).alias("first_start"),
         F.max(start).alias("last_start"),
         F.count(start).alias("total_rows"),

@@ -108,17 +108,18 @@ def with_audit(rows: DataFrame, context: LoadContext) -> DataFrame:
 
 
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
-    """Try the declared types, lengths and nullability on raw rows, without failing or cutting.
+    """Apply the declared types, lengths and nullability to raw rows, without failing or cutting.
 
-    Adds ``conformed``, a struct of the converted values with nulls where a column does not fit,
-    and ``failed_columns``, the names of those columns joined by commas.
+    A declared column becomes null where it does not fit. Such a row names those columns, joined by
+    commas, in ``failed_columns``, and keeps all its declared values as they came in ``raw_values``.
     """
     require_columns(rows, declared.names)
     attempts = {f.name: _attempt(rows.schema[f.name], f) for f in declared}
-    values = [value.alias(name) for name, (value, _) in attempts.items()]
-    failures = [F.when(failed, name) for name, (_, failed) in attempts.items()]
-    return rows.withColumns(
-        {"conformed": F.struct(*values), "failed_columns": F.concat_ws(",", *failures)}
+    failures = F.concat_ws(",", *[F.when(failed, name) for name, (_, failed) in attempts.items()])
+    raw_values = F.when(F.col("failed_columns") != "", F.struct(*map(quoted, declared.names)))
+    converted = {name: value for name, (value, _) in attempts.items()}
+    return rows.withColumn("failed_columns", failures).withColumns(
+        {**converted, "raw_values": raw_values}
     )
 
 

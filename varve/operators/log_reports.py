@@ -87,7 +87,9 @@ def effective_settings(log: DataFrame) -> DataFrame:
         "document", json_object("message")
     )
     chosen = F.coalesce("load_type", json_text("document", "$.loadType"), F.lit("Delta"))
-    spellings = F.create_map([F.lit(text) for kind in LoadType for text in (kind.lower(), str(kind))])
+    spellings = F.create_map(
+        [F.lit(text) for kind in LoadType for text in (kind.lower(), str(kind))]
+    )
     load_type = F.coalesce(F.try_element_at(spellings, ascii_lower(chosen)), F.lit("Invalid"))
     skips = ascii_lower(json_text("document", "$.skipExisting")).eqNullSafe("true")
     return parsed.select(
@@ -136,7 +138,9 @@ def downstream_of_failures(log: DataFrame) -> DataFrame:
     statuses = log.where("entry_type = 'status' AND status IS NOT NULL")
     latest = newest_per_key(statuses, ["session_no", "object_code"], LOG_ORDER, ["status"])
     failures = latest.where("status = 'Failed'").selectExpr("session_no", "object_code AS source")
-    feeds = log.where("entry_type = 'source'").selectExpr("message AS source", "object_code AS target")
+    feeds = log.where("entry_type = 'source'").selectExpr(
+        "message AS source", "object_code AS target"
+    )
     reached = spread_join(shortest_paths(feeds, origins=failures), failures, ["source"], "inner")
     return (
         reached.groupBy("session_no", F.col("target").alias("object_code"))

@@ -7,7 +7,8 @@ some rate. The best rule shows that rate, and the others are measured against it
 "Learning Classifiers from Only Positive and Unlabeled Data", 2008).
 
 Pairs are counted from block sizes and never listed, so the work is linear however large a block
-is. Large blocks are rated apart from small ones, which is what rules out placeholder values.
+is. Blocks are rated separately by *crowding*, the binary logarithm of the most records that one
+system has in them. That is what rules out placeholder values and other ambiguous blocks.
 
 Records have a unique ``node``, a ``system``, a nullable ``label`` and the fields to compare.
 """
@@ -31,15 +32,14 @@ MIN_CONFIDENCE = 0.8
 
 _MIN_AGREEMENT = 0.1
 _MIN_CONFIRMED_PAIRS = 3
-_SIZE_CLASS_BASE = 16.0
 
 
 @dataclass(frozen=True)
 class RuleRating:
-    """The estimated share of true matches in one rule's blocks of one size class."""
+    """The estimated share of true matches in one rule's blocks of one crowding."""
 
     rule: str
-    size_class: int
+    crowding: int
     confidence: float
 
 
@@ -59,10 +59,10 @@ def match_records(
 
     confidences = control_table(
         records.sparkSession,
-        [(rating.rule, rating.size_class, rating.confidence) for rating in trusted],
-        "rule string, size_class bigint, confidence double",
+        [(rating.rule, rating.crowding, rating.confidence) for rating in trusted],
+        "rule string, crowding bigint, confidence double",
     )
-    matching = blocks.join(confidences, ["rule", "size_class"])
+    matching = blocks.join(confidences, ["rule", "crowding"])
     names = {LABEL_RULE, *(rating.rule for rating in trusted)}
     members = _members(records, [rule for rule in rules if "+".join(rule) in names])
     ties = store(spread_join(members, matching, ["rule", "value"], "inner")).rows
@@ -92,16 +92,16 @@ def telling_fields(records: DataFrame, fields: Sequence[str]) -> list[str]:
 
 
 def rate_rules(blocks: DataFrame) -> list[RuleRating]:
-    """Rate every rule and size class that labels confirm. A shared label is taken as certain."""
-    totals = blocks.groupBy("rule", "size_class").agg(F.sum("confirmed"), F.sum("labelled"))
+    """Rate every rule and crowding that labels confirm. A shared label is taken as certain."""
+    totals = blocks.groupBy("rule", "crowding").agg(F.sum("confirmed"), F.sum("labelled"))
     counted = control_rows(totals)
     learned = [row for row in counted if row.rule != LABEL_RULE and row[2] >= _MIN_CONFIRMED_PAIRS]
     best_rate = max((_lower_bound(hits, pairs) for _, _, hits, pairs in learned), default=1.0)
     return [
-        *(RuleRating(row.rule, row.size_class, 1.0) for row in counted if row.rule == LABEL_RULE),
+        *(RuleRating(row.rule, row.crowding, 1.0) for row in counted if row.rule == LABEL_RULE),
         *(
-            RuleRating(rule, size_class, round(min(1.0, hits / pairs / best_rate), 4))
-            for rule, size_class, hits, pairs in learned
+            RuleRating(rule, crowding, round(min(1.0, hits / pairs / best_rate), 4))
+            for rule, crowding, hits, pairs in learned
         ),
     ]
 
@@ -128,7 +128,7 @@ def _blocks(members: DataFrame) -> DataFrame:
         .groupBy("rule", "value")
         .agg(
             F.count("*").alias("systems"),
-            F.floor(F.log(_SIZE_CLASS_BASE, F.sum("size"))).alias("size_class"),
+            F.floor(F.log2(F.max("size"))).alias("crowding"),
             F.expr(f"{across_systems} AS labelled"),
             F.min("node").alias("lowest"),
         )

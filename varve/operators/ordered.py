@@ -71,6 +71,20 @@ class HighestBefore(Scan):
         return F.greatest(own, carried)
 
 
+class SumBefore(Scan):
+    """The sum over all earlier rows, 0 if there are none."""
+
+    def over(self, value, window):
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    def summary(self, position):
+        return F.sum(self.value)
+
+    def combine(self, own, carried):
+        return own + F.coalesce(carried, F.lit(0))
+
+
 class Total(Scan):
     """The sum over the whole group."""
 
@@ -86,12 +100,21 @@ class Total(Scan):
 
 
 class OrderedGroups:
-    """The groups of ``rows`` by ``keys``, each in an ``order`` that has no ties."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    """The groups of ``rows`` by ``keys``, each in an ``order`` that has no ties.
+
+    ``rows`` is sampled for hot groups unless they are known and given as ``hot``.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        hot: FrequentKeys | None = None,
+    ):
         self.keys = list(keys)
-        self.order = list(order)
-        hot = hot_keys(rows, keys)
+        self.order = list(dict.fromkeys(order))
+        hot = hot_keys(rows, keys) if hot is None else hot
         self._slice = self._slice_number(rows, hot) if hot else None
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:

@@ -59,7 +59,9 @@ def apply_limits(loads: DataFrame, limits: DataFrame) -> DataFrame:
     """Add the learned limits and ``within_limits`` to the loads of tables that have limits."""
     dated = loads.withColumn("is_weekend", _is_weekend("logged_at"))
     limited = spread_join(dated, limits, ["object_code", "is_weekend"], "inner").drop("is_weekend")
-    return limited.withColumn("within_limits", F.expr("count_rows BETWEEN expect_min AND expect_max"))
+    return limited.withColumn(
+        "within_limits", F.expr("count_rows BETWEEN expect_min AND expect_max")
+    )
 
 
 def _is_weekend(moment: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.names import quoted
-from varve.sources.folders import file_size
+from varve.sources.folders import reads_less_than
 
 HOT_KEY_ROWS_SETTING = "spark.varve.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -20,14 +20,13 @@ MAX_SALTS = 1_024
 
 _SAMPLED_PER_KEY = 40
 _BYTES_PER_ROW = 16
-_MAX_FILES_SIZED = 32
 
 
 @dataclass(frozen=True)
 class FrequentKeys:
     """The estimated row counts of at most ``MAX_HOT_KEYS`` keys, by the hash of the key."""
 
-    keys: Sequence[str]
+    keys: Sequence[str] = ()
     row_counts: dict[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
@@ -40,6 +39,10 @@ class FrequentKeys:
         return F.expr(f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({hashes})")
 
 
+# For rows that are known to have small groups, such as one row per key and batch.
+NO_HOT_KEYS = FrequentKeys()
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The rows from which a key is split over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -56,12 +59,9 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str], at_least: int) -> Freque
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> FrequentKeys:
     """The keys that should be split. Input files too small to burden a task are not sampled."""
-    spark = rows.sparkSession
-    limit = hot_key_rows(spark)
-    files = rows.inputFiles()
-    if 0 < len(files) <= _MAX_FILES_SIZED:
-        if sum(file_size(spark, uri) for uri in files) < limit * _BYTES_PER_ROW:
-            return FrequentKeys(keys)
+    limit = hot_key_rows(rows.sparkSession)
+    if reads_less_than(rows, limit * _BYTES_PER_ROW):
+        return NO_HOT_KEYS
     return frequent_keys(rows, keys, limit)
 
 

@@ -47,7 +47,9 @@ def keys_by_arrival(rows: DataFrame, keys: Sequence[str], batch: str, name: str)
     for batch_at, _, depth in extents:
         floors += [instant(batch_at), F.lit(floor).cast("bigint")]
         floor += depth * LANES
-    return arrivals.withColumn(name, repeatable_key(keys, F.create_map(floors)[F.col(batch)], batch))
+    return arrivals.withColumn(
+        name, repeatable_key(keys, F.create_map(floors)[F.col(batch)], batch)
+    )
 
 
 def _lane(keys: Sequence[str]) -> Column:

@@ -187,7 +187,9 @@ def _tiled(rows: DataFrame, start: Column, stop: Column) -> DataFrame:
             "_last": F.expr("shiftright(_to, _size) - 1"),
         }
     ).where("_first <= _last")
-    edges = F.expr("explode(array(if(_first & 1 = 1, _first, NULL), if(_last & 1 = 0, _last, NULL)))")
+    edges = F.expr(
+        "explode(array(if(_first & 1 = 1, _first, NULL), if(_last & 1 = 0, _last, NULL)))"
+    )
     tiles = fitting.withColumn("_edge", edges).where("_edge IS NOT NULL")
     return tiles.select(*rows.columns, F.expr("_edge * 64 + _size AS _block"))
 

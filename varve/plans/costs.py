@@ -70,9 +70,13 @@ def join_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_as_was_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost by the region a site was in at the time and the region it is in now."""
     inputs = Inputs(spark, data_dir)
-    postings = _postings_with_site(inputs, "region_code").withColumnRenamed("region_code", "region_then")
+    postings = _postings_with_site(inputs, "region_code").withColumnRenamed(
+        "region_code", "region_then"
+    )
     by_site = postings.groupBy("site_id", region_or_unknown("region_then")).agg(*cost_totals())
-    live = inputs.real_site_versions().where("dw_is_current").withColumnRenamed("region_code", "region_now")
+    live = inputs.real_site_versions().where("dw_is_current").withColumnRenamed(
+        "region_code", "region_now"
+    )
     return (
         by_site.join(newest_per_key(live, SITE_KEY, ["site_sk"], ["region_now"]), "site_id", "left")
         .groupBy("region_then", region_or_unknown("region_now"))

@@ -45,7 +45,8 @@ def load_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
         "type1",
         "core.asset",
         columns=f"""
-            {ASSET_COLUMNS}, asset_name string, model_id bigint, site_id bigint, serial_no string""",
+            {ASSET_COLUMNS}, asset_name string, model_id bigint, site_id bigint,
+            serial_no string""",
         surrogate_key="asset_key",
     )
     feed.load(assets)
@@ -92,7 +93,8 @@ def load_dim_scd2_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     models = feed.loader(
         "daily_dimension",
         "mart.model",
-        columns="model_id bigint, model_name string, unit_code varchar(3), list_price decimal(12,2)",
+        columns="""
+            model_id bigint, model_name string, unit_code varchar(3), list_price decimal(12,2)""",
         surrogate_key="dim_key",
     )
     feed.load(models)
@@ -131,7 +133,9 @@ def load_scd2_child(spark: SparkSession, data_dir: str) -> DataFrame:
             assets.run(*parents)
             under_asset.load_children(statuses, *children)
     real = statuses.read().where(F.col("status_key") != UNKNOWN_KEY)
-    return report(real, *ASSET_KEY, "asset_version", "status_code", "status_attribute", *DAILY_NAMES)
+    return report(
+        real, *ASSET_KEY, "asset_version", "status_code", "status_attribute", *DAILY_NAMES
+    )
 
 
 def load_store_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +185,9 @@ def _domain_assets(feed: Feed) -> HistoryLoader:
 def load_link_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history of which asset belongs to which, in one table."""
     feed = Feed(spark, data_dir, "link_extracts")
-    links = feed.loader("domain_history", "domain.link", columns=LINK_COLUMNS, surrogate_key="link_sk")
+    links = feed.loader(
+        "domain_history", "domain.link", columns=LINK_COLUMNS, surrogate_key="link_sk"
+    )
     feed.load(links)
     return report(links.read(), *links.spec.names, *VALIDITY_NAMES)
 

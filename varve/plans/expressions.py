@@ -145,4 +145,6 @@ def filter_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
     is_small = F.isnull("count_rows") | F.col("count_rows").between(0, 100)
     ended_small = F.col("status").isin("Succeeded", "Failed") & is_small
     log = Inputs(spark, data_dir)["load_log"]
-    return log.where(has_failed | ended_small).select("entry_id", "object_code", "status", "message")
+    return log.where(has_failed | ended_small).select(
+        "entry_id", "object_code", "status", "message"
+    )

@@ -63,7 +63,9 @@ def check_unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_single_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that have several current rows."""
     sites = Inputs(spark, data_dir)["site_versions"].groupBy("site_id")
-    counted = sites.agg(F.count_if("dw_is_current").alias("current_rows"), F.count("*").alias("versions"))
+    counted = sites.agg(
+        F.count_if("dw_is_current").alias("current_rows"), F.count("*").alias("versions")
+    )
     return counted.where("current_rows > 1")
 
 

@@ -23,6 +23,8 @@ SELECT *, expected = actual AS passed FROM (
         unnest([live_rows, sites, 0, sites, unknown_rows]) AS actual,
         unnest(['fatal', 'fatal', 'fatal', 'fatal', 'info']) AS severity
     FROM reconciled
+    UNION ALL
+    SELECT 'rejected_rows', 0, count(*), 'warning' FROM site_stage WHERE coalesce(site_id, -1) = -1
     UNION ALL SELECT check_name, expected, actual, severity FROM ({history_checks("loaded")}))
 """
 

@@ -58,8 +58,9 @@ SELECT row_id, posting_id,
     CASE WHEN bk_hash IS NULL THEN 'null_key' WHEN system_key IS NULL THEN 'unknown_system'
          WHEN mk_value IS NULL THEN 'unregistered' ELSE 'found' END AS outcome,
     if(outcome = 'found', mk_value, -1) AS asset_mk
-FROM (SELECT DISTINCT row_id, posting_id, system_code, {ASSET_HASH} AS bk_hash FROM posting_extracts)
-LEFT JOIN source_systems USING (system_code) LEFT JOIN {ASSET_REGISTRY} USING (bk_hash)
+FROM (
+    SELECT DISTINCT row_id, posting_id, system_code, {ASSET_HASH} AS bk_hash FROM posting_extracts
+) LEFT JOIN source_systems USING (system_code) LEFT JOIN {ASSET_REGISTRY} USING (bk_hash)
 """
 
 CLUSTER_MASTER_ENTITIES = f"""

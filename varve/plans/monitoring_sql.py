@@ -47,9 +47,9 @@ FROM {LOG_ENTRIES} WHERE entry_type = 'settings'
 CHECK_READ_CLOCK = f"""
 SELECT entry_id, object_code, logged_at, try_strptime(stated, '%Y-%m-%dT%H:%M:%S') AS read_at,
     date_diff('second', read_at, date_trunc('second', logged_at)) AS seconds_apart
-FROM (SELECT *, doc ->> '$.dwCurrentDate' AS stated FROM {LOG_ENTRIES} WHERE entry_type = 'settings')
-WHERE strftime(read_at, '%Y-%m-%dT%H:%M:%S') = stated AND year(read_at) > 0
-  AND abs(seconds_apart) > 1
+FROM (SELECT *, doc ->> '$.dwCurrentDate' AS stated FROM {LOG_ENTRIES})
+WHERE entry_type = 'settings' AND strftime(read_at, '%Y-%m-%dT%H:%M:%S') = stated
+  AND year(read_at) > 0 AND abs(seconds_apart) > 1
 """
 
 CHECK_MESSAGE_SUMMARY = f"""

@@ -161,7 +161,12 @@ def load_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submit one staging load twice, and return its log: the second submission is skipped."""
     warehouse = new_warehouse(spark)
     stage = loader_for(
-        "stage", warehouse, "stage.site", columns=SITE.columns, keys=SITE.keys, newest_by=LANDING_ORDER
+        "stage",
+        warehouse,
+        "stage.site",
+        columns=SITE.columns,
+        keys=SITE.keys,
+        newest_by=LANDING_ORDER,
     )
     stage.run_all(2 * [Batch(Inputs(spark, data_dir)["site_stage"], manual_context())])
     return warehouse.log.entries().selectExpr("entry_no", "status", "counts.rows_written")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.hashing import compatible_texts, joined_text
-from varve.functions.names import differing_names
+from varve.functions.names import any_null, differing_names
 from varve.functions.text import fold_key
 from varve.functions.times import instant, recent_midnights, second_text, seconds_crossed
 from varve.layout import VALIDITY_NAMES
@@ -25,6 +25,7 @@ from varve.operators.checks import (
     raise_if_fatal,
 )
 from varve.operators.rows import newest_per_key, stack
+from varve.operators.skew import spread_join
 from varve.operators.temporal_joins import join_overlapping
 from varve.plans.inputs import (
     ASSET_KEY,
@@ -133,7 +134,9 @@ def check_no_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for side in ("low", "high")
     )
-    pairs = join_overlapping(low, high, SITE_KEY, ("low_start", "low_end"), ("high_start", "high_end"))
+    pairs = join_overlapping(
+        low, high, SITE_KEY, ("low_start", "low_end"), ("high_start", "high_end")
+    )
     start, end = F.greatest("low_start", "high_start"), F.least("low_end", "high_end")
     return pairs.where("low_sk < high_sk").select(
         "site_id",
@@ -181,7 +184,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*keys, "row_id", F.struct(*values).alias("content"))
         .count()
     )
-    kind = "CASE WHEN variants > 1 THEN 'conflict' WHEN landings > 1 THEN 'resent' ELSE 'repeat' END"
+    kind = "if(variants > 1, 'conflict', if(landings > 1, 'resent', 'repeat'))"
     return (
         landings.groupBy(*keys)
         .agg(
@@ -243,15 +246,14 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for kind, (extract, number) in ASSET_REFERENCES.items()
     )
-    counted = (
-        references.where(inputs.series().snapshots().holds())
-        .dropna()
-        .groupBy("kind", "batch_at", *ASSET_KEY)
-        .agg(F.count_distinct("row_id").alias("referring_rows"))
-    )
-    assets = inputs["asset_extracts"].groupBy(*ASSET_KEY).agg(F.collect_set("batch_at").alias("batches"))
+    named = references.where(inputs.series().snapshots().holds() & ~any_null(ASSET_KEY))
+    assets = inputs["asset_extracts"].groupBy(*ASSET_KEY)
     return (
-        counted.join(assets, list(ASSET_KEY), "left")
+        spread_join(named, assets.agg(F.collect_set("batch_at").alias("batches")), ASSET_KEY)
         .where("batches IS NULL OR NOT array_contains(batches, batch_at)")
-        .selectExpr(*counted.columns, "batches IS NOT NULL AS known_elsewhere")
+        .groupBy("kind", "batch_at", *ASSET_KEY)
+        .agg(
+            F.count_distinct("row_id").alias("referring_rows"),
+            F.bool_or(F.isnotnull("batches")).alias("known_elsewhere"),
+        )
     )

@@ -114,9 +114,11 @@ GROUP BY ALL HAVING valid_rows > 1
 DUPLICATE_KEY_REPORT = f"""
 SELECT batch_at, posting_id, count(*) AS row_count, count(DISTINCT row_id) AS landings,
     count(DISTINCT row({ASSET}, site_id, posted_at, cost_type, quantity, amount, memo)) AS variants,
-    CASE WHEN variants > 1 THEN 'conflict' WHEN landings > 1 THEN 'resent' ELSE 'repeat' END AS kind,
+    CASE WHEN variants > 1 THEN 'conflict' WHEN landings > 1 THEN 'resent' ELSE 'repeat' END
+        AS kind,
     max(row_id) AS winning_row_id
-FROM posting_extracts WHERE posting_id IS NOT NULL GROUP BY batch_at, posting_id HAVING row_count > 1
+FROM posting_extracts WHERE posting_id IS NOT NULL
+GROUP BY batch_at, posting_id HAVING row_count > 1
 """
 
 KEY_SPELLING_CLASHES = f"""

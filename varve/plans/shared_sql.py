@@ -66,7 +66,7 @@ def registry(code: str, version: str, name: str) -> str:
 
 
 def observations(source: str, keys: str, tracked: str, batches: str = ALL_BATCHES) -> str:
-    """What each batch says about each key: its ``state``, which is null if a Full batch lacks it."""
+    """What each batch says about each key: its ``state``, or null if a Full batch lacks it."""
     return f"""(
         WITH batches AS (
             SELECT *, batch_at = min(batch_at) OVER () AS is_first FROM load_batches WHERE {batches}
@@ -129,7 +129,8 @@ POSTINGS_WITH_SITE = f"""(
     SELECT p.*, s.site_sk, s.dw_version, s.region_code
     FROM {LATEST_POSTINGS} p LEFT JOIN {REAL_SITES} s
       ON p.site_id = s.site_id AND dw_start_date <= posted_at AND posted_at < dw_end_date + {SECOND}
-    QUALIFY row_number() OVER (PARTITION BY posting_id ORDER BY dw_start_date DESC, site_sk DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY posting_id ORDER BY dw_start_date DESC, site_sk DESC) = 1
 )"""
 
 

@@ -1,6 +1,6 @@
 """Reading, loading and repairing the stored history of sites, which is known to be damaged."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from varve.context import LoadContext, LoadType
 from varve.functions.times import second_before, second_text
 from varve.layout import VALIDITY_NAMES
+from varve.loaders.history import HistoryLoader
 from varve.loaders.inherited import InheritedHistoryLoader
 from varve.operators.calendar import by_calendar_date, daily_spans
 from varve.operators.changes import change_set, new_versions
@@ -19,6 +20,7 @@ from varve.operators.history import (
     with_derived_end,
 )
 from varve.operators.pairs import HistoryPair, PointInTimeView
+from varve.operators.repair import made_sound
 from varve.operators.temporal_joins import join_overlapping
 from varve.operators.unknown_member import with_true_unknown_member
 from varve.plans.dimensions import PAIR_NAMES
@@ -48,7 +50,9 @@ CHANGES_FROM, CHANGES_TO = datetime(2024, 1, 1), datetime(2024, 5, 1)
 FIRST_CALENDAR_DAY, LAST_CALENDAR_DAY = date(2024, 1, 1), date(2024, 5, 31)
 
 
-def staged_context(load_type: LoadType = LoadType.FULL, at: datetime = SITE_STAGED_FOR) -> LoadContext:
+def staged_context(
+    load_type: LoadType = LoadType.FULL, at: datetime = SITE_STAGED_FOR
+) -> LoadContext:
     """A test session for the staged sites, so that inherited damage is logged and not fatal."""
     return LoadContext("testSession", "ETL", load_type, at)
 
@@ -101,10 +105,24 @@ def repair_unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(new_warehouse(spark).save(SITE.name, repaired).read(), "site_sk", *SITE_NAMES)
 
 
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the damaged history as a sound one, and publish it for incremental loading.
+
+    Every as-of lookup finds the same values as before, under new surrogate keys.
+    """
+    sites = HistoryLoader(new_warehouse(spark), SITE)
+    damaged = Inputs(spark, data_dir).real_site_versions()
+    context = LoadContext("repair", "ETL", effective_at=SITE_STAGED_FOR - timedelta(seconds=1))
+    sites.adopt(made_sound(damaged, SITE_KEY, "site_sk", SITE_VALUES), context)
+    return report(sites.read(), "site_sk", *SITE_NAMES)
+
+
 def as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site versions in force at each of the ``READ_INSTANTS``."""
     history = Inputs(spark, data_dir)["site_versions"]
-    return report(read_at_instants(history, READ_INSTANTS, "as_of"), "as_of", "site_sk", *SITE_NAMES)
+    return report(
+        read_at_instants(history, READ_INSTANTS, "as_of"), "as_of", "site_sk", *SITE_NAMES
+    )
 
 
 def rewind(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +150,9 @@ def rewind_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sites as a pair, then put both tables back to ``REWIND_TO`` in one step."""
     table = stored_site_pair(Inputs(spark, data_dir))
     table.overwrite(table.read().rewound(REWIND_TO, SITE_KEY, "site_sk"))
-    return report(table.read().stacked(), "site_sk", "site_id", "site_name", "region_code", *PAIR_NAMES)
+    return report(
+        table.read().stacked(), "site_sk", "site_id", "site_name", "region_code", *PAIR_NAMES
+    )
 
 
 def derive_end_dates(spark: SparkSession, data_dir: str) -> DataFrame:

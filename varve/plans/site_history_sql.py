@@ -89,6 +89,30 @@ SELECT -1, -1, 'UNKNOWN', 'U', 'UNKNOWN', 'UNKNOWN', NULL, {ALWAYS}, true, false
 WHERE -1 NOT IN (SELECT site_sk FROM site_versions)
 """
 
+_STATE = f"row({SITE_VALUES}, site_sk IS NULL)"
+REPAIR_HISTORY = f"""
+WITH moments AS (
+    SELECT DISTINCT site_id, unnest([dw_start_date, dw_end_date + {SECOND}]) AS moment
+    FROM {REAL_SITES}
+), winners AS (
+    SELECT m.site_id, moment, site_sk, {SITE_VALUES}, {_STATE} AS state
+    FROM moments m LEFT JOIN site_versions v ON m.site_id = v.site_id AND {_covers("moment")}
+    QUALIFY row_number() OVER (
+        PARTITION BY m.site_id, moment ORDER BY dw_start_date DESC, site_sk DESC) = 1
+), changes AS (
+    FROM winners
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY site_id ORDER BY moment)
+), repaired AS (
+    SELECT *, (count(site_sk) OVER in_order)::INT AS dw_version, moment AS dw_start_date,
+        lead(moment) OVER in_order - {SECOND} AS dw_end_date,
+        dw_end_date >= {OPEN_END} AS dw_is_current,
+        NOT dw_is_current AND lead(site_sk) OVER in_order IS NULL AS dw_is_deleted
+    FROM changes WINDOW in_order AS (PARTITION BY site_id ORDER BY moment)
+)
+SELECT {_SITE} FROM repaired WHERE site_sk IS NOT NULL
+UNION ALL SELECT -1, 'UNKNOWN', 'U', 'UNKNOWN', 'UNKNOWN', NULL, {ALWAYS}, true, false
+"""
+
 AS_OF = f"""
 SELECT as_of, site_sk, {_SITE}
 FROM (VALUES (TIMESTAMP '2024-02-29 23:59:59.5'), ({_MARCH}), ({_JUNE})) instants(as_of)

@@ -17,13 +17,20 @@ from varve.operators.columns import (
     without_technical_columns,
 )
 from varve.operators.rows import stack
-from varve.plans.inputs import LANDING_ORDER, SCHEMAS, SITE_KEY, Inputs, manual_context, new_warehouse
+from varve.plans.inputs import (
+    LANDING_ORDER,
+    SCHEMAS,
+    SITE_KEY,
+    Inputs,
+    manual_context,
+    new_warehouse,
+)
 from varve.session import together
 from varve.sources.archive import DatedArchive
 from varve.sources.clustered import file_count, file_ranges, write_even, write_ordered
 from varve.sources.folders import work_folder
 from varve.sources.query import evaluate_query
-from varve.sources.scratch import store
+from varve.sources.table import CURRENT, PART, QUARANTINE
 
 STAGED_SITE_COLUMNS = """
     site_no bigint, title string, region string, address_1 string, address_2 string,
@@ -76,9 +83,8 @@ def load_stage_from_query(spark: SparkSession, data_dir: str) -> DataFrame:
         sources=["orders", "customer", "nation"],
     )
     tables = {name: inputs[name] for name in stage.spec.sources}
-    source = evaluate_query(spark, ORDERS_WITH_CUSTOMERS, tables)
-    stage.run(source.rows, manual_context())
-    source.discard()
+    with evaluate_query(spark, ORDERS_WITH_CUSTOMERS, tables) as source:
+        stage.run(source, manual_context())
     return stage.read().drop("dw_update_date")
 
 
@@ -101,22 +107,14 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each row's converted date and price, and the columns that did not fit.
     """
-    rows = Inputs(spark, data_dir)["asset_extracts"].dropDuplicates(LANDING_ORDER)
-    checked = store(conform(rows, StructType.fromDDL(DECLARED_ASSET_COLUMNS))).rows
-    is_valid = F.col("failed_columns") == ""
-    outputs = {
-        "stage.asset": checked.where(is_valid).select("row_id", "conformed.*"),
-        "quarantine.asset": checked.where(~is_valid).drop("conformed"),
-    }
-    warehouse = new_warehouse(spark)
-    together(spark, *[partial(warehouse.save, name, rows) for name, rows in outputs.items()])
-    return checked.select(
-        "row_id",
-        "conformed.installed_on",
-        "conformed.purchase_price",
-        "failed_columns",
-        is_valid.alias("is_valid"),
-    )
+    declared = StructType.fromDDL(DECLARED_ASSET_COLUMNS)
+    rows = Inputs(spark, data_dir)["asset_extracts"].select("row_id", *declared.names).distinct()
+    checked = conform(rows, declared).withColumn("is_valid", F.col("failed_columns") == "")
+    table = new_warehouse(spark).table("stage.asset", checked.schema)
+    part = F.when(F.col("is_valid"), CURRENT).otherwise(QUARANTINE)
+    table.overwrite(checked.withColumn(PART, part), [CURRENT, QUARANTINE])
+    shown = ("row_id", "installed_on", "purchase_price", "failed_columns", "is_valid")
+    return table.read().select(*shown)
 
 
 def format_column_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,7 +122,9 @@ def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick columns of the model catalogue and give them a mart's names, by position."""
     models = Inputs(spark, data_dir)["model_extracts"]
-    return rename_by_position(models, ["model_id", "model_name", "list_price"], ["model_no", "title", "price"])
+    return rename_by_position(
+        models, ["model_id", "model_name", "list_price"], ["model_no", "title", "price"]
+    )
 
 
 def drop_technical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +153,9 @@ def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dimension of the real sites' versions, completed by an unknown row of its own."""
-    sites = with_unknown_member(Inputs(spark, data_dir).real_site_versions(), SITE, manual_context())
+    sites = with_unknown_member(
+        Inputs(spark, data_dir).real_site_versions(), SITE, manual_context()
+    )
     return report(sites, "site_sk", *SITE_NAMES)
 
 
@@ -179,7 +183,9 @@ def close_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that the staged snapshot opens for new, changed and returning sites."""
-    return report(new_versions(site_changes(Inputs(spark, data_dir)), staged_context()), *SITE_NAMES)
+    return report(
+        new_versions(site_changes(Inputs(spark, data_dir)), staged_context()), *SITE_NAMES
+    )
 
 
 def resume_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ FROM {REAL_SITES} ANTI JOIN site_stage USING (site_id) WHERE dw_is_current GROUP
 """
 
 CLOSE_VERSIONS = f"""
-SELECT stored_sk AS site_sk, site_id, COLUMNS('^dw_') FROM ({MERGE_INTO_HISTORY}) WHERE stored_sk != 0
+SELECT stored_sk AS site_sk, site_id, COLUMNS('^dw_')
+FROM ({MERGE_INTO_HISTORY}) WHERE stored_sk != 0
 """
 
 OPEN_VERSIONS = f"SELECT * EXCLUDE (stored_sk) FROM ({MERGE_INTO_HISTORY}) WHERE stored_sk = 0"

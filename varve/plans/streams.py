@@ -24,12 +24,11 @@ from varve.plans.inputs import (
     region_or_unknown,
     report,
 )
-from varve.sources.table import CURRENT
+from varve.sources.table import CURRENT, QUARANTINE
 from varve.sources.warehouse import Warehouse
 from varve.spec import TableSpec
 from varve.streaming.deliveries import replay_as_stream, start_loading
 from varve.streaming.sinks import (
-    QUARANTINE,
     AppendLoader,
     AttemptsLoader,
     LateHistoryLoader,
@@ -100,7 +99,9 @@ def asset_history(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
     columns = """
         system_code string, asset_number string, asset_name string, model_id bigint,
         site_id bigint"""
-    landed = TableSpec("stage.asset", f"row_id bigint, batch_at timestamp_ntz, {columns}", ["row_id"])
+    landed = TableSpec(
+        "stage.asset", f"row_id bigint, batch_at timestamp_ntz, {columns}", ["row_id"]
+    )
     spec = TableSpec("domain.asset", columns, ASSET_KEY, newest_by=LANDING_ORDER)
     assets = LateHistoryLoader(warehouse, spec, AppendLoader(warehouse, landed, required=ASSET_KEY))
     shown = (*spec.names, "dw_version", "dw_start_date", "dw_end_date", "dw_is_current")
@@ -152,7 +153,9 @@ def regional_costs(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
 def load_attempts(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
     """The job behind ``stream_load_attempts``."""
     of_load = "entry_id bigint, session_no string, package_name string, object_code string"
-    entries = TableSpec("log.status", f"{of_load}, logged_at timestamp_ntz, status string", ["entry_id"])
+    entries = TableSpec(
+        "log.status", f"{of_load}, logged_at timestamp_ntz, status string", ["entry_id"]
+    )
     columns = f"""
         {of_load}, started_at timestamp_ntz, outcome string, ended_at timestamp_ntz,
         duration_ms bigint"""

@@ -4,7 +4,9 @@ import tempfile
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_MAX_FILES_SIZED = 32
 
 
 class Folder:
@@ -26,9 +28,9 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._files.exists(self._at())
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or the named entry in it, is there."""
+        return self._files.exists(self._at(name))
 
     def names(self) -> list[str]:
         """The visible entries in sorted order; none if the folder is missing."""
@@ -79,10 +81,13 @@ class OwnFolder(Folder):
         self._files.delete(self._at(), True)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in one of a DataFrame's ``inputFiles``."""
-    path = _hadoop_path(spark, getattr(spark._jvm, "java.net.URI")(uri))
-    return _file_system(spark, path).getFileStatus(path).getLen()
+def reads_less_than(rows: DataFrame, size: int) -> bool:
+    """Whether ``rows`` come from a few files that together have fewer than ``size`` bytes."""
+    spark, uris = rows.sparkSession, rows._jdf.inputFiles()
+    if not 0 < len(uris) <= _MAX_FILES_SIZED:
+        return False
+    paths = [_hadoop_path(spark, getattr(spark._jvm, "java.net.URI")(uri)) for uri in uris]
+    return sum(_file_system(spark, path).getFileStatus(path).getLen() for path in paths) < size
 
 
 def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:

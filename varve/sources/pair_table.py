@@ -17,5 +17,7 @@ class PairTable:
     def read(self) -> HistoryPair:
         """Both tables as of one and the same publication."""
         snapshot = self.table.latest()
-        current, history = (self.table.read(part, snapshot=snapshot) for part in HistoryPair._fields)
+        current, history = (
+            self.table.read(part, snapshot=snapshot) for part in HistoryPair._fields
+        )
         return HistoryPair(current.drop(*HISTORY_ONLY), history)

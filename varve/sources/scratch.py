@@ -15,7 +15,10 @@ from varve.sources.folders import OwnFolder, work_folder
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows that were written once, and the figures measured while writing them."""
+    """Rows that were written once, and the figures measured while writing them.
+
+    As a context manager it gives the rows, and discards them afterwards.
+    """
 
     rows: DataFrame
     figures: dict
@@ -30,6 +33,12 @@ class Stored:
         """Free the files once nothing reads ``rows`` any more."""
         self.folder.remove()
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
 
 def measured(rows: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
     """Attach SQL aggregates that are computed as the rows pass, at no extra scan.

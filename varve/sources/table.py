@@ -25,6 +25,7 @@ from varve.sources.scratch import measured, store
 
 PART = "dw_part"
 CURRENT = "current"
+QUARANTINE = "quarantine"
 GENERATIONS_KEPT = 2
 
 
@@ -72,6 +73,7 @@ class Table:
         self._published = folder / "published"
         self._column_types = {f.name: f.dataType.simpleString() for f in schema}
         self._written: dict[str, OwnFolder] = {}
+        self._seen_number = 0
 
     def snapshots(self) -> Iterator[Snapshot]:
         """The published states, newest first. The files of the first two are always there."""
@@ -146,18 +148,17 @@ class Table:
         """Make a draft the state that readers see. It fails if another writer came first."""
         snapshot = replace(draft, number=draft.number + 1)
         record = {**asdict(snapshot), "columns": self._column_types}
-        self._published.create_text(f"{snapshot.number:010d}.json", json.dumps(record))
+        self._published.create_text(_record_name(snapshot.number), json.dumps(record))
         return snapshot
 
     def ensure(self) -> None:
         """Create the table without rows if it is missing."""
-        if not self.latest().number:
+        if not self._last_number():
             self.publish(Snapshot())
 
     def recreate(self) -> None:
         """Empty the table and give it this schema, whichever it had."""
-        last, _ = next(self._records(), (Snapshot(), None))
-        self.publish(Snapshot(number=last.number))
+        self.publish(Snapshot(number=self._last_number()))
 
     def overwrite(self, rows: DataFrame, parts: Sequence[str] = (CURRENT,)) -> None:
         """Replace all rows. They may be derived from the table itself."""
@@ -171,6 +172,13 @@ class Table:
             raise ValueError(f"{self.folder.path} is patched, so only its loader can add to it")
         self.publish(self.write(rows, base, keep=list(base.parts)))
 
+    def compact(self, part: str) -> None:
+        """Rewrite a part that many loads have added to as few, even files. No row changes."""
+        base = self.latest()
+        rows = self.scan(base.folders(part)).repartition(file_count(base.row_count(part)))
+        draft = self.write(rows, base, [part], keep=[name for name in base.parts if name != part])
+        self.publish(replace(base, parts=draft.parts))
+
     def discard_unused(self) -> None:
         """Remove the folders that this object wrote and that no kept generation lists."""
         if self._written:
@@ -199,9 +207,20 @@ class Table:
     def _statistics_folder(self, snapshot: Snapshot) -> Folder:
         return self.folder / f"statistics/{snapshot.number:010d}"
 
+    def _last_number(self) -> int:
+        """The highest published number, found by doubling steps instead of a long listing."""
+        number, step = self._seen_number, 1
+        while step:
+            if self._published.exists(_record_name(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._seen_number = number
+        return number
+
     def _records(self) -> Iterator[tuple[Snapshot, dict[str, str]]]:
-        for name in reversed(self._published.names()):
-            record = json.loads(self._published.read_text(name))
+        for number in range(self._last_number(), 0, -1):
+            record = json.loads(self._published.read_text(_record_name(number)))
             column_types = record.pop("columns")
             yield Snapshot(**record), column_types
 
@@ -210,6 +229,10 @@ class Table:
         return {path for snapshot in kept for path in snapshot.folders() | snapshot.patch_folders()}
 
 
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _write_parts(rows: DataFrame, path: str, figures: dict, cluster_by: Sequence[str]) -> dict:
     if not cluster_by:
         rows, observation = measured(rows, **figures)

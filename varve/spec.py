@@ -119,6 +119,11 @@ class TableSpec:
     sources: Sequence[str] = ()
 
     def __post_init__(self):
+        object.__setattr__(self, "floats", Floats(self.floats))
+        if self.unknown_member:
+            object.__setattr__(self, "unknown_member", UnknownMember(self.unknown_member))
+        if isinstance(self.row_limits, Mapping):
+            object.__setattr__(self, "row_limits", RowLimits(**self.row_limits))
         if not self.keys:
             raise ValueError(f"{self.name} needs a business key")
         if self.unknown_member and not self.surrogate_key:

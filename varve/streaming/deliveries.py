@@ -21,7 +21,7 @@ def file_stream(
 
 
 def replay_as_stream(rows: DataFrame, inbox: Folder, deliveries: int) -> DataFrame:
-    """Land stored rows, unchanged, in a new ``inbox``, and stream them in about so many deliveries."""
+    """Copy stored rows into a new ``inbox``, and stream them in about so many deliveries."""
     rows_per_file = max(1, ceil(rows.count() / deliveries))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox.path)
     files_per_delivery = ceil(len(inbox.names()) / deliveries)
@@ -45,5 +45,9 @@ def start_loading(
         load(rows, LoadContext(f"delivery-{number}", package_name, LoadType.DELTA))
 
     progress = warehouse.root / "streams" / package_name
-    writer = stream.writeStream.foreachBatch(load_delivery).option("checkpointLocation", progress.path)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return (
+        stream.writeStream.foreachBatch(load_delivery)
+        .option("checkpointLocation", progress.path)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )

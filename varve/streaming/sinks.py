@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from varve.context import LoadContext
 from varve.functions.names import any_null
 from varve.layout import AUDIT_COLUMNS, VALIDITY_COLUMNS
-from varve.loaders.base import Draft, Loader, LoadResult
+from varve.loaders.base import Draft, Loader
 from varve.loaders.keyed import KeyedLoader, changed, stored
 from varve.loaders.patching import small_batch
 from varve.operators.batches import BatchSeries, deliveries, history_of
-from varve.operators.checks import HISTORY_CHECKS, history_figures
+from varve.operators.checks import FLAG_TOTALS, HISTORY_CHECKS, flag_versions
 from varve.operators.columns import with_audit
 from varve.operators.log_reports import paired_attempts
 from varve.operators.rows import delete_matching, stack
-from varve.operators.skew import spread_join
-from varve.sources.table import CURRENT, PART, Snapshot
+from varve.operators.skew import NO_HOT_KEYS, spread_join
+from varve.sources.scratch import measured
+from varve.sources.table import CURRENT, PART, QUARANTINE, Snapshot
 from varve.sources.warehouse import Warehouse
 from varve.spec import TableSpec
 
-QUARANTINE = "quarantine"
 REPLACED = "replaced"
 
 
@@ -44,7 +44,7 @@ class AppendLoader(Loader):
         keys = list(self.spec.keys)
         rows = self._staged(batch).dropDuplicates(keys)
         if base.row_count():
-            # Keys such as landing numbers mostly rise, so their range skips nearly all stored files.
+            # Keys such as landing numbers mostly rise, so their range skips most stored files.
             low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
             nearby = self.table.read(snapshot=base).where(F.col(keys[0]).between(low, high))
             rows = rows.join(nearby.select(*keys), keys, "left_anti")
@@ -111,8 +111,8 @@ class TotalsLoader(Loader):
 class RebuildLoader(Loader):
     """A table derived from each key's events, where a late event can change any of its rows.
 
-    Events are appended to a table of their own. The keys that a batch touches are then derived
-    again from all their events; the rows of other keys are carried over.
+    Events are appended to a table of their own. A small batch derives only the keys it touches
+    again, as a patch; a batch that is large beside the table derives all of them.
     """
 
     default_severities = {}
@@ -121,13 +121,9 @@ class RebuildLoader(Loader):
         super().__init__(warehouse, spec)
         self.events = events
 
-    def run(self, source: DataFrame, context: LoadContext) -> LoadResult:
-        self.events.run(source, context)
-        return super().run(source, context)
-
     @abstractmethod
-    def _derive(self, events: DataFrame) -> DataFrame:
-        """The table's rows for the keys of ``events``, which holds all their events."""
+    def _derive(self, events: DataFrame, context: LoadContext) -> tuple[DataFrame, dict[str, str]]:
+        """The rows of the keys in ``events``, and SQL aggregates over them for the checks."""
 
     def _screen(self, source: DataFrame) -> DataFrame:
         return source
@@ -136,13 +132,17 @@ class RebuildLoader(Loader):
         return screened
 
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
+        self.events.run(batch, context)
         keys = self.spec.keys
-        touched = batch.select(*keys).distinct()
-        events = spread_join(self.events.table.read(CURRENT), touched, keys, "left_semi")
-        patch = [CURRENT] if small_batch(batch, context, base, [CURRENT]) else []
-        carried = self.table.scan(base.patch_folders()) if patch else self.table.read(snapshot=base)
-        rows = [delete_matching(carried, touched, keys), with_audit(self._derive(events), context)]
-        return Draft(self.table.write(stack(rows), base, patch=patch), {})
+        events, carried = self.events.table.read(CURRENT), []
+        if is_patch := small_batch(batch, context, base, [CURRENT]):
+            events = spread_join(events, batch.select(*keys).distinct(), keys, "left_semi")
+            carried = [delete_matching(self.table.scan(base.patch_folders()), batch, keys)]
+        derived, figures = self._derive(events, context)
+        derived, observation = measured(derived, rows_written="count(*)", **figures)
+        rows = stack([*carried, with_audit(derived, context)])
+        draft = self.table.write(rows, base, patch=[CURRENT] if is_patch else [])
+        return Draft(draft, observation.get)
 
 
 class LateHistoryLoader(RebuildLoader):
@@ -151,21 +151,15 @@ class LateHistoryLoader(RebuildLoader):
     bookkeeping = f"{VALIDITY_COLUMNS}, {AUDIT_COLUMNS}"
     default_severities = HISTORY_CHECKS
 
-    def _derive(self, events: DataFrame) -> DataFrame:
-        spec = self.spec
+    def _derive(self, events: DataFrame, context: LoadContext) -> tuple[DataFrame, dict[str, str]]:
+        spec, moment = self.spec, context.effective_at
         delivered = deliveries(events, spec.keys, spec.newest_by, spec.values)
-        return history_of(delivered, spec.keys, spec.tracked, BatchSeries([]))
-
-    def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
-        draft = super()._write(batch, context, base).snapshot
-        written = self.table.read(snapshot=draft)
-        rebuilt = written.where(F.col("dw_session_no") == context.session_no)
-        figures = history_figures(rebuilt, self.spec.keys, "dw_version", context.effective_at)
-        return Draft(draft, {check: figures[check] for check in HISTORY_CHECKS})
+        history = history_of(delivered, spec.keys, spec.tracked, BatchSeries([]))
+        return flag_versions(history, spec.keys, "dw_version", moment, NO_HOT_KEYS), FLAG_TOTALS
 
 
 class AttemptsLoader(RebuildLoader):
     """The attempts of the loads in a log, each paired with the entry that follows it."""
 
-    def _derive(self, events: DataFrame) -> DataFrame:
-        return paired_attempts(events)
+    def _derive(self, events: DataFrame, context: LoadContext) -> tuple[DataFrame, dict[str, str]]:
+        return paired_attempts(events), {}
