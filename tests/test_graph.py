@@ -55,7 +55,7 @@ def test_connected_components(frame, name):
     leads = {}
     for node, other, _ in distances(edges + [edge[::-1] for edge in edges]):
         leads[node] = min(leads.get(node, node), other)
-    expected = {(node, lead): 1 for node, lead in leads.items() if node != lead}
+    expected = dict.fromkeys(leads.items(), 1)
     assert rows_of(connected_components(frame(EDGES, *edges)), "node", "lead") == expected
 
 
@@ -63,4 +63,4 @@ def test_a_token_that_most_records_share_makes_one_cluster(frame, as_if_large):
     records = [(n, ["common", f"own{n}"]) for n in range(10, 200)]
     records += [(1, ["own150", None]), (2, [None, None]), (3, [None, "lone"])]
     clusters = clusters_by_tokens(frame("node int, tokens array<string>", *records))
-    assert rows_of(clusters, "lead") == {(1,): 191, (2,): 1, (3,): 1}
+    assert rows_of(clusters) == {(node, 1): 1 for node in (1, *range(10, 200))}

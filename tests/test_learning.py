@@ -1,4 +1,4 @@
-"""The learned row limits and match rules, judged on data that they have not seen."""
+"""The learned row limits and match rules, assessed on data that they have not seen."""
 
 import random
 from collections import defaultdict
@@ -8,11 +8,13 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tests.comparing import database, rows_of
+from varve import LoadType, RowLimits
 from varve.operators.matching import match_records
-from varve.operators.row_limits import apply_limits, learn_limits
+from varve.operators.row_limits import apply_limits, learn_limits, limits_for
 from varve.plans.inputs import Inputs
 from varve.plans.keys import MATCHED_FIELDS, asset_records
 from varve.plans.monitoring import LEARN_BEFORE, learn_row_limits
+from varve.sources.scratch import store
 
 LOADS = "object_code string, logged_at timestamp_ntz, count_rows bigint"
 RECORDS = "node int, system string, label string, name string, model int, colour string"
@@ -36,11 +38,15 @@ def test_limits_follow_the_week_and_ignore_freak_loads(frame):
     limits = learn_limits(frame(LOADS, *past, ("seldom", MONDAY, 5)))
 
     later = [("t", day, count) for day in (days[0], days[5]) for count in (0, 300, 1000, 10_000)]
-    judged = apply_limits(frame(LOADS, *later, ("seldom", MONDAY, 5)), limits)
-    assert judged.count() == len(later)
-    passed = rows_of(judged.where("within_limits"), "logged_at", "count_rows")
+    assessed = apply_limits(frame(LOADS, *later, ("seldom", MONDAY, 5)), limits)
+    assert assessed.count() == len(later)
+    passed = rows_of(assessed.where("within_limits"), "logged_at", "count_rows")
     assert set(passed) == {(days[0], 1000), (days[5], 300)}
 
+    lower, upper = limits_for(limits, "t", days[5].date()).bounds(LoadType.FULL)
+    assert 200 < lower < 300 < upper < 400
+    assert limits_for(limits, "seldom", days[5].date()) == RowLimits()
+
 
 def test_limits_cover_later_loads_and_beat_the_range_seen_so_far(spark, data_root):
     tables = database(data_root / "sf0.1")
@@ -83,13 +89,13 @@ def test_without_labels_nothing_is_matched(frame):
 
 
 def test_assets_whose_guid_is_hidden_are_matched_again(spark, data_root):
-    assets = Inputs(spark, data_root / "sf0.1").latest_assets("asset_guid", *MATCHED_FIELDS)
-    records = asset_records(assets)
+    records = store(asset_records(Inputs(spark, data_root / "sf0.1"))).rows
     is_hidden = F.xxhash64("label") < 0
     visible = records.withColumn("label", F.when(~is_hidden, F.col("label")))
     leads = dict(rows_of(match_records(visible, MATCHED_FIELDS), "node", "lead").keys())
 
     hidden = dict(rows_of(records.where(is_hidden & F.isnotnull("label")), "node", "label").keys())
-    true = {pair for pair in pairs_within(hidden) if len({node[0].lower() for node in pair}) == 2}
+    systems = dict(rows_of(records, "node", "system").keys())
+    true = {pair for pair in pairs_within(hidden) if len({systems[node] for node in pair}) == 2}
     assert len(true & pairs_within(leads)) > 0.6 * len(true)
     assert len(leads) < 0.3 * records.count()

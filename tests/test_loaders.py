@@ -21,10 +21,13 @@ from varve import (
     loader_for,
 )
 from varve.layout import OPEN_END, START_OF_TIME, VALIDITY_COLUMNS, VALIDITY_NAMES
-from varve.loaders.history import OLDER, HistoryLoader
+from varve.loaders.history import HistoryLoader
 from varve.loaders.keyed import stored
 from varve.loaders.patching import PATCH_SHARE_SETTING
+from varve.loaders.versioned import OLDER
+from varve.operators import log_reports
 from varve.operators.batches import BatchSeries
+from varve.sources import clustered
 from varve.sources.table import CURRENT
 
 COLUMNS = "id bigint, val string"
@@ -110,11 +113,48 @@ def test_reloading_a_time_replaces_its_batch_and_never_reuses_a_key(loader, batc
     assert len(discarded) == 2 and not discarded & rows_of(things.read(), "sk")
 
 
-def test_a_backfilled_table_is_continued_by_later_batches(loader, story, frame):
-    extract = frame(
-        f"{COLUMNS}, batch_at timestamp_ntz",
-        *[(*row, context.effective_at) for rows, context in story for row in rows.collect()],
-    )
+def test_two_undated_loads_in_one_second_both_count(loader, frame):
+    things = loader("store_history")
+    for value in "abc":
+        things.run(frame(COLUMNS, (1, value)), LoadContext(value, "test", now=FEB))
+    starts = dict(rows_of(things.read(), "val", "dw_start_date").keys())
+    assert starts == {"a": START_OF_TIME, "b": FEB + SECOND, "c": FEB + 2 * SECOND}
+
+
+def test_a_daily_table_takes_the_same_day_again_but_no_earlier_one(loader, batch):
+    things = loader("daily_dimension")
+    things.run_all([batch(FEB, "Full", (1, "a")), batch(FEB, "Full", (1, "b"), session="again")])
+    with pytest.raises(LoadRefused):
+        things.run(*batch(JAN, "Full", (1, "c")))
+    periods = rows_of(things.read().where("id = 1"), "val", "scd_start_date", "scd_end_date")
+    assert set(periods) == {("a", FEB, FEB - SECOND), ("b", FEB, OPEN_END)}
+
+
+def test_an_ordered_dimension_has_disjoint_sorted_files(loader, spark, monkeypatch):
+    monkeypatch.setattr(clustered, "ROWS_PER_FILE", 100)
+    things = loader("mart_dimension")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        things.run(spark.range(299).selectExpr("id", "'a' AS val"), LoadContext("S1", "test"))
+    files = sorted(things.current().inputFiles())
+    keys = [row.id for file in files for row in spark.read.parquet(file).collect()]
+    assert len(files) == 3 and keys == list(range(-1, 299)) and not things.table.unused_folders()
+
+
+@pytest.fixture
+def extract(story, frame):
+    rows = [(*row, context.effective_at) for source, context in story for row in source.collect()]
+    return frame(f"{COLUMNS}, batch_at timestamp_ntz", *rows)
+
+
+def test_a_late_batch_releases_backfilled_batches_too(loader, story, extract, batch):
+    things = loader("domain_history", newest_by=["val"], statistics=False)
+    things.backfill(extract, BatchSeries([context for _, context in story]))
+    things.run(*batch(FEB - SECOND, "Delta"))
+    things.run_all(story)
+    assert versions(things) == STORY_VERSIONS
+
+
+def test_a_backfilled_table_is_continued_by_later_batches(loader, story, extract):
     things = loader("master_pair", newest_by=["val"], statistics=False)
     things.backfill(extract, BatchSeries([context for _, context in story[:2]]))
     statuses = [result.status for result in things.run_all(story)]
@@ -195,7 +235,7 @@ def test_a_table_may_consist_of_its_key_alone(loader, batch):
 
 def test_a_value_that_moves_between_columns_is_a_change_under_an_equal_hash(loader, batch):
     columns = "id bigint, a string, b string"
-    things = loader("store_history", columns=columns, compatible_hash=True)
+    things = loader("store_history", columns=columns, hash_separator="~")
     things.run(*batch(JAN, "Full", (1, "v", None), columns=columns))
     things.run(*batch(FEB, "Full", (1, None, "v"), columns=columns))
     assert rows_of(things.read(), "dw_hash") == {(key_hash("1~v~"),): 2}
@@ -268,6 +308,48 @@ def test_rejects_are_kept_with_their_reason(loader, batch):
     assert [result.counts[f"rows_{name}"] for name in ("accepted", "rejected", "read")] == [2, 2, 1]
 
 
+def test_declared_columns_can_be_enforced(loader, batch):
+    columns = "id bigint, val varchar(2) NOT NULL"
+    things = loader("type1", columns=columns, enforce_columns=True)
+    rows = [(" 1 ", "ab"), ("2", "abc"), ("3", None), ("x", "a")]
+    things.run(*batch(JAN, "Full", *rows, columns="id string, val string"))
+    assert set(rows_of(things.read(), "id", "val")) == {(-1, "U"), (1, "ab")}
+    assert set(rows_of(things.rejects(), "id", "val")) == set(rows[1:])
+
+
+def test_a_rerun_never_loads_what_a_later_session_staged(loader, story):
+    stage, fact = loader("stage", "staged"), loader("fact")
+    stage.run(*story[0])
+    fact.run(lambda: stage.read_for(story[0].context), story[0].context)
+    stage.run_all(story[1:])
+    repeated = fact.run(lambda: stage.read_for(story[0].context), story[0].context)
+    assert repeated.status is Status.SKIPPED
+    with pytest.raises(LoadRefused, match="does not hold"):
+        fact.run(lambda: stage.read_for(story[1].context), story[1].context)
+
+
+def test_a_table_can_be_read_without_its_declaration(loader, story, warehouse, as_if_large):
+    things = loader("fact")
+    things.run_all(story)
+    assert rows_of(warehouse.find("thing").read()) == rows_of(things.read())
+    assert warehouse.find("other") is None
+
+
+def test_the_log_reports_read_the_warehouse_log(loader, batch, story, warehouse):
+    stage, fact = loader("stage", "staged"), loader("fact", sources=["staged"])
+    for things in (stage, fact):
+        things.run_all([story[0], batch(FEB, "Full", (1, "a"), (1, "a"))], keep_going=True)
+    log = log_reports.as_messages(warehouse.log.entries())
+
+    statuses = log_reports.latest_statuses(log)
+    assert rows_of(statuses, "status", "may_run") == {("Succeeded", False): 2, ("Failed", True): 2}
+    assert rows_of(log_reports.row_totals(log), "rows_read") == {(3,): 2}
+    assert rows_of(log_reports.effective_settings(log), "effective_load_type")[("Full",)] == 2
+    assert ("key_unique", 1) in rows_of(log_reports.check_totals(log), "check_name", "failed")
+    affected = log_reports.downstream_of_failures(log)
+    assert rows_of(affected, "object_code", "nearest_failed") == {("thing", "staged"): 1}
+
+
 def test_a_stage_holds_only_the_last_batch_and_older_files_go(loader, story):
     things = loader("stage")
     things.run_all(story)
@@ -302,6 +384,7 @@ def test_a_series_waits_for_a_lost_load_to_be_released(loader, story):
 
 def test_a_load_lost_just_after_publishing_is_not_applied_twice(loader, story, monkeypatch):
     lost = loader("fact")
+    lost.table.ensure()
     publish = lost.table.publish
 
     def publish_and_die(draft):
@@ -313,11 +396,15 @@ def test_a_load_lost_just_after_publishing_is_not_applied_twice(loader, story, m
         lost.run(*story[0])
     statuses = [result.status for result in loader("fact").run_all(story[:2])]
     assert statuses == [Status.SKIPPED, Status.SUCCEEDED]
+    assert lost.status(story[0].context) is Status.SUCCEEDED
 
 
-def test_missing_and_changed_columns_are_named(loader, story):
+def test_other_columns_are_an_error_until_the_table_is_recreated(loader, story):
     with pytest.raises(ValueError, match="lacks the columns colour"):
         loader("stage", columns=f"{COLUMNS}, colour string").run(*story[0])
     loader("stage").run(*story[0])
     with pytest.raises(ValueError, match="other columns: val"):
-        loader("stage", columns="id bigint, val int").run(*story[1])
+        loader("stage", columns="id bigint").run(*story[1])
+    narrower = loader("stage", columns="id bigint")
+    narrower.table.recreate()
+    assert narrower.read().isEmpty() and narrower.run(*story[1]).status is Status.SUCCEEDED

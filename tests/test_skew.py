@@ -16,6 +16,7 @@ from varve.operators.temporal_joins import Timeline, join_overlapping
 
 HISTORY = "key int, sk bigint, dw_start_date timestamp_ntz, dw_end_date timestamp_ntz"
 ORIGIN = datetime(2024, 3, 10, 2)
+UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -41,13 +42,20 @@ def test_a_salted_join_equals_a_plain_one(skewed, frame, how):
 
 
 def test_a_salted_join_spreads_the_hot_key_over_the_tasks(skewed, spark):
-    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, unaided):
+    with settings(spark, UNAIDED):
         joined = spread_join(skewed, skewed.groupBy("key").count(), ["key"])
         per_task = rows_of(joined.select(F.spark_partition_id(), F.isnull("count")))
     assert max(per_task.values()) < 30_000 / 5
 
 
+def test_exact_copies_are_spread_too(spark):
+    copies = spark.range(0, 32_000, numPartitions=32).selectExpr("id DIV 32000 AS key")
+    with settings(spark, {**UNAIDED, HOT_KEY_ROWS_SETTING: "1000"}):
+        joined = spread_join(copies, copies.groupBy("key").count(), ["key"])
+        per_task = rows_of(joined.select(F.spark_partition_id(), F.isnull("count")))
+    assert max(per_task.values()) < 32_000 / 3
+
+
 def test_sliced_windows_equal_plain_ones(skewed, spark):
     rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
 

@@ -11,8 +11,9 @@ from tests.awkward import awkward_tables, write_tables
 from tests.comparing import assert_same_rows, database, rows_of
 from varve.plans import streams, streams_sql
 from varve.plans.inputs import SCHEMAS, Inputs
+from varve.sources.folders import Folder
 from varve.sources.table import Table
-from varve.streaming.deliveries import file_stream, start_loading
+from varve.streaming.deliveries import file_stream, replayed, start_loading
 
 DELIVERIES = 3
 STATEMENTS = {
@@ -62,3 +63,14 @@ def test_a_shuffled_stream_survives_two_stops(spark, warehouse, tmp_path, monkey
     assert_same_rows(result.toArrow(), database(tmp_path).sql(STATEMENTS[build]))
     if build in (streams.posting_stage, streams.asset_registry):
         assert published <= rows_of(result)
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_is_replayed_whole_and_left_in_place(spark, warehouse, tmp_path, files):
+    table = Folder(spark, tmp_path / "numbers")
+    spark.range(0, 60, numPartitions=files).write.parquet(table.path)
+    sizes = []
+    with replayed(table, "id bigint", DELIVERIES) as stream:
+        query = start_loading(stream, warehouse, "test", lambda rows, _: sizes.append(rows.count()))
+        query.awaitTermination()
+    assert sizes == [20, 20, 20] and len(table.names()) == files

@@ -30,8 +30,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _load(arguments: argparse.Namespace) -> int:
     """Load one batch into a table."""
     spark = build_session()
-    declaration = json.loads(arguments.table.read_text())
-    loader = loader_for(warehouse=Warehouse(spark, arguments.warehouse), **declaration)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    loader = loader_for(warehouse=warehouse, **json.loads(arguments.table.read_text()))
     context = LoadContext.from_settings(
         arguments.session,
         arguments.package,
@@ -40,7 +40,9 @@ def _load(arguments: argparse.Namespace) -> int:
         arguments.effective_at,
     )
     if arguments.query:
-        with evaluate_query(spark, arguments.query) as source:
+        found = {name: warehouse.find(name) for name in loader.spec.sources}
+        tables = {name: table.read() for name, table in found.items() if table}
+        with evaluate_query(spark, arguments.query, tables) as source:
             result = loader.run(source, context)
     else:
         result = loader.run(spark.read.load(arguments.source, arguments.format), context)
@@ -92,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("table", type=Path, help="a JSON file with the table's kind and declaration")
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="the path of the batch's files")
-    source.add_argument("--query", help="Spark SQL that selects the batch")
+    source.add_argument("--query", help="Spark SQL, which may read the table's declared sources")
     load.add_argument("--format", default="parquet", help="the file format of --source")
     load.add_argument("--load-type", type=LoadType, help="Initial, Full or Delta (the default)")
     load.add_argument("--effective-at", type=datetime.fromisoformat, help="in UTC; default: now")

@@ -104,6 +104,11 @@ class LoadContext:
         """What tells this load from the other loads of a table."""
         return self.session_no, self.package_name
 
+    @property
+    def takes_effect_now(self) -> bool:
+        """Whether the load goes by the clock, having no effective time of its own."""
+        return self.effective_at == self.now.replace(microsecond=0)
+
     @property
     def is_snapshot(self) -> bool:
         """Whether the batch carries every live key of its source."""

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +20,10 @@ from varve.operators.checks import (
     CheckResult,
     ChecksFailed,
     LoadError,
-    judge,
+    assess,
     raise_if_fatal,
 )
-from varve.operators.columns import cast_to, require_columns
+from varve.operators.columns import cast_to, conform, misfitting_columns, require_columns
 from varve.operators.rows import accepted, newest_per_key, reject, rejected
 from varve.operators.unknown_member import has_reserved_key
 from varve.session import control_rows, together
@@ -41,6 +42,10 @@ class LoadStillRunning(Exception):
     """A series met a batch that another process runs, or ran until it was lost."""
 
 
+# A batch's rows, or a function that gives them and is called only if the load is not skipped.
+Source = DataFrame | Callable[[], DataFrame]
+
+
 class Batch(NamedTuple):
     """The rows of one load, and its parameters."""
 
@@ -49,7 +54,7 @@ class Batch(NamedTuple):
 
 
 class Draft(NamedTuple):
-    """What a load wrote, the figures its checks are judged by, and its control totals."""
+    """What a load wrote, the figures its checks are assessed by, and its control totals."""
 
     snapshot: Snapshot
     figures: Mapping[str, int | None]
@@ -65,6 +70,19 @@ class LoadResult:
     checks: Sequence[CheckResult] = ()
 
 
+def loaded_by(snapshot: Snapshot) -> LoadContext | None:
+    """The session, package and effective time of the load that made a snapshot, if one did."""
+    if not (load := snapshot.load):
+        return None
+    effective_at = datetime.fromisoformat(load["effective_at"])
+    return LoadContext(load["session_no"], load["package_name"], effective_at=effective_at)
+
+
+def loaded_until(snapshot: Snapshot) -> datetime:
+    """The time up to which a snapshot is loaded."""
+    return loaded_by(snapshot).effective_at if snapshot.load else datetime.min
+
+
 class Loader(ABC):
     """Keeps one table of a warehouse.
 
@@ -99,15 +117,10 @@ class Loader(ABC):
         return self.table.read()
 
     def status(self, context: LoadContext) -> Status:
-        """Where this load stands. One that was published has succeeded, logged or not."""
-        status = self.log.status(self.spec.name, context)
-        if status is Status.RUNNING:
-            load = self.table.latest().load
-            if load.get("attempt") == self.log.attempt(self.spec.name, context):
-                return Status(load["status"])
-        return status
-
-    def run(self, source: DataFrame, context: LoadContext) -> LoadResult:
+        """Where this load stands in the log."""
+        return self.log.status(self.spec.name, context)
+
+    def run(self, source: Source, context: LoadContext) -> LoadResult:
         """Load one batch, unless its session and package have loaded this table already.
 
         Raises:
@@ -166,6 +179,8 @@ class Loader(ABC):
             reasons["null_key"] = any_null(self.spec.keys)
         if self.spec.unknown_member:
             reasons["reserved_key"] = has_reserved_key(self.spec)
+        if self.spec.enforce_columns:
+            reasons["does_not_fit"] = misfitting_columns(source, self.spec.declared) != ""
         return reject(source, **reasons) if reasons else source
 
     def _set_aside(self, screened: DataFrame, base: Snapshot) -> DataFrame | None:
@@ -181,7 +196,8 @@ class Loader(ABC):
 
     def _accepted(self, screened: DataFrame) -> DataFrame:
         """The source rows to load, in their declared types."""
-        return cast_to(accepted(screened), self.spec.declared)
+        convert = conform if self.spec.enforce_columns else cast_to
+        return convert(accepted(screened), self.spec.declared)
 
     def _applied(self, context: LoadContext, base: Snapshot) -> LoadContext:
         """The context that the batch is merged under: a table's first load is always Initial."""
@@ -190,8 +206,9 @@ class Loader(ABC):
     def _row_hash(self, values: Mapping[str, Column]) -> Column:
         """The stored fingerprint of the declared columns, given an expression for each."""
         declared = self.spec.declared
-        if self.spec.compatible_hash:
-            return compatible_hash([compatible_text(values[f.name], f.dataType) for f in declared])
+        if separator := self.spec.hash_separator:
+            texts = [compatible_text(values[f.name], f.dataType) for f in declared]
+            return compatible_hash(texts, separator)
         return exact_hash([values[name] for name in declared.names])
 
     def _signed(self, draft: Snapshot, context: LoadContext, status: Status, **more) -> Snapshot:
@@ -207,8 +224,14 @@ class Loader(ABC):
     def _publish(self, draft: Snapshot, context: LoadContext, base: Snapshot) -> None:
         self.table.publish(draft)
 
-    def _attempt(self, source: DataFrame, context: LoadContext) -> LoadResult:
+    def _above_keys_of(self, rows: DataFrame, base: Snapshot) -> Snapshot:
+        """``base``, such that new surrogate keys also lie above those in ``rows``."""
+        highest = rows.agg(F.max(self.spec.surrogate_key)).first()[0]
+        return replace(base, highest_key=max(base.highest_key, highest or 0))
+
+    def _attempt(self, source: Source, context: LoadContext) -> LoadResult:
         name = self.spec.name
+        self._log_last_publication()
         if (status := self.status(context)) not in RUNNABLE:
             self.log.append(name, context, Status.SKIPPED, message=f"its status is {status}")
             return LoadResult(Status.SKIPPED)
@@ -225,22 +248,30 @@ class Loader(ABC):
         self.table.discard_unused()
         return result
 
-    def _load(
-        self, source: DataFrame, context: LoadContext, attempt: str, entry: dict
-    ) -> LoadResult:
+    def _log_last_publication(self) -> None:
+        """Finish the log of a load whose process was lost between publishing and logging."""
+        snapshot = self.table.latest()
+        context, attempt = loaded_by(snapshot), snapshot.load.get("attempt")
+        if attempt and self.log.open_attempt(self.spec.name, context) == attempt:
+            status = Status(snapshot.load["status"])
+            self.log.append(self.spec.name, context, status, message="found published")
+
+    def _load(self, source: Source, context: LoadContext, attempt: int, entry: dict) -> LoadResult:
         """Write, check and publish. What is learned on the way is added to the log ``entry``."""
         self._guard(context)
+        screened = self._screen(source if isinstance(source, DataFrame) else source())
         self.table.ensure()
         base = self.table.latest()
-        screened = self._screen(source)
+        bounds = self.spec.row_limits.bounds(context.load_type)
+        context = self._applied(context, base)
         draft, (entry["rejects"], rows_rejected) = together(
             self.spark,
-            lambda: self._write(self._accepted(screened), self._applied(context, base), base),
+            lambda: self._write(self._accepted(screened), context, base),
             lambda: self._write_rejects(self._set_aside(screened, base), context),
         )
 
         figures = {**draft.figures, "rows_rejected": rows_rejected}
-        checks = judge(figures, self.severities, self.spec.row_limits.bounds(context.load_type))
+        checks = assess(figures, self.severities, bounds)
         counts = {name: n or 0 for name, n in figures.items() if name not in self.severities}
         entry.update(counts=counts, checks=checks, totals=base.load.get("totals"))
         status = Status.SUCCEEDED
@@ -253,7 +284,7 @@ class Loader(ABC):
             self._before_publish(context, self.table.read(snapshot=draft.snapshot))
         signed = self._signed(draft.snapshot, context, status, attempt=attempt, totals=draft.totals)
         self._publish(signed, context, base)
-        entry["totals"] = draft.totals
+        entry.update(effective_at=context.effective_at, totals=draft.totals)
         return LoadResult(status, counts, checks)
 
     def _write_rejects(

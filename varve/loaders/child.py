@@ -1,14 +1,14 @@
 """Giving the rows of one table the surrogate key of their parent's version in another."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.context import LoadContext
 from varve.functions.names import any_null
 from varve.layout import UNKNOWN_KEY
-from varve.loaders.base import Loader, LoadResult
 from varve.loaders.history import HistoryLoader
 from varve.operators.rows import reject
 from varve.operators.skew import spread_join
@@ -26,24 +26,25 @@ class ParentLookup:
         self.key = parent.spec.surrogate_key
         self.copied = dict(copied or {})
 
-    def load_children(self, child: Loader, rows: DataFrame, context: LoadContext) -> LoadResult:
-        """Load rows that cannot exist without their parent; the others are set aside as orphans."""
-        looked_up = self._look_up(rows, context)
-        has_null_key = any_null(self.parent.spec.keys)
-        screened = reject(looked_up, null_key=has_null_key, orphan=F.isnull(self.key))
-        # The load and its rejects both read the join.
-        screened.persist()
+    @contextmanager
+    def children(self, rows: DataFrame, moment: datetime) -> Iterator[DataFrame]:
+        """Rows that cannot exist without their parent; the others are rejected as orphans.
+
+        They are cached for the length of the block, since a load and its rejects both read them.
+        """
+        reasons = {"null_key": any_null(self.parent.spec.keys), "orphan": F.isnull(self.key)}
+        screened = reject(self._look_up(rows, moment), **reasons).persist()
         try:
-            return child.run(screened, context)
+            yield screened
         finally:
             screened.unpersist()
 
-    def load_facts(self, fact: Loader, rows: DataFrame, context: LoadContext) -> LoadResult:
-        """Load rows that refer to the unknown member when they have no parent."""
-        return fact.run(self._look_up(rows, context).fillna({self.key: UNKNOWN_KEY}), context)
+    def facts(self, rows: DataFrame, moment: datetime) -> DataFrame:
+        """Rows that refer to the unknown member when they have no parent."""
+        return self._look_up(rows, moment).fillna({self.key: UNKNOWN_KEY})
 
-    def _look_up(self, rows: DataFrame, context: LoadContext) -> DataFrame:
+    def _look_up(self, rows: DataFrame, moment: datetime) -> DataFrame:
         keys = self.parent.spec.keys
-        versions = self.parent.as_of(context.effective_at).where(F.col(self.key) != UNKNOWN_KEY)
+        versions = self.parent.as_of(moment).where(F.col(self.key) != UNKNOWN_KEY)
         wanted = versions.select(*keys, self.key, *self.copied).withColumnsRenamed(self.copied)
         return spread_join(rows, wanted, keys)

@@ -1,37 +1,20 @@
-"""Type 2 tables, which keep every version of every key.
+"""Type 2 tables to the second, which can be back-dated, backfilled and taken over."""
 
-A load can only change a key's newest versions, so just those are read and rewritten. Older
-versions are appended once, and the cost of a load does not grow with the history behind it.
-"""
-
-from collections.abc import Iterator
-from datetime import datetime
+from dataclasses import replace
+from datetime import timedelta
 from functools import partial
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from varve.context import LoadContext
-from varve.functions.times import midnight, second_before
-from varve.layout import AUDIT_COLUMNS, VALIDITY_COLUMNS
-from varve.loaders.base import Draft
-from varve.loaders.keyed import KeyedLoader, amended, changed, load_value, stored
+from varve.loaders.base import Draft, loaded_until
+from varve.loaders.keyed import changed, stored
+from varve.loaders.versioned import LAST_CLOSED, OLDER, VersionedLoader
 from varve.operators.batches import BatchSeries, deliveries, history_of
-from varve.operators.checks import (
-    BATCH_CHECKS,
-    FLAG_TOTALS,
-    HISTORY_CHECKS,
-    CheckResult,
-    flag_versions,
-    grouped_history_figures,
-    history_figures,
-    judge,
-    raise_if_fatal,
-)
+from varve.operators.checks import FLAG_TOTALS, CheckResult, flag_versions, raise_if_fatal
 from varve.operators.columns import audit_values, cast_to
-from varve.operators.history import read_as_of, rewind_to
+from varve.operators.history import rewind_to
 from varve.operators.ordered import Following, OrderedGroups
 from varve.operators.pairs import HISTORY_ONLY, HistoryPair, PointInTimeView
 from varve.operators.rows import stack
@@ -42,38 +25,15 @@ from varve.sources.logs import Status
 from varve.sources.scratch import measured
 from varve.sources.table import CURRENT, PART, Snapshot
 
-LAST_CLOSED = "last_closed"
-OLDER = "older"
-
-
-class HistoryLoader(KeyedLoader):
-    """A type 2 table.
 
-    A new, changed or returning key opens its next version at the load's effective time, and the
-    version it replaces ends one second earlier. A key that a Full batch lacks is closed and
-    flagged as deleted.
+class HistoryLoader(VersionedLoader):
+    """A type 2 history in one table.
 
-    A batch that does not take effect after the last one is *back-dated*: all history from its
-    time on is discarded first, and the loads that wrote it become ready to run again.
+    A batch that is dated at or before the last one is *back-dated*: all history from its time on
+    is discarded first, and the loads that wrote it become ready to run again. A batch without a
+    date of its own never is; it takes effect at least a second after the last one.
     """
 
-    bookkeeping = f"{VALIDITY_COLUMNS}, dw_hash string, {AUDIT_COLUMNS}"
-    rewritten = (CURRENT, LAST_CLOSED)
-    appended = (OLDER,)
-    default_severities = {**BATCH_CHECKS, **HISTORY_CHECKS}
-
-    def as_of(self, moment: datetime) -> DataFrame:
-        """The versions in force at ``moment``. From the last load on, no closed row is read."""
-        snapshot = self.table.latest()
-        parts = [CURRENT] if moment >= _loaded_until(snapshot) else []
-        rows = self._from_files(self.table.read(*parts, snapshot=snapshot))
-        return self._to_files(read_as_of(rows, moment))
-
-    def verify(self, moment: datetime) -> list[CheckResult]:
-        """Run the history checks on all stored rows. A load checks only the rows it writes."""
-        rows = self._from_files(self.read())
-        return self._judge_history(history_figures(rows, self.spec.keys, self._tie_breaker, moment))
-
     def adopt(
         self, history: DataFrame, context: LoadContext, hot: FrequentKeys | None = None
     ) -> list[CheckResult]:
@@ -84,27 +44,32 @@ class HistoryLoader(KeyedLoader):
         they are missing. It is published only if it passes the history checks.
         """
         keys, base = self.spec.keys, self.table.latest()
+        if self.spec.surrogate_key in history.columns:
+            base = self._above_keys_of(history, base)
         history = cast_to(history, self.spec.declared)
         hot = hot_keys(history, keys) if hot is None else hot
         rows = self._in_parts(self._completed(history, context), hot)
-        flagged = flag_versions(rows, keys, self._tie_breaker, context.effective_at, hot)
+        flagged = flag_versions(rows, keys, "dw_version", context.effective_at, hot)
         flagged, observation = measured(flagged, **FLAG_TOTALS)
         draft = self._write_whole(flagged, base)
-        checks = self._judge_history(observation.get)
+        checks = self._assess_history(observation.get)
         raise_if_fatal(checks)
         self.table.publish(self._signed(draft, context, Status.SUCCEEDED))
         self.log.append(self.spec.name, context, Status.SUCCEEDED, checks=checks)
+        self.table.discard_unused()
         return checks
 
     def backfill(self, extract: DataFrame, series: BatchSeries) -> None:
         """Build the table from all batches of ``extract`` at once, as if loaded one by one.
 
-        The cost is that of one load, however many batches there are. Rows are stamped with the
-        last batch's session, and every batch is logged as loaded. Rejects are not kept.
+        That takes two shuffles, however many batches there are. Rows are stamped with the last
+        batch's session, and every batch is logged as loaded. Rejects are not kept.
         """
+        spec = self.spec
+        if not spec.newest_by:
+            raise ValueError(f"{spec.name} needs newest_by to be backfilled")
         if not series.contexts:
             return
-        spec = self.spec
         *earlier, last = series
         rows = self._accepted(self._screen(extract)).where(series.holds())
         delivered = deliveries(rows, spec.keys, spec.newest_by, spec.values)
@@ -113,86 +78,32 @@ class HistoryLoader(KeyedLoader):
             reason = f"backfilled by session {last.session_no}"
             self.log.append(spec.name, context, Status.SUCCEEDED, message=reason)
 
-    def _next_rows(self) -> dict[str, Column]:
-        return {
-            CURRENT: self._next_current(),
-            LAST_CLOSED: F.when(changed("Delete"), self._closed()).when(
-                ~changed("New"), stored(LAST_CLOSED)
-            ),
-            OLDER: F.when(changed("Update"), self._closed()).when(
-                changed("New"), self._before_return()
-            ),
-        }
-
-    def _next_current(self) -> Column:
-        last_version = F.coalesce(stored(CURRENT), stored(LAST_CLOSED))["dw_version"]
-        opened = self._new_row(
-            dw_version=F.coalesce(last_version, F.lit(0)) + 1,
-            dw_start_date=F.nvl2(last_version, load_value("effective_at"), self._first_start()),
-            dw_end_date=load_value("open_end"),
-            dw_is_current=F.lit(True),
-            dw_is_deleted=F.lit(False),
-        )
-        return F.when(changed("New", "Update"), opened).when(~changed("Delete"), stored(CURRENT))
-
-    def _first_start(self) -> Column:
-        initial_start = F.when(load_value("is_initial"), load_value("start_of_time"))
-        return initial_start.otherwise(load_value("effective_at"))
-
-    def _closed(self) -> Column:
-        return amended(
-            stored(CURRENT),
-            dw_end_date=self._closing_time(),
-            dw_is_current=F.lit(False),
-            dw_is_deleted=changed("Delete"),
-        )
-
-    def _closing_time(self) -> Column:
-        return second_before(load_value("effective_at"))
-
-    def _before_return(self) -> Column:
-        """The deleted version of a key that has come back."""
-        return stored(LAST_CLOSED)
-
-    def _more_figures(self, context: LoadContext) -> dict[str, str]:
-        versions = [f"_{part}" for part in (*self.rewritten, *self.appended)]
-        return grouped_history_figures(versions, self._effective_at(context))
+    def _applied(self, context: LoadContext, base: Snapshot) -> LoadContext:
+        if context.takes_effect_now:
+            earliest = loaded_until(base) + timedelta(seconds=1)
+            context = replace(context, effective_at=max(context.effective_at, earliest))
+        return super()._applied(context, base)
 
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
-        if context.effective_at <= _loaded_until(base):
-            base = self._rewound(base, context)
+        if context.effective_at <= loaded_until(base):
+            rows, key = self.table.read(snapshot=base), self.spec.surrogate_key
+            rewound = rewind_to(rows, context.effective_at, key, context.open_end)
+            base = self._write_whole(self._in_parts(rewound), base)
         return super()._write(batch, context, base)
 
-    def _rewound(self, base: Snapshot, context: LoadContext) -> Snapshot:
-        rows = self._from_files(self.table.read(snapshot=base))
-        moment = self._effective_at(context)
-        rewound = rewind_to(rows, moment, self.spec.surrogate_key, context.open_end)
-        return self._write_whole(self._in_parts(rewound), base)
-
     def _publish(self, draft: Snapshot, context: LoadContext, base: Snapshot) -> None:
         # Releasing comes first: running an undone load again is harmless, forgetting one is not.
-        if context.effective_at <= _loaded_until(base):
-            for undone in self._loads_since(self._effective_at(context)):
+        if context.effective_at <= loaded_until(base):
+            reason = f"undone by the back-dated session {context.session_no}"
+            for undone in self.log.succeeded_since(self.spec.name, context.effective_at):
                 if undone.identity != context.identity:
-                    reason = f"undone by the back-dated session {context.session_no}"
                     self.log.append(self.spec.name, undone, Status.READY, message=reason)
         super()._publish(draft, context, base)
 
-    def _loads_since(self, moment: datetime) -> Iterator[LoadContext]:
-        for snapshot in takewhile(lambda s: _loaded_until(s) >= moment, self.table.snapshots()):
-            identity = snapshot.load["session_no"], snapshot.load["package_name"]
-            yield LoadContext(*identity, effective_at=_loaded_until(snapshot))
-
-    @property
-    def _tie_breaker(self) -> str:
-        return self.spec.surrogate_key or "dw_version"
-
     def _is_last_closed(self, next_is_current: Column) -> Column:
+        """Whether a closed row belongs in ``LAST_CLOSED``, given the flag of its successor."""
         return next_is_current.isNull()
 
-    def _judge_history(self, figures: dict) -> list[CheckResult]:
-        return judge(figures, {check: self.severities[check] for check in HISTORY_CHECKS})
-
     def _in_parts(self, history: DataFrame, hot: FrequentKeys | None = None) -> DataFrame:
         """Name the part in which each row of a complete history belongs."""
         versions = OrderedGroups(history, self.spec.keys, ["dw_version"], hot)
@@ -205,8 +116,8 @@ class HistoryLoader(KeyedLoader):
         """Write all parts anew, giving a surrogate key to each row that has none."""
         if key := self.spec.surrogate_key:
             rows = rows.withColumn(key, F.coalesce(key, next_key(base.highest_key)))
-        parts, order = (*self.rewritten, *self.appended), self.spec.cluster_by
-        return self.table.write(self._to_files(rows), base, parts, key=key, cluster_by=order)
+        parts = (*self.rewritten, *self.appended)
+        return self.table.write(rows, base, parts, key=key, cluster_by=self.spec.cluster_by)
 
     def _completed(self, history: DataFrame, context: LoadContext) -> DataFrame:
         spec = self.spec
@@ -215,17 +126,17 @@ class HistoryLoader(KeyedLoader):
             "dw_hash": self._row_hash({name: F.col(name) for name in spec.declared.names}),
             **audit_values(context),
         }
-        missing = {
-            name: defaults[name] for name in self.schema.names if name not in history.columns
-        }
-        rows = history.withColumns(missing).select(*self.schema.names)
+        missing = [name for name in self.schema.names if name not in history.columns]
+        rows = history.withColumns({name: defaults[name] for name in missing if name in defaults})
+        rows = rows.select(*self.schema.names)
         return with_true_unknown_member(rows, spec, context) if spec.unknown_member else rows
 
 
 class HistoryPairLoader(HistoryLoader):
     """A type 2 history kept as a current table and a history table, published together.
 
-    A version keeps its surrogate key when it moves to the history table.
+    A version keeps its surrogate key when it moves to the history table. Each key's newest row
+    there stays in ``LAST_CLOSED``, which is what marks it ``dw_is_last_version``.
     """
 
     def pair(self) -> HistoryPair:
@@ -239,7 +150,7 @@ class HistoryPairLoader(HistoryLoader):
         return HistoryPair(current, history.drop("dw_is_current"))
 
     def create_view(self, name: str) -> PointInTimeView:
-        """Offer the published pair as one table at an instant that the reader chooses."""
+        """Offer the pair, as now published, as one table at an instant that the reader chooses."""
         return PointInTimeView(self.pair(), name, self.spec.surrogate_key)
 
     def _next_rows(self) -> dict[str, Column]:
@@ -252,58 +163,3 @@ class HistoryPairLoader(HistoryLoader):
 
     def _is_last_closed(self, next_is_current: Column) -> Column:
         return ~next_is_current.eqNullSafe(False)
-
-
-_DAILY_NAMES = {
-    "dw_version": "scd_version",
-    "dw_start_date": "scd_start_date",
-    "dw_end_date": "scd_end_date",
-    "dw_is_current": "scd_current_flag",
-    "dw_is_deleted": "scd_deleted_flag",
-}
-_FLAGS = ("dw_is_current", "dw_is_deleted")
-
-
-class DailyDimensionLoader(HistoryLoader):
-    """A type 2 table at day grain, with ``scd_…`` columns and ``Y``/``N`` flags.
-
-    Every version starts at 00:00 on its load's date. A version that has a successor always ends
-    one second before it, so a key that returns leaves no gap.
-    """
-
-    def _effective_at(self, context: LoadContext) -> datetime:
-        return midnight(context.effective_at.date())
-
-    def _first_start(self) -> Column:
-        return load_value("effective_at")
-
-    def _before_return(self) -> Column:
-        return amended(stored(LAST_CLOSED), dw_end_date=second_before(load_value("effective_at")))
-
-    def _file_schema(self) -> StructType:
-        def stored_as(field: StructField) -> StructField:
-            data_type = StringType() if field.name in _FLAGS else field.dataType
-            return StructField(_DAILY_NAMES.get(field.name, field.name), data_type)
-
-        return StructType([stored_as(field) for field in self.schema])
-
-    def _to_files(self, rows: DataFrame) -> DataFrame:
-        letters = {flag: F.expr(f"if({flag}, 'Y', 'N')") for flag in _FLAGS}
-        return rows.withColumns(letters).withColumnsRenamed(_DAILY_NAMES)
-
-    def _from_files(self, rows: DataFrame) -> DataFrame:
-        renamed = rows.withColumnsRenamed({daily: name for name, daily in _DAILY_NAMES.items()})
-        return renamed.withColumns({flag: F.expr(f"{flag} = 'Y'") for flag in _FLAGS})
-
-
-class DailyHistoryLoader(DailyDimensionLoader):
-    """A day-grain table in which a deleted version ends on the load date, not a second before."""
-
-    def _closing_time(self) -> Column:
-        on_the_day = F.when(changed("Delete"), load_value("effective_at"))
-        return on_the_day.otherwise(super()._closing_time())
-
-
-def _loaded_until(snapshot: Snapshot) -> datetime:
-    """The effective time of the load that made a snapshot."""
-    return datetime.fromisoformat(snapshot.load.get("effective_at", datetime.min.isoformat()))

@@ -1,7 +1,5 @@
 """Loading a type 2 table that another system kept, and may have damaged."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +49,7 @@ class InheritedHistoryLoader(Loader):
         if base.load:
             history = self.table.read(snapshot=base)
         else:
-            history = self.inherited
-            base = replace(base, highest_key=max(history.agg(F.max(key)).first()[0] or 0, 0))
+            history, base = self.inherited, self._above_keys_of(self.inherited, base)
         if self.backdated:
             history = rewind_to(history, context.effective_at, key, context.open_end)
 

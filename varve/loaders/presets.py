@@ -3,12 +3,8 @@
 from dataclasses import dataclass, field
 
 from varve.loaders.base import Loader
-from varve.loaders.history import (
-    DailyDimensionLoader,
-    DailyHistoryLoader,
-    HistoryLoader,
-    HistoryPairLoader,
-)
+from varve.loaders.daily import DailyDimensionLoader, DailyHistoryLoader
+from varve.loaders.history import HistoryLoader, HistoryPairLoader
 from varve.loaders.overwrite import FactLoader, Type1Loader
 from varve.loaders.replace import ReplaceLoader, StaticLoader
 from varve.sources.warehouse import Warehouse

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from varve.context import LoadContext
 from varve.layout import AUDIT_COLUMNS
-from varve.loaders.base import Draft
+from varve.loaders.base import Draft, LoadRefused, loaded_by
 from varve.loaders.keyed import KeyedLoader, changed, stored
 from varve.operators.checks import batch_figures
 from varve.operators.rows import reject, rejected
@@ -20,6 +20,16 @@ class ReplaceLoader(KeyedLoader):
         """The table as it was before the last load."""
         return self.table.read(snapshot=self.table.previous())
 
+    def read_for(self, context: LoadContext) -> DataFrame:
+        """The table as the source of a later step of the same session.
+
+        Raises ``LoadRefused`` if it holds another session's rows, as after a rerun out of order.
+        """
+        snapshot = self.table.latest()
+        if not snapshot.load or loaded_by(snapshot).identity != context.identity:
+            raise LoadRefused(f"{self.spec.name} does not hold session {context.session_no}")
+        return self.table.read(snapshot=snapshot)
+
     def _next_rows(self) -> dict[str, Column]:
         return {CURRENT: F.when(changed("New"), self._new_row()).otherwise(stored(CURRENT))}
 

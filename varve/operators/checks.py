@@ -1,6 +1,6 @@
 """Data-quality checks.
 
-A check is measured and then judged. Measuring reduces a table to one row of *figures*; ``judge``
+A check is measured and then assessed. Measuring reduces a table to one row of *figures*; ``assess``
 turns figures into results, for the checks that a mapping of severities names.
 """
 
@@ -72,7 +72,7 @@ class ChecksFailed(LoadError):
         super().__init__("failed " + ", ".join(str(r) for r in results if r.is_fatal))
 
 
-def judge(
+def assess(
     figures: Mapping[str, int | None],
     severities: Mapping[str, Severity],
     bounds: tuple[int, int] = (0, NO_LIMIT),

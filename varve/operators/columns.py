@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,17 +114,25 @@ def conform(rows: DataFrame, declared: StructType) -> DataFrame:
     A declared column becomes null where it does not fit. Such a row names those columns, joined by
     commas, in ``failed_columns``, and keeps all its declared values as they came in ``raw_values``.
     """
-    require_columns(rows, declared.names)
-    attempts = {f.name: _attempt(rows.schema[f.name], f) for f in declared}
-    failures = F.concat_ws(",", *[F.when(failed, name) for name, (_, failed) in attempts.items()])
+    checked = rows.withColumn("failed_columns", misfitting_columns(rows, declared))
     raw_values = F.when(F.col("failed_columns") != "", F.struct(*map(quoted, declared.names)))
-    converted = {name: value for name, (value, _) in attempts.items()}
-    return rows.withColumn("failed_columns", failures).withColumns(
-        {**converted, "raw_values": raw_values}
-    )
+    converted = {f.name: _attempt(rows.schema[f.name], f).value for f in declared}
+    return checked.withColumns({**converted, "raw_values": raw_values})
+
+
+def misfitting_columns(rows: DataFrame, declared: StructType) -> Column:
+    """The names of the columns in which a raw row does not fit, joined by commas."""
+    require_columns(rows, declared.names)
+    failures = [F.when(_attempt(rows.schema[f.name], f).failed, f.name) for f in declared]
+    return F.concat_ws(",", *failures)
+
+
+class _Attempt(NamedTuple):
+    value: Column
+    failed: Column
 
 
-def _attempt(source: StructField, target: StructField) -> tuple[Column, Column]:
+def _attempt(source: StructField, target: StructField) -> _Attempt:
     raw = F.col(quoted(source.name))
     data_type = without_length(target.dataType)
     if isinstance(source.dataType, StringType) and not isinstance(data_type, StringType):
@@ -134,4 +143,4 @@ def _attempt(source: StructField, target: StructField) -> tuple[Column, Column]:
     if (length := declared_length(target.dataType)) is not None:
         value = F.when(F.length(value) <= length, value)
     failed = value.isNull() & raw.isNotNull() if target.nullable else value.isNull()
-    return value, failed
+    return _Attempt(value, failed)

@@ -1,13 +1,14 @@
 """Reachability and connected components, to any depth and through cycles.
 
-Both need a number of steps that is logarithmic in the longest path. Each step is written to shared
-storage, which keeps plans small and lets a lost executor cost one step at most.
+Both take far fewer steps than the longest path has edges. Each is written to shared storage, which
+keeps plans small and lets a lost executor cost one step at most.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.operators.skew import spread_join
+from varve.operators.rows import stack
+from varve.operators.skew import FrequentKeys, hot_keys, spread_join
 from varve.sources.scratch import store
 
 
@@ -15,83 +16,90 @@ def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFr
     """Every ``source`` with each other ``target`` that it reaches, and the least ``distance``.
 
     With all paths of up to n edges known, a longer one is such a path followed by one of exactly
-    n edges. That doubles n in each step, and in a tree it finds every pair just once.
+    n edges. That doubles n in each step, and in a tree it finds every pair just once. A source
+    without a path of n edges is finished and drops out, so one deep branch costs little.
 
     Args:
         edges: ``source`` and ``target`` nodes of any one type. Repeats and loops are harmless.
         origins: The only ``source`` nodes that are wanted. For the others, just the paths that the
             next step builds on are kept.
     """
-    paths = edges.where("source != target").select("source", "target").distinct()
+    paths = edges.where("source != target").selectExpr("source", "target", "1 AS distance")
     if origins is None:
         paths = paths.withColumn("wanted", F.lit(True))
     else:
         marks = origins.select("source", F.lit(True).alias("wanted")).distinct()
         paths = spread_join(paths, marks, ["source"])
-    known, span = store(paths.withColumn("distance", F.lit(1)), longest="max(distance)"), 1
+    longest = "max(if(wanted, distance, 0))"
+    known, span = store(paths.distinct(), longest=longest), 1
+    found = [known.rows]
 
     while known.figures["longest"] == span:
-        heads = known.rows.withColumnRenamed("target", "via")
         tails = known.rows.where(F.col("distance") == span).selectExpr("source AS via", "target")
-        # Both sides are plain scans, so adaptive execution splits a hub on either of them.
+        going_on = tails.selectExpr("via AS source").distinct()
+        unfinished = spread_join(known.rows, going_on, ["source"], "left_semi")
+        # Both sides are shuffled for this join, so adaptive execution splits a hub on either.
         extended = (
-            heads.join(tails, "via")
+            unfinished.withColumnRenamed("target", "via")
+            .join(tails, "via")
             .where("source != target")
-            .selectExpr("source", "target", "wanted", f"distance + {span} AS distance")
+            .selectExpr("source", "target", f"distance + {span} AS distance", "wanted")
         )
-        span *= 2
         shortest = (
-            known.rows.unionByName(extended)
+            unfinished.unionByName(extended)
             .groupBy("source", "target", "wanted")
             .agg(F.min("distance").alias("distance"))
-            .where(f"wanted OR distance = {span}")
+            .where(f"wanted OR distance = {2 * span}")
         )
-        earlier, known = known, store(shortest, longest="max(if(wanted, distance, 0))")
-        earlier.discard()
-    return known.rows.where("wanted").drop("wanted")
+        known = store(shortest, longest=longest)
+        found.append(known.rows.where(F.col("distance") > span))
+        span *= 2
+    return stack(found).where("wanted").drop("wanted")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected ``edges`` with the lowest node of its component, ``lead``.
+    """Each ``node`` that has an edge to another, with the lowest node of its component, ``lead``.
 
-    The leads themselves are left out. This is the alternating large-star and small-star method of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): it never adds to the
-    number of edges, and a node's neighbours are only ever reduced to their minimum.
+    This is the alternating large-star and small-star method of Kiveris et al., "Connected
+    Components in MapReduce and Beyond" (2014): it never adds to the number of edges, and a node's
+    neighbours are only ever reduced to their minimum.
     """
     links = edges.where("source != target").select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("lead")
     )
-    known = store(links.distinct())
-    while True:
-        both_ways = known.rows.selectExpr("stack(2, node, lead, lead, node) AS (node, neighbour)")
-        around = both_ways.groupBy("node").agg(
-            F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest")
-        )
-        # In a finished star, a node that has a lower neighbour has no other.
-        around = store(around, unsettled="count_if(lowest < node AND lowest != highest)")
-        if not around.figures["unsettled"]:
-            around.discard()
-            return known.rows
-        earlier, known = known, store(_small_star(_large_star(known.rows, around.rows)))
-        earlier.discard()
-        around.discard()
+    known = store(links.distinct(), moved="count(*)")
+    while known.figures["moved"]:
+        with known as links:
+            relinked = _small_star(_large_star(links), hot_keys(links, ["node"]))
+            known = store(relinked, moved="count_if(moved)")
+    leads = known.rows.select("lead").distinct().selectExpr("lead AS node", "lead")
+    return known.rows.select("node", "lead").unionByName(leads)
+
 
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("lead").alias("lowest"))
 
-def _large_star(links: DataFrame, around: DataFrame) -> DataFrame:
+
+def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its lower end to that end's lowest neighbour, if that is lower yet."""
-    lower = around.where("lowest < node").selectExpr("node AS lead", "lowest")
-    return spread_join(links, lower, ["lead"]).selectExpr("node", "coalesce(lowest, lead) AS lead")
+    lower = _lowest_neighbours(links).withColumnRenamed("node", "lead")
+    return spread_join(links, lower, ["lead"]).selectExpr(
+        "node", "coalesce(lowest, lead) AS lead", "lowest IS NOT NULL AS moved"
+    )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot: FrequentKeys) -> DataFrame:
     """Link every node, and all its lower neighbours, to the lowest of these."""
-    lowest = links.groupBy("node").agg(F.min("lead").alias("lowest"))
-    moved = spread_join(links, lowest, ["node"], "inner")
-    return moved.selectExpr("if(lead = lowest, node, lead) AS node", "lowest AS lead").distinct()
+    relinked = spread_join(links, _lowest_neighbours(links), ["node"], "inner", hot=hot).selectExpr(
+        "if(lead = lowest, node, lead) AS node",
+        "lowest AS lead",
+        "moved OR lead != lowest AS moved",
+    )
+    return relinked.groupBy("node", "lead").agg(F.max("moved").alias("moved"))
 
 
 def clusters_by_tokens(records: DataFrame) -> DataFrame:
-    """Add to each record's ``node`` the ``lead`` of all records tied to it by shared ``tokens``.
+    """The ``connected_components`` of the records whose ``node`` shares ``tokens`` with another.
 
     ``tokens`` is an array in which nulls tie nothing. A record is linked only to the lowest holder
     of each of its tokens, so a token that many records share makes a star and no pairs.
@@ -102,6 +110,5 @@ def clusters_by_tokens(records: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("target"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    ties = spread_join(held, shared, ["token"], "inner").selectExpr("node AS source", "target")
-    led = records.join(connected_components(ties), "node", "left")
-    return led.withColumn("lead", F.coalesce("lead", "node"))
+    ties = spread_join(held, shared, ["token"], "inner")
+    return connected_components(ties.selectExpr("node AS source", "target"))

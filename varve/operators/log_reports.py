@@ -27,6 +27,36 @@ NON_FATAL_CHECKS = ("deleted_rows", "daily_cardinality", "unknown_member")
 MAX_REPORTED_ROWS = 10**12
 
 
+def as_messages(entries: DataFrame) -> DataFrame:
+    """The entries of a warehouse's own ``LoadLog`` in the form that these reports read."""
+    output = """to_json(struct(
+        struct(counts.rows_read AS rowsRead, counts.rows_written AS rowsWritten) AS output))"""
+    listed = entries.where("status != 'Skipped'").selectExpr(
+        *LOAD_KEY,
+        "entry_no",
+        "logged_at",
+        "status",
+        "counts.rows_written",
+        f"""stack(
+            4,
+            'source', if(status = 'Running', sources, NULL),
+            'settings', if(status = 'Running', array(settings), NULL),
+            'check', transform(checks, c -> if(c.passed, '{PASSED}', '{FAILED}') || c.check_name),
+            'status', array(if(status = 'Succeeded', {output}, message))
+        ) AS (entry_type, messages)""",
+    )
+    return listed.selectExpr("*", "posexplode(messages) AS (place, message)").selectExpr(
+        f"xxhash64({', '.join(LOAD_KEY)}, entry_no, entry_type, place) AS entry_id",
+        "logged_at",
+        *LOAD_KEY,
+        "entry_type",
+        "if(entry_type = 'status', status, NULL) AS status",
+        "if(entry_type = 'status', rows_written, NULL) AS count_rows",
+        "string(NULL) AS load_type",
+        "message",
+    )
+
+
 def entries_of(log: DataFrame, entry_type: str, *columns: str) -> DataFrame:
     """``entry_id`` and ``columns`` of the entries of one type, each entry once."""
     return log.where(F.col("entry_type") == entry_type).select("entry_id", *columns).distinct()
@@ -86,6 +116,7 @@ def effective_settings(log: DataFrame) -> DataFrame:
     parsed = entries_of(log, "settings", "load_type", "message").withColumn(
         "document", json_object("message")
     )
+    readable = F.isnotnull("document")
     chosen = F.coalesce("load_type", json_text("document", "$.loadType"), F.lit("Delta"))
     spellings = F.create_map(
         [F.lit(text) for kind in LoadType for text in (kind.lower(), str(kind))]
@@ -94,10 +125,10 @@ def effective_settings(log: DataFrame) -> DataFrame:
     skips = ascii_lower(json_text("document", "$.skipExisting")).eqNullSafe("true")
     return parsed.select(
         "entry_id",
-        F.isnotnull("document").alias("readable"),
+        readable.alias("readable"),
         load_type.alias("effective_load_type"),
         skips.alias("skip_existing"),
-        json_text("document", "$.version").alias("domain_version"),
+        F.when(readable, F.get_json_object("message", "$.version")).alias("domain_version"),
         json_with_field("document", "loadType", load_type).alias("settings"),
     )
 

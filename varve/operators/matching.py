@@ -50,8 +50,8 @@ def match_records(
 
     Returns ``node``, the lowest node of its entity (``lead``), and the record's best evidence:
     ``matched_by``, a rule's fields joined by ``+``, and its ``confidence``.
+    The records are read several times, so they should be stored.
     """
-    records = store(records).rows
     telling = telling_fields(records, fields)
     rules = [(LABEL_RULE,), *combinations(telling, 1), *combinations(telling, 2)]
     blocks = store(_blocks(_members(records, rules))).rows
@@ -70,9 +70,8 @@ def match_records(
     evidence = ties.groupBy("node").agg(
         F.expr(f"max(struct(confidence, rule = '{LABEL_RULE}', rule)) AS best")
     )
-    return evidence.join(leads, "node", "left").selectExpr(
-        "node", "coalesce(lead, node) AS lead", "best.rule AS matched_by", "best.confidence"
-    )
+    matched = evidence.join(leads, "node")
+    return matched.selectExpr("node", "lead", "best.rule AS matched_by", "best.confidence")
 
 
 def telling_fields(records: DataFrame, fields: Sequence[str]) -> list[str]:

@@ -5,10 +5,14 @@ weekends. Levels and spreads are quantiles, so the rare load that is empty or te
 does not widen the limits that are meant to catch it.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.functions.names import column
 from varve.operators.skew import spread_join
+from varve.spec import RowLimits
 
 # For bell-shaped noise, this quantile of the absolute deviations is one standard deviation.
 _SPREAD_QUANTILE = 0.68
@@ -64,5 +68,12 @@ def apply_limits(loads: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
-def _is_weekend(moment: str) -> Column:
-    return F.weekday(F.col(moment).cast("date")) >= 5
+def limits_for(limits: DataFrame, table: str, day: date) -> RowLimits:
+    """The learned limits of one table and day, for its ``TableSpec``; none if it has none yet."""
+    is_wanted = (F.col("object_code") == table) & (F.col("is_weekend") == _is_weekend(F.lit(day)))
+    found = limits.where(is_wanted).first()
+    return RowLimits(found.expect_min, found.expect_max, found.expect_max) if found else RowLimits()
+
+
+def _is_weekend(moment: Column | str) -> Column:
+    return F.weekday(column(moment).cast("date")) >= 5

@@ -92,8 +92,9 @@ def spread_join(
     if hot:
         largest = max(hot.row_counts.values())
         salts = min(MAX_SALTS, ceil(8 * largest / hot_key_rows(left.sparkSession)))
-        # Salting by content, not at random, sends a row to the same task when a stage is retried.
-        salt = F.pmod(F.hash(*map(quoted, left.columns)), salts)
+        # Unlike a random salt, this one is the same when a task is retried. The partition number
+        # spreads exact copies of a row as well.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, left.columns)), salts)
         left = left.withColumn("_salt", F.when(hot.contains_row, salt).otherwise(0))
         right = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in keys})
         last_salt = F.when(hot.contains_row, salts - 1).otherwise(0)

@@ -30,7 +30,9 @@ def has_reserved_key(spec: TableSpec) -> Column:
     """Whether a row's business key is the unknown row's."""
     is_reserved = F.lit(True)
     for key in spec.keys:
-        is_reserved &= F.col(key) == unknown_value(spec.declared[key].dataType, spec.unknown_member)
+        data_type = spec.declared[key].dataType
+        value = F.col(key).try_cast(without_length(data_type))
+        is_reserved &= value == unknown_value(data_type, spec.unknown_member)
     return is_reserved
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from varve.functions.text import fold_key
 from varve.layout import UNKNOWN_KEY, VALIDITY_NAMES
 from varve.loaders.child import ParentLookup
+from varve.loaders.daily import DAILY_NAMES
 from varve.loaders.history import HistoryLoader
 from varve.loaders.series import landed_batches
 from varve.operators.master_keys import KeyDomain
@@ -21,13 +22,7 @@ ASSET_COLUMNS = "system_code string, asset_number string"
 LINK_KEY_COLUMNS = "system_code string, parent_number string, child_number string"
 LINK_COLUMNS = f"{LINK_KEY_COLUMNS}, link_role string, share_pct decimal(5,2), load_factor double"
 
-DAILY_NAMES = (
-    "scd_version",
-    "scd_start_date",
-    "scd_end_date",
-    "scd_current_flag",
-    "scd_deleted_flag",
-)
+_DAILY = tuple(DAILY_NAMES.values())
 PAIR_NAMES = (
     "stored_in",
     "dw_version",
@@ -84,7 +79,7 @@ def load_scd2_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         surrogate_key="asset_key",
     )
     feed.load(assets)
-    return report(assets.read(), *assets.spec.names, *DAILY_NAMES)
+    return report(assets.read(), *assets.spec.names, *_DAILY)
 
 
 def load_dim_scd2_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +93,7 @@ def load_dim_scd2_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         surrogate_key="dim_key",
     )
     feed.load(models)
-    return report(models.read(), *models.spec.names, *DAILY_NAMES)
+    return report(models.read(), *models.spec.names, *_DAILY)
 
 
 def load_scd2_child(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,12 +124,13 @@ def load_scd2_child(spark: SparkSession, data_dir: str) -> DataFrame:
         landed_batches(feed.rows, feed.series) as asset_batches,
         landed_batches(feed.inputs["status_extracts"], feed.series) as status_batches,
     ):
-        for parents, children in zip(asset_batches, status_batches):
-            assets.run(*parents)
-            under_asset.load_children(statuses, *children)
+        for (asset_rows, context), (status_rows, _) in zip(asset_batches, status_batches):
+            assets.run(asset_rows, context)
+            with under_asset.children(status_rows, context.effective_at) as children:
+                statuses.run(children, context)
     real = statuses.read().where(F.col("status_key") != UNKNOWN_KEY)
     return report(
-        real, *ASSET_KEY, "asset_version", "status_code", "status_attribute", *DAILY_NAMES
+        real, *ASSET_KEY, "asset_version", "status_code", "status_attribute", *_DAILY
     )
 
 

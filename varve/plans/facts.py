@@ -1,5 +1,7 @@
 """The cost postings as facts: rebuilt, merged, versioned and keyed to their dimensions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +99,7 @@ def archive_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         # A day whose batches were all empty has no folder in the archive.
         of_the_day = archive.restore({context.effective_at.date()} & archived_days, "archive_date")
         stage.run(of_the_day.where(F.col("batch_at") == instant(context.effective_at)), context)
-        fact.run(stage.read(), context)
+        fact.run(partial(stage.read_for, context), context)
 
     staged = feed.warehouse.log.outcomes(stage.spec.name).selectExpr(
         "effective_at AS batch_at",

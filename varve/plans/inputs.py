@@ -14,7 +14,7 @@ from varve.operators.columns import convert_floats
 from varve.operators.master_keys import KeyDomain
 from varve.operators.rows import newest_per_key, with_valid_keys
 from varve.operators.unknown_member import UNKNOWN_CODE
-from varve.sources.folders import work_folder
+from varve.sources.folders import Folder, work_folder
 from varve.sources.warehouse import Warehouse
 from varve.spec import Floats, TableSpec, UnknownMember
 
@@ -96,11 +96,15 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
+        self._root = Folder(spark, data_dir)
+
+    def folder(self, name: str) -> Folder:
+        """Where a table lies; this may also be a single file."""
+        return self._root / f"{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(f"{self.data_dir}/{name}.parquet")
+        return reader.parquet(self.folder(name).path)
 
     def series(self) -> BatchSeries:
         """The batches in which the extracts were delivered."""

@@ -25,6 +25,8 @@ HASHED_POSTING_COLUMNS = (
     "amount",
     "memo",
 )
+_MATCHED_TEXTS = ("asset_name", "serial_no", "installed_on", "purchase_price")
+MATCHED_FIELDS = (*_MATCHED_TEXTS, "model_id", "rated_kw", "site_id")
 
 
 def row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,60 +104,58 @@ def resolve_master_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_master_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the assets that serial numbers and GUIDs tie together, through chains of any length."""
     identifiers = ("serial_no", "asset_guid")
-    assets = Inputs(spark, data_dir).latest_assets(*identifiers)
-    tokens = [F.concat(F.lit(name[0]), fold_identifier(name)) for name in identifiers]
-    records = assets.select(F.struct(*ASSET_KEY).alias("node"), F.array(*tokens).alias("tokens"))
-    members = store(clusters_by_tokens(store(records).rows).select("node", "lead")).rows
-    clusters = members.groupBy("lead").agg(
-        F.count("*").alias("cluster_size"), F.count_distinct("node.system_code").alias("systems")
+    tokens = [F.concat(F.lit(f"{name}:"), fold_identifier(name)) for name in identifiers]
+    assets = Inputs(spark, data_dir).latest_assets("row_id", *identifiers)
+    node = F.col("row_id").alias("node")
+    records = store(assets.select(*ASSET_KEY, node, F.array(*tokens).alias("tokens"))).rows
+    tied = _described(clusters_by_tokens(records), records)
+    return records.join(tied, "node", "left").selectExpr(
+        *ASSET_KEY,
+        "coalesce(lowest.system_code, system_code) AS lead_system",
+        "coalesce(lowest.asset_number, asset_number) AS lead_number",
+        "coalesce(cluster_size, 1) AS cluster_size",
+        "coalesce(systems, 1) AS systems",
     )
-    return spread_join(members, clusters, ["lead"]).selectExpr(
-        "node.*",
-        "lead.system_code AS lead_system",
-        "lead.asset_number AS lead_number",
+
+
+def match_entities_across_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the assets of different systems that are one device, by rules learned from GUIDs.
+
+    Returns one row per matched asset. Those with the same lead should share a master key;
+    ``matched_by`` and ``confidence`` give the best evidence that ties the asset to the others.
+    """
+    records = store(asset_records(Inputs(spark, data_dir))).rows
+    matches = _described(match_records(records, MATCHED_FIELDS), records)
+    return records.join(matches, "node").selectExpr(
+        *ASSET_KEY,
+        "lowest.system_code AS lead_system",
+        "lowest.asset_number AS lead_number",
         "cluster_size",
-        "systems",
+        f"if(matched_by = '{LABEL_RULE}', 'asset_guid', matched_by) AS matched_by",
+        "confidence",
     )
 
 
-def asset_records(assets: DataFrame) -> DataFrame:
-    """Assets in the form that ``match_records`` takes, labelled by GUID and with noise removed."""
-    return assets.select(
-        F.struct(*ASSET_KEY).alias("node"),
+def asset_records(inputs: Inputs) -> DataFrame:
+    """The latest assets as ``match_records`` takes them: labelled by GUID, with noise removed."""
+    return inputs.latest_assets("row_id", "asset_guid", *MATCHED_FIELDS).select(
+        *ASSET_KEY,
+        F.col("row_id").alias("node"),
         fold_key("system_code").alias("system"),
         fold_identifier("asset_guid").alias("label"),
-        fold_identifier("asset_name").alias("asset_name"),
-        fold_identifier("serial_no").alias("serial_no"),
-        fold_identifier("installed_on").alias("installed_on"),
-        fold_identifier("purchase_price").alias("purchase_price"),
+        *[fold_identifier(name).alias(name) for name in _MATCHED_TEXTS],
         F.nullif("model_id", F.lit(UNKNOWN_KEY)).alias("model_id"),
         F.round("rated_kw", 2).alias("rated_kw"),
         "site_id",
     )
 
 
-MATCHED_FIELDS = (
-    "asset_name",
-    "serial_no",
-    "installed_on",
-    "purchase_price",
-    "model_id",
-    "rated_kw",
-    "site_id",
-)
-
-
-def match_entities_across_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the assets of different systems that are one device, by rules learned from GUIDs.
-
-    Returns one row per matched asset. Those with the same lead should share a master key;
-    ``matched_by`` and ``confidence`` give the best evidence that ties the asset to the others.
-    """
-    assets = Inputs(spark, data_dir).latest_assets("asset_guid", *MATCHED_FIELDS)
-    return match_records(asset_records(assets), MATCHED_FIELDS).selectExpr(
-        "node.*",
-        "lead.system_code AS lead_system",
-        "lead.asset_number AS lead_number",
-        f"if(matched_by = '{LABEL_RULE}', 'asset_guid', matched_by) AS matched_by",
-        "confidence",
+def _described(members: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to the members of clusters their cluster's ``lowest`` asset, size and systems."""
+    assets = members.join(records, "node")
+    clusters = assets.groupBy("lead").agg(
+        F.min(F.struct(*ASSET_KEY)).alias("lowest"),
+        F.count("*").alias("cluster_size"),
+        F.count_distinct("system_code").alias("systems"),
     )
+    return spread_join(members, clusters, ["lead"])

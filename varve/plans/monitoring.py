@@ -44,7 +44,7 @@ def dependency_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_row_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store row limits from the loads before ``LEARN_BEFORE``; judge the later ones."""
+    """Learn and store row limits from the loads before ``LEARN_BEFORE``; check the later ones."""
     counted = Inputs(spark, data_dir)["load_log"].where("status = 'Succeeded' AND count_rows >= 0")
     loads = log_reports.entries_of(counted, "status", "object_code", "count_rows", "logged_at")
     is_past = F.col("logged_at") < instant(LEARN_BEFORE)

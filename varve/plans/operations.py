@@ -1,6 +1,7 @@
 """Running the warehouse: whole sessions, audits, failed batches, crashes and late batches."""
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,10 +82,14 @@ class AssetMart:
 
         def load_dimension() -> None:
             self.asset_stage.run(assets, context)
-            self.assets.run(self.asset_stage.read(), context)
+            self.assets.run(partial(self.asset_stage.read_for, context), context)
 
-        together(self.spark, load_dimension, lambda: self.posting_stage.run(postings, context))
-        ParentLookup(self.assets).load_facts(self.postings, self.posting_stage.read(), context)
+        def keyed_postings() -> DataFrame:
+            staged = self.posting_stage.read_for(context)
+            return ParentLookup(self.assets).facts(staged, context.effective_at)
+
+        together(self.spark, load_dimension, partial(self.posting_stage.run, postings, context))
+        self.postings.run(keyed_postings, context)
 
     def live_postings(self) -> DataFrame:
         """Each live posting with the asset version that it refers to."""

@@ -43,19 +43,19 @@ WITH counted AS (
         count(row_id) - count(model_id) AS null_keys,
         count(model_id) - count(DISTINCT model_id) AS surplus_rows
     FROM load_batches LEFT JOIN model_extracts USING (batch_at) GROUP BY ALL
-), judged AS (
+), assessed AS (
     SELECT *, null_keys + surplus_rows = 0 AND (rows_read > 0 OR kind = 'delta') AS passed,
         max(if(passed AND kind = 'full', batch_at, NULL)) OVER (ORDER BY batch_at) AS last_full
     FROM counted
 ), live AS (
     SELECT j.batch_at, model_id, list_price
-    FROM judged j JOIN (FROM model_extracts JOIN judged USING (batch_at) WHERE passed) m
+    FROM assessed j JOIN (FROM model_extracts JOIN assessed USING (batch_at) WHERE passed) m
       ON m.batch_at BETWEEN coalesce(j.last_full, m.batch_at) AND j.batch_at
     QUALIFY row_number() OVER (PARTITION BY j.batch_at, model_id ORDER BY m.batch_at DESC) = 1
 )
 SELECT batch_at, if(passed, 'Succeeded', 'Failed') AS status, rows_read, null_keys, surplus_rows,
     count(model_id) AS live_rows, coalesce(sum(list_price), 0)::DECIMAL(22,2) AS live_price
-FROM judged LEFT JOIN live USING (batch_at) GROUP BY ALL
+FROM assessed LEFT JOIN live USING (batch_at) GROUP BY ALL
 """
 
 RESTART_AFTER_STOP = f"""

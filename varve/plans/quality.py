@@ -18,10 +18,10 @@ from varve.operators.checks import (
     KEY_CHECKS,
     ROW_FLAGS,
     UNKNOWN_MEMBER_CHECK,
+    assess,
     batch_figures,
     flag_versions,
     history_figures,
-    judge,
     raise_if_fatal,
 )
 from varve.operators.rows import newest_per_key, stack
@@ -68,8 +68,8 @@ def check_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def logged_checks(
     spark: SparkSession, figures: Mapping, severities: Mapping[str, Severity], strict: bool = False
 ) -> DataFrame:
-    """Judge figures of the site table, append the results to a check log and return them."""
-    results = judge(figures, severities)
+    """Assess figures of the site table, append the results to a check log and return them."""
+    results = assess(figures, severities)
     log = new_warehouse(spark).check_log
     log.append(SITE.name, results)
     if strict:
@@ -180,7 +180,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # Few keys repeat, and finding them takes only the key columns.
     repeated = postings.groupBy(*keys).count().where("count > 1")
     landings = (
-        postings.join(repeated, keys, "left_semi")
+        spread_join(postings, repeated, keys, "left_semi")
         .groupBy(*keys, "row_id", F.struct(*values).alias("content"))
         .count()
     )
@@ -213,7 +213,7 @@ def key_spelling_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     spellings = store(spellings).rows
     clashes = spellings.groupBy(*folded).agg(F.count("*").alias("spellings")).where("spellings > 1")
-    return spellings.join(clashes, list(folded)).select(
+    return spread_join(spellings, clashes, list(folded), "inner").select(
         *ASSET_KEY, *folded, "spellings", "row_count", "in_register"
     )
 

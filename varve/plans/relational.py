@@ -22,10 +22,11 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged site beside its current rows, or beside nulls if it has none."""
+    """Each site version beside the site's staged name, or null unless it is staged with one."""
     inputs = Inputs(spark, data_dir)
-    live = inputs["site_versions"].where("dw_is_current").select("site_id", "site_sk", "dw_version")
-    return inputs.staged_sites("site_name").join(live, "site_id", "left")
+    versions = inputs["site_versions"].select("site_sk", "site_id")
+    named = inputs.staged_sites("site_name").where("site_name != ''")
+    return spread_join(versions, named, SITE_KEY, "left")
 
 
 def join_anti(spark: SparkSession, data_dir: str) -> DataFrame:

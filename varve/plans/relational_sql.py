@@ -7,8 +7,8 @@ SELECT row_id, {ASSET}, system_key FROM asset_extracts JOIN source_systems USING
 """
 
 JOIN_LEFT = f"""
-SELECT s.site_id, s.site_name, site_sk, dw_version
-FROM {STAGED_SITES} s LEFT JOIN site_versions v ON s.site_id = v.site_id AND dw_is_current
+SELECT site_sk, v.site_id, s.site_name
+FROM site_versions v LEFT JOIN {STAGED_SITES} s ON s.site_id = v.site_id AND s.site_name != ''
 """
 
 _IS_CATALOGUED = "EXISTS (FROM model_extracts m WHERE m.model_id = a.model_id)"

@@ -24,12 +24,12 @@ from varve.operators.rows import (
     with_valid_keys,
 )
 from varve.operators.unknown_member import with_unknown_member
-from varve.plans.dimensions import PAIR_NAMES
+from varve.plans.dimensions import ASSET_COLUMNS, PAIR_NAMES
 from varve.plans.inputs import (
+    ASSET_KEY,
     EXTRACT_KEYS,
     LANDING_ORDER,
     LINK_KEY,
-    SITE,
     SITE_KEY,
     SITE_STAGED_FOR,
     Inputs,
@@ -39,7 +39,7 @@ from varve.plans.inputs import (
 )
 from varve.plans.site_history import SITE_NAMES, site_changes, staged_context
 from varve.sources.query import evaluate_query
-from varve.spec import Floats
+from varve.spec import Floats, TableSpec
 
 CURRENT_AREA_BY_REGION = """
     SELECT region_code, count(*) AS versions, sum(area_m2) AS area_m2
@@ -69,20 +69,19 @@ def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recreate_stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a loaded staging table another column, by recreating it and loading it again."""
-    sites, warehouse = Inputs(spark, data_dir)["site_stage"], new_warehouse(spark)
-    warehouse.save("stage.site", sites.select("site_id"))
+    """Recreate the site staging table with a surrogate key, and fill it."""
     stage = loader_for(
         "stage",
-        warehouse,
+        new_warehouse(spark),
         "stage.site",
         columns="site_id bigint, site_name string",
         keys=SITE_KEY,
+        surrogate_key="stage_key",
         newest_by=LANDING_ORDER,
     )
     stage.table.recreate()
-    stage.run(sites, manual_context())
-    return stage.read().drop("dw_update_date")
+    stage.run(Inputs(spark, data_dir)["site_stage"], manual_context())
+    return stage.read()
 
 
 def overwrite_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,11 +151,11 @@ def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dimension of the real sites' versions, completed by an unknown row of its own."""
-    sites = with_unknown_member(
-        Inputs(spark, data_dir).real_site_versions(), SITE, manual_context()
-    )
-    return report(sites, "site_sk", *SITE_NAMES)
+    """The latest assets as a dimension keyed by landing number, completed by an unknown row."""
+    columns = f"{ASSET_COLUMNS}, model_id bigint, rated_kw double"
+    spec = TableSpec("mart.asset", columns, ASSET_KEY, "row_id", unknown_member="integers")
+    assets = Inputs(spark, data_dir).latest_assets("row_id", *spec.values)
+    return with_unknown_member(assets, spec, manual_context())
 
 
 def filter_valid_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """What the jobs in ``steps`` return, apart from clock times."""
 
 from varve.plans.shared_sql import (
-    ALWAYS,
     ASSET,
+    LATEST_ASSETS,
     LINK,
     REAL_SITES,
     SITE_VALUES,
@@ -65,8 +65,9 @@ FROM link_extracts
 """
 
 ADD_UNKNOWN_MEMBER = f"""
-SELECT site_sk, site_id, {SITE_VALUES}, {VALIDITY} FROM {REAL_SITES}
-UNION ALL SELECT -1, -1, 'UNKNOWN', 'U', 'UNKNOWN', 'UNKNOWN', NULL, {ALWAYS}, true, false
+WITH assets AS (SELECT {ASSET}, row_id, model_id, rated_kw FROM {LATEST_ASSETS})
+FROM assets
+UNION ALL SELECT 'UNKNOWN', 'UNKNOWN', -1, -1, NULL WHERE -1 NOT IN (SELECT row_id FROM assets)
 """
 
 FILTER_VALID_KEYS = "SELECT * FROM model_extracts WHERE model_id != -1"

@@ -17,6 +17,7 @@ from varve.operators.temporal_joins import Timeline
 from varve.plans.inputs import (
     ASSET_KEY,
     LANDING_ORDER,
+    SCHEMAS,
     SITE_KEY,
     Inputs,
     manual_context,
@@ -27,7 +28,7 @@ from varve.plans.inputs import (
 from varve.sources.table import CURRENT, QUARANTINE
 from varve.sources.warehouse import Warehouse
 from varve.spec import TableSpec
-from varve.streaming.deliveries import replay_as_stream, start_loading
+from varve.streaming.deliveries import replayed, start_loading
 from varve.streaming.sinks import (
     AppendLoader,
     AttemptsLoader,
@@ -182,8 +183,6 @@ def _replay(
 ) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     job = build(warehouse, inputs)
-    inbox = warehouse.root.fresh("inbox-")
-    stream = replay_as_stream(inputs[job.source], inbox, DELIVERIES)
-    start_loading(stream, warehouse, build.__name__, job.load).awaitTermination()
-    inbox.remove()
+    with replayed(inputs.folder(job.source), SCHEMAS[job.source], DELIVERIES) as stream:
+        start_loading(stream, warehouse, build.__name__, job.load).awaitTermination()
     return job.result()

@@ -3,14 +3,18 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, is_dataclass
+from datetime import datetime
 from enum import StrEnum
 from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from varve.context import LoadContext, utc_now
+from varve.functions.times import instant_sql
 from varve.operators.checks import CHECK_COLUMNS, CheckResult
+from varve.session import control_rows
 from varve.sources.folders import Folder
 
 ENTRY_SCHEMA = f"""
@@ -43,8 +47,8 @@ class LoadLog:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def append(self, table: str, context: LoadContext, status: Status, **details) -> str:
-        """Add an entry and return its identifier. ``details`` are columns of ``ENTRY_SCHEMA``.
+    def append(self, table: str, context: LoadContext, status: Status, **details) -> int:
+        """Add an entry and return its number. ``details`` are columns of ``ENTRY_SCHEMA``.
 
         Appending ``Status.READY`` releases a load that a lost process left running.
         """
@@ -60,20 +64,24 @@ class LoadLog:
             "status": status,
             **details,
         }
-        name = f"{entry_no:06d}.{status}.json"
-        folder.create_text(name, json.dumps(entry, default=_plain))
-        return f"{folder.name}/{name}"
+        folder.create_text(f"{entry_no:06d}.{status}.json", json.dumps(entry, default=_plain))
+        return entry_no
 
     def status(self, table: str, context: LoadContext) -> Status:
         """The latest status of a load; one that was never logged is ready."""
-        names = self._load_folder(table, context).names()
-        logged = (Status(name.split(".")[1]) for name in reversed(names))
-        return next((status for status in logged if status is not Status.SKIPPED), Status.READY)
+        return self._latest(table, context)[1]
 
-    def attempt(self, table: str, context: LoadContext) -> str:
-        """The identifier of the entry with which a load, which must have run, last started."""
-        folder = self._load_folder(table, context)
-        return f"{folder.name}/{max(name for name in folder.names() if Status.RUNNING in name)}"
+    def open_attempt(self, table: str, context: LoadContext) -> int | None:
+        """The number of the entry that started a load, if no end has been logged since."""
+        entry_no, status = self._latest(table, context)
+        return entry_no if status is Status.RUNNING else None
+
+    def succeeded_since(self, table: str, moment: datetime) -> list[LoadContext]:
+        """The loads that have succeeded with an effective time from ``moment`` on."""
+        is_wanted = f"status = '{Status.SUCCEEDED}' AND effective_at >= {instant_sql(moment)}"
+        loads = self.entries(table).where(is_wanted).groupBy("session_no", "package_name")
+        found = control_rows(loads.agg(F.max("effective_at").alias("effective_at")))
+        return [LoadContext(**load.asDict()) for load in found]
 
     def entries(self, table: str | None = None) -> DataFrame:
         """Every entry of one table, or of all."""
@@ -83,6 +91,13 @@ class LoadLog:
         """The entries that ended an attempt; they hold its checks, counts or error."""
         return self.entries(table).where(f"status IN ('{Status.SUCCEEDED}', '{Status.FAILED}')")
 
+    def _latest(self, table: str, context: LoadContext) -> tuple[int, Status]:
+        for name in reversed(self._load_folder(table, context).names()):
+            entry_no, status, _ = name.split(".")
+            if status != Status.SKIPPED:
+                return int(entry_no), Status(status)
+        return 0, Status.READY
+
     def _load_folder(self, table: str, context: LoadContext) -> Folder:
         load = sha256(json.dumps(context.identity).encode()).hexdigest()[:32]
         return self.folder / table / load

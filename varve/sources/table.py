@@ -21,7 +21,7 @@ from varve.functions.names import quoted
 from varve.operators.statistics import STATISTICS_SCHEMA, column_statistics
 from varve.sources.clustered import file_count, write_ordered
 from varve.sources.folders import Folder, OwnFolder
-from varve.sources.scratch import measured, store
+from varve.sources.scratch import measured
 
 PART = "dw_part"
 CURRENT = "current"
@@ -69,18 +69,28 @@ class Table:
     def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str] = ()):
         self.folder = folder
         self.schema = schema
-        self.keys = keys
+        self.keys = list(keys)
         self._published = folder / "published"
         self._column_types = {f.name: f.dataType.simpleString() for f in schema}
         self._written: dict[str, OwnFolder] = {}
         self._seen_number = 0
 
+    @classmethod
+    def open(cls, folder: Folder) -> "Table | None":
+        """The table with the columns and keys that it is stored with; None if it is missing."""
+        for _, stored in cls(folder, StructType())._records():
+            columns = ", ".join(f"{quoted(name)} {ddl}" for name, ddl in stored["columns"].items())
+            return cls(folder, StructType.fromDDL(columns), stored["keys"])
+        return None
+
     def snapshots(self) -> Iterator[Snapshot]:
         """The published states, newest first. The files of the first two are always there."""
-        for snapshot, column_types in self._records():
-            if drift := column_types.items() ^ self._column_types.items():
+        for snapshot, stored in self._records():
+            if drift := stored["columns"].items() ^ self._column_types.items():
                 names = ", ".join(sorted({name for name, _ in drift}))
                 raise ValueError(f"{self.folder.path} is stored with other columns: {names}")
+            if stored["keys"] != self.keys:
+                raise ValueError(f"{self.folder.path} is stored with the keys {stored['keys']}")
             yield snapshot
 
     def latest(self) -> Snapshot:
@@ -133,11 +143,16 @@ class Table:
         rows = rows.selectExpr(part, *map(quoted, self.schema.names))
         figures = {name: f"count_if({PART} = '{name}')" for name in parts}
         figures["highest_key"] = f"max({quoted(key) if key else 0})"
-        target = (self.folder / "data").fresh()
-        paths = {name: f"data/{target.name}/{PART}={name}" for name in parts}
-        self._written |= {path: target / f"{PART}={name}" for name, path in paths.items()}
-        found = _write_parts(rows, target.path, figures, cluster_by)
-
+        rows, observation = measured(rows, **figures)
+        target = self._write_parts(rows, parts, cluster_by)
+        found = observation.get
+        if cluster_by and any(len((target / name).names()) > 1 for name in target.names()):
+            # Cutting key ranges takes a sample first, so it reads the files and not the merge.
+            unranged = self.folder.spark.read.schema(rows.schema).parquet(target.path)
+            target, files = self._new_folder(parts), file_count(sum(found[name] for name in parts))
+            write_ordered(unranged, target.path, cluster_by, files, folders=[PART])
+
+        paths = {name: _part_path(target, name) for name in parts}
         written = {name: {paths[name]: found[name]} if found[name] else {} for name in parts}
         new_patch = {name: written.pop(name) for name in patch}
         kept = {name: base.folders(name) | written.get(name, {}) for name in (*keep, *patch)}
@@ -147,7 +162,7 @@ class Table:
     def publish(self, draft: Snapshot) -> Snapshot:
         """Make a draft the state that readers see. It fails if another writer came first."""
         snapshot = replace(draft, number=draft.number + 1)
-        record = {**asdict(snapshot), "columns": self._column_types}
+        record = {"columns": self._column_types, "keys": self.keys, "snapshot": asdict(snapshot)}
         self._published.create_text(_record_name(snapshot.number), json.dumps(record))
         return snapshot
 
@@ -204,6 +219,20 @@ class Table:
         folder = self._statistics_folder(self.latest())
         return self.folder.spark.read.schema(STATISTICS_SCHEMA).parquet(folder.path)
 
+    def _write_parts(self, rows: DataFrame, parts: Sequence[str], order: Sequence[str]) -> Folder:
+        target = self._new_folder(parts)
+        ordered = rows.sortWithinPartitions(PART, *order) if order else rows
+        if len(parts) > 1:
+            ordered.write.partitionBy(PART).parquet(target.path)
+        else:
+            ordered.drop(PART).write.parquet((self.folder / _part_path(target, *parts)).path)
+        return target
+
+    def _new_folder(self, parts: Sequence[str]) -> OwnFolder:
+        folder = (self.folder / "data").fresh()
+        self._written |= {_part_path(folder, name): folder / f"{PART}={name}" for name in parts}
+        return folder
+
     def _statistics_folder(self, snapshot: Snapshot) -> Folder:
         return self.folder / f"statistics/{snapshot.number:010d}"
 
@@ -218,11 +247,10 @@ class Table:
         self._seen_number = number
         return number
 
-    def _records(self) -> Iterator[tuple[Snapshot, dict[str, str]]]:
+    def _records(self) -> Iterator[tuple[Snapshot, dict]]:
         for number in range(self._last_number(), 0, -1):
             record = json.loads(self._published.read_text(_record_name(number)))
-            column_types = record.pop("columns")
-            yield Snapshot(**record), column_types
+            yield Snapshot(**record["snapshot"]), record
 
     def _paths_in_use(self) -> set[str]:
         kept = [snapshot for snapshot, _ in islice(self._records(), GENERATIONS_KEPT)]
@@ -233,13 +261,5 @@ def _record_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _write_parts(rows: DataFrame, path: str, figures: dict, cluster_by: Sequence[str]) -> dict:
-    if not cluster_by:
-        rows, observation = measured(rows, **figures)
-        rows.write.partitionBy(PART).parquet(path)
-        return observation.get
-    # Range partitioning reads its input twice, so the rows are settled and counted first.
-    settled = store(rows, **figures)
-    write_ordered(settled.rows, path, cluster_by, file_count(settled.count), folders=[PART])
-    settled.discard()
-    return settled.figures
+def _part_path(folder: Folder, part: str) -> str:
+    return f"data/{folder.name}/{PART}={part}"

@@ -22,12 +22,19 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> Table:
         """The table of that name, such as ``mart.asset``, whether or not it exists yet."""
-        if not re.fullmatch(r"[^\W_][\w.-]*", name):
-            raise ValueError(f"{name!r} cannot be the name of a table")
-        return Table(self.root / "tables" / name, schema, keys)
+        return Table(self._table_folder(name), schema, keys)
+
+    def find(self, name: str) -> Table | None:
+        """The stored table of that name, for readers that do not have its declaration."""
+        return Table.open(self._table_folder(name))
 
     def save(self, name: str, rows: DataFrame) -> Table:
         """Publish ``rows`` as the whole content of a table, without checks or a log entry."""
         table = self.table(name, rows.schema)
         table.overwrite(rows)
         return table
+
+    def _table_folder(self, name: str) -> Folder:
+        if not re.fullmatch(r"[^\W_][\w.-]*", name):
+            raise ValueError(f"{name!r} cannot be the name of a table")
+        return self.root / "tables" / name

@@ -93,7 +93,9 @@ class TableSpec:
         untracked: Columns that are stored but whose changes do not count.
         floats: How floating-point columns are stored.
         unknown_member: Gives the table a row with surrogate key -1 for facts that match nothing.
-        compatible_hash: Stores the separator-joined row hash in place of the exact one.
+        enforce_columns: Sets rows aside that do not fit the declared types, lengths and
+            nullability. Otherwise values are only cast.
+        hash_separator: Stores the compatible row hash with this separator, not the exact one.
         cluster_by: Columns that the stored files are ordered by.
         row_limits: The expected size of a batch.
         control_totals: Numeric columns whose sum over the live rows is logged with every load.
@@ -110,7 +112,8 @@ class TableSpec:
     untracked: Sequence[str] = ()
     floats: Floats = Floats.KEEP
     unknown_member: UnknownMember | None = None
-    compatible_hash: bool = False
+    enforce_columns: bool = False
+    hash_separator: str | None = None
     cluster_by: Sequence[str] = ()
     row_limits: RowLimits = RowLimits()
     control_totals: Sequence[str] = ()

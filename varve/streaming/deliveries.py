@@ -1,6 +1,7 @@
 """Reading files as a stream of deliveries, and handing each to a load exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from varve.context import LoadContext, LoadType
-from varve.sources.folders import Folder
+from varve.sources.folders import Folder, work_folder
 from varve.sources.warehouse import Warehouse
 
 
@@ -20,12 +21,30 @@ def file_stream(
     return reader.parquet(path)
 
 
-def replay_as_stream(rows: DataFrame, inbox: Folder, deliveries: int) -> DataFrame:
-    """Copy stored rows into a new ``inbox``, and stream them in about so many deliveries."""
-    rows_per_file = max(1, ceil(rows.count() / deliveries))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox.path)
-    files_per_delivery = ceil(len(inbox.names()) / deliveries)
-    return file_stream(rows.sparkSession, inbox.path, rows.schema, files_per_delivery)
+@contextmanager
+def replayed(table: Folder, schema: StructType | str, deliveries: int) -> Iterator[DataFrame]:
+    """A stored Parquet table as a stream of about so many deliveries.
+
+    A table with enough files is streamed where it lies. Any other is first copied, unchanged, into
+    enough files, which last for the length of the block.
+    """
+
+    def data_files(folder: Folder) -> int:
+        return sum(name.endswith(".parquet") for name in folder.names())
+
+    def stream(folder: Folder) -> DataFrame:
+        return file_stream(table.spark, folder.path, schema, ceil(data_files(folder) / deliveries))
+
+    if data_files(table) > deliveries:
+        yield stream(table)
+        return
+    rows = table.spark.read.schema(schema).parquet(table.path)
+    inbox = work_folder(table.spark, "inbox")
+    rows.write.option("maxRecordsPerFile", ceil(rows.count() / deliveries)).parquet(inbox.path)
+    try:
+        yield stream(inbox)
+    finally:
+        inbox.remove()
 
 
 def start_loading(
