@@ -21,9 +21,9 @@ from varve import (
     loader_for,
 )
 from varve.layout import OPEN_END, START_OF_TIME, VALIDITY_COLUMNS, VALIDITY_NAMES
+from varve.loaders import patching
 from varve.loaders.history import HistoryLoader
 from varve.loaders.keyed import stored
-from varve.loaders.patching import PATCH_SHARE_SETTING
 from varve.loaders.versioned import OLDER
 from varve.operators import log_reports
 from varve.operators.batches import BatchSeries
@@ -189,9 +189,11 @@ def test_closed_versions_are_written_once(loader, batch, story):
     assert older and older.keys() < things.table.latest().folders(OLDER).keys()
 
 
-def test_small_deltas_patch_the_table_until_the_patch_outgrows_it(
-    loader, batch, spark, as_if_large
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_loads_write_only_changed_keys_until_the_patch_is_large(
+    loader, batch, spark, as_if_large, monkeypatch, broadcast_keys
 ):
+    monkeypatch.setattr(patching, "MAX_BROADCAST_KEYS", broadcast_keys)
     columns = "id bigint, amount decimal(8,2)"
     fact = loader("fact", columns=columns, control_totals=["amount"])
 
@@ -203,13 +205,14 @@ def test_small_deltas_patch_the_table_until_the_patch_outgrows_it(
         assert (int(totals["live_rows"]), Decimal(totals["live_amount"])) == (count, total)
         return snapshot
 
-    with settings(spark, {PATCH_SHARE_SETTING: "0.25"}):
+    with settings(spark, {patching.PATCH_SHARE_SETTING: "0.25"}):
         whole = load(JAN, "Initial", range(20), 1)
-        load(FEB, "Delta", [3, 20], 2)
-        patched = load(MAR, "Delta", [3, 4], 5)
-        folded = load(APR, "Delta", [5, 6, 7], 7)
-    assert patched.folders() == whole.folders() and sum(patched.patch_folders().values()) == 3
-    assert not folded.patch and folded.row_count() == 21
+        after_full = load(FEB, "Full", range(1, 21), 1)
+        after_delta = load(MAR, "Delta", [0, 3, 4, 5], 5)
+        folded = load(APR, "Delta", [6], 7)
+    assert whole.folders() == after_full.folders() == after_delta.folders(CURRENT)
+    assert [sum(state.patch_folders().values()) for state in (after_full, after_delta)] == [2, 5]
+    assert not folded.patch and (folded.row_count(CURRENT), folded.row_count()) == (21, 22)
 
 
 def test_a_type_1_key_keeps_its_surrogate_key_through_changes_and_absence(loader, story):

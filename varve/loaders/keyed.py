@@ -21,7 +21,7 @@ from varve.functions.names import any_null_sql, quoted, same_values, text_sql
 from varve.functions.times import instant_sql
 from varve.layout import UNKNOWN_KEY
 from varve.loaders.base import Draft, Loader
-from varve.loaders.patching import SmallBatch, small_batch
+from varve.loaders.patching import TouchedKeys, patch_room
 from varve.operators.changes import change_type
 from varve.operators.rows import stack
 from varve.operators.surrogate_keys import next_key
@@ -134,39 +134,51 @@ class KeyedLoader(Loader):
         return rows
 
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
-        # A patch carries the totals forward, so it needs a base that has them.
+        patches = patch_room(self.spark, base, self.rewritten) > 0
+        # A Delta that patches needs no other keys, if their totals can be carried forward.
         has_totals = self._totals.keys() <= base.load.get("totals", {}).keys()
-        small = small_batch(batch, context, base, self.rewritten) if has_totals else None
-        sides = [self._staged_side(batch), *self._stored_sides(context, base, small)]
-        paired = stack(sides).groupBy(*self._keys).agg(*self._pairing)
-        if small:
-            paired = paired.where("_copies > 0 OR _is_patched")
-        paired = paired.select(*self._visible, self._parameters(context, base))
-        if small:
+        is_partial = patches and has_totals and not context.is_snapshot
+        paired = self._paired(batch, context, base, is_partial)
+        if is_partial:
             paired, before = measured(paired, **self._totals)
 
         figures = self._figures | self._more_figures(context)
         merged = paired.withColumn("_change", self._change).select(*self._outcome)
         merged, after = measured(merged, **figures, **self._totals)
         parts = (*self.rewritten, *self.appended, *self.transient)
+        rows = self._flattened(merged.where("_is_patched") if patches else merged, parts)
         snapshot = self.table.write(
-            self._to_files(self._flattened(merged, parts)),
+            self._to_files(rows),
             base,
             parts,
             keep=self.appended,
-            patch=self.rewritten if small else (),
+            patch=self.rewritten if patches else (),
             key=self.spec.surrogate_key,
             cluster_by=self.spec.cluster_by,
         )
 
         found = after.get
         totals = {name: found[name] or 0 for name in self._totals}
-        if small:
+        if is_partial:
             totals = _carried_forward(base.load["totals"], before.get, totals)
         measures = {name: found[name] for name in figures}
         measures["unknown_rows"] = int(totals["unknown_rows"])
         return Draft(snapshot, measures, {name: str(total) for name, total in totals.items()})
 
+    def _paired(
+        self, batch: DataFrame, context: LoadContext, base: Snapshot, is_partial: bool
+    ) -> DataFrame:
+        """One row per key: ``_staged``, its ``_copies`` in the batch, and its row in each part.
+
+        A partial merge has only the keys of the batch and of the patch.
+        """
+        touched = TouchedKeys(batch, self.spec.keys) if is_partial else None
+        sides = [self._staged_side(batch), *self._stored_sides(context, base, touched)]
+        paired = stack(sides).groupBy(*self._keys).agg(*self._pairing)
+        if is_partial:
+            paired = paired.where("_copies > 0 OR _is_patched")
+        return paired.select(*self._visible, self._parameters(context, base))
+
     def _staged_side(self, batch: DataFrame) -> DataFrame:
         no_row = f"CAST(NULL AS struct<{_fields_sql(self._row_type)}>)"
         return batch.selectExpr(
@@ -178,7 +190,7 @@ class KeyedLoader(Loader):
         )
 
     def _stored_sides(
-        self, context: LoadContext, base: Snapshot, small: SmallBatch | None
+        self, context: LoadContext, base: Snapshot, touched: TouchedKeys | None
     ) -> Iterable[DataFrame]:
         """The stored rows that take part in the merge, each as a struct named after its part."""
 
@@ -193,7 +205,7 @@ class KeyedLoader(Loader):
         for part in self.rewritten:
             if folders := base.folders(part):
                 rows = self._from_files(self.table.scan(folders))
-                yield side(small.narrow(rows, self.spec.keys) if small else rows, part)
+                yield side(touched.narrow(rows) if touched else rows, part)
             if folders := base.patch_folders(part):
                 yield side(self._from_files(self.table.scan(folders)), part, is_patched=True)
 
@@ -248,7 +260,7 @@ class KeyedLoader(Loader):
     def _visible(self) -> list[Column]:
         """A key that is in the patch of any part has no row outside the patch."""
         rows = [f"if(_{p}_layer = _is_patched, _{p}, NULL) AS _{p}" for p in self.rewritten]
-        return list(map(F.expr, [*self._keys, "_staged", "_copies", *rows]))
+        return list(map(F.expr, [*self._keys, "_staged", "_copies", "_is_patched", *rows]))
 
     @cached_property
     def _change(self) -> Column:
@@ -264,7 +276,11 @@ class KeyedLoader(Loader):
     @cached_property
     def _outcome(self) -> list[Column]:
         rows = [row.alias(f"_{part}") for part, row in self._next_rows().items()]
-        return [*map(F.col, [*self._keys, "_copies", "_change"]), *rows]
+        is_patched = F.expr(
+            "_is_patched OR if(_change = 'Skip', _load.reload_unchanged, _change IS NOT NULL) "
+            "AS _is_patched"
+        )
+        return [*map(F.col, [*self._keys, "_copies", "_change"]), is_patched, *rows]
 
     @cached_property
     def _figures(self) -> dict[str, str]:

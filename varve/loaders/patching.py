@@ -1,12 +1,15 @@
-"""Deciding when a small Delta batch patches a large table instead of rewriting it."""
+"""Loading a large table without rewriting it.
+
+Most loads change few keys, so they write only a patch: the rows of all keys that have changed since
+the table was last written whole. Readers join the patch to the table, so once it has grown to a
+share of the table, the next load writes the table whole again.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.context import LoadContext
 from varve.sources.table import Snapshot
 
 PATCH_FROM_ROWS_SETTING = "spark.varve.patchFromRows"
@@ -16,37 +19,29 @@ DEFAULT_PATCH_SHARE = 0.25
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-@dataclass(frozen=True)
-class SmallBatch:
-    """A counted batch that is small beside its table."""
-
-    rows: DataFrame
-    count: int
+def patch_room(spark: SparkSession, base: Snapshot, parts: Sequence[str]) -> float:
+    """The rows by which the patch of ``parts`` may still grow. A small table has no room."""
+    table_rows = base.row_count(*parts)
+    if table_rows < int(spark.conf.get(PATCH_FROM_ROWS_SETTING, str(DEFAULT_PATCH_FROM_ROWS))):
+        return 0
+    share = float(spark.conf.get(PATCH_SHARE_SETTING, str(DEFAULT_PATCH_SHARE)))
+    return max(0, share * table_rows - sum(base.patch_folders().values()))
 
-    def narrow(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Drop stored rows that the batch cannot touch before they are shuffled; some may stay.
 
-        This broadcasts one 64-bit hash per row of the batch, so a larger batch drops nothing.
-        """
-        if self.count > MAX_BROADCAST_KEYS:
-            return stored
-        hashes = F.broadcast(self.rows.select(F.xxhash64(*keys).alias("_touched")))
-        return stored.join(hashes, F.xxhash64(*keys) == F.col("_touched"), "left_semi")
+class TouchedKeys:
+    """The keys of a batch, as a filter that spares most stored rows the shuffle.
 
+    It broadcasts one 64-bit hash per row of the batch, so it counts them first and filters nothing
+    beyond ``MAX_BROADCAST_KEYS``.
+    """
 
-def small_batch(
-    batch: DataFrame, context: LoadContext, base: Snapshot, parts: Sequence[str]
-) -> SmallBatch | None:
-    """The batch if it should patch ``parts``, or None if they should be rewritten.
+    def __init__(self, batch: DataFrame, keys: Sequence[str]):
+        self._hash = F.xxhash64(*keys)
+        fits = batch.count() <= MAX_BROADCAST_KEYS
+        self._hashes = F.broadcast(batch.select(self._hash.alias("_touched"))) if fits else None
 
-    Readers join a patch to the table, so it is folded in before it passes a share of the table.
-    """
-    settings = batch.sparkSession.conf
-    table_rows = base.row_count(*parts)
-    least_rows = int(settings.get(PATCH_FROM_ROWS_SETTING, str(DEFAULT_PATCH_FROM_ROWS)))
-    if context.is_snapshot or table_rows < least_rows:
-        return None
-    share = float(settings.get(PATCH_SHARE_SETTING, str(DEFAULT_PATCH_SHARE)))
-    room = share * table_rows - sum(base.patch_folders().values())
-    count = batch.count()
-    return SmallBatch(batch, count) if count <= room else None
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """All stored rows with the batch's keys, and perhaps others."""
+        if self._hashes is None:
+            return stored
+        return stored.join(self._hashes, self._hash == F.col("_touched"), "left_semi")

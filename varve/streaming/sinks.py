@@ -11,7 +11,7 @@ from varve.functions.names import any_null
 from varve.layout import AUDIT_COLUMNS, VALIDITY_COLUMNS
 from varve.loaders.base import Draft, Loader
 from varve.loaders.keyed import KeyedLoader, changed, stored
-from varve.loaders.patching import small_batch
+from varve.loaders.patching import patch_room
 from varve.operators.batches import BatchSeries, deliveries, history_of
 from varve.operators.checks import FLAG_TOTALS, HISTORY_CHECKS, flag_versions
 from varve.operators.columns import with_audit
@@ -135,7 +135,8 @@ class RebuildLoader(Loader):
         self.events.run(batch, context)
         keys = self.spec.keys
         events, carried = self.events.table.read(CURRENT), []
-        if is_patch := small_batch(batch, context, base, [CURRENT]):
+        room = patch_room(self.spark, base, [CURRENT])
+        if is_patch := room > 0 and batch.count() <= room:
             events = spread_join(events, batch.select(*keys).distinct(), keys, "left_semi")
             carried = [delete_matching(self.table.scan(base.patch_folders()), batch, keys)]
         derived, figures = self._derive(events, context)
