@@ -163,6 +163,7 @@ class Loader(ABC):
         """Write the state that follows ``base`` once the accepted rows in ``batch`` are applied."""
 
     def _file_schema(self) -> StructType:
+        """The columns of the files, for a loader that stores them under other names."""
         return self.schema
 
     def _guard(self, context: LoadContext) -> None:
@@ -173,7 +174,7 @@ class Loader(ABC):
 
     def _screen(self, source: DataFrame) -> DataFrame:
         """Mark the source rows that cannot be loaded."""
-        require_columns(source, [*self.spec.declared.names, *self.spec.newest_by])
+        require_columns(source, self.spec.source_columns)
         reasons = {}
         if self.spec.newest_by:
             reasons["null_key"] = any_null(self.spec.keys)

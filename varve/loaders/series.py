@@ -9,12 +9,20 @@ from varve.functions.times import second_text
 from varve.loaders.base import Batch
 from varve.operators.batches import BatchSeries
 from varve.sources.landing import Landing
+from varve.spec import TableSpec
 
 
 @contextmanager
-def landed_batches(extract: DataFrame, series: BatchSeries) -> Iterator[list[Batch]]:
-    """The batches of ``series`` with their rows of ``extract``, which is read only once."""
-    landing = Landing(extract.where(series.holds()), second_text("batch_at"))
+def landed_batches(
+    extract: DataFrame, series: BatchSeries, spec: TableSpec
+) -> Iterator[list[Batch]]:
+    """The batches of ``series`` with their rows of ``extract``, which is read only once.
+
+    They keep just the columns that loading ``spec`` needs.
+    """
+    needed = {*spec.source_columns, "batch_at", "dw_reject_reason"}
+    rows = extract.drop(*[name for name in extract.columns if name not in needed])
+    landing = Landing(rows.where(series.holds()), second_text("batch_at"))
     try:
         yield [Batch(landing.read(str(context.effective_at)), context) for context in series]
     finally:

@@ -135,11 +135,15 @@ def effective_settings(log: DataFrame) -> DataFrame:
 
 def clock_differences(log: DataFrame, tolerance_seconds: int = 1) -> DataFrame:
     """The loads whose sources were read further from their own clock than is tolerated."""
-    entries = entries_of(log, "settings", "object_code", "logged_at", "message")
+    entries = log.where("entry_type = 'settings'")
     stated = entries.withColumn("stated", json_text(json_object("message"), "$.dwCurrentDate"))
-    timed = stated.withColumn("read_at", parse_strictly("stated", TimestampNTZType()))
-    apart = timed.withColumn("seconds_apart", seconds_crossed("read_at", "logged_at"))
-    return apart.where(F.abs("seconds_apart") > tolerance_seconds).drop("message", "stated")
+    read_at = parse_strictly("stated", TimestampNTZType()).alias("read_at")
+    # Removing repeats after parsing keeps the filter from being pushed down and parsing again.
+    timed = stated.select("entry_id", "object_code", "logged_at", read_at)
+    apart = timed.dropDuplicates(["entry_id"]).withColumn(
+        "seconds_apart", seconds_crossed("read_at", "logged_at")
+    )
+    return apart.where(F.abs("seconds_apart") > tolerance_seconds)
 
 
 def check_totals(log: DataFrame, non_fatal: Sequence[str] = NON_FATAL_CHECKS) -> DataFrame:

@@ -119,10 +119,11 @@ def load_scd2_child(spark: SparkSession, data_dir: str) -> DataFrame:
         surrogate_key="status_key",
         sources=["status_extracts", assets.spec.name],
     )
+    status_extract = feed.inputs["status_extracts"]
     under_asset = ParentLookup(assets, copied={"scd_version": "asset_version"})
     with (
-        landed_batches(feed.rows, feed.series) as asset_batches,
-        landed_batches(feed.inputs["status_extracts"], feed.series) as status_batches,
+        landed_batches(feed.rows, feed.series, assets.spec) as asset_batches,
+        landed_batches(status_extract, feed.series, statuses.spec) as status_batches,
     ):
         for (asset_rows, context), (status_rows, _) in zip(asset_batches, status_batches):
             assets.run(asset_rows, context)

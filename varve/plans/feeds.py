@@ -7,6 +7,7 @@ from varve.loaders.presets import loader_for
 from varve.loaders.registry import RegistryLoader
 from varve.loaders.series import landed_batches
 from varve.operators.master_keys import KeyDomain
+from varve.operators.rows import reject
 from varve.plans.inputs import EXTRACT_KEYS, LANDING_ORDER, Inputs, manual_context, new_warehouse
 
 
@@ -44,7 +45,8 @@ class Feed:
 
     def load(self, loader: Loader, rows: DataFrame | None = None, keep_going: bool = False) -> None:
         """Run every batch of the extract, or of ``rows`` derived from it, through ``loader``."""
-        with landed_batches(self.rows if rows is None else rows, self.series) as batches:
+        extract = self.rows if rows is None else rows
+        with landed_batches(extract, self.series, loader.spec) as batches:
             loader.run_all(batches, keep_going)
 
     def with_master_keys(self, rows: DataFrame, domain: KeyDomain, name: str) -> DataFrame:
@@ -55,5 +57,6 @@ class Feed:
         context = manual_context()
         registry = RegistryLoader(self.warehouse, domain, self.inputs["source_systems"])
         registry.inherit(self.inputs["key_registry"], context)
-        registry.run(rows, context)
+        keys = reject(rows).select(*LANDING_ORDER, "system_code", *domain.keys, "dw_reject_reason")
+        registry.run(keys, context)
         return registry.attach(rows, name).drop("bk_hash")

@@ -70,7 +70,7 @@ def allocate_master_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = RegistryLoader(new_warehouse(spark), inputs.asset_domain(), inputs["source_systems"])
     registry.inherit(inputs["key_registry"], context)
     is_new = F.col("asset_mk") > registry.table.latest().highest_key
-    registry.run(inputs["asset_extracts"], context)
+    registry.run(inputs["asset_extracts"].select("row_id", *ASSET_KEY), context)
     assets = registry.attach(inputs["asset_extracts"].select(*ASSET_KEY).distinct(), "asset_mk")
     return accepted(assets).select(
         *ASSET_KEY,

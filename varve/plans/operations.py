@@ -106,11 +106,11 @@ def run_warehouse_session(spark: SparkSession, data_dir: str) -> DataFrame:
     series = inputs.series().with_settings(read_at=None)
     mart = AssetMart(new_warehouse(spark))
     with (
-        landed_batches(inputs["asset_extracts"], series) as asset_batches,
-        landed_batches(inputs["posting_extracts"], series) as posting_batches,
+        landed_batches(inputs["asset_extracts"], series, mart.asset_stage.spec) as assets,
+        landed_batches(inputs["posting_extracts"], series, mart.posting_stage.spec) as postings,
     ):
-        for assets, postings in zip(asset_batches, posting_batches):
-            mart.run_session(assets.rows, postings.rows, assets.context)
+        for (asset_rows, context), (posting_rows, _) in zip(assets, postings):
+            mart.run_session(asset_rows, posting_rows, context)
     return mart.live_postings()
 
 
@@ -196,7 +196,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             raise DrillStop(f"session {context.session_no} was stopped before publishing")
 
     outcomes = []
-    with landed_batches(feed.rows, feed.series) as batches:
+    with landed_batches(feed.rows, feed.series, spec) as batches:
         for attempt, interruption in enumerate([stop_first_full_load, None, None], 1):
             links = HistoryLoader(Warehouse(spark, feed.warehouse.root.path), spec, interruption)
             for rows, context in batches:
@@ -231,7 +231,7 @@ def replay_late_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         statistics=False,
     )
     withheld = feed.series.full_loads().times[-1:]
-    with landed_batches(feed.rows, feed.series) as batches:
+    with landed_batches(feed.rows, feed.series, assets.spec) as batches:
         assets.run_all(batch for batch in batches if batch.context.effective_at not in withheld)
         assets.run_all(batches)
     return report(assets.pair().stacked(), *assets.spec.declared.names, *PAIR_NAMES)

@@ -3,7 +3,7 @@
 No result depends on arrival order, on how the stream is cut, or on a stop and restart.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,6 @@ from varve.operators.temporal_joins import Timeline
 from varve.plans.inputs import (
     ASSET_KEY,
     LANDING_ORDER,
-    SCHEMAS,
     SITE_KEY,
     Inputs,
     manual_context,
@@ -41,9 +40,10 @@ DELIVERIES = 3
 
 
 class StreamJob(NamedTuple):
-    """The table that a job streams, what it does with each delivery, and how its result is read."""
+    """What a job streams, what it does with each delivery, and how its result is read."""
 
     source: str
+    columns: Sequence[str]
     load: Callable[[DataFrame, LoadContext], object]
     result: Callable[[], DataFrame]
 
@@ -92,7 +92,7 @@ def posting_stage(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
             for name, part in {"stage": CURRENT, "quarantine": QUARANTINE}.items()
         ).select("row_id", "stored_in", *spec.values, "dw_session_no")
 
-    return StreamJob("posting_extracts", stage.run, result)
+    return StreamJob("posting_extracts", spec.names, stage.run, result)
 
 
 def asset_history(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
@@ -106,13 +106,16 @@ def asset_history(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
     spec = TableSpec("domain.asset", columns, ASSET_KEY, newest_by=LANDING_ORDER)
     assets = LateHistoryLoader(warehouse, spec, AppendLoader(warehouse, landed, required=ASSET_KEY))
     shown = (*spec.names, "dw_version", "dw_start_date", "dw_end_date", "dw_is_current")
-    return StreamJob("asset_extracts", assets.run, lambda: report(assets.read(), *shown))
+    return StreamJob(
+        "asset_extracts", landed.names, assets.run, lambda: report(assets.read(), *shown)
+    )
 
 
 def posting_fact(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
     """The job behind ``stream_fact_upsert``."""
     fact = _newest_postings(warehouse)
-    return StreamJob("posting_extracts", fact.run, lambda: fact.read().select(*fact.spec.names))
+    names = fact.spec.names
+    return StreamJob("posting_extracts", names, fact.run, lambda: fact.read().select(*names))
 
 
 def asset_registry(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
@@ -126,7 +129,7 @@ def asset_registry(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
         )
         return stack([inherited, registry.entries(CURRENT).withColumn("is_new", F.lit(True))])
 
-    return StreamJob("asset_extracts", registry.run, result)
+    return StreamJob("asset_extracts", ["row_id", *ASSET_KEY], registry.run, result)
 
 
 def regional_costs(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
@@ -137,18 +140,22 @@ def regional_costs(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
     totals = TotalsLoader(warehouse, spec)
     regions = Timeline(inputs.real_site_versions(), SITE_KEY, "site_sk", ["region_code"]).settle()
 
-    def load(rows: DataFrame, context: LoadContext) -> None:
-        fact.run(rows, context)
+    def signed_changes() -> DataFrame:
         changes = regions.look_up(fact.last_changes().where("posted_at IS NOT NULL"), "posted_at")
-        signed = changes.select(
+        return changes.select(
             F.col("posted_at").cast("date").alias("posted_date"),
             region_or_unknown("region_code"),
             F.col("sign").alias("postings"),
             F.expr("sign * coalesce(amount, 0) AS amount"),
         )
-        totals.run(signed, context)
 
-    return StreamJob("posting_extracts", load, lambda: totals.read().select(*spec.names))
+    def load(rows: DataFrame, context: LoadContext) -> None:
+        fact.run(rows, context)
+        totals.run(signed_changes, context)
+
+    return StreamJob(
+        "posting_extracts", fact.spec.names, load, lambda: totals.read().select(*spec.names)
+    )
 
 
 def load_attempts(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
@@ -165,6 +172,7 @@ def load_attempts(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
     is_wanted = "entry_type = 'status' AND status IN ('Running', 'Succeeded', 'Failed')"
     return StreamJob(
         "load_log",
+        [*entries.names, "entry_type"],
         lambda rows, context: attempts.run(rows.where(is_wanted), context),
         lambda: attempts.read().select(*spec.names).drop("package_name"),
     )
@@ -183,6 +191,7 @@ def _replay(
 ) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     job = build(warehouse, inputs)
-    with replayed(inputs.folder(job.source), SCHEMAS[job.source], DELIVERIES) as stream:
+    schema = inputs[job.source].select(*job.columns).schema
+    with replayed(inputs.folder(job.source), schema, DELIVERIES) as stream:
         start_loading(stream, warehouse, build.__name__, job.load).awaitTermination()
     return job.result()

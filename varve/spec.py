@@ -148,6 +148,11 @@ class TableSpec:
         """The surrogate key, if there is one, and the declared columns."""
         return [*filter(None, [self.surrogate_key]), *self.declared.names]
 
+    @property
+    def source_columns(self) -> list[str]:
+        """The columns that a batch must have."""
+        return [*self.declared.names, *self.newest_by]
+
     @property
     def values(self) -> list[str]:
         """The columns that are not part of the key."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from varve.context import LoadContext
 from varve.functions.names import any_null
 from varve.layout import AUDIT_COLUMNS, VALIDITY_COLUMNS
-from varve.loaders.base import Draft, Loader
+from varve.loaders.base import Draft, Loader, loaded_by
 from varve.loaders.keyed import KeyedLoader, changed, stored
 from varve.loaders.patching import patch_room
 from varve.operators.batches import BatchSeries, deliveries, history_of
@@ -70,9 +70,8 @@ class NewestRowLoader(KeyedLoader):
     def last_changes(self) -> DataFrame:
         """The rows that the last load added (``sign`` 1) and replaced (``sign`` -1)."""
         snapshot = self.table.latest()
-        is_new = (F.col("dw_session_no") == snapshot.load["session_no"]) & (
-            F.col("dw_package_name") == snapshot.load["package_name"]
-        )
+        session_no, package_name = loaded_by(snapshot).identity
+        is_new = (F.col("dw_session_no") == session_no) & (F.col("dw_package_name") == package_name)
         added = self.table.read(CURRENT, snapshot=snapshot).where(is_new)
         replaced = self.table.read(REPLACED, snapshot=snapshot)
         return stack([added.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
