@@ -22,11 +22,14 @@ from varve import (
 )
 from varve.layout import OPEN_END, START_OF_TIME, VALIDITY_COLUMNS, VALIDITY_NAMES
 from varve.loaders import patching
+from varve.loaders.child import ParentLookup
 from varve.loaders.history import HistoryLoader
 from varve.loaders.keyed import stored
+from varve.loaders.registry import RegistryLoader
 from varve.loaders.versioned import OLDER
-from varve.operators import log_reports
+from varve.operators import log_reports, narrowing
 from varve.operators.batches import BatchSeries
+from varve.operators.master_keys import KeyDomain
 from varve.sources import clustered
 from varve.sources.table import CURRENT
 
@@ -193,7 +196,7 @@ def test_closed_versions_are_written_once(loader, batch, story):
 def test_loads_write_only_changed_keys_until_the_patch_is_large(
     loader, batch, spark, as_if_large, monkeypatch, broadcast_keys
 ):
-    monkeypatch.setattr(patching, "MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", broadcast_keys)
     columns = "id bigint, amount decimal(8,2)"
     fact = loader("fact", columns=columns, control_totals=["amount"])
 
@@ -353,6 +356,24 @@ def test_the_log_reports_read_the_warehouse_log(loader, batch, story, warehouse)
     assert rows_of(affected, "object_code", "nearest_failed") == {("thing", "staged"): 1}
 
 
+def test_a_small_batch_finds_its_parents_and_master_keys_in_large_tables(
+    loader, batch, frame, warehouse, as_if_large
+):
+    many = batch(JAN, "Full", *[(n, "eam") for n in range(40)])
+    few = batch(FEB, "Delta", (7, "eam"), (99, "eam"))
+    parents = loader("mart_dimension")
+    parents.run(*many)
+    [(parent_key,)] = rows_of(parents.read().where("id = 7"), "sk")
+    facts = ParentLookup(parents).facts(few.rows, FEB)
+    assert set(rows_of(facts, "id", "sk")) == {(7, parent_key), (99, -1)}
+
+    systems = frame("system_code string, system_key bigint", ("eam", 10))
+    registry = RegistryLoader(warehouse, KeyDomain(1, "ThingMK", ["id"]), systems)
+    results = registry.run_all(Batch(r.toDF("id", "system_code"), c) for r, c in (many, few))
+    assert [result.counts["rows_new"] for result in results] == [40, 1]
+    assert len(rows_of(registry.entries(), "mk_value")) == 41
+
+
 def test_a_stage_holds_only_the_last_batch_and_older_files_go(loader, story):
     things = loader("stage")
     things.run_all(story)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.settings import settings
 from varve.layout import OPEN_END
+from varve.operators.narrowing import TouchedKeys
 from varve.operators.ordered import OrderedGroups, Scan
 from varve.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, spread_join
 from varve.operators.temporal_joins import Timeline, join_overlapping
@@ -56,6 +57,12 @@ def test_exact_copies_are_spread_too(spark):
     assert max(per_task.values()) < 32_000 / 3
 
 
+def test_only_a_small_batch_is_broadcast_to_narrow_a_table(skewed, frame):
+    small = TouchedKeys(frame("key bigint", (2001,), (2001,), (None,), (2**40,)), ["key"], 30_000)
+    assert rows_of(small.narrow(skewed), "key") == {(2001,): 5}
+    assert TouchedKeys(skewed, ["key"], 30_000).narrow(skewed) is skewed
+
+
 def test_sliced_windows_equal_plain_ones(skewed, spark):
     rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
 
@@ -99,6 +106,10 @@ def test_a_lookup_finds_the_latest_covering_version(frame, at_any_size):
     found = timeline.look_up(frame("key int, at timestamp_ntz", *facts, *facts), "at")
     assert rows_of(found) == {(key, at, covering(key, at)): 2 for key, at in facts}
 
+    few = [(key, start) for key, _, start, _ in history if key][:3]
+    found = timeline.settle().look_up(frame("key int, at timestamp_ntz", *few), "at")
+    assert set(rows_of(found)) == {(key, at, covering(key, at)) for key, at in few}
+
 
 def test_overlapping_periods_are_paired_once(frame, at_any_size):
     left, right = random_periods(2, 90), random_periods(3, 70)

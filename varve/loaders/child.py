@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from varve.functions.names import any_null
 from varve.layout import UNKNOWN_KEY
-from varve.loaders.history import HistoryLoader
+from varve.loaders.versioned import VersionedLoader
+from varve.operators.narrowing import TouchedKeys
 from varve.operators.rows import reject
 from varve.operators.skew import spread_join
+from varve.sources.table import CURRENT
 
 
 class ParentLookup:
@@ -21,7 +23,7 @@ class ParentLookup:
         copied: Further parent columns to attach, and the names they get.
     """
 
-    def __init__(self, parent: HistoryLoader, copied: Mapping[str, str] | None = None):
+    def __init__(self, parent: VersionedLoader, copied: Mapping[str, str] | None = None):
         self.parent = parent
         self.key = parent.spec.surrogate_key
         self.copied = dict(copied or {})
@@ -47,4 +49,5 @@ class ParentLookup:
         keys = self.parent.spec.keys
         versions = self.parent.as_of(moment).where(F.col(self.key) != UNKNOWN_KEY)
         wanted = versions.select(*keys, self.key, *self.copied).withColumnsRenamed(self.copied)
-        return spread_join(rows, wanted, keys)
+        touched = TouchedKeys(rows, keys, self.parent.row_counts()[CURRENT])
+        return spread_join(rows, touched.narrow(wanted), keys)

@@ -21,8 +21,9 @@ from varve.functions.names import any_null_sql, quoted, same_values, text_sql
 from varve.functions.times import instant_sql
 from varve.layout import UNKNOWN_KEY
 from varve.loaders.base import Draft, Loader
-from varve.loaders.patching import TouchedKeys, patch_room
+from varve.loaders.patching import patch_room
 from varve.operators.changes import change_type
+from varve.operators.narrowing import TouchedKeys
 from varve.operators.rows import stack
 from varve.operators.surrogate_keys import next_key
 from varve.operators.unknown_member import unknown_row
@@ -172,7 +173,8 @@ class KeyedLoader(Loader):
 
         A partial merge has only the keys of the batch and of the patch.
         """
-        touched = TouchedKeys(batch, self.spec.keys) if is_partial else None
+        table_rows = base.row_count(*self.rewritten)
+        touched = TouchedKeys(batch, self.spec.keys, table_rows) if is_partial else None
         sides = [self._staged_side(batch), *self._stored_sides(context, base, touched)]
         paired = stack(sides).groupBy(*self._keys).agg(*self._pairing)
         if is_partial:

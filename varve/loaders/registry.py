@@ -6,6 +6,7 @@ from varve.context import LoadContext
 from varve.loaders.base import Draft, Loader
 from varve.operators.columns import with_audit
 from varve.operators.master_keys import KeyDomain, new_entries, with_master_key
+from varve.operators.narrowing import TouchedKeys
 from varve.operators.rows import accepted
 from varve.sources.table import Snapshot
 from varve.sources.warehouse import Warehouse
@@ -54,7 +55,8 @@ class RegistryLoader(Loader):
         return accepted(screened)
 
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
-        known = self.domain.entries(self.table.read(snapshot=base))
+        touched = TouchedKeys(batch, ["bk_hash"], base.row_count())
+        known = self.domain.entries(touched.narrow(self.table.read(snapshot=base)))
         added = self.domain.labelled(new_entries(batch, known, base.highest_key))
         rows = with_audit(added, context)
         draft = self.table.write(rows, base, keep=list(base.parts), key="mk_value")

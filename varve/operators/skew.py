@@ -96,7 +96,8 @@ def spread_join(
         # spreads exact copies of a row as well.
         salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, left.columns)), salts)
         left = left.withColumn("_salt", F.when(hot.contains_row, salt).otherwise(0))
-        right = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in keys})
+        as_on_left = {key: F.col(key).try_cast(left.schema[key].dataType) for key in keys}
+        right = right.withColumns(as_on_left)
         last_salt = F.when(hot.contains_row, salts - 1).otherwise(0)
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         on.append("_salt")

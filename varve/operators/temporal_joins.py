@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.times import whole_seconds
+from varve.operators.narrowing import TouchedKeys
 from varve.operators.skew import MAX_HOT_KEYS, FrequentKeys, frequent_keys, spread_join
 from varve.sources.scratch import store
 
@@ -48,10 +49,12 @@ class Timeline:
             self._blocks = self._winner_per_block(versions.where(self._is_long))
             versions = versions.where(~self._is_long)
         self._spans = self._disjoint_spans(versions)
+        self._settled_spans = 0
 
     def settle(self) -> "Timeline":
-        """Evaluate the timeline once, for use in many lookups."""
-        self._spans = store(self._spans).rows
+        """Evaluate the timeline once, so that each of many small lookups shuffles little of it."""
+        settled = store(self._spans)
+        self._spans, self._settled_spans = settled.rows, settled.count
         if self._blocks is not None:
             self._blocks = store(self._blocks).rows
         return self
@@ -63,8 +66,8 @@ class Timeline:
         """
         within = (F.col("_start") <= F.col(moment)) & (F.col(moment) < F.col("_stop"))
         short = facts if self._is_long is None else facts.where(~self._is_long)
-        found = spread_join(short, self._spans, self.keys, "left", within, hot)
-        found = found.drop("_start", "_stop")
+        spans = TouchedKeys(short, self.keys, self._settled_spans).narrow(self._spans)
+        found = spread_join(short, spans, self.keys, "left", within, hot).drop("_start", "_stop")
         if self._is_long is not None:
             found = found.unionByName(self._look_up_long(facts.where(self._is_long), moment))
         return found.select(*facts.columns, "_content.*")
