@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.settings import settings
+from tests.settings import AS_IF_LARGE, settings
 from varve.layout import OPEN_END
+from varve.operators import skew
 from varve.operators.narrowing import TouchedKeys
 from varve.operators.ordered import OrderedGroups, Scan
 from varve.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, spread_join
@@ -78,6 +79,15 @@ def test_sliced_windows_equal_plain_ones(skewed, spark):
         assert rows_of(sliced) == rows_of(scanned())
 
 
+@pytest.fixture(params=["no", "few", "very many"])
+def long_histories(request, spark, monkeypatch):
+    """Runs a test on each of the ways in which keys with long histories are told apart."""
+    if request.param == "very many":
+        monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    with settings(spark, {} if request.param == "no" else AS_IF_LARGE):
+        yield
+
+
 def random_periods(seed: int, count: int) -> list[tuple]:
     """Short, long, open, nested and inverted periods, most of them of key 0."""
     chance = random.Random(seed)
@@ -89,7 +99,7 @@ def random_periods(seed: int, count: int) -> list[tuple]:
     return periods
 
 
-def test_a_lookup_finds_the_latest_covering_version(frame, at_any_size):
+def test_a_lookup_finds_the_latest_covering_version(frame, long_histories):
     history = random_periods(1, 70)
     moments = [ORIGIN + timedelta(milliseconds=n) for n in range(-2_000, 400_000, 700)] + [None]
     facts = [(key, at) for key in (0, 1, 2, 99, None) for at in moments]
@@ -111,7 +121,7 @@ def test_a_lookup_finds_the_latest_covering_version(frame, at_any_size):
     assert set(rows_of(found)) == {(key, at, covering(key, at)) for key, at in few}
 
 
-def test_overlapping_periods_are_paired_once(frame, at_any_size):
+def test_overlapping_periods_are_paired_once(frame, long_histories):
     left, right = random_periods(2, 90), random_periods(3, 70)
     expected = Counter()
     for key, sk, start, end in left:

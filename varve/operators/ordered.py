@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from varve.functions.names import column
-from varve.operators.skew import FrequentKeys, hot_key_rows, hot_keys
+from varve.operators.skew import PIECES_PER_TASK, FrequentKeys, hot_key_rows, hot_keys
 from varve.sources.scratch import store
 
 MAX_CUTS = 8_191
@@ -152,7 +152,8 @@ class OrderedGroups:
         """How many sampled cuts lie at or before a hot row, by binary search; else null."""
         place = F.struct(F.xxhash64(*self.keys).alias("_key"), *self.order)
         hot_rows = sum(hot.row_counts.values())
-        fraction = min(0.5, 8 / hot_key_rows(rows.sparkSession), MAX_CUTS / 2 / hot_rows)
+        cuts_per_row = PIECES_PER_TASK / hot_key_rows(rows.sparkSession)
+        fraction = min(0.5, cuts_per_row, MAX_CUTS / 2 / hot_rows)
         places = rows.where(hot.contains_row).select(place.alias("cut"))
         sample = places.sample(fraction, seed=0).limit(MAX_CUTS)
         listed = sample.agg(F.to_json(F.sort_array(F.collect_list("cut")))).first()[0]

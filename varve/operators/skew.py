@@ -16,7 +16,9 @@ from varve.sources.folders import reads_less_than
 HOT_KEY_ROWS_SETTING = "spark.varve.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
-MAX_SALTS = 1_024
+MAX_SALTS = 8_192
+# Pieces of a hot key go to tasks by hash, so they are cut small enough to even out.
+PIECES_PER_TASK = 8
 
 _SAMPLED_PER_KEY = 40
 _BYTES_PER_ROW = 16
@@ -32,11 +34,27 @@ class FrequentKeys:
     def __bool__(self) -> bool:
         return bool(self.row_counts)
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether these are all the frequent keys, and not just the largest."""
+        return len(self.row_counts) < MAX_HOT_KEYS
+
     @property
     def contains_row(self) -> Column:
         """Whether a row has one of these keys."""
-        hashes = ", ".join(f"{value}L" for value in self.row_counts)
-        return F.expr(f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({hashes})")
+        return F.expr(f"{self._hash} IN ({', '.join(f'{key}L' for key in self.row_counts)})")
+
+    def pieces(self, rows_per_piece: float) -> Column:
+        """Into how many pieces of about this size a row's key is split; other keys stay whole."""
+        counts = ", ".join(
+            f"{key}L, {min(MAX_SALTS, ceil(rows / rows_per_piece))}"
+            for key, rows in self.row_counts.items()
+        )
+        return F.when(self.contains_row, F.expr(f"map({counts})[{self._hash}]")).otherwise(1)
+
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(map(quoted, self.keys))})"
 
 
 # For rows that are known to have small groups, such as one row per key and batch.
@@ -90,16 +108,14 @@ def spread_join(
     hot = hot_keys(left, keys) if hot is None else hot
     on = list(keys)
     if hot:
-        largest = max(hot.row_counts.values())
-        salts = min(MAX_SALTS, ceil(8 * largest / hot_key_rows(left.sparkSession)))
+        salts = hot.pieces(hot_key_rows(left.sparkSession) / PIECES_PER_TASK)
         # Unlike a random salt, this one is the same when a task is retried. The partition number
         # spreads exact copies of a row as well.
         salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, left.columns)), salts)
         left = left.withColumn("_salt", F.when(hot.contains_row, salt).otherwise(0))
         as_on_left = {key: F.col(key).try_cast(left.schema[key].dataType) for key in keys}
         right = right.withColumns(as_on_left)
-        last_salt = F.when(hot.contains_row, salts - 1).otherwise(0)
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         on.append("_salt")
     aliases = {key: f"_right_{number}" for number, key in enumerate(on)}
     tests = [F.expr(f"{quoted(key)} = {alias}") for key, alias in aliases.items()]

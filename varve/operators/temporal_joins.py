@@ -8,13 +8,14 @@ an equi-join on the block that finds each match once and nothing else.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.times import whole_seconds
 from varve.operators.narrowing import TouchedKeys
-from varve.operators.skew import MAX_HOT_KEYS, FrequentKeys, frequent_keys, spread_join
+from varve.operators.skew import FrequentKeys, frequent_keys, hot_keys, spread_join
 from varve.sources.scratch import store
 
 LONG_HISTORY_SETTING = "spark.varve.longHistoryVersions"
@@ -23,6 +24,30 @@ DEFAULT_LONG_HISTORY = 500
 _BLOCK_SIZES = 39  # The years 1 to 9999 have fewer than 2**39 seconds.
 
 
+class _LongHistories:
+    """The keys that have too many versions to compare each with every row."""
+
+    def __init__(self, history: DataFrame, keys: Sequence[str]):
+        limit = int(history.sparkSession.conf.get(LONG_HISTORY_SETTING, str(DEFAULT_LONG_HISTORY)))
+        self._sampled = frequent_keys(history, keys, limit)
+        self._counted = None
+        if not self._sampled.is_complete:
+            sizes = history.groupBy(*keys).agg(F.count("*").alias("_versions"))
+            self._counted = store(sizes.where(F.col("_versions") >= limit).select(*keys)).rows
+
+    def __bool__(self) -> bool:
+        return bool(self._sampled)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the other keys, and the rows of these."""
+        if self._counted is None:
+            is_long = self._sampled.contains_row
+            return rows.where(~is_long), rows.where(is_long)
+        keys = self._sampled.keys
+        join = partial(spread_join, rows, self._counted, keys, hot=hot_keys(rows, keys))
+        return join("left_anti"), join("left_semi")
+
+
 class Timeline:
     """Which one version of each key holds at any instant.
 
@@ -33,7 +58,7 @@ class Timeline:
         self, history: DataFrame, keys: Sequence[str], surrogate_key: str, values: Sequence[str]
     ):
         self.keys = list(keys)
-        self._is_long = _has_long_history(history, keys)
+        self._long = _LongHistories(history, keys)
         # Versions sort by precedence. A version holds from `start` up to, not including, `stop`.
         version = F.struct(
             F.col("dw_start_date").alias("start"),
@@ -45,9 +70,9 @@ class Timeline:
             *keys, version.alias("_version")
         )
         self._blocks = None
-        if self._is_long is not None:
-            self._blocks = self._winner_per_block(versions.where(self._is_long))
-            versions = versions.where(~self._is_long)
+        if self._long:
+            versions, long_versions = self._long.split(versions)
+            self._blocks = self._winner_per_block(long_versions)
         self._spans = self._disjoint_spans(versions)
         self._settled_spans = 0
 
@@ -65,11 +90,11 @@ class Timeline:
         ``hot`` names the keys with very many facts, if they are known; see ``spread_join``.
         """
         within = (F.col("_start") <= F.col(moment)) & (F.col(moment) < F.col("_stop"))
-        short = facts if self._is_long is None else facts.where(~self._is_long)
+        short, long = self._long.split(facts) if self._long else (facts, None)
         spans = TouchedKeys(short, self.keys, self._settled_spans).narrow(self._spans)
         found = spread_join(short, spans, self.keys, "left", within, hot).drop("_start", "_stop")
-        if self._is_long is not None:
-            found = found.unionByName(self._look_up_long(facts.where(self._is_long), moment))
+        if self._long:
+            found = found.unionByName(self._look_up_long(long, moment))
         return found.select(*facts.columns, "_content.*")
 
     def _disjoint_spans(self, versions: DataFrame) -> DataFrame:
@@ -130,12 +155,13 @@ def join_overlapping(
     starts, ends = zip(left_period, right_period)
     overlap = F.greatest(*starts) <= F.least(*ends)
     how = "left" if keep_unmatched_by else "inner"
-    is_long = _has_long_history(right, keys)
-    if is_long is None:
+    long = _LongHistories(right, keys)
+    if not long:
         return spread_join(left, right, keys, how, overlap, hot)
 
-    short = spread_join(left.where(~is_long), right.where(~is_long), keys, how, overlap, hot)
-    left, right = store(left.where(is_long)).rows, right.where(is_long)
+    (short_left, left), (short_right, right) = long.split(left), long.split(right)
+    short = spread_join(short_left, short_right, keys, how, overlap, hot)
+    left = store(left).rows
     # Of two overlapping periods, one starts within the other. Equal starts are found once.
     left_later = _starting_within(left, starts[0], right, right_period, keys, skipped_seconds=0)
     right_later = _starting_within(right, starts[1], left, left_period, keys, skipped_seconds=1)
@@ -147,15 +173,6 @@ def join_overlapping(
     return short.unionByName(pairs)
 
 
-def _has_long_history(history: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Whether a row's key must be joined through blocks; None if no key has to be."""
-    limit = history.sparkSession.conf.get(LONG_HISTORY_SETTING, str(DEFAULT_LONG_HISTORY))
-    long_keys = frequent_keys(history, keys, int(limit))
-    if len(long_keys.row_counts) == MAX_HOT_KEYS:
-        return F.lit(True)
-    return long_keys.contains_row if long_keys else None
-
-
 def _starting_within(
     rows: DataFrame,
     start: str,
