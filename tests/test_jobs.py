@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark import inheritable_thread_target
 
-from tests.awkward import awkward_tables, write_tables
+from tests.awkward import CONTROL_TABLES, awkward_tables, write_tables
 from tests.comparing import assert_same_rows, database
 from tests.settings import AS_IF_LARGE, settings
 from varve.plans import shared_sql
@@ -74,6 +74,24 @@ def test_job_returns_what_its_statement_says(runs, name):
         assert_same_rows(outcome.rows, runs.database.sql(query))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_scd1",
+        "read_dated_orc",
+        "run_history_checks",
+        "assign_surrogate_keys",
+        "refresh_statistics",
+        "cluster_master_entities",
+        "stream_fact_upsert",
+    ],
+)
+def test_job_takes_tables_without_rows(spark, tmp_path, name):
+    tables = {t: rows if t in CONTROL_TABLES else [] for t, rows in awkward_tables().items()}
+    result = JOBS[name](spark, str(write_tables(tmp_path, tables)))
+    assert_same_rows(result.toArrow(), database(tmp_path).sql(statement(JOBS[name])))
+
+
 # Job, its surrogate key, its unknown rows, and what orders the rows by the batch that wrote them.
 BY_SESSION = "(SELECT batch_at FROM load_batches WHERE session_no = dw_session_no)"
 SURROGATE_KEYS = [
