@@ -296,6 +296,11 @@ def test_a_warning_does_not_stop_a_load(loader, story):
     assert result.status is Status.SUCCEEDED and failures(result.checks) == {"row_limits": 3}
 
 
+def test_a_changed_severity_leaves_the_others_of_its_kind(loader):
+    severities = loader("type1", severities={"row_limits": "fatal"}).severities
+    assert severities["row_limits"] == severities["unknown_member"] == "fatal"
+
+
 def test_a_test_session_keeps_output_that_failed(loader, batch):
     things = loader("stage")
     result = things.run(*batch(JAN, "Full", (None, "a"), session="my testSession"))

@@ -146,3 +146,5 @@ def test_an_inconsistent_declaration_is_an_error(spark):
         TableSpec("t", "id int", ["id"], unknown_member="integers")
     with pytest.raises(ValueError, match="does not declare code"):
         TableSpec("t", "id int", ["code"]).stored_schema(VALIDITY_COLUMNS)
+    with pytest.raises(ValueError, match="fills dw_version itself"):
+        TableSpec("t", "id int, dw_version int", ["id"]).stored_schema(VALIDITY_COLUMNS)

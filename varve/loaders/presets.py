@@ -50,4 +50,6 @@ def loader_for(kind: str, warehouse: Warehouse, name: str, **options) -> Loader:
         raise ValueError(f"unknown kind of table {kind!r}; choose from {', '.join(PRESETS)}")
     preset = PRESETS[kind]
     order = {"cluster_by": options["keys"]} if preset.ordered else {}
-    return preset.loader(warehouse, TableSpec(name, **{**preset.options, **order, **options}))
+    chosen = preset.options | order | options
+    chosen["severities"] = {**preset.options.get("severities", {}), **options.get("severities", {})}
+    return preset.loader(warehouse, TableSpec(name, **chosen))

@@ -167,4 +167,8 @@ class TableSpec:
         """The surrogate key, the declared columns and the ``bookkeeping`` columns (DDL)."""
         key = [StructField(self.surrogate_key, LongType())] if self.surrogate_key else []
         payload = [StructField(f.name, without_length(f.dataType)) for f in self.declared]
-        return StructType([*key, *payload, *StructType.fromDDL(bookkeeping)])
+        own = StructType.fromDDL(bookkeeping)
+        reserved = {f.name.lower() for f in [*key, *own]}
+        if taken := [f.name for f in payload if f.name.lower() in reserved]:
+            raise ValueError(f"{self.name} fills {', '.join(taken)} itself; rename the source's")
+        return StructType([*key, *payload, *own])
