@@ -28,6 +28,15 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, for readers that lack the session's defaults."""
+        return self._files.makeQualified(self._at()).toUri().toASCIIString()
+
+    def create(self) -> None:
+        """Make the folder if it is missing."""
+        self._files.mkdirs(self._at())
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry in it, is there."""
         return self._files.exists(self._at(name))
@@ -48,11 +57,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """``create_bytes`` for a text."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all. An existing file is an error."""
         hidden, target = self._at(f"_{uuid4().hex}"), self._at(name)
         stream = self._files.create(hidden, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(hidden, target):

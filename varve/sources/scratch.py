@@ -40,7 +40,7 @@ class Stored:
         self.discard()
 
 
-def measured(rows: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
+def measured(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, Observation]:
     """Attach SQL aggregates that are computed as the rows pass, at no extra scan.
 
     Attach them after the last shuffle: Spark counts the tasks of a job's final stage exactly
@@ -51,7 +51,7 @@ def measured(rows: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, *named), observation
 
 
-def store(rows: DataFrame, **figures: str) -> Stored:
+def store(rows: DataFrame, /, **figures: str) -> Stored:
     """Evaluate ``rows`` once into the shared work folder, measuring ``figures`` on the way."""
     spark = rows.sparkSession
     folder = work_folder(spark, "scratch")
