@@ -96,14 +96,31 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[int, int], int]]:
+def best_plan(counts: Mapping[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """The ``plan_sequences`` with or without seeds, whichever needs fewer sequences."""
+    plans = [list(plan_sequences(counts, capacity, seeded)) for seeded in (False, True)]
+    return min(plans, key=lambda plan: sum(sequences for _, sequences in plan))
+
+
+def plan_sequences(
+    counts: Mapping[int, int], capacity: int, seeded: bool = False
+) -> Iterator[tuple[dict[int, int], int]]:
     """Each combination of lengths in turn, with the number of sequences that it fills.
 
     The fullest combination stays the fullest while its pieces last, so it is taken that often.
+
+    Args:
+        seeded: Whether each combination must hold the longest piece left, as Fleszar and Hindi
+            (2002) propose. That helps where short pieces are scarce.
     """
     left = dict(sorted(counts.items()))
     while left:
-        combination = fullest_combination(left, capacity)
+        if seeded:
+            seed = next(reversed(left))
+            combination = fullest_combination(left | {seed: left[seed] - 1}, capacity - seed)
+            combination[seed] = combination.get(seed, 0) + 1
+        else:
+            combination = fullest_combination(left, capacity)
         sequences = min(left[length] // count for length, count in combination.items())
         yield combination, sequences
         for length, count in combination.items():
@@ -153,7 +170,7 @@ def _subset_sums(counts: Mapping[int, int], capacity: int) -> list[int]:
 def _places(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """For each length in each combination, the ranks that it takes and where they go."""
     taken, first_sequence = dict.fromkeys(counts, 0), 0
-    for combination, sequences in plan_sequences(counts, capacity):
+    for combination, sequences in best_plan(counts, capacity):
         offset = 0
         for length, count in combination.items():
             yield length, taken[length], count * sequences, count, first_sequence, offset
