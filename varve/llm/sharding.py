@@ -22,7 +22,7 @@ from varve.llm.tasks import ship_code
 from varve.sources.scratch import store
 
 # How much each dimension counts in the dot product. Where they conflict, bytes come out most even.
-WEIGHTS = {"size": 16.0, "tokens": 4.0, "rows": 1.0}
+WEIGHTS = {"size": 256.0, "tokens": 32.0, "rows": 1.0}
 LANE_GROUPS = 4_096
 # Groups of up to so many rows are never divided.
 INDIVISIBLE_ROWS = 64
@@ -83,12 +83,16 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
 
 
 def place_by_dot_product(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
-    """The bin of each row of ``demands``. What is placed is taken from ``residual``."""
+    """The bin of each row of ``demands``. What is placed is taken from ``residual``.
+
+    Only bytes can be overdrawn, so a bin with too many rows still attracts the bytes that it lacks.
+    """
+    lowest = np.array([-np.inf, 0, 0])
     weighted = demands * list(WEIGHTS.values())
     bins = np.zeros(len(demands), np.int32)
     for item in np.argsort(-(weighted * demands).sum(axis=1), kind="stable"):
         bins[item] = best = (residual @ weighted[item]).argmax()
-        residual[best] -= demands[item]
+        residual[best] = np.maximum(residual[best] - demands[item], lowest)
     return bins
 
 
