@@ -12,7 +12,7 @@ from tests.settings import AS_IF_LARGE, settings
 from varve.layout import OPEN_END
 from varve.operators import skew
 from varve.operators.narrowing import TouchedKeys
-from varve.operators.ordered import OrderedGroups, Scan
+from varve.operators.ordered import OrderedGroups, Previous, Scan
 from varve.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, spread_join
 from varve.operators.temporal_joins import Timeline, join_overlapping
 
@@ -32,8 +32,22 @@ def skewed(spark):
 
 def test_only_the_hot_key_is_found(skewed):
     hot = hot_keys(skewed, ["key"])
-    assert list(hot.row_counts.values()) == [pytest.approx(10_000, rel=0.25)]
-    assert rows_of(skewed.where(hot.contains_row), "key") == {(0,): 10_000}
+    assert [rows for _, rows in hot.row_counts.collect()] == [pytest.approx(10_000, rel=0.25)]
+    assert rows_of(hot.split(skewed)[1], "key") == {(0,): 10_000}
+
+
+def test_a_hot_key_is_found_in_a_tiny_file(spark, tmp_path):
+    spark.range(0, 500_000, 1, 1).selectExpr("7 AS key").write.parquet(str(tmp_path / "tiny"))
+    assert hot_keys(spark.read.parquet(str(tmp_path / "tiny")), ["key"]).count == 1
+
+
+def test_any_number_of_hot_keys_is_split(spark):
+    rows = spark.range(60_000).selectExpr("id", "id % 1500 AS key")
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "20"}):
+        sliced = OrderedGroups(rows, ["key"], ["id"]).scan(rows, before=Previous("id"))
+    slices = spark.read.parquet(*sliced.inputFiles()).groupBy("key").agg(F.max("_slice").alias("n"))
+    assert slices.where("n > 1").count() == 1_500
+    assert sliced.where("before = id - 1500").count() == 58_500
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -83,7 +97,7 @@ def test_sliced_windows_equal_plain_ones(skewed, spark):
 def long_histories(request, spark, monkeypatch):
     """Runs a test on each of the ways in which keys with long histories are told apart."""
     if request.param == "very many":
-        monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     with settings(spark, {} if request.param == "no" else AS_IF_LARGE):
         yield
 
@@ -121,6 +135,13 @@ def test_a_lookup_finds_the_latest_covering_version(frame, long_histories):
     assert set(rows_of(found)) == {(key, at, covering(key, at)) for key, at in few}
 
 
+def test_fractions_of_a_second_in_a_history_are_cut_off_on_every_path(frame, long_histories):
+    starts = [ORIGIN + timedelta(seconds=10 * number + 0.5) for number in range(20)]
+    history = frame(HISTORY, *[(0, sk, start, OPEN_END) for sk, start in enumerate(starts)])
+    facts = frame("key int, at timestamp_ntz", (0, ORIGIN + timedelta(seconds=10.2)))
+    assert rows_of(Timeline(history, ["key"], "sk", ["sk"]).look_up(facts, "at"), "sk") == {(1,): 1}
+
+
 def test_overlapping_periods_are_paired_once(frame, long_histories):
     left, right = random_periods(2, 90), random_periods(3, 70)
     expected = Counter()

@@ -34,6 +34,11 @@ def whole_seconds(moment: Column | str) -> Column:
     return (column(moment) - instant(datetime.min)).cast("bigint")
 
 
+def to_the_second(moment: Column | str) -> Column:
+    """The moment without its fraction of a second."""
+    return instant(datetime.min) + whole_seconds(moment).cast("interval second")
+
+
 def seconds_crossed(start: Column | str, end: Column | str) -> Column:
     """The second boundaries between two moments: both are cut to seconds, then subtracted."""
     return whole_seconds(end) - whole_seconds(start)
@@ -50,6 +55,12 @@ def millisecond_text(moment: Column | str) -> Column:
     return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))
 
 
+def clock_text(time_of_day: Column | str) -> Column:
+    """``HH:mm:ss:SSS``, cut and not rounded."""
+    text = column(time_of_day).cast("string")
+    return F.concat(F.substring(text, 1, 8), F.lit(":"), F.rpad(F.substring(text, 10, 3), 3, "0"))
+
+
 def month_start(moment: Column | str) -> Column:
     """The first day of the moment's month."""
     return F.trunc(column(moment).cast("date"), "month")

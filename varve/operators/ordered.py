@@ -10,13 +10,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from varve.functions.names import column
-from varve.operators.skew import PIECES_PER_TASK, FrequentKeys, hot_key_rows, hot_keys
-from varve.sources.scratch import store
-
-MAX_CUTS = 8_191
+from varve.operators.skew import (
+    FrequentKeys,
+    broadcast_if_few,
+    hot_keys,
+    piece_count,
+    with_key_facts,
+)
+from varve.sources.scratch import Stored, store
 
 
 class Scan(ABC):
@@ -115,14 +118,14 @@ class OrderedGroups:
         self.keys = list(keys)
         self.order = list(dict.fromkeys(order))
         hot = hot_keys(rows, keys) if hot is None else hot
-        self._slice = self._slice_number(rows, hot) if hot else None
+        self._cuts = self._sampled_cuts(rows, hot) if hot else None
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add a column per scan. ``rows`` may have gained columns since the groups were made."""
-        if self._slice is None:
+        if self._cuts is None:
             return self._within(rows, self.keys, scans)
 
-        sliced = store(rows.withColumn("_slice", self._slice)).rows
+        sliced = store(self._sliced(rows)).rows
         place = F.struct(*self.keys, "_slice")
         position = F.struct(*self.order)
         summaries = (
@@ -132,14 +135,13 @@ class OrderedGroups:
         )
         across = Window.partitionBy(*self.keys).orderBy("_slice")
         carried = [scan.over(F.col(name), across).alias(name) for name, scan in scans.items()]
-        # One row per slice of a hot group: at most MAX_CUTS + MAX_HOT_KEYS.
         carries = summaries.select(place.alias("_place"), F.struct(*carried).alias("_carried"))
         combined = {
             name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
         }
         return (
             self._within(sliced, [*self.keys, "_slice"], scans)
-            .join(F.broadcast(carries), place == F.col("_place"), "left")
+            .join(self._per_slice(carries), place == F.col("_place"), "left")
             .withColumns(combined)
             .drop("_slice", "_place", "_carried")
         )
@@ -148,19 +150,21 @@ class OrderedGroups:
         window = Window.partitionBy(*partition).orderBy(*self.order)
         return rows.withColumns({name: s.over(s.value, window) for name, s in scans.items()})
 
-    def _slice_number(self, rows: DataFrame, hot: FrequentKeys) -> Column:
-        """How many sampled cuts lie at or before a hot row, by binary search; else null."""
-        place = F.struct(F.xxhash64(*self.keys).alias("_key"), *self.order)
-        hot_rows = sum(hot.row_counts.values())
-        cuts_per_row = PIECES_PER_TASK / hot_key_rows(rows.sparkSession)
-        fraction = min(0.5, cuts_per_row, MAX_CUTS / 2 / hot_rows)
-        places = rows.where(hot.contains_row).select(place.alias("cut"))
-        sample = places.sample(fraction, seed=0).limit(MAX_CUTS)
-        listed = sample.agg(F.to_json(F.sort_array(F.collect_list("cut")))).first()[0]
-        cuts = F.from_json(F.lit(listed), ArrayType(places.schema["cut"].dataType))
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-        steps = F.lit([2**power for power in reversed(range(MAX_CUTS.bit_length()))])
-        return F.when(hot.contains_row, F.aggregate(steps, F.lit(0), advance))
+    def _sampled_cuts(self, rows: DataFrame, hot: FrequentKeys) -> Stored:
+        """For each hot group, the sorted positions at which it is cut."""
+        is_cut = F.pmod(F.xxhash64(*self.order), "_key_rows") < piece_count(rows.sparkSession)
+        groups = hot.marked(rows).where(is_cut).groupBy(F.xxhash64(*self.keys).alias("_key_hash"))
+        cuts = groups.agg(F.sort_array(F.collect_set(F.struct(*self.order))).alias("_cuts"))
+        return store(cuts, slices="sum(size(_cuts) + 1)", most="max(size(_cuts))")
+
+    def _per_slice(self, rows: DataFrame) -> DataFrame:
+        return broadcast_if_few(rows, self._cuts.figures["slices"] or 0)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: how many cuts lie at or before a hot row, by binary search; else null."""
+        rows = with_key_facts(rows, self.keys, self._per_slice(self._cuts.rows))
+        rows, passed = rows.withColumn("_slice", F.when(F.isnotnull("_cuts"), 0)), F.col("_slice")
+        for power in reversed(range((self._cuts.figures["most"] or 0).bit_length())):
+            is_past = F.get("_cuts", passed + 2**power - 1) <= F.struct(*self.order)
+            rows = rows.withColumn("_slice", F.when(is_past, passed + 2**power).otherwise(passed))
+        return rows.drop("_cuts")

@@ -4,57 +4,43 @@ A sample decides only how work is split. Results are the same whichever keys it
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from math import ceil
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.names import quoted
-from varve.sources.folders import reads_less_than
+from varve.session import control_table
+from varve.sources.scratch import store
 
 HOT_KEY_ROWS_SETTING = "spark.varve.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 8_192
+MAX_BROADCAST_ROWS = 200_000
 # Pieces of a hot key go to tasks by hash, so they are cut small enough to even out.
 PIECES_PER_TASK = 8
 
 _SAMPLED_PER_KEY = 40
-_BYTES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
 class FrequentKeys:
-    """The estimated row counts of at most ``MAX_HOT_KEYS`` keys, by the hash of the key."""
+    """Any number of keys: their ``count``, and per ``_key_hash`` the estimated ``_key_rows``."""
 
     keys: Sequence[str] = ()
-    row_counts: dict[int, int] = field(default_factory=dict)
+    row_counts: DataFrame | None = None
+    count: int = 0
 
     def __bool__(self) -> bool:
-        return bool(self.row_counts)
+        return self.count > 0
 
-    @property
-    def is_complete(self) -> bool:
-        """Whether these are all the frequent keys, and not just the largest."""
-        return len(self.row_counts) < MAX_HOT_KEYS
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Add ``_key_rows``, which is null for the rows of other keys."""
+        return with_key_facts(rows, self.keys, broadcast_if_few(self.row_counts, self.count))
 
-    @property
-    def contains_row(self) -> Column:
-        """Whether a row has one of these keys."""
-        return F.expr(f"{self._hash} IN ({', '.join(f'{key}L' for key in self.row_counts)})")
-
-    def pieces(self, rows_per_piece: float) -> Column:
-        """Into how many pieces of about this size a row's key is split; other keys stay whole."""
-        counts = ", ".join(
-            f"{key}L, {min(MAX_SALTS, ceil(rows / rows_per_piece))}"
-            for key, rows in self.row_counts.items()
-        )
-        return F.when(self.contains_row, F.expr(f"map({counts})[{self._hash}]")).otherwise(1)
-
-    @property
-    def _hash(self) -> str:
-        return f"xxhash64({', '.join(map(quoted, self.keys))})"
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the other keys, and the rows of these."""
+        marked, is_other = self.marked(rows), F.isnull("_key_rows")
+        return marked.where(is_other).drop("_key_rows"), marked.where(~is_other).drop("_key_rows")
 
 
 # For rows that are known to have small groups, such as one row per key and batch.
@@ -66,21 +52,41 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def piece_count(spark: SparkSession) -> Column:
+    """Into how many pieces a marked row's key is cut: until they are small or fill every task."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks_needed = f"least(_key_rows / {hot_key_rows(spark)}, {tasks})"
+    return F.expr(f"nvl2(_key_rows, int(ceil({PIECES_PER_TASK} * {tasks_needed})), 1)")
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Counted, narrow rows for a join. If they are many, adaptive execution splits it."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
+def with_key_facts(rows: DataFrame, keys: Sequence[str], facts: DataFrame) -> DataFrame:
+    """Add the columns that ``facts`` holds under the ``_key_hash`` of a row's key, or nulls."""
+    return rows.join(facts, _key_hash(keys) == F.col("_key_hash"), "left").drop("_key_hash")
+
+
 def frequent_keys(rows: DataFrame, keys: Sequence[str], at_least: int) -> FrequentKeys:
-    """The largest keys with about ``at_least`` rows or more, from a sample of the key columns."""
+    """All keys with about ``at_least`` rows or more, from a sample of the key columns."""
     fraction = min(1.0, _SAMPLED_PER_KEY / at_least)
-    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key")
-    largest = counts.count().where(F.col("count") >= at_least * fraction).orderBy(F.desc("count"))
-    found = largest.limit(MAX_HOT_KEYS).collect()
-    return FrequentKeys(keys, {key: ceil(count / fraction) for key, count in found})
+    sample = rows.select(_key_hash(keys).alias("_key_hash")).sample(fraction, seed=0)
+    estimate = F.ceil(F.count("*") / fraction).alias("_key_rows")
+    counts = sample.groupBy("_key_hash").agg(estimate).where(F.col("_key_rows") >= at_least)
+    if len(few := counts.take(MAX_BROADCAST_ROWS + 1)) > MAX_BROADCAST_ROWS:
+        many = store(counts)
+        return FrequentKeys(keys, many.rows, many.count)
+    if not few:
+        return NO_HOT_KEYS
+    columns = "_key_hash bigint, _key_rows bigint"
+    return FrequentKeys(keys, control_table(rows.sparkSession, few, columns), len(few))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> FrequentKeys:
-    """The keys that should be split. Input files too small to burden a task are not sampled."""
-    limit = hot_key_rows(rows.sparkSession)
-    if reads_less_than(rows, limit * _BYTES_PER_ROW):
-        return NO_HOT_KEYS
-    return frequent_keys(rows, keys, limit)
+    """The keys that should be split."""
+    return frequent_keys(rows, keys, hot_key_rows(rows.sparkSession))
 
 
 def spread_join(
@@ -108,14 +114,15 @@ def spread_join(
     hot = hot_keys(left, keys) if hot is None else hot
     on = list(keys)
     if hot:
-        salts = hot.pieces(hot_key_rows(left.sparkSession) / PIECES_PER_TASK)
+        salts = piece_count(left.sparkSession)
         # Unlike a random salt, this one is the same when a task is retried. The partition number
         # spreads exact copies of a row as well.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, left.columns)), salts)
-        left = left.withColumn("_salt", F.when(hot.contains_row, salt).otherwise(0))
+        scatter = F.hash(F.spark_partition_id(), *map(quoted, left.columns))
         as_on_left = {key: F.col(key).try_cast(left.schema[key].dataType) for key in keys}
-        right = right.withColumns(as_on_left)
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        left = hot.marked(left.withColumn("_salt", scatter))
+        left = left.withColumn("_salt", F.pmod("_salt", salts)).drop("_key_rows")
+        each_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        right = hot.marked(right.withColumns(as_on_left)).select("*", each_salt).drop("_key_rows")
         on.append("_salt")
     aliases = {key: f"_right_{number}" for number, key in enumerate(on)}
     tests = [F.expr(f"{quoted(key)} = {alias}") for key, alias in aliases.items()]
@@ -123,3 +130,7 @@ def spread_join(
         tests.append(condition)
     joined = left.join(right.withColumnsRenamed(aliases), tests, how)
     return joined.drop("_salt", *aliases.values())
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, keys))

@@ -8,12 +8,11 @@ an equi-join on the block that finds each match once and nothing else.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.times import whole_seconds
+from varve.functions.times import to_the_second, whole_seconds
 from varve.operators.narrowing import TouchedKeys
 from varve.operators.skew import FrequentKeys, frequent_keys, hot_keys, spread_join
 from varve.sources.scratch import store
@@ -24,41 +23,24 @@ DEFAULT_LONG_HISTORY = 500
 _BLOCK_SIZES = 39  # The years 1 to 9999 have fewer than 2**39 seconds.
 
 
-class _LongHistories:
+def _long_histories(history: DataFrame, keys: Sequence[str]) -> FrequentKeys:
     """The keys that have too many versions to compare each with every row."""
-
-    def __init__(self, history: DataFrame, keys: Sequence[str]):
-        limit = int(history.sparkSession.conf.get(LONG_HISTORY_SETTING, str(DEFAULT_LONG_HISTORY)))
-        self._sampled = frequent_keys(history, keys, limit)
-        self._counted = None
-        if not self._sampled.is_complete:
-            sizes = history.groupBy(*keys).agg(F.count("*").alias("_versions"))
-            self._counted = store(sizes.where(F.col("_versions") >= limit).select(*keys)).rows
-
-    def __bool__(self) -> bool:
-        return bool(self._sampled)
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the other keys, and the rows of these."""
-        if self._counted is None:
-            is_long = self._sampled.contains_row
-            return rows.where(~is_long), rows.where(is_long)
-        keys = self._sampled.keys
-        join = partial(spread_join, rows, self._counted, keys, hot=hot_keys(rows, keys))
-        return join("left_anti"), join("left_semi")
+    limit = int(history.sparkSession.conf.get(LONG_HISTORY_SETTING, str(DEFAULT_LONG_HISTORY)))
+    return frequent_keys(history, keys, limit)
 
 
 class Timeline:
     """Which one version of each key holds at any instant.
 
-    Where versions overlap, the latest start wins and then the highest surrogate key.
+    Where versions overlap, the latest start wins and then the highest surrogate key. A version's
+    start and end count in whole seconds: fractions of a second are cut off.
     """
 
     def __init__(
         self, history: DataFrame, keys: Sequence[str], surrogate_key: str, values: Sequence[str]
     ):
         self.keys = list(keys)
-        self._long = _LongHistories(history, keys)
+        self._long = _long_histories(history, keys)
         # Versions sort by precedence. A version holds from `start` up to, not including, `stop`.
         version = F.struct(
             F.col("dw_start_date").alias("start"),
@@ -66,7 +48,8 @@ class Timeline:
             F.expr("dw_end_date + INTERVAL 1 SECOND AS stop"),
             F.struct(*values).alias("content"),
         )
-        versions = history.where("dw_start_date <= dw_end_date").select(
+        dates = {name: to_the_second(name) for name in ("dw_start_date", "dw_end_date")}
+        versions = history.withColumns(dates).where("dw_start_date <= dw_end_date").select(
             *keys, version.alias("_version")
         )
         self._blocks = None
@@ -98,8 +81,19 @@ class Timeline:
         return found.select(*facts.columns, "_content.*")
 
     def _disjoint_spans(self, versions: DataFrame) -> DataFrame:
-        """Cut a short history at every start and stop, and keep each piece's winner."""
-        histories = versions.groupBy(*self.keys).agg(
+        """Cut each run of overlapping versions at every start and stop, and keep the winners.
+
+        In a sound history every run is one version, so the work is linear.
+        """
+        in_order = Window.partitionBy(*self.keys).orderBy("_since")
+        reach = F.max("_version.stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens_run = ~F.coalesce(reach > F.col("_since"), F.lit(False))
+        runs = (
+            versions.withColumn("_since", F.col("_version.start"))
+            .withColumn("_opening", F.when(opens_run, F.col("_since")))
+            .withColumn("_run", F.max("_opening").over(in_order))
+        )
+        histories = runs.groupBy(*self.keys, "_run").agg(
             F.expr("sort_array(collect_list(_version), false) AS _versions")
         )
         cut = histories.withColumn(
@@ -143,8 +137,8 @@ def join_overlapping(
 ) -> DataFrame:
     """Pair the rows with equal keys whose closed periods of whole seconds share an instant.
 
-    A period that ends before it starts overlaps nothing. Apart from the keys, the two sides must
-    have different column names.
+    Fractions of a second are cut off, and a period that ends before it starts overlaps nothing.
+    Apart from the keys, the two sides must have different column names.
 
     Args:
         left_period: The start and end column of ``left``; name one column twice for an instant.
@@ -153,9 +147,9 @@ def join_overlapping(
         hot: The keys with very many left rows, if they are known; see ``spread_join``.
     """
     starts, ends = zip(left_period, right_period)
-    overlap = F.greatest(*starts) <= F.least(*ends)
+    overlap = whole_seconds(F.greatest(*starts)) <= whole_seconds(F.least(*ends))
     how = "left" if keep_unmatched_by else "inner"
-    long = _LongHistories(right, keys)
+    long = _long_histories(right, keys)
     if not long:
         return spread_join(left, right, keys, how, overlap, hot)
 

@@ -4,9 +4,7 @@ import tempfile
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-
-_MAX_FILES_SIZED = 32
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -73,11 +71,11 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
     def _at(self, name: str = ""):
-        return _hadoop_path(self.spark, f"{self.path}/{name}")
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
     @cached_property
     def _files(self):
-        return _file_system(self.spark, self._at())
+        return self._at().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 class OwnFolder(Folder):
@@ -94,15 +92,6 @@ class OwnFolder(Folder):
         self._files.delete(self._at(), True)
 
 
-def reads_less_than(rows: DataFrame, size: int) -> bool:
-    """Whether ``rows`` come from a few files that together have fewer than ``size`` bytes."""
-    spark, uris = rows.sparkSession, rows._jdf.inputFiles()
-    if not 0 < len(uris) <= _MAX_FILES_SIZED:
-        return False
-    paths = [_hadoop_path(spark, getattr(spark._jvm, "java.net.URI")(uri)) for uri in uris]
-    return sum(_file_system(spark, path).getFileStatus(path).getLen() for path in paths) < size
-
-
 def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -116,11 +105,3 @@ def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="varve-"))
         root = context.getCheckpointDir()
     return Folder(spark, root).fresh(f"varve-{purpose}-")
-
-
-def _hadoop_path(spark: SparkSession, location):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-
-
-def _file_system(spark: SparkSession, path):
-    return path.getFileSystem(spark._jsc.hadoopConfiguration())
