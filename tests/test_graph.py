@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import rows_of
 from varve.operators.graph import clusters_by_tokens, connected_components, shortest_paths
+from varve.operators.rollup import reachable_totals
 
 EDGES = "source int, target int"
 _chance = random.Random(0)
@@ -42,6 +43,23 @@ def test_shortest_paths(frame, name):
     assert rows_of(paths) == dict.fromkeys(distances(GRAPHS[name]), 1)
 
 
+@pytest.mark.parametrize("names", [list(GRAPHS), ["empty"]], ids=["all graphs", "empty"])
+def test_totals_count_each_reachable_node_once(frame, names):
+    entered_cycle = [(0, 1), (1, 2), (2, 3), (3, 1), (2, 4), (1, 5), (0, 6), (6, 7), (4, 7), (7, 8)]
+    cycle_with_tail = [(0, 1), (1, 0), *pairwise(range(1, 9))]
+    graphs = [GRAPHS[name] for name in names] + [entered_cycle, cycle_with_tail] * (len(names) > 1)
+    edges = [(1_000 * n + a, 1_000 * n + b) for n, graph in enumerate(graphs) for a, b in graph]
+    amounts = {node: node + 1 for edge in edges for node in edge if node % 5}
+    below = {source: [] for source, _ in edges}
+    for source, target, _ in distances(edges):
+        below[source].append(amounts.get(target, 0))
+    own = frame("node int, amount bigint", *amounts.items())
+    assert rows_of(reachable_totals(frame(EDGES, *edges), own)) == {
+        (node, len(found), amounts.get(node, 0), amounts.get(node, 0) + sum(found)): 1
+        for node, found in below.items()
+    }
+
+
 @pytest.mark.parametrize("name", GRAPHS)
 def test_shortest_paths_from_some_origins(frame, name):
     origins = [3, 3, 11, 49]

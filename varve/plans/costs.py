@@ -14,8 +14,9 @@ from varve.layout import UNKNOWN_KEY
 from varve.loaders.presets import loader_for
 from varve.operators.batches import deliveries, history_of
 from varve.operators.graph import shortest_paths
+from varve.operators.rollup import reachable_totals
 from varve.operators.rows import newest_per_key
-from varve.operators.skew import hot_keys, spread_join
+from varve.operators.skew import hot_keys
 from varve.operators.temporal_joins import Timeline, join_overlapping
 from varve.operators.unknown_member import UNKNOWN_CODE
 from varve.plans.inputs import (
@@ -163,17 +164,10 @@ def link_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_cost_over_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parent asset's own cost, and its total with every descendant counted once."""
     inputs = Inputs(spark, data_dir)
-    links = _live_links(inputs)
-    itself = links.select("source").distinct().selectExpr("*", "source AS target", "0 AS distance")
     own_costs = (
         inputs.latest_postings(*ASSET_KEY, "amount")
-        .groupBy(F.struct(*ASSET_KEY).alias("target"))
+        .groupBy(F.struct(*ASSET_KEY).alias("node"))
         .agg(F.sum("amount").alias("amount"))
     )
-    members = spread_join(shortest_paths(links).unionByName(itself), own_costs, ["target"])
-    totals = members.groupBy("source").agg(
-        F.expr("count_if(distance > 0) AS descendants"),
-        F.expr("coalesce(max(if(distance = 0, amount, NULL)), 0) AS own_amount"),
-        F.expr("coalesce(sum(amount), 0) AS total_amount"),
-    )
-    return totals.select("source.*", "descendants", "own_amount", "total_amount")
+    totals = reachable_totals(_live_links(inputs), own_costs)
+    return totals.select("node.*", "descendants", "own_amount", "total_amount")
