@@ -99,3 +99,14 @@ def test_assets_whose_guid_is_hidden_are_matched_again(spark, data_root):
     true = {pair for pair in pairs_within(hidden) if len({systems[node] for node in pair}) == 2}
     assert len(true & pairs_within(leads)) > 0.6 * len(true)
     assert len(leads) < 0.3 * records.count()
+
+
+def test_the_best_of_only_weak_rules_is_not_trusted(frame):
+    # Made-up devices, each in two systems, of which hundreds share a colour.
+    records = [
+        (2 * device + copy, system, f"guid-{device}" if device % 2 else None, None, None, colour)
+        for device, colour in enumerate(["red", "green", "blue"] * 200)
+        for copy, system in enumerate(["eam", "erp"])
+    ]
+    matched = match_records(frame(RECORDS, *records), ["colour"])
+    assert rows_of(matched, "matched_by") == {("label",): 600}

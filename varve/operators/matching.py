@@ -32,6 +32,9 @@ MIN_CONFIDENCE = 0.8
 
 _MIN_AGREEMENT = 0.1
 _MIN_CONFIRMED_PAIRS = 3
+# The least rate at which labels are taken to confirm a perfect rule. Without it, the best of
+# several poor rules would pass for perfect.
+_MIN_PERFECT_RATE = 0.1
 
 
 @dataclass(frozen=True)
@@ -95,7 +98,7 @@ def rate_rules(blocks: DataFrame) -> list[RuleRating]:
     totals = blocks.groupBy("rule", "crowding").agg(F.sum("confirmed"), F.sum("labelled"))
     counted = control_rows(totals)
     learned = [row for row in counted if row.rule != LABEL_RULE and row[2] >= _MIN_CONFIRMED_PAIRS]
-    best_rate = max((_lower_bound(hits, pairs) for _, _, hits, pairs in learned), default=1.0)
+    best_rate = max([_MIN_PERFECT_RATE, *(_lower_bound(row[2], row[3]) for row in learned)])
     return [
         *(RuleRating(row.rule, row.crowding, 1.0) for row in counted if row.rule == LABEL_RULE),
         *(
