@@ -5,16 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from varve.loaders.patching import PATCH_FROM_ROWS_SETTING, PATCH_SHARE_SETTING
 from varve.operators.skew import HOT_KEY_ROWS_SETTING
 from varve.operators.temporal_joins import LONG_HISTORY_SETTING
 
-AS_IF_LARGE = {
-    HOT_KEY_ROWS_SETTING: "15",
-    LONG_HISTORY_SETTING: "6",
-    PATCH_FROM_ROWS_SETTING: "1",
-    PATCH_SHARE_SETTING: "100",
-}
+AS_IF_LARGE = {HOT_KEY_ROWS_SETTING: "15", LONG_HISTORY_SETTING: "6"}
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pytest
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import CONTROL_TABLES, awkward_tables, write_tables
 from tests.comparing import assert_same_rows, database
@@ -17,6 +18,7 @@ from varve.plans.catalog import jobs, statement
 
 JOBS = jobs()
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
+WINDOW_OVER_ALL = re.compile(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition")
 
 
 class Outcome(NamedTuple):
@@ -92,6 +94,21 @@ def test_job_takes_tables_without_rows(spark, tmp_path, name):
     assert_same_rows(result.toArrow(), database(tmp_path).sql(statement(JOBS[name])))
 
 
+@pytest.mark.parametrize("name", ["load_scd2_child", "backfill_history", "stream_scd2_load"])
+def test_the_writes_of_a_job_are_spread_over_the_cluster(spark, data_root, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    JOBS[name](spark, str(data_root / "sf0.001"))
+    assert any("Exchange" in plan for plan in plans)
+    for plan in plans:
+        assert not UNSCALABLE_STEPS.search(plan) and not WINDOW_OVER_ALL.search(plan)
+
+
 # Job, its surrogate key, its unknown rows, and what orders the rows by the batch that wrote them.
 BY_SESSION = "(SELECT batch_at FROM load_batches WHERE session_no = dw_session_no)"
 SURROGATE_KEYS = [
@@ -100,7 +117,7 @@ SURROGATE_KEYS = [
     ("load_dim_scd2_daily", "dim_key", 1, "scd_start_date"),
     ("load_store_scd2", "asset_key", 0, "dw_start_date"),
     ("load_domain_scd2", "asset_sk", 1, "dw_start_date"),
-    ("backfill_history", "asset_sk", 1, "NULL"),
+    ("backfill_history", "asset_sk", 1, "dw_start_date"),
     ("load_link_scd2", "link_sk", 1, "dw_start_date"),
     ("load_dim_scd2", "dim_key", 1, "dw_start_date"),
     ("load_link_history", "link_sk", 1, "dw_start_date"),

@@ -1,5 +1,6 @@
 """Loads traced by hand, and what happens when a load fails, repeats or comes late."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -18,24 +19,26 @@ from varve import (
     RowLimits,
     Status,
     TableSpec,
+    Warehouse,
     loader_for,
 )
 from varve.layout import OPEN_END, START_OF_TIME, VALIDITY_COLUMNS, VALIDITY_NAMES
-from varve.loaders import patching
 from varve.loaders.child import ParentLookup
 from varve.loaders.history import HistoryLoader
 from varve.loaders.keyed import stored
-from varve.loaders.registry import RegistryLoader
+from varve.loaders.registry import REGISTRY_COLUMNS, RegistryLoader
 from varve.loaders.versioned import OLDER
 from varve.operators import log_reports, narrowing
 from varve.operators.batches import BatchSeries
+from varve.operators.checks import BATCH_CHECKS
 from varve.operators.master_keys import KeyDomain
 from varve.sources import clustered
-from varve.sources.table import CURRENT
+from varve.sources.table import CURRENT, RETENTION_SETTING
 
 COLUMNS = "id bigint, val string"
 JAN, FEB, MAR, APR = (datetime(2020, month, 1) for month in (1, 2, 3, 4))
 SECOND = timedelta(seconds=1)
+MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -133,14 +136,22 @@ def test_a_daily_table_takes_the_same_day_again_but_no_earlier_one(loader, batch
     assert set(periods) == {("a", FEB, FEB - SECOND), ("b", FEB, OPEN_END)}
 
 
-def test_an_ordered_dimension_has_disjoint_sorted_files(loader, spark, monkeypatch):
+def test_an_ordered_dimension_keeps_disjoint_sorted_files(loader, batch, spark, monkeypatch):
     monkeypatch.setattr(clustered, "ROWS_PER_FILE", 100)
     things = loader("mart_dimension")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        things.run(spark.range(299).selectExpr("id", "'a' AS val"), LoadContext("S1", "test"))
-    files = sorted(things.current().inputFiles())
-    keys = [row.id for file in files for row in spark.read.parquet(file).collect()]
-    assert len(files) == 3 and keys == list(range(-1, 299)) and not things.table.unused_folders()
+
+    def files_after(at, *ids) -> set[str]:
+        with settings(spark, MANY_FILES):
+            things.run(*batch(at, "Delta", *[(n, str(at)) for n in ids]))
+        files = things.current().inputFiles()
+        keys = sum(sorted([row.id for row in spark.read.parquet(f).collect()] for f in files), [])
+        assert keys == sorted(keys) and set(ids) < set(keys)
+        return set(files)
+
+    first = files_after(JAN, *range(0, 598, 2))
+    assert len(first) == 3 and not things.table.unused_folders()
+    assert len(first - files_after(FEB, 301)) == 1
+    files_after(MAR, 0, 3, 591, 999)
 
 
 @pytest.fixture
@@ -165,6 +176,96 @@ def test_a_backfilled_table_is_continued_by_later_batches(loader, story, extract
     assert versions(things) == STORY_VERSIONS
 
 
+def test_a_backfill_never_replaces_a_loaded_table(loader, story, extract):
+    things = loader("store_history", newest_by=["val"])
+    series = BatchSeries([context for _, context in story[:2]])
+    things.backfill(extract, series)
+    things.run(*story[2])
+    before = rows_of(things.read())
+    assert things.backfill(extract, series).status is things.run(*story[2]).status is Status.SKIPPED
+    with pytest.raises(LoadRefused):
+        things.backfill(extract, series.with_settings(package_name="other"))
+    with pytest.raises(LoadRefused):
+        things.adopt(things.read(), LoadContext("adopt", "test", effective_at=FEB))
+    assert rows_of(things.read()) == before
+
+
+def test_a_backfill_stamps_rejects_and_checks_like_the_series(loader, story, extract, frame):
+    faulty = frame(f"{COLUMNS}, batch_at timestamp_ntz", (None, "n", FEB), (1, "", JAN))
+    dirty = extract.union(faulty)
+    series = BatchSeries([context for _, context in story])
+    at_once, one_by_one = (loader("mart_dimension", name, newest_by=["val"]) for name in "ab")
+    at_once.backfill(dirty, series)
+    one_by_one.run_all(Batch(dirty.where(BatchSeries([each]).holds()), each) for each in series)
+
+    def account(things) -> list:
+        checks = things.log.outcomes(things.spec.name).select("session_no", F.inline("checks"))
+        stamps = rows_of(things.read(), "id", "dw_version", "dw_session_no", "dw_hash")
+        of_batches = checks.where(F.col("check_name").isin(*BATCH_CHECKS))
+        return [stamps, rows_of(things.rejects()), rows_of(of_batches)]
+
+    assert account(at_once) == account(one_by_one)
+    limited = loader("store_history", "c", newest_by=["val"], row_limits=RowLimits(lower=4))
+    with pytest.raises(ChecksFailed, match="row_limits"):
+        limited.backfill(dirty, series)
+
+
+def test_views_follow_later_loads_and_earlier_reads_still_finish(loader, story, batch, spark):
+    things = loader("transactions", statistics=False)
+    things.run(*story[0])
+    view, begun = things.create_view("followed"), things.read()
+    loader("transactions", statistics=False).run(*story[1])
+    things.run_all([story[2], batch(APR, "Delta", (1, "z"))])
+    assert set(rows_of(view.at(APR), "val")) == set(zip("zxcd"))
+    assert set(rows_of(begun, "val")) == set(zip("abc"))
+
+
+def test_one_call_offers_all_tables_to_a_new_session(loader, story, spark, warehouse):
+    loader("daily_dimension", "mart.thing").run_all(story[:2])
+    loader("stage", "stage.thing").run(*story[2])
+    session = spark.newSession()
+    views = Warehouse(session, warehouse.root.path).create_views()
+    assert views == ["mart_thing", "mart_thing_as_of", "stage_thing"]
+    session.sql("SET VAR mart_thing_as_of_at = TIMESTAMP_NTZ '2020-01-15'")
+    query = "SELECT m.val FROM mart_thing_as_of m JOIN stage_thing USING (id)"
+    assert rows_of(session.sql(query)) == {("c",): 1}
+
+
+def test_a_declared_master_key_is_allocated_per_batch_under_its_settings(loader, frame, warehouse):
+    warehouse.save("source_systems", frame("system_code string, system_key bigint", ("eam", 1)))
+    domains = "domain_key bigint, domain_code string, domain_version string"
+    warehouse.save("key_domains", frame(domains, (7, "thing", "2")))
+    things = loader(
+        "lookup_pair",
+        columns="mk bigint, system_code string, id bigint",
+        keys=["mk"],
+        newest_by=["id"],
+        master_key={"column": "mk", "domain": "thing", "name": "ThingMK", "keys": ["id"]},
+    )
+
+    def load(session: str, settings: str, *rows):
+        context = LoadContext.from_settings(session, "test", settings)
+        things.run(frame("system_code string, id bigint", *rows), context)
+
+    with pytest.raises(LoadRefused, match="version 1"):
+        load("S1", "{}", ("eam", 5))
+    load("S1", '{"version": 2, "separator": "|"}', ("eam", 5), ("other", 5))
+    load("S2", '{"version": 2, "separator": "|"}', ("eam", 5), ("eam", 6))
+    registry = dict(warehouse.find("keys.7.ThingMK").read().select("bk_hash", "mk_value").collect())
+    given = {n: registry[key_hash(f"eam|{n}")] for n in (5, 6)}
+    expected = {(mk, key_hash(f"{mk}|eam|{n}")): 1 for n, mk in given.items()}
+    assert rows_of(things.read().where("mk > 0"), "mk", "dw_hash") == expected
+    assert rows_of(things.rejects(), "dw_reject_reason") == {("unknown_system",): 1}
+
+
+def test_a_registry_inherits_only_its_own_distinct_entries(frame, warehouse):
+    entries = [("A", 1, "ThingMK", 5), ("A", 1, "ThingMK", 5), ("A", 2, "ThingMK", 9)]
+    systems = frame("system_code string, system_key bigint")
+    registry = RegistryLoader(warehouse, KeyDomain(1, "ThingMK", ["id"]), systems)
+    registry.inherit(frame(REGISTRY_COLUMNS, *entries), LoadContext("S1", "test"))
+    assert rows_of(registry.read(), *registry.spec.names) == {entries[0]: 1}
+
+
 def test_a_damaged_history_is_not_adopted(loader, frame):
     twice_current = [(1, "a", number, JAN, OPEN_END, True, False) for number in (1, 2)]
     things = loader("store_history")
@@ -187,35 +288,80 @@ def test_the_view_of_a_pair_follows_its_variable(loader, story, spark):
 def test_closed_versions_are_written_once(loader, batch, story):
     things = loader("store_history")
     things.run_all(story[:2])
-    older = things.table.latest().folders(OLDER)
+    older = set(things.table.latest().paths(OLDER))
     things.run(*batch(APR, "Full", (1, "changed")))
-    assert older and older.keys() < things.table.latest().folders(OLDER).keys()
+    assert older and older < set(things.table.latest().paths(OLDER))
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_loads_write_only_changed_keys_until_the_patch_is_large(
+def test_a_load_rewrites_only_the_files_of_changed_keys(
     loader, batch, spark, as_if_large, monkeypatch, broadcast_keys
 ):
     monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", broadcast_keys)
     columns = "id bigint, amount decimal(8,2)"
-    fact = loader("fact", columns=columns, control_totals=["amount"])
+    fact = loader("fact", columns=columns, control_totals=["amount"], statistics=True)
 
-    def load(at, load_type, ids, amount):
+    def load(at, load_type, ids, amount) -> set[str]:
         fact.run(*batch(at, load_type, *[(n, Decimal(amount)) for n in ids], columns=columns))
-        snapshot = fact.table.latest()
         [(count, total)] = fact.current().agg(F.count("*"), F.sum("amount")).collect()
-        totals = snapshot.load["totals"]
+        totals = fact.table.latest().load["totals"]
         assert (int(totals["live_rows"]), Decimal(totals["live_amount"])) == (count, total)
-        return snapshot
+        assert fact.row_counts()[CURRENT] == count
+        assert set(rows_of(fact.table.statistics(), "row_count")) == {(fact.read().count(),)}
+        return set(fact.current().inputFiles())
+
+    with settings(spark, MANY_FILES):
+        whole = load(JAN, "Initial", range(200), 1)
+    after_full = load(FEB, "Full", range(1, 201), 1)
+    after_delta = load(MAR, "Delta", [0, 110], 5)
+    assert (len(whole), len(whole - after_full), len(after_full - after_delta)) == (8, 1, 1)
+    assert load(APR, "Delta", [110], 5) == after_delta
+    plan = fact.read()._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan and fact.read().count() == 202
+
+
+@pytest.mark.parametrize("size", [1_000, 200_000])
+def test_the_checks_of_a_load_cover_the_whole_table_at_any_size(loader, spark, size):
+    things = loader("store_history")
+    for at, load_type, ids, value in [
+        (JAN, "Initial", spark.range(size), "'a'"),
+        (FEB, "Delta", spark.range(10), "'b'"),
+        (MAR, "Full", spark.range(10, size), "'a'"),
+        (APR, "Delta", spark.range(500, 501), "'c'"),
+    ]:
+        context = LoadContext(str(at), "test", load_type, at)
+        logged = things.run(ids.selectExpr("id", f"{value} AS val"), context).checks
+        assert failures(logged) == ({"deleted_key": 20} if at >= MAR else {})
+    assert set(things.verify(APR)) <= set(logged)
+
+
+def test_damage_among_the_older_versions_stops_a_load(loader, story):
+    things = loader("store_history")
+    things.run_all(story[:2])
+    table, base = things.table, things.table.latest()
+    doubled = table.write(table.read(OLDER), base, [OLDER], keep=base.parts)
+    table.publish(replace(doubled, load=base.load))
+    with pytest.raises(ChecksFailed, match="version_repeated"):
+        things.run(*story[2])
+
+
+def test_a_writer_that_loses_a_row_fails_the_row_count(loader, story, monkeypatch):
+    things = loader("fact", newest_by=["val"])
+    monkeypatch.setattr(things, "_to_files", lambda rows: rows.where("id != 2"))
+    with pytest.raises(ChecksFailed, match="row_count"):
+        things.run(*story[0])
 
-    with settings(spark, {patching.PATCH_SHARE_SETTING: "0.25"}):
-        whole = load(JAN, "Initial", range(20), 1)
-        after_full = load(FEB, "Full", range(1, 21), 1)
-        after_delta = load(MAR, "Delta", [0, 3, 4, 5], 5)
-        folded = load(APR, "Delta", [6], 7)
-    assert whole.folders() == after_full.folders() == after_delta.folders(CURRENT)
-    assert [sum(state.patch_folders().values()) for state in (after_full, after_delta)] == [2, 5]
-    assert not folded.patch and (folded.row_count(CURRENT), folded.row_count()) == (21, 22)
+
+def test_surrogate_keys_do_not_depend_on_partitioning(loader, spark):
+    keys = []
+    for partitions in (4, 40):
+        things = loader("fact", f"thing{partitions}")
+        with settings(spark, {**MANY_FILES, "spark.sql.shuffle.partitions": str(partitions)}):
+            for value in "ab":
+                rows = spark.range(0, 100, 1, partitions).withColumn("val", F.lit(value))
+                things.run(rows, LoadContext(value, "test"))
+        keys.append(dict(things.read().select("id", "sk").collect()))
+    assert keys[0] == keys[1] and max(keys[0].values()) < 200_000
 
 
 def test_a_type_1_key_keeps_its_surrogate_key_through_changes_and_absence(loader, story):
@@ -308,6 +454,14 @@ def test_a_test_session_keeps_output_that_failed(loader, batch):
     assert rows_of(things.read(), "id", "val") == {(None, "a"): 1}
 
 
+def test_the_rows_that_fail_a_raw_batch_can_all_be_inspected(loader, batch):
+    things = loader("stage")
+    rows = [(1, "a"), (1, "b"), (None, "c"), (None, "d"), (2, "sound")]
+    things.run(*batch(JAN, "Full", *rows, session="my testSession"))
+    reasons = dict(things.rejects().select("val", "dw_reject_reason").collect())
+    assert reasons == dict.fromkeys("ab", "repeated_key") | dict.fromkeys("cd", "null_key")
+
+
 def test_rejects_are_kept_with_their_reason(loader, batch):
     things = loader("mart_dimension", newest_by=["val"])
     result = things.run(*batch(JAN, "Full", (1, "a"), (1, "b"), (None, "c"), (-1, "d")))
@@ -369,8 +523,8 @@ def test_a_small_batch_finds_its_parents_and_master_keys_in_large_tables(
     parents = loader("mart_dimension")
     parents.run(*many)
     [(parent_key,)] = rows_of(parents.read().where("id = 7"), "sk")
-    facts = ParentLookup(parents).facts(few.rows, FEB)
-    assert set(rows_of(facts, "id", "sk")) == {(7, parent_key), (99, -1)}
+    with ParentLookup(warehouse, "thing", "sk", required=False)(*few) as facts:
+        assert set(rows_of(facts, "id", "sk")) == {(7, parent_key), (99, -1)}
 
     systems = frame("system_code string, system_key bigint", ("eam", 10))
     registry = RegistryLoader(warehouse, KeyDomain(1, "ThingMK", ["id"]), systems)
@@ -379,12 +533,13 @@ def test_a_small_batch_finds_its_parents_and_master_keys_in_large_tables(
     assert len(rows_of(registry.entries(), "mk_value")) == 41
 
 
-def test_a_stage_holds_only_the_last_batch_and_older_files_go(loader, story):
+def test_a_stage_holds_only_the_last_batch_and_expired_files_go(loader, story, spark):
     things = loader("stage")
-    things.run_all(story)
+    with settings(spark, {RETENTION_SETTING: "0"}):
+        things.run_all(story)
+        assert not things.table.unused_folders()
     assert rows_of(things.read(), "id", "val") == {(3, "c"): 1}
     assert rows_of(things.previous(), "id", "val") == rows_of(story[1].rows)
-    assert not things.table.unused_folders()
 
 
 def test_a_fact_read_at_the_wrong_time_is_refused(loader, batch):

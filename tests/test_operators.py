@@ -1,22 +1,26 @@
 """Hashes, names, keys, sketches and settings."""
 
 import random
+from collections import Counter
 from datetime import UTC, date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tests.awkward import key_hash
 from tests.comparing import rows_of
+from tests.settings import settings
 from varve import LoadContext, LoadType, TableSpec
+from varve.functions.documents import json_object, json_text
 from varve.functions.hashing import compatible_hash, compatible_texts, exact_hash
-from varve.layout import VALIDITY_COLUMNS, VALIDITY_NAMES
+from varve.layout import VALIDITY_COLUMNS
 from varve.operators.batches import BatchSeries, estimated_churn
-from varve.operators.checks import HISTORY_CHECKS, grouped_history_figures, history_figures
+from varve.operators.checks import HISTORY_CHECKS, history_figures
 from varve.operators.columns import conform, restyle_names, without_technical_columns
 from varve.operators.history import read_as_of, rewind_to, with_derived_end
-from varve.operators.master_keys import KeyDomain
-from varve.operators.statistics import column_statistics, heavy_keys
+from varve.operators.master_keys import KeyDomain, key_parts
+from varve.operators.statistics import column_sketches, heavy_keys, merged_statistics
 from varve.operators.surrogate_keys import keys_by_arrival
 from varve.operators.unknown_member import with_true_unknown_member
 from varve.plans.inputs import SITE, Inputs, manual_context
@@ -93,7 +97,7 @@ def test_a_rewind_leaves_earlier_reads_as_they_were(spark, data_root):
     assert rows_of(before, "site_sk") == rows_of(after, "site_sk")
 
 
-def test_checks_on_the_way_to_the_files_agree_with_those_on_a_table(frame, at_any_size):
+def test_the_history_checks_agree_with_comparing_all_versions_of_a_key(frame, at_any_size):
     chance = random.Random(0)
     days = [MARCH + timedelta(days=n) for n in range(-4, 2)]
     rows = [
@@ -102,12 +106,21 @@ def test_checks_on_the_way_to_the_files_agree_with_those_on_a_table(frame, at_an
         for slot in chance.sample(range(3), chance.randint(1, 3))
     ]
     history = frame(f"key int, slot int, {VALIDITY_COLUMNS}", *rows)
-    slots = {f"v{n}": F.when(F.col("slot") == n, F.struct(*VALIDITY_NAMES)) for n in range(3)}
-    grouped = history.groupBy("key").agg(*[F.max(row).alias(name) for name, row in slots.items()])
-    figures = grouped_history_figures(list(slots), MARCH)
-    found = grouped.selectExpr(*[f"{figure} AS {name}" for name, figure in figures.items()]).first()
-
-    expected = history_figures(history, ["key"], "slot", MARCH)
+    versions, expected = history.collect(), Counter()
+
+    def valid_at(day, rows) -> list:
+        return [row for row in rows if row.dw_start_date <= day <= row.dw_end_date]
+
+    for row in versions:
+        peers = [other for other in versions if other.key == row.key]
+        current, start = sum(other.dw_is_current for other in peers), row.dw_start_date
+        shared_days = [day for day in days[1:5] if len(valid_at(day, peers)) > 1]
+        expected["double_current"] += current > 1
+        expected["overlap"] += any(other.dw_start_date < start for other in valid_at(start, peers))
+        expected["version_repeated"] += sum(o.dw_version == row.dw_version for o in peers) > 1
+        expected["deleted_key"] += not current and not valid_at(MARCH, peers)
+        expected["daily_cardinality"] += sum(len(valid_at(day, [row])) for day in shared_days)
+    found = history_figures(history, ["key"], "slot", MARCH)
     assert all(found[check] == expected[check] > 0 for check in HISTORY_CHECKS)
 
 
@@ -117,7 +130,8 @@ def test_sketches_hold_their_bounds_once_they_overflow(spark):
     )
     heavy = dict(rows_of(heavy_keys(rows, ["key"]), "key", "estimated_rows").keys())
     assert heavy == pytest.approx({-1: 333_334, -2: 1_667}, abs=500)
-    distinct = dict(rows_of(column_statistics(rows), "column_name", "distinct_estimate").keys())
+    statistics = merged_statistics(column_sketches(rows, F.col("id") % 7), rows.columns)
+    distinct = dict(rows_of(statistics, "column_name", "distinct_estimate").keys())
     assert distinct == pytest.approx({"id": 1_000_000, "key": 665_001}, rel=0.05)
 
     series = BatchSeries([LoadContext(str(n), "P", "Full", datetime(2024, n, 1)) for n in (1, 2)])
@@ -128,14 +142,14 @@ def test_sketches_hold_their_bounds_once_they_overflow(spark):
 
 
 def test_an_argument_overrides_the_settings_and_times_become_utc_seconds():
-    settings = '{"loadType": "FULL", "skipExisting": "True", "dwEndDate": "2999-01-01"}'
-    context = LoadContext.from_settings("S", "P", settings)
+    given = '{"loadType": "FULL", "skipExisting": "True", "dwEndDate": "2999-01-01"}'
+    context = LoadContext.from_settings("S", "P", given)
     assert (context.load_type, context.reload_unchanged) == (LoadType.FULL, True)
     assert LoadContext.from_settings("S", "P", context.settings).open_end == datetime(2999, 1, 1)
     assert abs(context.effective_at.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=1)
 
     local = datetime(2024, 3, 1, 13, 0, 0, 999, tzinfo=timezone(timedelta(hours=13)))
-    overridden = LoadContext.from_settings("S", "P", settings, "delta", local)
+    overridden = LoadContext.from_settings("S", "P", given, "delta", local)
     assert (overridden.load_type, overridden.effective_at) == (LoadType.DELTA, MARCH)
     with pytest.raises(ValueError):
         LoadContext("S", "P", "Weekly")
@@ -148,3 +162,27 @@ def test_an_inconsistent_declaration_is_an_error(spark):
         TableSpec("t", "id int", ["code"]).stored_schema(VALIDITY_COLUMNS)
     with pytest.raises(ValueError, match="fills dw_version itself"):
         TableSpec("t", "id int, dw_version int", ["id"]).stored_schema(VALIDITY_COLUMNS)
+
+
+def test_a_json_object_may_repeat_a_name(frame):
+    text = '{"separator": "~", "loadType": "Full", "separator": "|"}'
+    values = [json_text(json_object("text"), path) for path in ("$.loadType", "$.separator")]
+    assert rows_of(frame("text string", (text,)).select(*values)) == {("Full", "|"): 1}
+
+
+def test_a_batch_at_a_fraction_of_a_second_is_refused(frame):
+    columns = """
+        session_no string, package_name string, load_type string, batch_at timestamp_ntz,
+        read_at timestamp_ntz"""
+    batch = ("S1", "test", "Full", datetime(2024, 1, 1, microsecond=1), None)
+    with pytest.raises(ValueError, match="whole seconds"):
+        BatchSeries.read(frame(columns, batch))
+
+
+def test_a_time_of_day_can_be_part_of_a_business_key(spark, frame):
+    systems = frame("system_code string, system_key bigint", ("eam", 1))
+    with settings(spark, {"spark.sql.timeType.enabled": "true"}):
+        shifts = systems.selectExpr("system_code", "TIME '06:30:00.25' AS starts")
+        parts = key_parts(shifts, KeyDomain(1, "ShiftMK", ["starts"]), systems)
+        expected = (key_hash("eam~06:30:00:250"), "06:30:00:250", None)
+        assert rows_of(parts, "bk_hash", "bk_time", "bk_string") == {expected: 1}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
+from tests.settings import settings
 from varve import ChecksFailed, LoadContext, Severity, Status
 from varve.operators.checks import HISTORY_CHECKS
 from varve.plans.quality import run_history_checks
@@ -15,7 +16,7 @@ from varve.sources.archive import DatedArchive
 from varve.sources.clustered import write_ordered
 from varve.sources.folders import Folder, work_folder
 from varve.sources.query import evaluate_query
-from varve.sources.table import CURRENT
+from varve.sources.table import CURRENT, RETENTION_SETTING
 
 
 def test_readers_see_a_draft_only_once_it_is_published(warehouse, frame):
@@ -42,14 +43,16 @@ def test_compacting_leaves_one_folder_and_the_same_rows(warehouse, frame):
         table.append(frame("n int", (number,), (number,)))
     table.compact(CURRENT)
     reopened = warehouse.table("numbers", table.schema)
-    assert (reopened.latest().number, len(reopened.latest().folders())) == (6, 1)
+    assert (reopened.latest().number, len(reopened.latest().paths())) == (6, 1)
     assert rows_of(reopened.read()) == {(number,): 2 for number in range(5)}
 
 
-def test_files_of_earlier_runs_are_listed_but_never_removed(warehouse, frame):
+def test_files_of_earlier_runs_are_listed_but_never_removed(warehouse, frame, spark):
     for number in range(3):
         table = warehouse.save("numbers", frame("n int", (number,)))
-    [left_over] = table.unused_folders()
+    assert not table.unused_folders()
+    with settings(spark, {RETENTION_SETTING: "0"}):
+        [left_over] = table.unused_folders()
     assert Path(left_over).is_dir()
     assert not hasattr(Folder(warehouse.spark, left_over), "remove")
 

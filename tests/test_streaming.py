@@ -9,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import assert_same_rows, database, rows_of
+from varve import LoadContext, TableSpec
 from varve.plans import streams, streams_sql
 from varve.plans.inputs import SCHEMAS, Inputs
 from varve.sources.folders import Folder
-from varve.sources.table import Table
+from varve.sources.table import QUARANTINE, Table
 from varve.streaming.deliveries import file_stream, replayed, start_loading
+from varve.streaming.sinks import AppendLoader
 
 DELIVERIES = 3
 STATEMENTS = {
@@ -74,3 +76,10 @@ def test_a_table_is_replayed_whole_and_left_in_place(spark, warehouse, tmp_path,
         query = start_loading(stream, warehouse, "test", lambda rows, _: sizes.append(rows.count()))
         query.awaitTermination()
     assert sizes == [20, 20, 20] and len(table.names()) == files
+
+
+def test_different_rows_without_a_key_are_all_quarantined(warehouse, frame):
+    columns = "id bigint, val string"
+    stage = AppendLoader(warehouse, TableSpec("stage", columns, ["id"]))
+    stage.run(frame(columns, (None, "a"), (None, "a"), (None, "b")), LoadContext("S1", "test"))
+    assert rows_of(stage.table.read(QUARANTINE), "val") == {("a",): 1, ("b",): 1}

@@ -41,6 +41,9 @@ class LoadContext:
         reload_unchanged: Makes fact loads rewrite rows that did not change.
         start_of_time: Where the versions of an Initial load start.
         open_end: The end date of open versions.
+        separator: Joins the values in business key hashes and compatible row hashes. Giving one
+            makes every table store the compatible row hash.
+        key_version: The version of the master key domain, in place of the declared one.
         now: The one clock reading that stamps every row of the load.
     """
 
@@ -52,6 +55,8 @@ class LoadContext:
     reload_unchanged: bool = False
     start_of_time: datetime = START_OF_TIME
     open_end: datetime = OPEN_END
+    separator: str | None = None
+    key_version: str | None = None
     now: datetime = field(default_factory=utc_now)
 
     def __post_init__(self):
@@ -84,6 +89,8 @@ class LoadContext:
             reload_unchanged=str(values.get("skipExisting")).lower() == "true",
             start_of_time=moment("dwInitialDate", START_OF_TIME),
             open_end=moment("dwEndDate", OPEN_END),
+            separator=values.get("separator"),
+            key_version=None if values.get("version") is None else str(values["version"]),
         )
 
     @property
@@ -96,6 +103,8 @@ class LoadContext:
                 "skipExisting": self.reload_unchanged,
                 "dwInitialDate": self.start_of_time.isoformat(),
                 "dwEndDate": self.open_end.isoformat(),
+                "separator": self.separator,
+                "version": self.key_version,
             }
         )
 

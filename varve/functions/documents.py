@@ -1,17 +1,23 @@
 """Reading and editing JSON documents that may be malformed or cut short."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.names import column
 
+_REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 
 def json_object(text: Column | str) -> Column:
-    """The text as a variant if it is exactly one JSON object with distinct names, else null.
+    """The text as a variant if it is exactly one JSON object, else null.
 
     The parser stops after the first value and would overlook whatever follows. Only a single
     value is well-formed both as the content of an array and as the value of a field.
+
+    Of a repeated name the last value counts. Spark offers that only as a setting of the session,
+    which this turns on.
     """
+    SparkSession.active().conf.set(_REPEATED_NAMES_SETTING, "true")
     text = column(text)
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))

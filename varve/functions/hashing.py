@@ -2,16 +2,16 @@
 
 The *compatible* forms equal what SQL warehouses commonly hold: values joined by a separator with
 nulls skipped, hashed as UTF-16. They cannot tell ``('a', null)`` from ``(null, 'a')``, so loaders
-compare the columns themselves and store ``exact_hash`` unless told otherwise.
+find changes by a digest of their own, and store ``exact_hash`` unless told otherwise.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DataType, TimestampNTZType, TimeType
 
-from varve.functions.times import millisecond_text
+from varve.functions.times import clock_text, millisecond_text
 from varve.layout import SEPARATOR
 from varve.spec import Floats
 
@@ -22,6 +22,8 @@ def compatible_text(value: Column, data_type: DataType) -> Column:
     """A value as compatible hashes spell it: times to the millisecond, floats to four places."""
     if isinstance(data_type, TimestampNTZType):
         return millisecond_text(value)
+    if isinstance(data_type, TimeType):
+        return clock_text(value)
     if isinstance(data_type, BooleanType):
         return value.cast("int").cast("string")
     return value.cast(Floats.ROUND.stored_type(data_type)).try_cast("string")
@@ -37,14 +39,17 @@ def joined_text(texts: Sequence[Column], separator: str = SEPARATOR) -> Column:
     return F.concat_ws(separator, *texts, F.lit(""))
 
 
-def compatible_hash(texts: Sequence[Column], separator: str = SEPARATOR) -> Column:
-    """The fingerprint of a row's ``joined_text``."""
-    return _fingerprint(F.encode(joined_text(texts, separator), "UTF-16LE"))
+def compatible_hash(
+    texts: Sequence[Column], separator: str = SEPARATOR, trailing: bool = True
+) -> Column:
+    """The fingerprint of a row's ``joined_text``, with or without its ``trailing`` separator."""
+    text = joined_text(texts, separator) if trailing else F.concat_ws(separator, *texts)
+    return _fingerprint(F.encode(text, "UTF-16LE"))
 
 
 def business_key_hash(texts: Sequence[Column], separator: str = SEPARATOR) -> Column:
     """The fingerprint of a system code and key, which has no separator at the end."""
-    return _fingerprint(F.encode(F.concat_ws(separator, *texts), "UTF-16LE"))
+    return compatible_hash(texts, separator, trailing=False)
 
 
 def exact_hash(values: Sequence[Column]) -> Column:
@@ -52,5 +57,12 @@ def exact_hash(values: Sequence[Column]) -> Column:
     return _fingerprint(F.to_json(F.array(*[value.try_cast("string") for value in values])))
 
 
+def comparison_digest_sql(values: Sequence[str]) -> str:
+    """128 bits that are equal where all these SQL values are, null being equal to null."""
+    # The hash passes over nulls, so each value is followed by whether it is one.
+    marked = "".join(f", {value}, {value} IS NULL" for value in values)
+    return f"struct(xxhash64(1{marked}) AS high, xxhash64(2{marked}) AS low)"
+
+
 def _fingerprint(content: Column) -> Column:
     return F.upper(F.substring(F.sha2(content, 256), 1, HASH_LENGTH))

@@ -17,3 +17,11 @@ VALIDITY_COLUMNS = (
     "dw_is_current boolean, dw_is_deleted boolean"
 )
 VALIDITY_NAMES = ("dw_version", "dw_start_date", "dw_end_date", "dw_is_current", "dw_is_deleted")
+# What tables at day grain call the validity columns. Their flags are `Y` or `N`.
+DAILY_NAMES = {
+    "dw_version": "scd_version",
+    "dw_start_date": "scd_start_date",
+    "dw_end_date": "scd_end_date",
+    "dw_is_current": "scd_current_flag",
+    "dw_is_deleted": "scd_deleted_flag",
+}

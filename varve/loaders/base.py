@@ -2,8 +2,10 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +27,10 @@ from varve.operators.checks import (
 )
 from varve.operators.columns import cast_to, conform, misfitting_columns, require_columns
 from varve.operators.rows import accepted, newest_per_key, reject, rejected
+from varve.operators.skew import spread_join
 from varve.operators.unknown_member import has_reserved_key
-from varve.session import control_rows, together
+from varve.session import together
+from varve.sources.folders import Folder
 from varve.sources.logs import RUNNABLE, Status
 from varve.sources.scratch import measured
 from varve.sources.table import Snapshot
@@ -44,6 +48,10 @@ class LoadStillRunning(Exception):
 
 # A batch's rows, or a function that gives them and is called only if the load is not skipped.
 Source = DataFrame | Callable[[], DataFrame]
+# Adds columns from another table to a batch's rows, which stay readable until the block ends.
+Lookup = Callable[[DataFrame, LoadContext], AbstractContextManager[DataFrame]]
+
+_ATTEMPT = "dw_attempt"
 
 
 class Batch(NamedTuple):
@@ -89,6 +97,7 @@ class Loader(ABC):
     Args:
         before_publish: Called with the context and the checked rows just before they are
             published. It can stop the load by raising, for a check or approval of the caller's.
+        lookups: What completes each batch before it is loaded, such as its master keys.
     """
 
     bookkeeping: ClassVar[str] = AUDIT_COLUMNS
@@ -99,6 +108,7 @@ class Loader(ABC):
         warehouse: Warehouse,
         spec: TableSpec,
         before_publish: Callable[[LoadContext, DataFrame], None] | None = None,
+        lookups: Sequence[Lookup] = (),
     ):
         self.spark = warehouse.spark
         self.log = warehouse.log
@@ -111,6 +121,8 @@ class Loader(ABC):
             **spec.severities,
         }
         self._before_publish = before_publish
+        self._lookups = lookups
+        self._rejects = self.table.folder / "rejects"
 
     def read(self) -> DataFrame:
         """The published table; without rows while nothing is published."""
@@ -154,9 +166,12 @@ class Loader(ABC):
         They carry their ``dw_reject_reason`` and the load's ``dw_session_no``.
         """
         attempts = self.log.outcomes(self.spec.name).where("rejects IS NOT NULL")
-        last = attempts.groupBy("session_no", "package_name").agg(F.max_by("rejects", "entry_no"))
-        paths = [(self.table.folder / row[-1]).path for row in control_rows(last)]
-        return self.spark.read.parquet(*paths) if paths else None
+        if attempts.isEmpty():
+            return None
+        folder = F.substring_index(F.max_by("rejects", "entry_no"), "=", -1).alias(_ATTEMPT)
+        last = attempts.groupBy("session_no", "package_name").agg(folder)
+        rows = self.spark.read.parquet(self._rejects.path)
+        return spread_join(rows, last.select(_ATTEMPT), [_ATTEMPT], "left_semi").drop(_ATTEMPT)
 
     @abstractmethod
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
@@ -204,12 +219,12 @@ class Loader(ABC):
         """The context that the batch is merged under: a table's first load is always Initial."""
         return context if base.load else replace(context, load_type=LoadType.INITIAL)
 
-    def _row_hash(self, values: Mapping[str, Column]) -> Column:
+    def _row_hash(self, values: Mapping[str, Column], context: LoadContext) -> Column:
         """The stored fingerprint of the declared columns, given an expression for each."""
         declared = self.spec.declared
-        if separator := self.spec.hash_separator:
+        if separator := context.separator or self.spec.hash_separator:
             texts = [compatible_text(values[f.name], f.dataType) for f in declared]
-            return compatible_hash(texts, separator)
+            return compatible_hash(texts, separator, self.spec.trailing_separator)
         return exact_hash([values[name] for name in declared.names])
 
     def _signed(self, draft: Snapshot, context: LoadContext, status: Status, **more) -> Snapshot:
@@ -231,6 +246,10 @@ class Loader(ABC):
         return replace(base, highest_key=max(base.highest_key, highest or 0))
 
     def _attempt(self, source: Source, context: LoadContext) -> LoadResult:
+        return self._once(context, partial(self._load, source, context))
+
+    def _once(self, context: LoadContext, work: Callable[[int, dict], LoadResult]) -> LoadResult:
+        """Do and log a load unless it is done. ``work`` gets the attempt's number and log entry."""
         name = self.spec.name
         self._log_last_publication()
         if (status := self.status(context)) not in RUNNABLE:
@@ -240,7 +259,7 @@ class Loader(ABC):
         entry = {"sources": list(self.spec.sources), "settings": context.settings}
         attempt = self.log.append(name, context, Status.RUNNING, **entry)
         try:
-            result = self._load(source, context, attempt, entry)
+            result = work(attempt, entry)
         except Exception as error:
             self.log.append(name, context, Status.FAILED, **{**entry, "message": str(error)})
             self.table.discard_unused()
@@ -260,20 +279,39 @@ class Loader(ABC):
     def _load(self, source: Source, context: LoadContext, attempt: int, entry: dict) -> LoadResult:
         """Write, check and publish. What is learned on the way is added to the log ``entry``."""
         self._guard(context)
-        screened = self._screen(source if isinstance(source, DataFrame) else source())
-        self.table.ensure()
-        base = self.table.latest()
-        bounds = self.spec.row_limits.bounds(context.load_type)
-        context = self._applied(context, base)
-        draft, (entry["rejects"], rows_rejected) = together(
-            self.spark,
-            lambda: self._write(self._accepted(screened), context, base),
-            lambda: self._write_rejects(self._set_aside(screened, base), context),
-        )
-
-        figures = {**draft.figures, "rows_rejected": rows_rejected}
-        checks = assess(figures, self.severities, bounds)
-        counts = {name: n or 0 for name, n in figures.items() if name not in self.severities}
+        with ExitStack() as lookups:
+            rows = source if isinstance(source, DataFrame) else source()
+            for lookup in self._lookups:
+                rows = lookups.enter_context(lookup(rows, context))
+            screened = self._screen(rows)
+            self.table.ensure()
+            base, rejects = self.table.latest(), self._new_rejects()
+            bounds = self.spec.row_limits.bounds(context.load_type)
+            context = self._applied(context, base)
+            set_aside, session = self._set_aside(screened, base), F.lit(context.session_no)
+            draft, rows_rejected = together(
+                self.spark,
+                lambda: self._write(self._accepted(screened), context, base),
+                lambda: self._write_rejects(set_aside, session, rejects, entry),
+            )
+            figures = {**draft.figures, "rows_rejected": rows_rejected}
+            if not self.spec.newest_by and figures.get("rows_read") != figures.get("keys_written"):
+                self._write_rejects(self._with_faulty_keys(screened), session, rejects, entry)
+
+        draft, checks = draft._replace(figures=figures), assess(figures, self.severities, bounds)
+        return self._conclude(draft, checks, context, base, attempt, entry)
+
+    def _conclude(
+        self,
+        draft: Draft,
+        checks: Sequence[CheckResult],
+        context: LoadContext,
+        base: Snapshot,
+        attempt: int,
+        entry: dict,
+    ) -> LoadResult:
+        """Publish a draft if its checks allow that."""
+        counts = {name: n or 0 for name, n in draft.figures.items() if name not in self.severities}
         entry.update(counts=counts, checks=checks, totals=base.load.get("totals"))
         status = Status.SUCCEEDED
         if not context.is_test:
@@ -288,16 +326,33 @@ class Loader(ABC):
         entry.update(effective_at=context.effective_at, totals=draft.totals)
         return LoadResult(status, counts, checks)
 
+    def _with_faulty_keys(self, screened: DataFrame) -> DataFrame:
+        """The rows that make a raw batch fail its key checks; the table holds one per key."""
+        keys, rows = self.spec.keys, accepted(screened)
+        typed = {
+            f"_key_{number}": F.col(key).try_cast(self.schema[key].dataType)
+            for number, key in enumerate(keys)
+        }
+        keyed = rows.withColumns(typed)
+        repeated = keyed.groupBy(*typed).agg(F.count("*").alias("_copies")).where("_copies > 1")
+        counted = spread_join(keyed, repeated, list(typed))
+        faults = reject(counted, null_key=any_null(typed), repeated_key=F.isnotnull("_copies"))
+        return rejected(faults).drop("_copies", *typed)
+
+    def _new_rejects(self) -> Folder:
+        """A new partition of the table of rejects. The letter keeps its value a text."""
+        return self._rejects.fresh(f"{_ATTEMPT}=r")
+
     def _write_rejects(
-        self, rows: DataFrame | None, context: LoadContext
-    ) -> tuple[str | None, int]:
+        self, rows: DataFrame | None, session_no: Column, folder: Folder, entry: dict
+    ) -> int:
         if rows is None:
-            return None, 0
-        folder = (self.table.folder / "rejects").fresh()
-        stamped = rows.withColumn("dw_session_no", F.lit(context.session_no))
+            return 0
+        stamped = rows.withColumn("dw_session_no", session_no)
         counted, observation = measured(stamped, count="count(*)")
-        counted.write.parquet(folder.path)
-        return f"rejects/{folder.name}", observation.get["count"]
+        counted.write.mode("append").parquet(folder.path)
+        entry["rejects"] = f"rejects/{folder.name}"
+        return observation.get["count"]
 
     def _refresh_statistics(self) -> None:
         if self.spec.statistics:

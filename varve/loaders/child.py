@@ -1,53 +1,52 @@
 """Giving the rows of one table the surrogate key of their parent's version in another."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from datetime import datetime
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.context import LoadContext
 from varve.functions.names import any_null
 from varve.layout import UNKNOWN_KEY
-from varve.loaders.versioned import VersionedLoader
+from varve.loaders.base import LoadRefused, loaded_until
+from varve.operators.history import read_as_of, with_period
 from varve.operators.narrowing import TouchedKeys
 from varve.operators.rows import reject
 from varve.operators.skew import spread_join
+from varve.sources.scratch import Stored, store
 from varve.sources.table import CURRENT
+from varve.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
 class ParentLookup:
-    """Looks rows up, by the parent's business key, in the versions in force at a load's time.
+    """Looks a batch up, by the parent's business key, in the versions in force at its time.
 
-    Args:
+    Attributes:
+        table: The parent, a history in the same warehouse.
+        surrogate_key: The parent's surrogate key, which the rows get under the same name.
         copied: Further parent columns to attach, and the names they get.
+        required: Whether rows without a parent are rejected as orphans. Otherwise they refer to
+            the unknown member, as facts do.
     """
 
-    def __init__(self, parent: VersionedLoader, copied: Mapping[str, str] | None = None):
-        self.parent = parent
-        self.key = parent.spec.surrogate_key
-        self.copied = dict(copied or {})
-
-    @contextmanager
-    def children(self, rows: DataFrame, moment: datetime) -> Iterator[DataFrame]:
-        """Rows that cannot exist without their parent; the others are rejected as orphans.
-
-        They are cached for the length of the block, since a load and its rejects both read them.
-        """
-        reasons = {"null_key": any_null(self.parent.spec.keys), "orphan": F.isnull(self.key)}
-        screened = reject(self._look_up(rows, moment), **reasons).persist()
-        try:
-            yield screened
-        finally:
-            screened.unpersist()
-
-    def facts(self, rows: DataFrame, moment: datetime) -> DataFrame:
-        """Rows that refer to the unknown member when they have no parent."""
-        return self._look_up(rows, moment).fillna({self.key: UNKNOWN_KEY})
-
-    def _look_up(self, rows: DataFrame, moment: datetime) -> DataFrame:
-        keys = self.parent.spec.keys
-        versions = self.parent.as_of(moment).where(F.col(self.key) != UNKNOWN_KEY)
-        wanted = versions.select(*keys, self.key, *self.copied).withColumnsRenamed(self.copied)
-        touched = TouchedKeys(rows, keys, self.parent.row_counts()[CURRENT])
-        return spread_join(rows, touched.narrow(wanted), keys)
+    warehouse: Warehouse
+    table: str
+    surrogate_key: str
+    copied: Mapping[str, str] = field(default_factory=dict)
+    required: bool = True
+
+    def __call__(self, rows: DataFrame, context: LoadContext) -> Stored:
+        if not (parent := self.warehouse.find(self.table)):
+            raise LoadRefused(f"its parent {self.table} has not been loaded")
+        key, snapshot, moment = self.surrogate_key, parent.latest(), context.effective_at
+        parts = [CURRENT] if moment >= loaded_until(snapshot) else []
+        versions = read_as_of(with_period(parent.read(*parts, snapshot=snapshot)), moment)
+        wanted = versions.where(F.col(key) != UNKNOWN_KEY).select(*parent.keys, key, *self.copied)
+        touched = TouchedKeys(rows, parent.keys, snapshot.row_count(CURRENT))
+        narrowed = touched.narrow(wanted).withColumnsRenamed(dict(self.copied))
+        found = spread_join(rows, narrowed, parent.keys)
+        if self.required:
+            return store(reject(found, null_key=any_null(parent.keys), orphan=F.isnull(key)))
+        return store(found.fillna({key: UNKNOWN_KEY}))

@@ -8,17 +8,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from varve.context import LoadContext
 from varve.functions.times import midnight, second_before
+from varve.layout import DAILY_NAMES
 from varve.loaders.base import LoadRefused, loaded_until
 from varve.loaders.keyed import amended, changed, load_value, stored
 from varve.loaders.versioned import LAST_CLOSED, VersionedLoader
 
-DAILY_NAMES = {
-    "dw_version": "scd_version",
-    "dw_start_date": "scd_start_date",
-    "dw_end_date": "scd_end_date",
-    "dw_is_current": "scd_current_flag",
-    "dw_is_deleted": "scd_deleted_flag",
-}
 _FLAGS = ("dw_is_current", "dw_is_deleted")
 
 

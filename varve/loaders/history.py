@@ -8,22 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.context import LoadContext
-from varve.loaders.base import Draft, loaded_until
+from varve.functions.times import instant
+from varve.layout import UNKNOWN_KEY
+from varve.loaders.base import Draft, LoadRefused, LoadResult, loaded_until
 from varve.loaders.keyed import changed, stored
 from varve.loaders.versioned import LAST_CLOSED, OLDER, VersionedLoader
-from varve.operators.batches import BatchSeries, deliveries, history_of
-from varve.operators.checks import FLAG_TOTALS, CheckResult, flag_versions, raise_if_fatal
+from varve.operators.batches import BatchSeries, deliveries, figures_by_batch, history_of
+from varve.operators.checks import BATCH_CHECKS, assess, raise_if_fatal
 from varve.operators.columns import audit_values, cast_to
 from varve.operators.history import rewind_to
 from varve.operators.ordered import Following, OrderedGroups
 from varve.operators.pairs import HISTORY_ONLY, HistoryPair, PointInTimeView
 from varve.operators.rows import stack
 from varve.operators.skew import NO_HOT_KEYS, FrequentKeys, hot_keys
-from varve.operators.surrogate_keys import next_key
+from varve.operators.surrogate_keys import repeatable_key, rising_key
 from varve.operators.unknown_member import with_true_unknown_member
+from varve.session import together
 from varve.sources.logs import Status
-from varve.sources.scratch import measured
 from varve.sources.table import CURRENT, PART, Snapshot
+from varve.sources.views import point_in_time_view
 
 
 class HistoryLoader(VersionedLoader):
@@ -34,49 +37,106 @@ class HistoryLoader(VersionedLoader):
     date of its own never is; it takes effect at least a second after the last one.
     """
 
-    def adopt(
-        self, history: DataFrame, context: LoadContext, hot: FrequentKeys | None = None
-    ) -> list[CheckResult]:
+    def adopt(self, history: DataFrame, context: LoadContext) -> LoadResult:
         """Replace the table by a history built elsewhere, which later batches then continue.
 
         ``history`` needs the declared and the validity columns and is complete up to the context's
         effective time. Surrogate keys, hashes, audit columns and the unknown row are added where
-        they are missing. It is published only if it passes the history checks.
+        they are missing. Like any load it is logged, applied once, and published only if it passes
+        the history checks.
+
+        Raises:
+            LoadRefused: The table is loaded beyond that time.
         """
-        keys, base = self.spec.keys, self.table.latest()
-        if self.spec.surrogate_key in history.columns:
-            base = self._above_keys_of(history, base)
-        history = cast_to(history, self.spec.declared)
-        hot = hot_keys(history, keys) if hot is None else hot
-        rows = self._in_parts(self._completed(history, context), hot)
-        flagged = flag_versions(rows, keys, "dw_version", context.effective_at, hot)
-        flagged, observation = measured(flagged, **FLAG_TOTALS)
-        draft = self._write_whole(flagged, base)
-        checks = self._assess_history(observation.get)
-        raise_if_fatal(checks)
-        self.table.publish(self._signed(draft, context, Status.SUCCEEDED))
-        self.log.append(self.spec.name, context, Status.SUCCEEDED, checks=checks)
-        self.table.discard_unused()
-        return checks
-
-    def backfill(self, extract: DataFrame, series: BatchSeries) -> None:
-        """Build the table from all batches of ``extract`` at once, as if loaded one by one.
-
-        That takes two shuffles, however many batches there are. Rows are stamped with the last
-        batch's session, and every batch is logged as loaded. Rejects are not kept.
+        result = self._once(context, partial(self._adopt, history, context))
+        self._refresh_statistics()
+        return result
+
+    def backfill(self, extract: DataFrame, series: BatchSeries) -> LoadResult:
+        """Fill a new table from all batches of ``extract`` at once, as if loaded one by one.
+
+        The work does not grow with the number of batches. Each is checked, stamps its own rows,
+        keeps its rejects and is logged; the history checks run with the last, whose result is
+        returned. If any batch fails, nothing is published. A second call is skipped.
+
+        Raises:
+            LoadRefused: Another load has filled the table, so facts may refer to its keys.
         """
-        spec = self.spec
-        if not spec.newest_by:
-            raise ValueError(f"{spec.name} needs newest_by to be backfilled")
+        if not self.spec.newest_by:
+            raise ValueError(f"{self.spec.name} needs newest_by to be backfilled")
         if not series.contexts:
-            return
-        *earlier, last = series
-        rows = self._accepted(self._screen(extract)).where(series.holds())
+            return LoadResult(Status.SKIPPED)
+        result = self._once(series.contexts[-1], partial(self._backfill, extract, series))
+        self._refresh_statistics()
+        return result
+
+    def _adopt(
+        self, history: DataFrame, context: LoadContext, attempt: int, entry: dict
+    ) -> LoadResult:
+        keys, key, base = self.spec.keys, self.spec.surrogate_key, self.table.latest()
+        if context.effective_at < loaded_until(base):
+            raise LoadRefused(f"the table is loaded up to {loaded_until(base)} already")
+        history = cast_to(history, self.spec.declared)
+        hot = hot_keys(history, keys)
+        if has_keys := key in history.columns:
+            base = self._above_keys_of(history, base)
+        if key:
+            fresh = repeatable_key([*keys, "dw_version"], base.highest_key)
+            history = history.withColumn(key, F.coalesce(key, fresh) if has_keys else fresh)
+        draft = self._write_whole(self._completed(history, context), base, hot)
+        figures = self._more_figures(draft, context)
+        checks = assess(figures, {check: self.severities[check] for check in figures})
+        return self._conclude(Draft(draft, figures), checks, context, base, attempt, entry)
+
+    def _backfill(
+        self, extract: DataFrame, series: BatchSeries, attempt: int, entry: dict
+    ) -> LoadResult:
+        spec, base, (*earlier, last) = self.spec, self.table.latest(), series
+        if base.load:
+            raise LoadRefused(f"the table is loaded up to {loaded_until(base)} already")
+        for context in series:
+            self._guard(context)
+        screened = self._screen(extract.where(series.holds()))
+        set_aside, sessions = self._set_aside(screened, base), series.value_of("session_no")
+        rows = self._accepted(screened)
+        draft, _ = together(
+            self.spark,
+            lambda: self._write_whole(self._versions_of(rows, series), base, NO_HOT_KEYS),
+            lambda: self._write_rejects(set_aside, sessions, self._new_rejects(), entry),
+        )
+
+        written = self.table.read(snapshot=draft)
+        is_unknown = F.col(spec.surrogate_key) == UNKNOWN_KEY if spec.unknown_member else "false"
+        by_batch, of_history, unknown_rows = together(
+            self.spark,
+            lambda: figures_by_batch(rows, set_aside, written, spec.keys, series),
+            lambda: self._more_figures(draft, last),
+            written.where(is_unknown).count,
+        )
+        of_batches = {check: self.severities[check] for check in BATCH_CHECKS}
+        outcomes = []
+        for context, counts in zip(earlier, by_batch):
+            checks = assess(counts, of_batches, spec.row_limits.bounds(context.load_type))
+            raise_if_fatal(checks)
+            outcomes.append({"settings": context.settings, "counts": counts, "checks": checks})
+
+        figures = by_batch[-1] | of_history | {"unknown_rows": unknown_rows}
+        checks = assess(figures, self.severities, spec.row_limits.bounds(last.load_type))
+        result = self._conclude(Draft(draft, figures), checks, last, base, attempt, entry)
+        for context, outcome in zip(earlier, outcomes):
+            self.log.append(spec.name, context, Status.SUCCEEDED, **entry | outcome)
+        return result
+
+    def _versions_of(self, rows: DataFrame, series: BatchSeries) -> DataFrame:
+        """The rows that a series leaves, each keyed and stamped by the batch that opens it."""
+        spec, first = self.spec, series.contexts[0]
         delivered = deliveries(rows, spec.keys, spec.newest_by, spec.values)
-        self.adopt(history_of(delivered, spec.keys, spec.tracked, series), last, NO_HOT_KEYS)
-        for context in earlier:
-            reason = f"backfilled by session {last.session_no}"
-            self.log.append(spec.name, context, Status.SUCCEEDED, message=reason)
+        opened_at = F.greatest("dw_start_date", instant(first.effective_at))
+        history = history_of(delivered, spec.keys, spec.tracked, series)
+        own = {f"dw_{name}": series.value_of(name) for name in ("session_no", "package_name")}
+        if spec.surrogate_key:
+            own[spec.surrogate_key] = rising_key(delivered, spec.keys, "batch_at")
+        return self._completed(history.withColumn("batch_at", opened_at).withColumns(own), first)
 
     def _applied(self, context: LoadContext, base: Snapshot) -> LoadContext:
         if context.takes_effect_now:
@@ -88,7 +148,7 @@ class HistoryLoader(VersionedLoader):
         if context.effective_at <= loaded_until(base):
             rows, key = self.table.read(snapshot=base), self.spec.surrogate_key
             rewound = rewind_to(rows, context.effective_at, key, context.open_end)
-            base = self._write_whole(self._in_parts(rewound), base)
+            base = self._write_whole(rewound, base)
         return super()._write(batch, context, base)
 
     def _publish(self, draft: Snapshot, context: LoadContext, base: Snapshot) -> None:
@@ -112,20 +172,18 @@ class HistoryLoader(VersionedLoader):
         part = F.when(F.col("dw_is_current"), CURRENT).when(is_last_closed, LAST_CLOSED)
         return followed.withColumn(PART, part.otherwise(OLDER))
 
-    def _write_whole(self, rows: DataFrame, base: Snapshot) -> Snapshot:
-        """Write all parts anew, giving a surrogate key to each row that has none."""
-        if key := self.spec.surrogate_key:
-            rows = rows.withColumn(key, F.coalesce(key, next_key(base.highest_key)))
-        parts = (*self.rewritten, *self.appended)
-        return self.table.write(rows, base, parts, key=key, cluster_by=self.spec.cluster_by)
+    def _write_whole(
+        self, history: DataFrame, base: Snapshot, hot: FrequentKeys | None = None
+    ) -> Snapshot:
+        """Write all parts anew."""
+        rows, parts = self._in_parts(history, hot), (*self.rewritten, *self.appended)
+        key, order = self.spec.surrogate_key, self.spec.cluster_by
+        return self.table.write(rows, base, parts, key=key, cluster_by=order)
 
     def _completed(self, history: DataFrame, context: LoadContext) -> DataFrame:
         spec = self.spec
-        defaults = {
-            spec.surrogate_key: F.expr("bigint(NULL)"),
-            "dw_hash": self._row_hash({name: F.col(name) for name in spec.declared.names}),
-            **audit_values(context),
-        }
+        hashed = self._row_hash({name: F.col(name) for name in spec.declared.names}, context)
+        defaults = {"dw_hash": hashed, **audit_values(context)}
         missing = [name for name in self.schema.names if name not in history.columns]
         rows = history.withColumns({name: defaults[name] for name in missing if name in defaults})
         rows = rows.select(*self.schema.names)
@@ -150,8 +208,8 @@ class HistoryPairLoader(HistoryLoader):
         return HistoryPair(current, history.drop("dw_is_current"))
 
     def create_view(self, name: str) -> PointInTimeView:
-        """Offer the pair, as now published, as one table at an instant that the reader chooses."""
-        return PointInTimeView(self.pair(), name, self.spec.surrogate_key)
+        """Offer the pair as one table at an instant that the reader chooses. It follows loads."""
+        return point_in_time_view(self.table, name, self.spec.surrogate_key)
 
     def _next_rows(self) -> dict[str, Column]:
         closes = changed("Update", "Delete")

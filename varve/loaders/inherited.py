@@ -11,7 +11,7 @@ from varve.operators.checks import BATCH_CHECKS, HISTORY_CHECKS, batch_figures,
 from varve.operators.columns import with_audit
 from varve.operators.history import rewind_to
 from varve.operators.rows import delete_where, stack
-from varve.operators.surrogate_keys import next_key
+from varve.operators.surrogate_keys import repeatable_key
 from varve.operators.unknown_member import has_reserved_key
 from varve.session import together
 from varve.sources.scratch import store
@@ -55,9 +55,9 @@ class InheritedHistoryLoader(Loader):
 
         staged = self._staged(batch)
         changes = store(self._changes(staged, history, context))
-        hashed = self._row_hash({name: F.col(name) for name in self.spec.declared.names})
+        hashed = self._row_hash({name: F.col(name) for name in self.spec.declared.names}, context)
         added = with_audit(new_versions(changes.rows, context), context).withColumns(
-            {key: next_key(base.highest_key), "dw_hash": hashed}
+            {key: repeatable_key(keys, base.highest_key), "dw_hash": hashed}
         )
         kept = close_changed(history, changes.rows, keys, context.effective_at)
         draft = self.table.write(stack([kept, added]), base, key=key)

@@ -1,14 +1,17 @@
-"""The merge that most loaders share: one shuffle brings a key's staged and stored rows together.
+"""The merge that most loaders share. It is the same at every size of table and batch.
 
-A key has at most one row in each part that a load can change. So one aggregation picks the batch's
-winning row, pre-aggregating hot keys, and pairs it with the stored rows. What becomes of them is a
-projection, and the checks are measured on its output as it streams to the files.
+1. The batch is compared with the stored keys and a digest of their tracked columns. That gives the
+   keys that change, and the files that hold them.
+2. Only those files are read whole, merged with the changes, and written again in key order.
+3. The checks are measured on the stored draft, so they see what a reader would.
+
+A key has at most one row in each part that a load can change. So both of the first steps are one
+aggregation by key, which also reduces a hot key of the batch before it is shuffled.
 """
 
 from abc import abstractmethod
 from collections.abc import Iterable, Mapping
 from datetime import datetime
-from decimal import Decimal, localcontext
 from functools import cached_property
 from typing import ClassVar
 
@@ -17,24 +20,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.context import LoadContext, LoadType
-from varve.functions.names import any_null_sql, quoted, same_values, text_sql
+from varve.functions.hashing import comparison_digest_sql
+from varve.functions.names import quoted, text_sql
 from varve.functions.times import instant_sql
 from varve.layout import UNKNOWN_KEY
 from varve.loaders.base import Draft, Loader
-from varve.loaders.patching import patch_room
 from varve.operators.changes import change_type
+from varve.operators.checks import batch_figures
 from varve.operators.narrowing import TouchedKeys
 from varve.operators.rows import stack
-from varve.operators.surrogate_keys import next_key
+from varve.operators.surrogate_keys import repeatable_key
 from varve.operators.unknown_member import unknown_row
-from varve.sources.scratch import measured
-from varve.sources.table import CURRENT, PART, Snapshot
+from varve.session import together
+from varve.sources.clustered import spanned_files
+from varve.sources.scratch import Stored, measured, store
+from varve.sources.table import CURRENT, FILE_TAG, PART, Snapshot, part_of
 
 _CHANGE_COUNTS = {
-    "rows_new": "New",
-    "rows_updated": "Update",
-    "rows_skipped": "Skip",
-    "rows_deleted": "Delete",
+    "rows_new": "count_if(_change = 'New')",
+    "rows_updated": "count_if(_change = 'Update')",
+    "rows_deleted": "count_if(_change = 'Delete')",
 }
 
 
@@ -54,8 +59,8 @@ def load_value(name: str) -> Column:
 
 
 def fresh_key() -> Column:
-    """A surrogate key above all that the table has ever held."""
-    return next_key(load_value("highest_key"))
+    """A surrogate key above all that the table has held. It does not depend on partitioning."""
+    return load_value("highest_key") + F.col("_key_step")
 
 
 def stamp() -> dict[str, Column]:
@@ -78,25 +83,26 @@ class KeyedLoader(Loader):
     """A loader whose subclasses only say what each part holds for a key after the load.
 
     Attributes:
-        rewritten: The parts that a load can change. They are written anew, or patched.
-        appended: The parts that only grow. Their stored rows are neither read nor rewritten.
+        rewritten: The parts that a load can change, by writing some of their files anew.
+        appended: The parts that only grow. Their stored rows are never rewritten.
         transient: The parts that describe only the last load. They are replaced unread.
+        in_key_order: Whether rows are written in ranges of keys, so that later changes to
+            neighbouring keys touch few files.
     """
 
     rewritten: ClassVar[tuple[str, ...]] = (CURRENT,)
     appended: ClassVar[tuple[str, ...]] = ()
     transient: ClassVar[tuple[str, ...]] = ()
+    in_key_order: ClassVar[bool] = True
 
     def current(self) -> DataFrame:
         """The live rows, without opening the files of older ones."""
         return self.table.read(CURRENT)
 
     def row_counts(self) -> dict[str, int]:
-        """The published rows in each part, as counted by the last load."""
+        """The published rows in each part."""
         snapshot = self.table.latest()
-        totals = snapshot.load.get("totals", {})
-        parts = (*self.rewritten, *self.appended)
-        return {part: int(totals.get(f"{part}_rows", snapshot.row_count(part))) for part in parts}
+        return {part: snapshot.row_count(part) for part in (*self.rewritten, *self.appended)}
 
     @abstractmethod
     def _next_rows(self) -> dict[str, Column]:
@@ -106,13 +112,17 @@ class KeyedLoader(Loader):
         """A row of the staged values, hashed and stamped, under a new surrogate key."""
         spec = self.spec
         values = {name: F.col(f"_staged.{quoted(name)}") for name in spec.values}
-        values["dw_hash"] = self._row_hash(values | {key: F.col(key) for key in spec.keys})
-        values |= {spec.surrogate_key: fresh_key(), **stamp(), **bookkeeping}
+        values |= {"dw_hash": F.col("_hash"), spec.surrogate_key: fresh_key()}
+        values |= stamp() | bookkeeping
         return F.struct(*[values[name].alias(name) for name in self._row_type.names])
 
-    def _is_unchanged(self) -> Column:
-        """Whether the staged row leaves the key's current row as it is."""
-        return same_values("_staged", f"_{CURRENT}", self.spec.tracked)
+    def _compared(self, prefix: str) -> str:
+        """SQL for what tells whether a row changed, given the prefix of its columns."""
+        return comparison_digest_sql([prefix + quoted(name) for name in self.spec.tracked])
+
+    def _is_unchanged(self, staged: Column, current: Column) -> Column:
+        """Whether the staged row leaves the current one as it is, by their ``_compared`` values."""
+        return staged == current
 
     def _effective_at(self, context: LoadContext) -> datetime:
         """The time that the table records for a load."""
@@ -122,8 +132,8 @@ class KeyedLoader(Loader):
         """The unknown row's values in bookkeeping columns of this loader's own."""
         return {}
 
-    def _more_figures(self, context: LoadContext) -> dict[str, str]:
-        """SQL aggregates over the keys' next rows, for checks of this loader's own."""
+    def _more_figures(self, draft: Snapshot, context: LoadContext) -> dict[str, int]:
+        """The figures of this loader's own checks, measured on the whole draft."""
         return {}
 
     def _from_files(self, rows: DataFrame) -> DataFrame:
@@ -135,81 +145,131 @@ class KeyedLoader(Loader):
         return rows
 
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
-        patches = patch_room(self.spark, base, self.rewritten) > 0
-        # A Delta that patches needs no other keys, if their totals can be carried forward.
-        has_totals = self._totals.keys() <= base.load.get("totals", {}).keys()
-        is_partial = patches and has_totals and not context.is_snapshot
-        paired = self._paired(batch, context, base, is_partial)
-        if is_partial:
-            paired, before = measured(paired, **self._totals)
-
-        figures = self._figures | self._more_figures(context)
-        merged = paired.withColumn("_change", self._change).select(*self._outcome)
-        merged, after = measured(merged, **figures, **self._totals)
+        changes = self._changes(batch, context, base)
+        if not base.paths(*self.rewritten):
+            return self._checked(*self._merge(changes, {}, context, base), batch, context)
+        located = store(changes, **{part: f"collect_set(_{part}_file)" for part in self.rewritten})
+        with located as changes:
+            draft, counts = self._merge(changes, self._touched_files(located, base), context, base)
+        return self._checked(draft, counts, batch, context)
+
+    def _changes(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> DataFrame:
+        """The keys to write: their ``_change``, ``_staged`` row, and file in each part."""
+        spec, is_full = self.spec, context.load_type is LoadType.FULL
+        sides = [
+            batch.selectExpr(
+                *self._keys,
+                f"{_struct_sql(spec.values)} AS _staged",
+                f"{_struct_sql(spec.newest_by or spec.values)} AS _order",
+            )
+        ]
+        touched = TouchedKeys(batch, spec.keys, 0 if is_full else base.row_count(*self.rewritten))
+        for part in self.rewritten:
+            columns = [*self._keys, f"{FILE_TAG} AS _{part}_file"]
+            columns += [f"{self._compared('')} AS _compared"] if part == CURRENT else []
+            rows = self._without_unknown(self.table.read(part, snapshot=base))
+            sides.append(touched.narrow(rows.selectExpr(*columns)))
+
+        files = [f"max(_{part}_file) AS _{part}_file" for part in self.rewritten]
+        aggregates = ["max_by(_staged, _order) AS _staged", "max(_compared) AS _compared", *files]
+        paired = stack(sides).groupBy(*self._keys).agg(*map(F.expr, aggregates))
+        is_same = self._is_unchanged(F.expr(self._compared("_staged.")), F.col("_compared"))
+        change = change_type("_staged", "_compared", is_same, F.lit(is_full))
+        is_written = "_change IS NOT NULL" if context.reload_unchanged else "_change != 'Skip'"
+        changes = paired.withColumn("_change", change).where(is_written).drop("_compared")
+        if not spec.surrogate_key:
+            return changes
+        return changes.withColumn("_key_step", repeatable_key(self._keys, 0))
+
+    def _touched_files(self, changes: Stored, base: Snapshot) -> dict[str, int]:
+        """The files that hold a changed key and, in an ordered table, those between them."""
+        tags = {tag for part in self.rewritten for tag in changes.figures[part]}
+        if order := self.spec.cluster_by:
+            added = changes.rows.where("_staged IS NOT NULL").select(*self._keys, "_staged.*")
+            if key := self.spec.surrogate_key:
+                added = added.withColumn(key, F.lit(base.highest_key + 1).cast("bigint"))
+            current = self.table.read(CURRENT, snapshot=base)
+            tags.update(spanned_files(current, F.expr(FILE_TAG), tags, added, order))
+        return self.table.tagged_files(base.paths(*self.rewritten), tags)
+
+    def _merge(
+        self, changes: DataFrame, files: Mapping[str, int], context: LoadContext, base: Snapshot
+    ) -> tuple[Snapshot, dict[str, int]]:
+        """Write the changes and the other rows of ``files``, and count the changes."""
+        no_row = f"CAST(NULL AS struct<{_fields_sql(self._row_type)}>)"
+        carried = [name for name in ("_staged", "_change", "_key_step") if name in changes.columns]
+        no_rows = [f"{no_row} AS _{part}" for part in self.rewritten]
+        staged = changes.selectExpr(*self._keys, *carried, *no_rows)
+        paired = stack([staged, *self._stored_sides(files, context, base)])
+        if self.in_key_order:
+            paired = paired.repartitionByRange(*self._keys).sortWithinPartitions(*self._keys)
+        if files:
+            names = [*carried, *(f"_{part}" for part in self.rewritten)]
+            only = [F.expr(f"any_value({name}, true) AS {name}") for name in names]
+            paired = paired.groupBy(*self._keys).agg(*only)
+
+        values = {name: F.col(f"_staged.{quoted(name)}") for name in self.spec.values}
+        values |= {key: F.col(quoted(key)) for key in self.spec.keys}
+        row_hash = F.when(F.isnotnull("_staged"), self._row_hash(values, context)).alias("_hash")
+        merged = paired.select("*", row_hash, self._parameters(context, base))
+        merged, counts = measured(merged.select(*self._outcome), **_CHANGE_COUNTS)
         parts = (*self.rewritten, *self.appended, *self.transient)
-        rows = self._flattened(merged.where("_is_patched") if patches else merged, parts)
-        snapshot = self.table.write(
-            self._to_files(rows),
+        draft = self.table.write(
+            self._to_files(self._flattened(merged, parts)),
             base,
             parts,
-            keep=self.appended,
-            patch=self.rewritten if patches else (),
+            keep=(*self.rewritten, *self.appended),
+            replaced=files,
             key=self.spec.surrogate_key,
             cluster_by=self.spec.cluster_by,
         )
-
-        found = after.get
-        totals = {name: found[name] or 0 for name in self._totals}
-        if is_partial:
-            totals = _carried_forward(base.load["totals"], before.get, totals)
-        measures = {name: found[name] for name in figures}
-        measures["unknown_rows"] = int(totals["unknown_rows"])
-        return Draft(snapshot, measures, {name: str(total) for name, total in totals.items()})
-
-    def _paired(
-        self, batch: DataFrame, context: LoadContext, base: Snapshot, is_partial: bool
-    ) -> DataFrame:
-        """One row per key: ``_staged``, its ``_copies`` in the batch, and its row in each part.
-
-        A partial merge has only the keys of the batch and of the patch.
-        """
-        table_rows = base.row_count(*self.rewritten)
-        touched = TouchedKeys(batch, self.spec.keys, table_rows) if is_partial else None
-        sides = [self._staged_side(batch), *self._stored_sides(context, base, touched)]
-        paired = stack(sides).groupBy(*self._keys).agg(*self._pairing)
-        if is_partial:
-            paired = paired.where("_copies > 0 OR _is_patched")
-        return paired.select(*self._visible, self._parameters(context, base))
-
-    def _staged_side(self, batch: DataFrame) -> DataFrame:
-        no_row = f"CAST(NULL AS struct<{_fields_sql(self._row_type)}>)"
-        return batch.selectExpr(
-            *self._keys,
-            f"{_struct_sql(self.spec.values)} AS _staged",
-            f"{_struct_sql(self.spec.newest_by or self.spec.values)} AS _order",
-            "false AS _is_patched",
-            *[f"{no_row} AS _{part}" for part in self.rewritten],
+        return draft, counts.get
+
+    def _checked(
+        self, draft: Snapshot, counts: Mapping[str, int], batch: DataFrame, context: LoadContext
+    ) -> Draft:
+        """Measure the figures of all checks, and the control totals, on the stored rows."""
+        spec, live = self.spec, self.table.read(CURRENT, snapshot=draft)
+        figures, more, totals = together(
+            self.spark,
+            lambda: batch_figures(batch, live, spec.keys, spec.surrogate_key),
+            lambda: self._more_figures(draft, context),
+            lambda: self._control_totals(live),
         )
+        keys_read, totals["live_rows"] = figures.pop("keys_read"), figures.pop("live_rows")
+        figures["rows_accepted"] = figures["rows_read"]
+        figures["rows_skipped"] = keys_read - counts["rows_new"] - counts["rows_updated"]
+        # Only a raw batch counts each repeat of a key as a row read.
+        if spec.newest_by:
+            figures["rows_read"] = keys_read
+        as_text = {name: str(total or 0) for name, total in totals.items()}
+        return Draft(draft, figures | counts | more, as_text)
+
+    def _control_totals(self, live: DataFrame) -> dict:
+        if not self.spec.control_totals:
+            return {}
+        sums = [F.sum(quoted(name)).alias(f"live_{name}") for name in self.spec.control_totals]
+        return self._without_unknown(live).agg(*sums).first().asDict()
+
+    def _without_unknown(self, rows: DataFrame) -> DataFrame:
+        if not self.spec.unknown_member:
+            return rows
+        return rows.where(f"{quoted(self.spec.surrogate_key)} != {UNKNOWN_KEY}")
 
     def _stored_sides(
-        self, context: LoadContext, base: Snapshot, touched: TouchedKeys | None
+        self, files: Iterable[str], context: LoadContext, base: Snapshot
     ) -> Iterable[DataFrame]:
         """The stored rows that take part in the merge, each as a struct named after its part."""
 
-        def side(rows: DataFrame, part: str, is_patched: bool = False) -> DataFrame:
-            row = _struct_sql(self._row_type.names)
-            return rows.selectExpr(*self._keys, f"{is_patched} AS _is_patched", f"{row} AS _{part}")
+        def side(rows: DataFrame, part: str) -> DataFrame:
+            return rows.selectExpr(*self._keys, f"{_struct_sql(self._row_type.names)} AS _{part}")
 
-        if self.spec.unknown_member and not base.folders(CURRENT):
+        if self.spec.unknown_member and not base.paths(CURRENT):
             own = self._unknown_bookkeeping()
-            unknown = unknown_row(self.spark, self.spec, self.schema, context, own)
-            yield side(unknown, CURRENT)
+            yield side(unknown_row(self.spark, self.spec, self.schema, context, own), CURRENT)
         for part in self.rewritten:
-            if folders := base.folders(part):
-                rows = self._from_files(self.table.scan(folders))
-                yield side(touched.narrow(rows) if touched else rows, part)
-            if folders := base.patch_folders(part):
-                yield side(self._from_files(self.table.scan(folders)), part, is_patched=True)
+            if paths := [path for path in files if part_of(path) == part]:
+                yield side(self._from_files(self.table.scan(paths)), part)
 
     def _flattened(self, merged: DataFrame, parts: Iterable[str]) -> DataFrame:
         slots = ", ".join(f"struct('{part}' AS {PART}, _{part} AS _row)" for part in parts)
@@ -219,7 +279,7 @@ class KeyedLoader(Loader):
     def _parameters(self, context: LoadContext, base: Snapshot) -> Column:
         """The load's parameters as one struct, so that all loads share their row expressions.
 
-        The condition always holds. It stops the optimizer from folding the values into the
+        The condition never holds. It stops the optimizer from folding the values into the
         generated code, which would then be compiled, and run cold, for every batch.
         """
         parameters = {
@@ -230,12 +290,11 @@ class KeyedLoader(Loader):
             "start_of_time": instant_sql(context.start_of_time),
             "open_end": instant_sql(context.open_end),
             "is_initial": context.load_type is LoadType.INITIAL,
-            "is_full": context.load_type is LoadType.FULL,
             "reload_unchanged": context.reload_unchanged,
             "highest_key": f"{base.highest_key}L",
         }
         fields = ", ".join(f"{value} AS {name}" for name, value in parameters.items())
-        return F.expr(f"if(_copies >= 0, struct({fields}), NULL) AS _load")
+        return F.expr(f"if(_change <=> '', NULL, struct({fields})) AS _load")
 
     @cached_property
     def _keys(self) -> list[str]:
@@ -245,81 +304,10 @@ class KeyedLoader(Loader):
     def _row_type(self) -> StructType:
         return StructType([field for field in self.schema if field.name not in self.spec.keys])
 
-    @cached_property
-    def _pairing(self) -> list[Column]:
-        """The aggregates that give each key its staged row and, per part, its newest stored row."""
-        aggregates = [
-            "max_by(_staged, _order) AS _staged",
-            "count(_order) AS _copies",
-            "max(_is_patched) AS _is_patched",
-        ]
-        for part in self.rewritten:
-            layer = f"if(_{part} IS NULL, NULL, _is_patched)"
-            aggregates += [f"max_by(_{part}, {layer}) AS _{part}", f"max({layer}) AS _{part}_layer"]
-        return list(map(F.expr, aggregates))
-
-    @cached_property
-    def _visible(self) -> list[Column]:
-        """A key that is in the patch of any part has no row outside the patch."""
-        rows = [f"if(_{p}_layer = _is_patched, _{p}, NULL) AS _{p}" for p in self.rewritten]
-        return list(map(F.expr, [*self._keys, "_staged", "_copies", "_is_patched", *rows]))
-
-    @cached_property
-    def _change(self) -> Column:
-        deletes = load_value("is_full") & ~F.expr(self._is_unknown)
-        return change_type("_staged", f"_{CURRENT}", self._is_unchanged(), deletes)
-
-    @cached_property
-    def _is_unknown(self) -> str:
-        if not self.spec.unknown_member:
-            return "false"
-        return f"_{CURRENT}.{quoted(self.spec.surrogate_key)} <=> {UNKNOWN_KEY}"
-
     @cached_property
     def _outcome(self) -> list[Column]:
         rows = [row.alias(f"_{part}") for part, row in self._next_rows().items()]
-        is_patched = F.expr(
-            "_is_patched OR if(_change = 'Skip', _load.reload_unchanged, _change IS NOT NULL) "
-            "AS _is_patched"
-        )
-        return [*map(F.col, [*self._keys, "_copies", "_change"]), is_patched, *rows]
-
-    @cached_property
-    def _figures(self) -> dict[str, str]:
-        """The figures of the batch checks. A raw batch counts each repeat as a row read."""
-        has_null_key = any_null_sql(self.spec.keys)
-        written = f"count_if(_copies > 0 AND _{CURRENT} IS NOT NULL AND NOT ({has_null_key}))"
-        return {
-            "rows_accepted": "sum(_copies)",
-            "rows_read": "count_if(_copies > 0)" if self.spec.newest_by else "sum(_copies)",
-            "rows_written": written,
-            "keys_written": written,
-            "null_keys": f"sum(if({has_null_key}, _copies, 0))",
-            **{name: f"count_if(_change = '{label}')" for name, label in _CHANGE_COUNTS.items()},
-        }
-
-    @cached_property
-    def _totals(self) -> dict[str, str]:
-        """What the table holds: rows per part, live rows, and their sum of each control total."""
-        is_live = f"_{CURRENT} IS NOT NULL AND NOT ({self._is_unknown})"
-        return {
-            **{f"{part}_rows": f"count(_{part})" for part in self.rewritten},
-            "unknown_rows": f"count_if({self._is_unknown})",
-            "live_rows": f"count_if({is_live})",
-            **{
-                f"live_{name}": f"sum(if({is_live}, _{CURRENT}.{quoted(name)}, NULL))"
-                for name in self.spec.control_totals
-            },
-        }
-
-
-def _carried_forward(earlier: Mapping[str, str], before: Mapping, after: Mapping) -> dict:
-    """The table's totals, from those of the touched keys before and after a patch."""
-    with localcontext(prec=40):
-        return {
-            name: Decimal(earlier[name]) - Decimal(before[name] or 0) + Decimal(total)
-            for name, total in after.items()
-        }
+        return [*map(F.col, [*self._keys, "_change"]), *rows]
 
 
 def _struct_sql(names: Iterable[str]) -> str:

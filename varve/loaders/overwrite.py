@@ -10,7 +10,7 @@ from varve.layout import AUDIT_COLUMNS
 from varve.loaders.base import LoadRefused
 from varve.loaders.keyed import KeyedLoader, amended, changed, fresh_key, load_value, stamp, stored
 from varve.operators.checks import BATCH_CHECKS
-from varve.sources.table import CURRENT
+from varve.sources.table import CURRENT, Snapshot
 from varve.spec import Severity
 
 DELETED = "deleted"
@@ -49,8 +49,8 @@ class Type1Loader(KeyedLoader):
     def _unknown_bookkeeping(self) -> dict[str, Column]:
         return {"row_change_type": F.lit("I")}
 
-    def _more_figures(self, context: LoadContext) -> dict[str, str]:
-        return {"deleted_key": f"count(_{DELETED})"}
+    def _more_figures(self, draft: Snapshot, context: LoadContext) -> dict[str, int]:
+        return {"deleted_key": self.table.read(DELETED, snapshot=draft).count()}
 
 
 class FactLoader(KeyedLoader):

@@ -1,11 +1,14 @@
 """The usual kinds of warehouse table, each a loader with the options of its layer."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from varve.loaders.base import Loader
+from varve.loaders.child import ParentLookup
 from varve.loaders.daily import DailyDimensionLoader, DailyHistoryLoader
 from varve.loaders.history import HistoryLoader, HistoryPairLoader
 from varve.loaders.overwrite import FactLoader, Type1Loader
+from varve.loaders.registry import MasterKeyLookup
 from varve.loaders.replace import ReplaceLoader, StaticLoader
 from varve.sources.warehouse import Warehouse
 from varve.spec import Floats, Severity, TableSpec, UnknownMember
@@ -23,6 +26,7 @@ class Preset:
 _INTEGERS = {"unknown_member": UnknownMember.INTEGERS}
 _NUMBERS = {"unknown_member": UnknownMember.NUMBERS}
 _DOMAIN = {"floats": Floats.ROUND, "statistics": True}
+_BARE_HASH = {"trailing_separator": False}
 
 PRESETS = {
     "stage": Preset(ReplaceLoader),
@@ -34,8 +38,8 @@ PRESETS = {
     "daily_dimension": Preset(DailyDimensionLoader, _NUMBERS),
     "store_history": Preset(HistoryLoader, {"floats": Floats.TRUNCATE}),
     "domain_history": Preset(HistoryLoader, {**_DOMAIN, **_INTEGERS}),
-    "master_pair": Preset(HistoryPairLoader, {**_DOMAIN, **_INTEGERS}),
-    "lookup_pair": Preset(HistoryPairLoader, _NUMBERS),
+    "master_pair": Preset(HistoryPairLoader, {**_DOMAIN, **_INTEGERS, **_BARE_HASH}),
+    "lookup_pair": Preset(HistoryPairLoader, {**_NUMBERS, **_BARE_HASH}),
     "transactions": Preset(HistoryPairLoader, _DOMAIN),
     "mart_dimension": Preset(HistoryLoader, _NUMBERS, ordered=True),
     "keyed_dimension": Preset(HistoryLoader, ordered=True),
@@ -44,12 +48,28 @@ PRESETS = {
 }
 
 
-def loader_for(kind: str, warehouse: Warehouse, name: str, **options) -> Loader:
-    """A loader of one of the ``PRESETS``. ``options`` are those of ``TableSpec``."""
+def loader_for(
+    kind: str,
+    warehouse: Warehouse,
+    name: str,
+    master_key: Mapping | None = None,
+    parent: Mapping | None = None,
+    **options,
+) -> Loader:
+    """A loader of one of the ``PRESETS``. ``options`` are those of ``TableSpec``.
+
+    Args:
+        master_key: The fields of a ``MasterKeyLookup``, for a table that holds a master key.
+        parent: The fields of a ``ParentLookup``, for a table that refers to another's versions.
+    """
     if kind not in PRESETS:
         raise ValueError(f"unknown kind of table {kind!r}; choose from {', '.join(PRESETS)}")
     preset = PRESETS[kind]
     order = {"cluster_by": options["keys"]} if preset.ordered else {}
-    chosen = preset.options | order | options
+    chosen = preset.options | order | (_BARE_HASH if master_key else {}) | options
     chosen["severities"] = {**preset.options.get("severities", {}), **options.get("severities", {})}
-    return preset.loader(warehouse, TableSpec(name, **chosen))
+    lookups = [MasterKeyLookup(warehouse, **master_key)] if master_key else []
+    if parent:
+        lookups.append(ParentLookup(warehouse, **parent))
+        chosen["sources"] = list(dict.fromkeys([*chosen.get("sources", ()), parent["table"]]))
+    return preset.loader(warehouse, TableSpec(name, **chosen), lookups=lookups)

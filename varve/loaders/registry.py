@@ -1,13 +1,18 @@
-"""The stored registry of one series of master keys."""
+"""The stored registry of one series of master keys, and looking batches up in it."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from varve.context import LoadContext
-from varve.loaders.base import Draft, Loader
+from varve.loaders.base import Draft, Loader, LoadRefused
 from varve.operators.columns import with_audit
 from varve.operators.master_keys import KeyDomain, new_entries, with_master_key
 from varve.operators.narrowing import TouchedKeys
 from varve.operators.rows import accepted
+from varve.sources.scratch import store
 from varve.sources.table import Snapshot
 from varve.sources.warehouse import Warehouse
 from varve.spec import TableSpec
@@ -35,19 +40,41 @@ class RegistryLoader(Loader):
         self.systems = systems
 
     def inherit(self, registry: DataFrame, context: LoadContext) -> None:
-        """Start from a copy of an existing registry, unless this one is stored already."""
+        """Start from this series' distinct entries in ``registry``, unless it is stored already."""
         if not self.table.latest().number:
-            rows = with_audit(registry, context)
+            rows = with_audit(self.domain.labelled(self.domain.entries(registry)), context)
             self.table.publish(self.table.write(rows, Snapshot(), [INHERITED], key="mk_value"))
 
     def entries(self, *parts: str) -> DataFrame:
         """One ``mk_value`` per ``bk_hash``: ``INHERITED``, allocated (``CURRENT``), or both."""
-        return self.domain.entries(self.table.read(*parts))
+        return self.table.read(*parts).select("bk_hash", "mk_value")
 
     def attach(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's master key as ``name``, and reject the rows that cannot have one."""
         return with_master_key(self._screen(rows), self.entries(), name).drop("system_key")
 
+    @contextmanager
+    def keyed(self, rows: DataFrame, name: str, context: LoadContext) -> Iterator[DataFrame]:
+        """Allocate and attach in one step, hashing the keys once.
+
+        Allocating twice changes nothing, so this is not a logged load and is never skipped.
+        """
+        with store(self._screen(rows).drop("system_key")) as hashed:
+            base = self.table.latest()
+            draft = self._write(accepted(hashed), context, base)
+            if draft.figures["rows_new"]:
+                self.table.publish(replace(draft.snapshot, load=base.load))
+            self.table.discard_unused()
+            known = self._entries_near(hashed, draft.snapshot)
+            keyed = store(with_master_key(hashed, known, name).drop("bk_hash"))
+        with keyed as result:
+            yield result
+
+    def _entries_near(self, hashed: DataFrame, snapshot: Snapshot) -> DataFrame:
+        """The entries of a batch's keys, and perhaps others."""
+        touched = TouchedKeys(hashed, ["bk_hash"], snapshot.row_count())
+        return touched.narrow(self.table.read(snapshot=snapshot).select("bk_hash", "mk_value"))
+
     def _screen(self, source: DataFrame) -> DataFrame:
         return self.domain.screened(source, self.systems)
 
@@ -55,9 +82,49 @@ class RegistryLoader(Loader):
         return accepted(screened)
 
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
-        touched = TouchedKeys(batch, ["bk_hash"], base.row_count())
-        known = self.domain.entries(touched.narrow(self.table.read(snapshot=base)))
+        known = self._entries_near(batch, base)
         added = self.domain.labelled(new_entries(batch, known, base.highest_key))
         rows = with_audit(added, context)
         draft = self.table.write(rows, base, keep=list(base.parts), key="mk_value")
         return Draft(draft, {"rows_new": draft.row_count() - base.row_count()})
+
+
+@dataclass(frozen=True)
+class MasterKeyLookup:
+    """Gives each batch of a table its master keys, and allocates those that are new.
+
+    Attributes:
+        column: The table's column that holds the master key.
+        domain: The code of the key domain. A load's ``key_version`` overrides its ``version``.
+        name: The name of the series of master keys within the domain.
+        keys: The columns that identify an entity within its ``system_code``.
+        systems: The warehouse table of the registered source systems.
+        domains: The warehouse table of the registered key domains.
+    """
+
+    warehouse: Warehouse
+    column: str
+    domain: str
+    name: str
+    keys: Sequence[str]
+    version: str = "1"
+    systems: str = "source_systems"
+    domains: str = "key_domains"
+
+    def registry(self, context: LoadContext) -> RegistryLoader:
+        """The registry that a load uses. An unregistered domain refuses the load."""
+        version, domains = context.key_version or self.version, self._read(self.domains)
+        try:
+            domain = KeyDomain.find(domains, self.domain, version, self.name, self.keys)
+        except LookupError as error:
+            raise LoadRefused(str(error)) from error
+        domain = replace(domain, separator=context.separator or domain.separator)
+        return RegistryLoader(self.warehouse, domain, self._read(self.systems))
+
+    def __call__(self, rows: DataFrame, context: LoadContext):
+        return self.registry(context).keyed(rows, self.column, context)
+
+    def _read(self, name: str) -> DataFrame:
+        if not (table := self.warehouse.find(name)):
+            raise LoadRefused(f"the warehouse has no table {name}")
+        return table.read()

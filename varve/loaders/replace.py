@@ -16,6 +16,8 @@ from varve.sources.table import CURRENT, Snapshot
 class ReplaceLoader(KeyedLoader):
     """Each batch replaces the whole table. The table it replaces stays readable."""
 
+    in_key_order = False
+
     def previous(self) -> DataFrame:
         """The table as it was before the last load."""
         return self.table.read(snapshot=self.table.previous())

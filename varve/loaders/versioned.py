@@ -1,7 +1,7 @@
 """The rules that all type 2 tables share.
 
-A load can only change a key's newest versions, so just those are read and rewritten. Older
-versions are appended once, and the cost of a load does not grow with the history behind it.
+A load can only change a key's newest versions, so just those are rewritten. Older versions are
+appended once. After that only the checks read them, and only their key and validity columns.
 """
 
 from datetime import datetime
@@ -19,11 +19,10 @@ from varve.operators.checks import (
     HISTORY_CHECKS,
     CheckResult,
     assess,
-    grouped_history_figures,
     history_figures,
 )
 from varve.operators.history import read_as_of
-from varve.sources.table import CURRENT
+from varve.sources.table import CURRENT, Snapshot
 
 LAST_CLOSED = "last_closed"
 OLDER = "older"
@@ -50,10 +49,9 @@ class VersionedLoader(KeyedLoader):
         return self._to_files(read_as_of(rows, moment))
 
     def verify(self, moment: datetime) -> list[CheckResult]:
-        """Run the history checks on all stored rows. A load checks only the rows it writes."""
-        rows = self._from_files(self.read())
-        figures = history_figures(rows, self.spec.keys, self._tie_breaker, moment)
-        return self._assess_history(figures)
+        """Run the history checks on the published table, as every load does on its draft."""
+        figures = self._history_figures(self.table.latest(), moment)
+        return assess(figures, {check: self.severities[check] for check in HISTORY_CHECKS})
 
     def _next_rows(self) -> dict[str, Column]:
         closed, is_new = self._closed(), changed("New")
@@ -95,13 +93,11 @@ class VersionedLoader(KeyedLoader):
         """The deleted version of a key that has come back."""
         return stored(LAST_CLOSED)
 
-    def _more_figures(self, context: LoadContext) -> dict[str, str]:
-        versions = [f"_{part}" for part in (*self.rewritten, *self.appended)]
-        return grouped_history_figures(versions, self._effective_at(context))
-
-    @property
-    def _tie_breaker(self) -> str:
-        return self.spec.surrogate_key or "dw_version"
+    def _more_figures(self, draft: Snapshot, context: LoadContext) -> dict[str, int]:
+        return self._history_figures(draft, self._effective_at(context))
 
-    def _assess_history(self, figures: dict) -> list[CheckResult]:
-        return assess(figures, {check: self.severities[check] for check in HISTORY_CHECKS})
+    def _history_figures(self, snapshot: Snapshot, moment: datetime) -> dict[str, int]:
+        rows = self._from_files(self.table.read(snapshot=snapshot))
+        tie_breaker = self.spec.surrogate_key or "dw_version"
+        figures = history_figures(rows, self.spec.keys, tie_breaker, moment)
+        return {check: figures[check] for check in HISTORY_CHECKS}

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.context import LoadContext, LoadType
-from varve.functions.names import any_null
+from varve.functions.names import any_null, text_sql
 from varve.functions.times import instant, instant_sql, second_before
 from varve.layout import OPEN_END, START_OF_TIME
-from varve.operators.rows import newest_per_key
+from varve.operators.history import in_force
+from varve.operators.rows import newest_per_key, stack
 from varve.session import control_rows, control_table
 from varve.spec import RowLimits
 
@@ -31,9 +32,16 @@ class BatchSeries:
 
     @classmethod
     def read(cls, batches: DataFrame) -> "BatchSeries":
-        """From a control table of session, package, ``load_type``, ``batch_at`` and ``read_at``."""
+        """From a control table of session, package, ``load_type``, ``batch_at`` and ``read_at``.
+
+        Raises:
+            ValueError: A ``batch_at`` has a fraction of a second, so no load would match its rows.
+        """
         columns = ("session_no", "package_name", "load_type", "batch_at", "read_at")
-        return cls([LoadContext(*row) for row in control_rows(batches.select(*columns))])
+        rows = control_rows(batches.select(*columns))
+        if fractional := [str(row.batch_at) for row in rows if row.batch_at.microsecond]:
+            raise ValueError(f"batch times must be whole seconds, unlike {', '.join(fractional)}")
+        return cls([LoadContext(*row) for row in rows])
 
     def __iter__(self):
         return iter(self.contexts)
@@ -64,6 +72,12 @@ class BatchSeries:
         """Whether a row belongs to one of these batches."""
         return F.array_contains(_time_array(self.times), F.col(batch))
 
+    def value_of(self, name: str) -> Column:
+        """A text field of the context of each row's batch, such as its ``session_no``."""
+        values = ", ".join(text_sql(getattr(context, name)) for context in self)
+        by_time = F.map_from_arrays(_time_array(self.times), F.expr(f"array({values})"))
+        return by_time[F.col("batch_at")]
+
     def after(self, moment: Column) -> Column:
         """The time of the first of these batches after ``moment``, if any."""
         return F.get(F.filter(_time_array(self.times), lambda time: time > moment), 0)
@@ -130,6 +144,35 @@ def history_of(
     )
 
 
+def figures_by_batch(
+    rows: DataFrame,
+    rejects: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    series: BatchSeries,
+) -> list[dict[str, int]]:
+    """For each batch, reconcile its accepted ``rows`` with the versions in force at its time."""
+    delivered = rows.groupBy(*keys, "batch_at").agg(F.count("*").alias("_copies"))
+    versions = history.select(*keys, "dw_start_date", "dw_end_date")
+    found = delivered.drop("_copies").join(versions, list(keys)).where(in_force(F.col("batch_at")))
+    per_key = (
+        stack([delivered, found])
+        .groupBy(*keys, "batch_at")
+        .agg(F.max("_copies").alias("_copies"), F.count("dw_start_date").alias("_versions"))
+    )
+    figures = {
+        "rows_accepted": F.coalesce(F.sum("_copies"), F.lit(0)),
+        "rows_rejected": F.count_if(F.isnull("_copies")),
+        "rows_read": F.count("_copies"),
+        "rows_written": F.coalesce(F.sum("_versions"), F.lit(0)),
+        "keys_written": F.count_if(F.col("_versions") > 0),
+        "null_keys": F.count_if(F.isnotnull("_copies") & any_null(keys)),
+    }
+    totals = stack([per_key, rejects.select("batch_at")]).groupBy("batch_at").agg(*figures.values())
+    by_time = {batch_at: dict(zip(figures, counts)) for batch_at, *counts in totals.collect()}
+    return [by_time.get(time, dict.fromkeys(figures, 0)) for time in series.times]
+
+
 def restatements(periods: DataFrame, group: str, amount: str) -> DataFrame:
     """How each batch changed the count and the ``amount`` of the live rows in each ``group``.
 

@@ -11,11 +11,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.names import any_null
-from varve.functions.times import instant, instant_sql, recent_midnights
+from varve.functions.names import any_null_sql
+from varve.functions.times import instant, recent_midnights
 from varve.layout import UNKNOWN_KEY, VALIDITY_NAMES
 from varve.operators.ordered import Following, HighestBefore, OrderedGroups, Previous, Total
-from varve.operators.rows import stack
 from varve.operators.skew import FrequentKeys, hot_keys
 from varve.spec import NO_LIMIT, Severity
 
@@ -111,31 +110,36 @@ def raise_if_fatal(results: Sequence[CheckResult]) -> None:
         raise ChecksFailed(results)
 
 
-def batch_figures(
+def rows_per_key(
     staged: DataFrame, live: DataFrame, keys: Sequence[str], surrogate_key: str | None = None
-) -> dict:
-    """Reconcile a batch with the target's ``live`` rows that have its keys.
+) -> DataFrame:
+    """Each key's ``staged_rows``, its ``live_rows``, and its ``unknown_rows`` of surrogate key -1.
 
-    Both sides are counted per key in one aggregation, so repeated keys multiply nothing.
+    Both sides are counted in one aggregation, so repeated keys multiply nothing.
     """
     is_unknown = F.col(surrogate_key) == UNKNOWN_KEY if surrogate_key else F.lit(False)
-    side = F.when(is_unknown, "unknown").otherwise("live")
-    sides = [staged.withColumn("_side", F.lit("staged")), live.withColumn("_side", side)]
-    per_key = (
-        stack(rows.select(*keys, "_side") for rows in sides)
-        .groupBy(*keys)
-        .agg(*[F.expr(f"count_if(_side = '{s}') AS _{s}") for s in ("staged", "live", "unknown")])
-    )
-    is_matched = F.expr("_staged > 0 AND _live > 0") & ~any_null(keys)
-    totals = per_key.agg(
-        F.sum("_staged").alias("rows_read"),
-        F.sum(F.when(is_matched, F.col("_live"))).alias("rows_written"),
-        F.count_if(is_matched).alias("keys_written"),
-        F.sum(F.when(any_null(keys), F.col("_staged"))).alias("null_keys"),
-        F.sum("_unknown").alias("unknown_rows"),
-        F.sum("_live").alias("live_rows"),
+    side = F.when(is_unknown, "unknown").otherwise("live").alias("_side")
+    sides = staged.select(*keys, F.lit("staged").alias("_side")).union(live.select(*keys, side))
+    counts = [f"count_if(_side = '{s}') AS {s}_rows" for s in ("staged", "live", "unknown")]
+    return sides.groupBy(*keys).agg(*map(F.expr, counts))
+
+
+def batch_figures(
+    staged: DataFrame, live: DataFrame, keys: Sequence[str], surrogate_key: str | None = None
+) -> dict:
+    """Reconcile a batch with the target's ``live`` rows that have its keys."""
+    is_incomplete = any_null_sql(keys)
+    is_matched = f"staged_rows > 0 AND live_rows > 0 AND NOT ({is_incomplete})"
+    totals = rows_per_key(staged, live, keys, surrogate_key).selectExpr(
+        "sum(staged_rows) AS rows_read",
+        "count_if(staged_rows > 0) AS keys_read",
+        f"sum(if({is_matched}, live_rows, 0)) AS rows_written",
+        f"count_if({is_matched}) AS keys_written",
+        f"sum(if({is_incomplete}, staged_rows, 0)) AS null_keys",
+        "sum(unknown_rows) AS unknown_rows",
+        "sum(live_rows) AS live_rows",
     )
-    return totals.first().asDict()
+    return {name: figure or 0 for name, figure in totals.first().asDict().items()}
 
 
 def flag_versions(
@@ -186,44 +190,19 @@ def flag_versions(
 
 
 def history_figures(
-    history: DataFrame, keys: Sequence[str], surrogate_key: str, moment: datetime
+    history: DataFrame,
+    keys: Sequence[str],
+    surrogate_key: str,
+    moment: datetime,
+    hot: FrequentKeys | None = None,
 ) -> dict:
     """The figures of the history checks, and the period and size of the table they describe."""
-    versions = history.select(*keys, surrogate_key, *VALIDITY_NAMES)
+    versions = history.select(*dict.fromkeys([*keys, surrogate_key, *VALIDITY_NAMES]))
     start = F.when(F.col(surrogate_key) != UNKNOWN_KEY, F.col("dw_start_date"))
-    totals = flag_versions(versions, keys, surrogate_key, moment).agg(
+    totals = flag_versions(versions, keys, surrogate_key, moment, hot).agg(
         *[F.expr(f"{total} AS {check}") for check, total in FLAG_TOTALS.items()],
         F.min(start).alias("first_start"),
         F.max(start).alias("last_start"),
         F.count(start).alias("total_rows"),
     )
     return totals.first().asDict()
-
-
-def grouped_history_figures(versions: Sequence[str], moment: datetime) -> dict[str, str]:
-    """The same figures as SQL, for rows that hold a key's few ``versions`` as nullable structs.
-
-    Loaders use this form to check rows on their way to the files, without another shuffle.
-    """
-    held = f"array({', '.join(versions)})"
-    midnights = ", ".join(map(instant_sql, recent_midnights(moment, CARDINALITY_DAYS)))
-
-    def count(test: str, row: str = "v") -> str:
-        return f"size(filter({held}, {row} -> {test}))"
-
-    def encloses(point: str) -> str:
-        return f"v.dw_start_date <= {point} AND v.dw_end_date >= {point}"
-
-    rows = " + ".join(f"int({version} IS NOT NULL)" for version in versions)
-    earlier = "o.dw_start_date < v.dw_start_date AND o.dw_end_date >= v.dw_start_date"
-    valid_by_day = f"transform(array({midnights}), day -> {count(encloses('day'))})"
-    among_several = {
-        "double_current": f"if({count('v.dw_is_current')} > 1, {rows}, 0)",
-        "overlap": count(f"exists({held}, o -> {earlier})"),
-        "version_repeated": count(f"{count('o.dw_version = v.dw_version', 'o')} > 1"),
-        "daily_cardinality": f"reduce(array_remove({valid_by_day}, 1), 0, (a, b) -> a + b)",
-    }
-    figures = {name: f"sum(if({rows} > 1, {n}, 0))" for name, n in among_several.items()}
-    is_alive = f"exists({held}, v -> v.dw_is_current OR {encloses(instant_sql(moment))})"
-    figures["deleted_key"] = f"sum(if({is_alive}, 0, {rows}))"
-    return figures

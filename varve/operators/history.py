@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.names import differing_names, same_values
 from varve.functions.times import instant, second_before
-from varve.layout import OPEN_END, UNKNOWN_KEY
+from varve.layout import DAILY_NAMES, OPEN_END, UNKNOWN_KEY
 from varve.operators.ordered import Following, HighestBefore, OrderedGroups
 
 
@@ -21,6 +21,15 @@ def in_force(moment: datetime | Column) -> Column:
     return (F.col("dw_start_date") <= moment) & (F.col("dw_end_date") > second_before(moment))
 
 
+def with_period(history: DataFrame) -> DataFrame:
+    """Give a table at day grain the usual names of its dates and current flag as well."""
+    if DAILY_NAMES["dw_start_date"] not in history.columns:
+        return history
+    dates = {name: F.col(DAILY_NAMES[name]) for name in ("dw_start_date", "dw_end_date")}
+    is_current = F.col(DAILY_NAMES["dw_is_current"]) == "Y"
+    return history.withColumns(dates | {"dw_is_current": is_current})
+
+
 def read_as_of(history: DataFrame, moment: datetime) -> DataFrame:
     """The versions in force at ``moment``."""
     return history.where(in_force(moment))

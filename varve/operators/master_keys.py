@@ -9,11 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, IntegralType, TimestampNTZType, TimeType
 
 from varve.functions.hashing import business_key_hash, compatible_text, compatible_texts
 from varve.functions.names import any_null
-from varve.layout import UNKNOWN_KEY
+from varve.layout import SEPARATOR, UNKNOWN_KEY
 from varve.operators.rows import accepted, reject
 from varve.operators.skew import FrequentKeys, spread_join
 from varve.operators.surrogate_keys import repeatable_key
@@ -22,6 +22,7 @@ from varve.operators.surrogate_keys import repeatable_key
 _VALUE_COLUMNS = {
     "bk_int": (IntegralType, "bigint"),
     "bk_date": (DateType, "date"),
+    "bk_time": (TimeType, "string"),
     "bk_date_time": (TimestampNTZType, "timestamp_ntz"),
     "bk_string": (DataType, "string"),
 }
@@ -34,6 +35,7 @@ class KeyDomain:
     domain_key: int
     mk_column_name: str
     keys: Sequence[str]
+    separator: str = SEPARATOR
 
     @classmethod
     def find(
@@ -63,7 +65,7 @@ class KeyDomain:
     def hashed(self, rows: DataFrame) -> DataFrame:
         """Add ``bk_hash``, which is null where the system code or a key part is."""
         parts = ["system_code", *self.keys]
-        fingerprint = business_key_hash(compatible_texts(rows, parts))
+        fingerprint = business_key_hash(compatible_texts(rows, parts), self.separator)
         return rows.withColumn("bk_hash", F.when(~any_null(parts), fingerprint))
 
     def screened(self, rows: DataFrame, systems: DataFrame) -> DataFrame:

@@ -54,19 +54,19 @@ class HistoryPair(NamedTuple):
 
 
 class PointInTimeView:
-    """A session view that shows a pair as one table at an instant.
+    """A session view that shows the versions of a history at an instant.
 
     The instant is the session variable ``<name>_at``, which SQL users move with ``SET VAR``.
-    While it is null the view shows the current table. Surrogate keys are left out.
+    While it is null the view shows the current rows. The ``surrogate_key`` is left out.
     """
 
-    def __init__(self, pair: HistoryPair, name: str, surrogate_key: str | None):
-        self.spark = pair.current.sparkSession
+    def __init__(self, versions: DataFrame, name: str, surrogate_key: str | None):
+        self.spark = versions.sparkSession
         self.name = name
+        self._hidden = [surrogate_key] if surrogate_key else []
         self._variable = quoted(f"{name}_at")
         self.spark.sql(f"DECLARE OR REPLACE VARIABLE {self._variable} TIMESTAMP_NTZ")
-        versions = pair.versions().drop(*filter(None, [surrogate_key]))
-        versions.createOrReplaceTempView(quoted(f"{name}_versions"))
+        self.refresh(versions)
         self.spark.sql(
             f"""
             CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS
@@ -76,6 +76,10 @@ class PointInTimeView:
             """
         )
 
+    def refresh(self, versions: DataFrame) -> None:
+        """Show these versions from now on, at the same instant."""
+        versions.drop(*self._hidden).createOrReplaceTempView(quoted(f"{self.name}_versions"))
+
     def at(self, moment: datetime) -> DataFrame:
         """Move the view to ``moment`` and read it."""
         self.spark.sql(f"SET VAR {self._variable} = {instant_sql(moment)}")

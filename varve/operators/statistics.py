@@ -5,22 +5,23 @@ Each takes one scan and shuffles only fixed-size sketches.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from varve.functions.names import quoted
+from varve.session import control_table
 
-STATISTICS_SCHEMA = (
-    "column_name string, row_count bigint, null_count bigint, distinct_estimate bigint, "
-    "max_length bigint"
-)
+SKETCH_COLUMNS = """
+    piece string, column_name string, row_count bigint, null_count bigint, distinct_values binary,
+    max_length bigint
+"""
 
 _DISTINCT_SKETCH_BITS = 14  # A standard error of 0.8%.
 
 
-def column_statistics(rows: DataFrame) -> DataFrame:
-    """One row of ``STATISTICS_SCHEMA`` per column. Only ``distinct_estimate`` is approximate."""
+def column_sketches(rows: DataFrame, piece: Column) -> DataFrame:
+    """One row of ``SKETCH_COLUMNS`` per column and ``piece`` of the rows, such as their file."""
     summaries = []
     for field in rows.schema:
         name = quoted(field.name)
@@ -30,16 +31,27 @@ def column_statistics(rows: DataFrame) -> DataFrame:
             f"""struct(
                 count(*) AS row_count,
                 count(*) - count({name}) AS null_count,
-                hll_sketch_estimate(hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS}))
-                    AS distinct_estimate,
+                hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS}) AS distinct_values,
                 bigint({longest}) AS max_length
             )"""
         )
         summaries += [F.lit(field.name), summary]
-    listed = rows.agg(F.create_map(summaries).alias("summaries"))
-    return listed.select(F.explode("summaries").alias("column_name", "summary")).select(
-        "column_name", "summary.*"
+    listed = rows.groupBy(piece.alias("_piece")).agg(F.create_map(summaries).alias("summaries"))
+    by_column = listed.select("_piece", F.explode("summaries").alias("column_name", "summary"))
+    return by_column.selectExpr("_piece AS piece", "column_name", "summary.*")
+
+
+def merged_statistics(sketches: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns' statistics over all pieces. Only ``distinct_estimate`` is inexact."""
+    columns = control_table(sketches.sparkSession, zip(names), "column_name string")
+    figures = (
+        "coalesce(sum(row_count), 0) AS row_count",
+        "coalesce(sum(null_count), 0) AS null_count",
+        "hll_sketch_estimate(hll_union_agg(distinct_values, true)) AS distinct_estimate",
+        "max(max_length) AS max_length",
     )
+    every_column = sketches.unionByName(columns, allowMissingColumns=True)
+    return every_column.groupBy("column_name").agg(*map(F.expr, figures))
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int = 1_000) -> DataFrame:

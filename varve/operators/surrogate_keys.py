@@ -11,15 +11,6 @@ from varve.session import control_rows
 LANES = 32_768
 
 
-def next_key(highest: Column | int) -> Column:
-    """A fresh key above ``highest`` each time it is evaluated, at no shuffle.
-
-    Every task draws from its own range, so keys stay unique when tasks are retried. They depend
-    on how the rows are partitioned: write them before anything refers to them.
-    """
-    return F.monotonically_increasing_id() + 1 + highest
-
-
 def repeatable_key(keys: Sequence[str], highest: Column | int, *groups: str) -> Column:
     """A key above ``highest`` that depends on the set of distinct ``keys`` alone.
 
@@ -31,25 +22,28 @@ def repeatable_key(keys: Sequence[str], highest: Column | int, *groups: str) ->
     return (rank.cast("bigint") - 1) * LANES + lane + 1 + highest
 
 
-def keys_by_arrival(rows: DataFrame, keys: Sequence[str], batch: str, name: str) -> DataFrame:
-    """One row per key with its first ``batch`` time and a repeatable key in the column ``name``.
+def rising_key(rows: DataFrame, keys: Sequence[str], batch: str) -> Column:
+    """A repeatable key for any subset of ``rows``, above those of all earlier ``batch`` times.
 
-    Keys start at 1, and those of a later batch are above all those of an earlier one.
+    The lowest key that the first batch can get is 1.
     """
     lanes = rows.groupBy(batch, _lane(keys).alias("lane")).count()
     extents = sorted(control_rows(lanes.groupBy(batch).agg(F.min("lane"), F.max("count"))))
-    arrivals = rows.groupBy(*keys).agg(F.min(batch).alias(batch))
     if not extents:
-        return arrivals.withColumn(name, F.lit(None).cast("bigint"))
+        return F.lit(None).cast("bigint")
 
-    # A batch gets room for its fullest lane; the first is shifted so that its lowest key is 1.
+    # A batch gets room for its fullest lane.
     floors, floor = [], -extents[0][1]
     for batch_at, _, depth in extents:
         floors += [instant(batch_at), F.lit(floor).cast("bigint")]
         floor += depth * LANES
-    return arrivals.withColumn(
-        name, repeatable_key(keys, F.create_map(floors)[F.col(batch)], batch)
-    )
+    return repeatable_key(keys, F.create_map(floors)[F.col(batch)], batch)
+
+
+def keys_by_arrival(rows: DataFrame, keys: Sequence[str], batch: str, name: str) -> DataFrame:
+    """One row per key with its first ``batch`` time and a ``rising_key`` in the column ``name``."""
+    arrivals = rows.groupBy(*keys).agg(F.min(batch).alias(batch))
+    return arrivals.withColumn(name, rising_key(rows, keys, batch))
 
 
 def _lane(keys: Sequence[str]) -> Column:

@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.text import fold_key
-from varve.layout import UNKNOWN_KEY, VALIDITY_NAMES
-from varve.loaders.child import ParentLookup
-from varve.loaders.daily import DAILY_NAMES
+from varve.layout import DAILY_NAMES, UNKNOWN_KEY, VALIDITY_NAMES
 from varve.loaders.history import HistoryLoader
 from varve.loaders.series import landed_batches
-from varve.operators.master_keys import KeyDomain
 from varve.operators.rows import reject, stack
 from varve.plans.feeds import Feed
 from varve.plans.inputs import ASSET_KEY, report
@@ -21,6 +18,20 @@ from varve.plans.inputs import ASSET_KEY, report
 ASSET_COLUMNS = "system_code string, asset_number string"
 LINK_KEY_COLUMNS = "system_code string, parent_number string, child_number string"
 LINK_COLUMNS = f"{LINK_KEY_COLUMNS}, link_role string, share_pct decimal(5,2), load_factor double"
+ASSET_MASTER_KEY = {
+    "column": "asset_mk",
+    "domain": "asset",
+    "version": "2",
+    "name": "AssetMK",
+    "keys": ["asset_number"],
+}
+MODEL_MASTER_KEY = {
+    "column": "model_mk",
+    "domain": "catalog",
+    "version": "1",
+    "name": "ModelMK",
+    "keys": ["model_id"],
+}
 
 _DAILY = tuple(DAILY_NAMES.values())
 PAIR_NAMES = (
@@ -117,18 +128,21 @@ def load_scd2_child(spark: SparkSession, data_dir: str) -> DataFrame:
             status_attribute string""",
         keys=["asset_key", "status_code"],
         surrogate_key="status_key",
-        sources=["status_extracts", assets.spec.name],
+        sources=["status_extracts"],
+        parent={
+            "table": assets.spec.name,
+            "surrogate_key": "asset_key",
+            "copied": {"scd_version": "asset_version"},
+        },
     )
     status_extract = feed.inputs["status_extracts"]
-    under_asset = ParentLookup(assets, copied={"scd_version": "asset_version"})
     with (
         landed_batches(feed.rows, feed.series, assets.spec) as asset_batches,
         landed_batches(status_extract, feed.series, statuses.spec) as status_batches,
     ):
-        for (asset_rows, context), (status_rows, _) in zip(asset_batches, status_batches):
-            assets.run(asset_rows, context)
-            with under_asset.children(status_rows, context.effective_at) as children:
-                statuses.run(children, context)
+        for asset_batch, status_batch in zip(asset_batches, status_batches):
+            assets.run(*asset_batch)
+            statuses.run(*status_batch)
     real = statuses.read().where(F.col("status_key") != UNKNOWN_KEY)
     return report(
         real, *ASSET_KEY, "asset_version", "status_code", "status_attribute", *_DAILY
@@ -198,8 +212,10 @@ def load_domain_scd2_mk(spark: SparkSession, data_dir: str) -> DataFrame:
         columns=f"asset_mk bigint, {ASSET_COLUMNS}, asset_name string, rated_kw double",
         keys=["asset_mk"],
         surrogate_key="asset_sk",
+        master_key=ASSET_MASTER_KEY,
     )
-    feed.load(assets, feed.with_master_keys(feed.rows, feed.inputs.asset_domain(), "asset_mk"))
+    feed.import_master_keys(ASSET_MASTER_KEY)
+    feed.load(assets)
     return report(assets.read(), *assets.spec.declared.names, *VALIDITY_NAMES)
 
 
@@ -265,8 +281,10 @@ def load_master_history(spark: SparkSession, data_dir: str) -> DataFrame:
         columns=f"asset_mk bigint, {ASSET_COLUMNS}, site_id bigint, rated_kw double",
         keys=["asset_mk"],
         surrogate_key="asset_sk",
+        master_key=ASSET_MASTER_KEY,
     )
-    feed.load(assets, feed.with_master_keys(feed.rows, feed.inputs.asset_domain(), "asset_mk"))
+    feed.import_master_keys(ASSET_MASTER_KEY)
+    feed.load(assets)
     assets.create_view("asset_as_of")
     return report(assets.pair().stacked(), *assets.spec.declared.names, *PAIR_NAMES)
 
@@ -277,7 +295,6 @@ def load_reference_history(spark: SparkSession, data_dir: str) -> DataFrame:
     The view ``model_as_of`` shows both tables at any instant.
     """
     feed = Feed(spark, data_dir, "model_extracts")
-    domain = KeyDomain.find(feed.inputs["key_domains"], "catalog", "1", "ModelMK", ["model_id"])
     models = feed.loader(
         "lookup_pair",
         "domain.model",
@@ -286,9 +303,10 @@ def load_reference_history(spark: SparkSession, data_dir: str) -> DataFrame:
             weight_kg double""",
         keys=["model_mk"],
         surrogate_key="model_sk",
+        master_key=MODEL_MASTER_KEY,
     )
-    rows = reject(feed.rows, reserved_key=F.col("model_id") == UNKNOWN_KEY)
-    feed.load(models, feed.with_master_keys(rows, domain, "model_mk"))
+    feed.import_master_keys(MODEL_MASTER_KEY)
+    feed.load(models, reject(feed.rows, reserved_key=F.col("model_id") == UNKNOWN_KEY))
     models.create_view("model_as_of")
     return report(models.pair().stacked(), *models.spec.declared.names, *PAIR_NAMES)
 

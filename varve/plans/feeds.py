@@ -1,13 +1,13 @@
 """Loading a table from one of the extracts, batch by batch."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.loaders.base import Loader
 from varve.loaders.presets import loader_for
-from varve.loaders.registry import RegistryLoader
+from varve.loaders.registry import MasterKeyLookup
 from varve.loaders.series import landed_batches
-from varve.operators.master_keys import KeyDomain
-from varve.operators.rows import reject
 from varve.plans.inputs import EXTRACT_KEYS, LANDING_ORDER, Inputs, manual_context, new_warehouse
 
 
@@ -49,14 +49,9 @@ class Feed:
         with landed_batches(extract, self.series, loader.spec) as batches:
             loader.run_all(batches, keep_going)
 
-    def with_master_keys(self, rows: DataFrame, domain: KeyDomain, name: str) -> DataFrame:
-        """Extend a copy of the key registry by the keys of ``rows``, and attach them as ``name``.
-
-        One allocation serves all batches, since a master key does not depend on time.
-        """
-        context = manual_context()
-        registry = RegistryLoader(self.warehouse, domain, self.inputs["source_systems"])
-        registry.inherit(self.inputs["key_registry"], context)
-        keys = reject(rows).select(*LANDING_ORDER, "system_code", *domain.keys, "dw_reject_reason")
-        registry.run(keys, context)
-        return registry.attach(rows, name).drop("bk_hash")
+    def import_master_keys(self, master_key: Mapping) -> None:
+        """Give the warehouse the registered systems and domains, and one series' earlier keys."""
+        lookup, context = MasterKeyLookup(self.warehouse, **master_key), manual_context()
+        for name in (lookup.systems, lookup.domains):
+            self.warehouse.save(name, self.inputs[name])
+        lookup.registry(context).inherit(self.inputs["key_registry"], context)

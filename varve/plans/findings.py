@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.times import instant
 from varve.layout import UNKNOWN_KEY
 from varve.loaders.inherited import InheritedHistoryLoader
+from varve.operators.checks import flag_versions, rows_per_key
 from varve.operators.rows import stack
-from varve.plans.inputs import EXTRACT_KEYS, SITE, SITE_STAGED_FOR, Inputs, new_warehouse
+from varve.operators.unknown_member import has_reserved_key
+from varve.plans.inputs import EXTRACT_KEYS, SITE, SITE_KEY, SITE_STAGED_FOR, Inputs, new_warehouse
 from varve.plans.quality import check_batches
 from varve.plans.site_history import staged_context
 
@@ -22,18 +23,14 @@ def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged sites that do not have as many current rows as staged ones."""
-    inputs = Inputs(spark, data_dir)
-    live = inputs["site_versions"].where(f"dw_is_current AND site_sk != {UNKNOWN_KEY}")
-    expected = inputs["site_stage"].groupBy("site_id").agg(F.count("*").alias("staged_rows"))
-    actual = live.groupBy("site_id").agg(F.count("*").alias("live_rows"))
-    compared = expected.join(actual, "site_id", "left").fillna({"live_rows": 0})
-    return compared.where("staged_rows != live_rows")
+    counted = _staged_sites(Inputs(spark, data_dir))
+    return counted.where("staged_rows != live_rows").select("site_id", "staged_rows", "live_rows")
 
 
 def check_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that are staged more than once."""
-    staged = Inputs(spark, data_dir)["site_stage"].dropna(subset="site_id")
-    return staged.groupBy("site_id").agg(F.count("*").alias("staged_rows")).where("staged_rows > 1")
+    counted = _staged_sites(Inputs(spark, data_dir))
+    return counted.where("site_id IS NOT NULL AND staged_rows > 1").select("site_id", "staged_rows")
 
 
 def check_key_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,30 +53,35 @@ def check_row_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site rows that hold the key -1, of which exactly one should hold it in both columns."""
-    sites = Inputs(spark, data_dir)["site_versions"].where(f"{UNKNOWN_KEY} IN (site_sk, site_id)")
-    return sites.selectExpr("site_sk", "site_id", "site_sk = site_id AS is_genuine")
+    is_unknown, is_reserved = F.col("site_sk") == UNKNOWN_KEY, has_reserved_key(SITE)
+    sites = Inputs(spark, data_dir)["site_versions"].where(is_unknown | is_reserved)
+    return sites.select("site_sk", "site_id", (is_unknown & is_reserved).alias("is_genuine"))
 
 
 def check_single_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that have several current rows."""
-    sites = Inputs(spark, data_dir)["site_versions"].groupBy("site_id")
-    counted = sites.agg(
+    sites = _failing_versions(Inputs(spark, data_dir), "double_current").groupBy("site_id")
+    return sites.agg(
         F.count_if("dw_is_current").alias("current_rows"), F.count("*").alias("versions")
     )
-    return counted.where("current_rows > 1")
 
 
 def check_version_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version numbers that a site uses more than once."""
-    versions = Inputs(spark, data_dir)["site_versions"].groupBy("site_id", "dw_version")
-    return versions.agg(F.count("*").alias("stored_rows")).where("stored_rows > 1")
+    repeated = _failing_versions(Inputs(spark, data_dir), "version_repeated")
+    return repeated.groupBy("site_id", "dw_version").agg(F.count("*").alias("stored_rows"))
 
 
 def check_deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites with no current row and no version in force at the time of the next load."""
-    in_force = instant(SITE_STAGED_FOR).between(F.col("dw_start_date"), F.col("dw_end_date"))
-    sites = Inputs(spark, data_dir)["site_versions"].groupBy("site_id")
-    counted = sites.agg(
-        F.count("*").alias("versions"), F.bool_or(F.col("dw_is_current") | in_force).alias("lives")
-    )
-    return counted.where("NOT lives").drop("lives")
+    sites = _failing_versions(Inputs(spark, data_dir), "deleted_key").groupBy("site_id")
+    return sites.agg(F.count("*").alias("versions"))
+
+
+def _staged_sites(inputs: Inputs) -> DataFrame:
+    live = inputs["site_versions"].where("dw_is_current")
+    return rows_per_key(inputs["site_stage"], live, SITE_KEY, "site_sk").where("staged_rows > 0")
+
+
+def _failing_versions(inputs: Inputs, check: str) -> DataFrame:
+    return flag_versions(inputs["site_versions"], SITE_KEY, "site_sk", SITE_STAGED_FOR).where(check)

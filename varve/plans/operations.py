@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varve.context import LoadContext
 from varve.loaders.base import Batch
-from varve.loaders.child import ParentLookup
 from varve.loaders.history import HistoryLoader
 from varve.loaders.presets import loader_for
 from varve.loaders.series import landed_batches
@@ -70,7 +69,8 @@ class AssetMart:
             columns="posting_id bigint, asset_key bigint, amount decimal(14,2)",
             keys=["posting_id"],
             surrogate_key="posting_key",
-            sources=["stage.posting", "mart.asset"],
+            sources=["stage.posting"],
+            parent={"table": "mart.asset", "surrogate_key": "asset_key", "required": False},
         )
 
     def run_session(self, assets: DataFrame, postings: DataFrame, context: LoadContext) -> None:
@@ -84,12 +84,8 @@ class AssetMart:
             self.asset_stage.run(assets, context)
             self.assets.run(partial(self.asset_stage.read_for, context), context)
 
-        def keyed_postings() -> DataFrame:
-            staged = self.posting_stage.read_for(context)
-            return ParentLookup(self.assets).facts(staged, context.effective_at)
-
         together(self.spark, load_dimension, partial(self.posting_stage.run, postings, context))
-        self.postings.run(keyed_postings, context)
+        self.postings.run(partial(self.posting_stage.read_for, context), context)
 
     def live_postings(self) -> DataFrame:
         """Each live posting with the asset version that it refers to."""

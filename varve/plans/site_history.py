@@ -143,7 +143,8 @@ def as_of_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sites as a pair, and read both tables through one view at ``VIEW_INSTANT``."""
     current, history = stored_site_pair(Inputs(spark, data_dir)).read()
     unstamped = HistoryPair(current.drop("dw_session_no"), history.drop("dw_session_no"))
-    return report(PointInTimeView(unstamped, "site_as_of", "site_sk").at(VIEW_INSTANT), *SITE_NAMES)
+    view = PointInTimeView(unstamped.versions(), "site_as_of", "site_sk")
+    return report(view.at(VIEW_INSTANT), *SITE_NAMES)
 
 
 def rewind_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,9 +101,14 @@ def asset_history(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
         system_code string, asset_number string, asset_name string, model_id bigint,
         site_id bigint"""
     landed = TableSpec(
-        "stage.asset", f"row_id bigint, batch_at timestamp_ntz, {columns}", ["row_id"]
+        "stage.asset",
+        f"row_id bigint, batch_at timestamp_ntz, {columns}",
+        ["row_id"],
+        cluster_by=["asset_number"],
     )
-    spec = TableSpec("domain.asset", columns, ASSET_KEY, newest_by=LANDING_ORDER)
+    # The number comes first, since a delivery's range of it skips more events than its systems do.
+    keys = ["asset_number", "system_code"]
+    spec = TableSpec("domain.asset", columns, keys, newest_by=LANDING_ORDER)
     assets = LateHistoryLoader(warehouse, spec, AppendLoader(warehouse, landed, required=ASSET_KEY))
     shown = (*spec.names, "dw_version", "dw_start_date", "dw_end_date", "dw_is_current")
     return StreamJob(
@@ -162,7 +167,10 @@ def load_attempts(warehouse: Warehouse, inputs: Inputs) -> StreamJob:
     """The job behind ``stream_load_attempts``."""
     of_load = "entry_id bigint, session_no string, package_name string, object_code string"
     entries = TableSpec(
-        "log.status", f"{of_load}, logged_at timestamp_ntz, status string", ["entry_id"]
+        "log.status",
+        f"{of_load}, logged_at timestamp_ntz, status string",
+        ["entry_id"],
+        cluster_by=LOAD_KEY,
     )
     columns = f"""
         {of_load}, started_at timestamp_ntz, outcome string, ended_at timestamp_ntz,

@@ -1,9 +1,9 @@
 """File layouts: dimensions ordered by key, and facts spread evenly."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_FILE = 4_000_000
@@ -25,6 +25,27 @@ def write_ordered(
     ranged.write.partitionBy(*folders).parquet(path)
 
 
+def spanned_files(
+    stored: DataFrame, file: Column, touched: Collection, added: DataFrame, order: Sequence[str]
+) -> list:
+    """The shortest run of ordered files that has the ``touched`` ones and room for ``added`` rows.
+
+    Rewriting just that run keeps all ranges disjoint. ``file`` tells a stored row's file.
+    """
+    place = F.struct(*order)
+    starts = stored.groupBy(file.alias("file")).agg(F.min(place).alias("place"))
+    ends = added.agg(F.explode(F.array(F.min(place), F.max(place))).alias("place")).dropna()
+    merged = starts.unionByName(ends, allowMissingColumns=True)
+    in_order = merged.repartition(1).sortWithinPartitions("place", F.asc_nulls_last("file"))
+    files = [row.file for row in in_order.select("file").collect()]
+    marks = [at for at, each in enumerate(files) if each is None or each in touched]
+    if not marks:
+        return []
+    # An added row belongs to the last file that starts at or before it.
+    first = max(0, marks[0] - (files[marks[0]] is None))
+    return [each for each in files[first : marks[-1] + 1] if each is not None]
+
+
 def write_even(rows: DataFrame, path: str, files: int) -> None:
     """Write files of equal size. Rows are dealt out in turn, so no key can unbalance them."""
     rows.repartition(files).write.parquet(path)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from varve.context import LoadContext, utc_now
 from varve.functions.times import instant_sql
 from varve.operators.checks import CHECK_COLUMNS, CheckResult
-from varve.session import control_rows
 from varve.sources.folders import Folder
 
 ENTRY_SCHEMA = f"""
@@ -80,7 +79,7 @@ class LoadLog:
         """The loads that have succeeded with an effective time from ``moment`` on."""
         is_wanted = f"status = '{Status.SUCCEEDED}' AND effective_at >= {instant_sql(moment)}"
         loads = self.entries(table).where(is_wanted).groupBy("session_no", "package_name")
-        found = control_rows(loads.agg(F.max("effective_at").alias("effective_at")))
+        found = loads.agg(F.max("effective_at").alias("effective_at")).collect()
         return [LoadContext(**load.asDict()) for load in found]
 
     def entries(self, table: str | None = None) -> DataFrame:

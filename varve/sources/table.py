@@ -1,24 +1,27 @@
 """Write, check, publish: Parquet tables that readers never see half-built.
 
-Rows are written to a new folder. Publishing adds one small numbered file that lists the folders
-the table now consists of, and readers follow the highest number. No data is renamed or rewritten
-in place, so the same steps work on object stores. A table has one writer at a time.
+Rows are written to a new folder. Publishing adds one small numbered file that lists the folders and
+files the table now consists of, and readers scan those of the highest number. No data is renamed or
+rewritten in place, so the same steps work on object stores. A table has one writer at a time.
 
 A table is divided into named *parts*, such as its current and its closed versions, which are
-published together. A write replaces a part, adds to it, or *patches* it: the patch holds the rows
-of the few keys that changed, and hides the part's own rows with those keys.
+published together. A write replaces a part, adds to it, or takes the place of some of its files.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+import time
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import islice
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.functions.names import quoted
-from varve.operators.statistics import STATISTICS_SCHEMA, column_statistics
+from varve.operators.statistics import SKETCH_COLUMNS, column_sketches, merged_statistics
+from varve.session import control_table
 from varve.sources.clustered import file_count, write_ordered
 from varve.sources.folders import Folder, OwnFolder
 from varve.sources.scratch import measured
@@ -26,7 +29,19 @@ from varve.sources.scratch import measured
 PART = "dw_part"
 CURRENT = "current"
 QUARANTINE = "quarantine"
+# These parts describe the last load. They are read only when they are named.
+ADDED, REPLACED = LAST_CHANGES = ("added", "replaced")
+
 GENERATIONS_KEPT = 2
+RETENTION_SETTING = "spark.varve.retentionHours"
+DEFAULT_RETENTION_HOURS = 24
+
+# A short number for the file of a scanned row. Files that share one are just rewritten together.
+FILE_TAG = "hash(_metadata.file_path)"
+_FILE_PATH = "substring_index(_metadata.file_path, '/', -4)"
+
+# Per session and name, the path of a table and what to call when it is published.
+_followers = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -34,37 +49,39 @@ class Snapshot:
     """One state of a table. A draft carries the ``number`` of the state that it follows.
 
     Attributes:
-        parts: Per part, its folders relative to the table, and the rows in each.
-        patch: The same for the patch, which covers the parts that it names.
+        parts: Per part, its folders and single files, relative to the table.
+        counts: Per part, its number of rows.
         highest_key: The highest surrogate key ever given out, discarded rows included.
         load: What the writer recorded about the load that made this state.
     """
 
-    parts: dict[str, dict[str, int]] = field(default_factory=dict)
-    patch: dict[str, dict[str, int]] = field(default_factory=dict)
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    counts: dict[str, int] = field(default_factory=dict)
     highest_key: int = 0
     load: dict = field(default_factory=dict)
     number: int = 0
 
-    def folders(self, *parts: str) -> dict[str, int]:
-        """The folders of the named parts, or of all, without the patch."""
-        return _merged(self.parts, parts)
-
-    def patch_folders(self, *parts: str) -> dict[str, int]:
-        """The folders of the patch of the named parts, or of all."""
-        return _merged(self.patch, parts)
+    def paths(self, *parts: str) -> list[str]:
+        """The folders and files of the named parts, or of the whole table."""
+        return [path for part in parts or self.lasting_parts for path in self.parts.get(part, [])]
 
     def row_count(self, *parts: str) -> int:
-        """The rows in the named parts, or in all, without the patch."""
-        return sum(self.folders(*parts).values())
+        """The rows in the named parts, or in the whole table."""
+        return sum(self.counts.get(part, 0) for part in parts or self.lasting_parts)
+
+    @property
+    def lasting_parts(self) -> list[str]:
+        """The parts that hold the table's rows."""
+        return [part for part in self.parts if part not in LAST_CHANGES]
 
 
-def _merged(by_part: dict[str, dict[str, int]], parts: Sequence[str]) -> dict[str, int]:
-    return {path: rows for part in parts or by_part for path, rows in by_part.get(part, {}).items()}
+def part_of(path: str) -> str:
+    """The part to which one of a table's folders or files belongs."""
+    return _folder_of(path).rpartition("=")[2]
 
 
 class Table:
-    """A published table with a fixed schema. Only a table with ``keys`` can be patched."""
+    """A published table with a fixed schema, and the business ``keys`` that its loader uses."""
 
     def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str] = ()):
         self.folder = folder
@@ -73,6 +90,7 @@ class Table:
         self._published = folder / "published"
         self._column_types = {f.name: f.dataType.simpleString() for f in schema}
         self._written: dict[str, OwnFolder] = {}
+        self._in_use_until: dict[str, float] = {}
         self._seen_number = 0
 
     @classmethod
@@ -84,7 +102,7 @@ class Table:
         return None
 
     def snapshots(self) -> Iterator[Snapshot]:
-        """The published states, newest first. The files of the first two are always there."""
+        """The published states, newest first. At least the first two still have their files."""
         for snapshot, stored in self._records():
             if drift := stored["columns"].items() ^ self._column_types.items():
                 names = ", ".join(sorted({name for name, _ in drift}))
@@ -103,20 +121,19 @@ class Table:
 
     def read(self, *parts: str, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of the named parts, or of all, as published or as of ``snapshot``."""
-        snapshot = snapshot or self.latest()
-        folders = snapshot.folders(*parts)
-        if not snapshot.patch_folders():
-            return self.scan(folders)
-        covered = folders.keys() & snapshot.folders(*snapshot.patch).keys()
-        rows, patch = self.scan(covered), self.scan(snapshot.patch_folders())
-        visible = rows.join(patch, [rows[key].eqNullSafe(patch[key]) for key in self.keys], "anti")
-        others = folders.keys() - covered | snapshot.patch_folders(*parts).keys()
-        return visible.unionByName(self.scan(others))
-
-    def scan(self, folders: Iterable[str]) -> DataFrame:
-        """The rows in some of the table's folders, whether or not a patch hides them."""
-        paths = [(self.folder / path).path for path in sorted(folders)]
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        return self.scan((snapshot or self.latest()).paths(*parts))
+
+    def scan(self, paths: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's folders and files."""
+        locations = [(self.folder / path).path for path in sorted(paths)]
+        return self.folder.spark.read.schema(self.schema).parquet(*locations)
+
+    def tagged_files(self, paths: Sequence[str], tags: Collection[int]) -> dict[str, int]:
+        """The files under ``paths`` whose ``FILE_TAG`` is among ``tags``, and the rows in each."""
+        if not tags:
+            return {}
+        rows = self.scan(paths).where(f"{FILE_TAG} IN ({', '.join(map(str, tags))})")
+        return dict(rows.groupBy(F.expr(_FILE_PATH)).count().collect())
 
     def write(
         self,
@@ -125,7 +142,7 @@ class Table:
         parts: Sequence[str] = (CURRENT,),
         *,
         keep: Sequence[str] = (),
-        patch: Sequence[str] = (),
+        replaced: Mapping[str, int] | None = None,
         key: str | None = None,
         cluster_by: Sequence[str] = (),
     ) -> Snapshot:
@@ -133,9 +150,8 @@ class Table:
 
         Args:
             rows: The new rows. With several ``parts``, a ``dw_part`` column names each row's.
-            keep: The parts of ``base`` that stay and are added to.
-            patch: The parts of ``base`` that stay, with the new rows in place of their patch.
-                Every other part is replaced.
+            keep: The parts of ``base`` that stay and are added to. Every other part is replaced.
+            replaced: The ``tagged_files`` of the kept parts that do not stay.
             key: The surrogate key column, whose highest value is remembered.
             cluster_by: Columns to order the files by.
         """
@@ -152,20 +168,38 @@ class Table:
             target, files = self._new_folder(parts), file_count(sum(found[name] for name in parts))
             write_ordered(unranged, target.path, cluster_by, files, folders=[PART])
 
-        paths = {name: _part_path(target, name) for name in parts}
-        written = {name: {paths[name]: found[name]} if found[name] else {} for name in parts}
-        new_patch = {name: written.pop(name) for name in patch}
-        kept = {name: base.folders(name) | written.get(name, {}) for name in (*keep, *patch)}
+        paths, counts, replaced = {}, {}, replaced or {}
+        for name in keep:
+            gone = {path: count for path, count in replaced.items() if part_of(path) == name}
+            paths[name] = self._without(base.paths(name), gone)
+            counts[name] = base.row_count(name) - sum(gone.values())
+        for name in filter(found.get, parts):
+            paths[name] = [*paths.get(name, []), _part_path(target, name)]
+            counts[name] = counts.get(name, 0) + found[name]
         highest_key = max(base.highest_key, found["highest_key"] or 0)
-        return Snapshot(written | kept, new_patch, highest_key, number=base.number)
+        return Snapshot(paths, counts, highest_key, number=base.number)
 
     def publish(self, draft: Snapshot) -> Snapshot:
         """Make a draft the state that readers see. It fails if another writer came first."""
         snapshot = replace(draft, number=draft.number + 1)
-        record = {"columns": self._column_types, "keys": self.keys, "snapshot": asdict(snapshot)}
+        record = {
+            "columns": self._column_types,
+            "keys": self.keys,
+            "published_at": time.time(),
+            "snapshot": asdict(snapshot),
+        }
         self._published.create_text(_record_name(snapshot.number), json.dumps(record))
+        listed = map(_folder_of, snapshot.paths(*snapshot.parts))
+        self._in_use_until |= dict.fromkeys(self._written.keys() & listed, float("inf"))
+        for path, follower in list(_followers.get(self.folder.spark, {}).values()):
+            if path == self.folder.path:
+                follower(self)
         return snapshot
 
+    def follow(self, name: str, follower: Callable[["Table"], object]) -> None:
+        """Call ``follower`` whenever this session publishes the table, until ``name`` is reused."""
+        _followers.setdefault(self.folder.spark, {})[name] = self.folder.path, follower
+
     def ensure(self) -> None:
         """Create the table without rows if it is missing."""
         if not self._last_number():
@@ -183,41 +217,74 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
         base = self.latest()
-        if base.patch:
-            raise ValueError(f"{self.folder.path} is patched, so only its loader can add to it")
         self.publish(self.write(rows, base, keep=list(base.parts)))
 
     def compact(self, part: str) -> None:
         """Rewrite a part that many loads have added to as few, even files. No row changes."""
         base = self.latest()
-        rows = self.scan(base.folders(part)).repartition(file_count(base.row_count(part)))
+        rows = self.scan(base.paths(part)).repartition(file_count(base.row_count(part)))
         draft = self.write(rows, base, [part], keep=[name for name in base.parts if name != part])
-        self.publish(replace(base, parts=draft.parts))
+        self.publish(replace(base, parts=draft.parts, counts=draft.counts))
 
     def discard_unused(self) -> None:
-        """Remove the folders that this object wrote and that no kept generation lists."""
-        if self._written:
-            for path in self._written.keys() - self._paths_in_use():
+        """Remove the folders that this object wrote and that no reader can need any more.
+
+        Those are drafts that were never published, and what was superseded longer ago than the
+        retention time.
+        """
+        if not self._written:
+            return
+        now, retention = time.time(), self._retention_seconds()
+        for path in self._written.keys() - self._folders_in_use(since=float("inf")):
+            self._in_use_until[path] = min(now, self._in_use_until.get(path, 0))
+            if self._in_use_until[path] + retention <= now:
+                del self._in_use_until[path]
                 self._written.pop(path).remove()
 
     def unused_folders(self) -> list[str]:
-        """Folders left by earlier runs that a retention job may delete while no load runs."""
+        """Expired folders of earlier runs, which a retention job may delete while no load runs."""
         data = self.folder / "data"
         stored = {f"data/{name}/{part}" for name in data.names() for part in (data / name).names()}
-        return sorted((self.folder / path).path for path in stored - self._paths_in_use())
+        in_use = self._folders_in_use(since=time.time() - self._retention_seconds())
+        return sorted((self.folder / path).path for path in stored - in_use)
 
     def refresh_statistics(self) -> None:
-        """Store column statistics beside the published state, unless it has them already."""
-        snapshot = self.latest()
-        folder = self._statistics_folder(snapshot)
-        if not folder.names():
-            statistics = column_statistics(self.read(snapshot=snapshot))
-            statistics.write.mode("append").parquet(folder.path)
+        """Store sketches of each file's columns beside the published state.
+
+        Only the files that were written since the last refresh are read.
+        """
+        spark, latest = self.folder.spark, self.latest()
+        sketched = (each for each in self.snapshots() if self._statistics_folder(each).names())
+        earlier = next(sketched, None)
+        if earlier == latest:
+            return
+        known = set(map(_folder_of, earlier.paths())) if earlier else set()
+        old = {path for path in latest.paths() if _folder_of(path) in known}
+        sketches = column_sketches(self.scan(set(latest.paths()) - old), F.expr(_FILE_PATH))
+        if old:
+            places = F.explode(F.array("piece", F.substring_index("piece", "/", 3)))
+            carried = self._sketches(earlier).withColumn("path", places)
+            kept = carried.join(control_table(spark, zip(old), "path string"), "path", "left_semi")
+            sketches = sketches.unionByName(kept.drop("path"))
+        sketches.write.mode("append").parquet(self._statistics_folder(latest).path)
 
     def statistics(self) -> DataFrame:
-        """The statistics that ``refresh_statistics`` stored for the published state."""
-        folder = self._statistics_folder(self.latest())
-        return self.folder.spark.read.schema(STATISTICS_SCHEMA).parquet(folder.path)
+        """The column statistics of the published state, once they have been refreshed."""
+        return merged_statistics(self._sketches(self.latest()), self.schema.names)
+
+    def _retention_seconds(self) -> float:
+        hours = self.folder.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_HOURS))
+        return 3_600 * float(hours)
+
+    def _sketches(self, snapshot: Snapshot) -> DataFrame:
+        reader = self.folder.spark.read.schema(SKETCH_COLUMNS)
+        return reader.parquet(self._statistics_folder(snapshot).path)
+
+    def _without(self, paths: Sequence[str], files: Collection[str]) -> list[str]:
+        """The paths less some files. A folder that loses one gives way to its other files."""
+        opened = set(map(_folder_of, files)).intersection(paths)
+        inside = [f"{path}/{name}" for path in opened for name in (self.folder / path).names()]
+        return sorted({*paths, *inside}.difference(opened, files))
 
     def _write_parts(self, rows: DataFrame, parts: Sequence[str], order: Sequence[str]) -> Folder:
         target = self._new_folder(parts)
@@ -252,9 +319,18 @@ class Table:
             record = json.loads(self._published.read_text(_record_name(number)))
             yield Snapshot(**record["snapshot"]), record
 
-    def _paths_in_use(self) -> set[str]:
-        kept = [snapshot for snapshot, _ in islice(self._records(), GENERATIONS_KEPT)]
-        return {path for snapshot in kept for path in snapshot.folders() | snapshot.patch_folders()}
+    def _folders_in_use(self, since: float) -> set[str]:
+        """The folders of the newest generations, and of all that readers saw after ``since``."""
+        folders = set()
+        for generation, (snapshot, record) in enumerate(self._records(), 1):
+            folders.update(map(_folder_of, snapshot.paths(*snapshot.parts)))
+            if generation >= GENERATIONS_KEPT and record["published_at"] <= since:
+                break
+        return folders
+
+
+def _folder_of(path: str) -> str:
+    return "/".join(path.split("/")[:3])
 
 
 def _record_name(number: int) -> str:

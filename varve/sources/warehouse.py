@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from varve.sources.folders import Folder
 from varve.sources.logs import CheckLog, LoadLog
 from varve.sources.table import Table
+from varve.sources.views import is_history, point_in_time_view, table_view
 
 
 class Warehouse:
@@ -34,6 +35,21 @@ class Warehouse:
         table.overwrite(rows)
         return table
 
+    def create_views(self) -> list[str]:
+        """Offer every table to this session's SQL, and return the names of the views.
+
+        ``mart.asset`` becomes ``mart_asset``. A history also gets ``mart_asset_as_of``, which shows
+        the instant in the variable ``mart_asset_as_of_at``, or the current rows while that is null.
+        """
+        views = []
+        for name in (self.root / "tables").names():
+            if table := self.find(name):
+                views.append(re.sub(r"\W", "_", name))
+                table_view(table, views[-1])
+                if is_history(table):
+                    views.append(point_in_time_view(table, f"{views[-1]}_as_of").name)
+        return views
+
     def _table_folder(self, name: str) -> Folder:
         if not re.fullmatch(r"[^\W_][\w.-]*", name):
             raise ValueError(f"{name!r} cannot be the name of a table")

@@ -96,6 +96,7 @@ class TableSpec:
         enforce_columns: Sets rows aside that do not fit the declared types, lengths and
             nullability. Otherwise values are only cast.
         hash_separator: Stores the compatible row hash with this separator, not the exact one.
+        trailing_separator: Whether the text of the compatible row hash ends with the separator.
         cluster_by: Columns that the stored files are ordered by.
         row_limits: The expected size of a batch.
         control_totals: Numeric columns whose sum over the live rows is logged with every load.
@@ -114,6 +115,7 @@ class TableSpec:
     unknown_member: UnknownMember | None = None
     enforce_columns: bool = False
     hash_separator: str | None = None
+    trailing_separator: bool = True
     cluster_by: Sequence[str] = ()
     row_limits: RowLimits = RowLimits()
     control_totals: Sequence[str] = ()

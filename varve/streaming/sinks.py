@@ -2,29 +2,27 @@
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.context import LoadContext
-from varve.functions.names import any_null
+from varve.functions.names import any_null, quoted
 from varve.layout import AUDIT_COLUMNS, VALIDITY_COLUMNS
-from varve.loaders.base import Draft, Loader, loaded_by
+from varve.loaders.base import Draft, Loader
 from varve.loaders.keyed import KeyedLoader, changed, stored
-from varve.loaders.patching import patch_room
 from varve.operators.batches import BatchSeries, deliveries, history_of
-from varve.operators.checks import FLAG_TOTALS, HISTORY_CHECKS, flag_versions
+from varve.operators.checks import HISTORY_CHECKS, history_figures
 from varve.operators.columns import with_audit
 from varve.operators.log_reports import paired_attempts
-from varve.operators.rows import delete_matching, stack
-from varve.operators.skew import NO_HOT_KEYS, spread_join
-from varve.sources.scratch import measured
-from varve.sources.table import CURRENT, PART, QUARANTINE, Snapshot
+from varve.operators.rows import stack
+from varve.operators.skew import NO_HOT_KEYS, hot_keys, spread_join
+from varve.sources.scratch import store
+from varve.sources.table import ADDED, CURRENT, FILE_TAG, PART, QUARANTINE, REPLACED, Snapshot
 from varve.sources.warehouse import Warehouse
 from varve.spec import TableSpec
 
-REPLACED = "replaced"
-
 
 class AppendLoader(Loader):
     """An append-only table that stores each row once. Rows with one key must be copies.
@@ -42,7 +40,10 @@ class AppendLoader(Loader):
 
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
         keys = list(self.spec.keys)
-        rows = self._staged(batch).dropDuplicates(keys)
+        # Rows without a key are copies of each other only if all their values agree.
+        content = F.when(any_null(keys), F.struct(*self.spec.values))
+        staged = self._staged(batch).withColumn("_content", content)
+        rows = with_audit(staged.dropDuplicates([*keys, "_content"]), context)
         if base.row_count():
             # Keys such as landing numbers mostly rise, so their range skips most stored files.
             low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
@@ -51,41 +52,38 @@ class AppendLoader(Loader):
         is_incomplete = any_null([*keys, *self.required])
         rows = rows.withColumn(PART, F.when(is_incomplete, QUARANTINE).otherwise(CURRENT))
         parts = (CURRENT, QUARANTINE)
-        draft = self.table.write(with_audit(rows, context), base, parts, keep=parts)
+        draft = self.table.write(rows, base, parts, keep=parts, cluster_by=self.spec.cluster_by)
         return Draft(draft, {"rows_new": draft.row_count() - base.row_count()})
 
 
 class NewestRowLoader(KeyedLoader):
     """Keeps each key's row that is highest in ``newest_by``; those columns must be stored.
 
-    A late row never overwrites a newer one. The rows that the last load replaced stay readable,
-    so that totals can take them back out.
+    A late row never overwrites a newer one. The rows that the last load added and replaced are
+    kept apart as well, so that totals can follow it without reading the table.
     """
 
-    transient = (REPLACED,)
-
-    def read(self) -> DataFrame:
-        return self.current()
+    transient = (ADDED, REPLACED)
 
     def last_changes(self) -> DataFrame:
         """The rows that the last load added (``sign`` 1) and replaced (``sign`` -1)."""
         snapshot = self.table.latest()
-        session_no, package_name = loaded_by(snapshot).identity
-        is_new = (F.col("dw_session_no") == session_no) & (F.col("dw_package_name") == package_name)
-        added = self.table.read(CURRENT, snapshot=snapshot).where(is_new)
-        replaced = self.table.read(REPLACED, snapshot=snapshot)
-        return stack([added.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
-
-    def _is_unchanged(self) -> Column:
-        staged, current = (
-            F.struct(*[row[name] for name in self.spec.newest_by])
-            for row in (F.col("_staged"), stored(CURRENT))
+        return stack(
+            self.table.read(part, snapshot=snapshot).withColumn("sign", F.lit(sign))
+            for part, sign in ((ADDED, 1), (REPLACED, -1))
         )
+
+    def _compared(self, prefix: str) -> str:
+        return f"struct({', '.join(prefix + quoted(name) for name in self.spec.newest_by)})"
+
+    def _is_unchanged(self, staged: Column, current: Column) -> Column:
         return staged <= current
 
     def _next_rows(self) -> dict[str, Column]:
+        added = F.when(changed("New", "Update"), self._new_row())
         return {
-            CURRENT: F.when(changed("New", "Update"), self._new_row()).otherwise(stored(CURRENT)),
+            CURRENT: added.otherwise(stored(CURRENT)),
+            ADDED: added,
             REPLACED: F.when(changed("Update"), stored(CURRENT)),
         }
 
@@ -110,8 +108,9 @@ class TotalsLoader(Loader):
 class RebuildLoader(Loader):
     """A table derived from each key's events, where a late event can change any of its rows.
 
-    Events are appended to a table of their own. A small batch derives only the keys it touches
-    again, as a patch; a batch that is large beside the table derives all of them.
+    Events are appended to a table of their own. A batch derives only the keys that it touches
+    again, and rewrites only the files that hold them. If the events are clustered by the first key
+    column, those outside the batch's range of it are not even read.
     """
 
     default_severities = {}
@@ -121,8 +120,12 @@ class RebuildLoader(Loader):
         self.events = events
 
     @abstractmethod
-    def _derive(self, events: DataFrame, context: LoadContext) -> tuple[DataFrame, dict[str, str]]:
-        """The rows of the keys in ``events``, and SQL aggregates over them for the checks."""
+    def _derive(self, events: DataFrame) -> DataFrame:
+        """The rows of the keys in ``events``."""
+
+    def _figures(self, rows: DataFrame, context: LoadContext) -> dict[str, int]:
+        """The figures of the checks, measured on the whole draft."""
+        return {}
 
     def _screen(self, source: DataFrame) -> DataFrame:
         return source
@@ -132,17 +135,20 @@ class RebuildLoader(Loader):
 
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
         self.events.run(batch, context)
-        keys = self.spec.keys
-        events, carried = self.events.table.read(CURRENT), []
-        room = patch_room(self.spark, base, [CURRENT])
-        if is_patch := room > 0 and batch.count() <= room:
-            events = spread_join(events, batch.select(*keys).distinct(), keys, "left_semi")
-            carried = [delete_matching(self.table.scan(base.patch_folders()), batch, keys)]
-        derived, figures = self._derive(events, context)
-        derived, observation = measured(derived, rows_written="count(*)", **figures)
-        rows = stack([*carried, with_audit(derived, context)])
-        draft = self.table.write(rows, base, patch=[CURRENT] if is_patch else [])
-        return Draft(draft, observation.get)
+        keys, first = self.spec.keys, quoted(self.spec.keys[0])
+        touched = store(batch.select(*keys).distinct(), low=f"min({first})", high=f"max({first})")
+        is_near = F.col(first).between(touched.figures["low"], touched.figures["high"])
+        events = self.events.table.read(CURRENT).where(is_near)
+        tagged = self.table.read(snapshot=base).where(is_near).withColumn("_file", F.expr(FILE_TAG))
+        with touched as touched_keys:
+            match = partial(spread_join, right=touched_keys, keys=keys, hot=hot_keys(events, keys))
+            tags = match(tagged, how="left_semi").select("_file").distinct().collect()
+            files = self.table.tagged_files(base.paths(), [tag for (tag,) in tags])
+            derived = with_audit(self._derive(match(events, how="left_semi")), context)
+            rows = stack([match(self.table.scan(files), how="left_anti"), derived])
+            draft = self.table.write(rows.hint("rebalance"), base, keep=[CURRENT], replaced=files)
+        figures = self._figures(self.table.read(snapshot=draft), context)
+        return Draft(draft, {"rows_written": draft.row_count(), **figures})
 
 
 class LateHistoryLoader(RebuildLoader):
@@ -151,15 +157,19 @@ class LateHistoryLoader(RebuildLoader):
     bookkeeping = f"{VALIDITY_COLUMNS}, {AUDIT_COLUMNS}"
     default_severities = HISTORY_CHECKS
 
-    def _derive(self, events: DataFrame, context: LoadContext) -> tuple[DataFrame, dict[str, str]]:
-        spec, moment = self.spec, context.effective_at
+    def _derive(self, events: DataFrame) -> DataFrame:
+        spec = self.spec
         delivered = deliveries(events, spec.keys, spec.newest_by, spec.values)
-        history = history_of(delivered, spec.keys, spec.tracked, BatchSeries([]))
-        return flag_versions(history, spec.keys, "dw_version", moment, NO_HOT_KEYS), FLAG_TOTALS
+        return history_of(delivered, spec.keys, spec.tracked, BatchSeries([]))
+
+    def _figures(self, rows: DataFrame, context: LoadContext) -> dict[str, int]:
+        moment = context.effective_at
+        figures = history_figures(rows, self.spec.keys, "dw_version", moment, NO_HOT_KEYS)
+        return {check: figures[check] for check in HISTORY_CHECKS}
 
 
 class AttemptsLoader(RebuildLoader):
     """The attempts of the loads in a log, each paired with the entry that follows it."""
 
-    def _derive(self, events: DataFrame, context: LoadContext) -> tuple[DataFrame, dict[str, str]]:
-        return paired_attempts(events), {}
+    def _derive(self, events: DataFrame) -> DataFrame:
+        return paired_attempts(events)
