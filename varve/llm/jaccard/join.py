@@ -12,7 +12,10 @@ Only documents that are much alike and yet not connected by step 3 cost quadrati
 spread over tiles. Sets are compared as 64-bit hashes.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,10 +24,10 @@ from pyspark.sql import functions as F
 from varve.llm.groups import broadcast_if_small, per_salt, salt, salts_in_use
 from varve.llm.jaccard.prefixes import prefix_profiles
 from varve.llm.jaccard.shingles import Similarity, fingerprint, shingle_sets
-from varve.llm.jaccard.tiles import spanning_links
+from varve.llm.jaccard.tiles import all_links, join_cells, spanning_links
 from varve.llm.tasks import Batches, chunks, map_batches, short_lived_shuffles
 from varve.operators.graph import connected_components
-from varve.operators.skew import hot_keys, spread_join
+from varve.operators.skew import FrequentKeys, hot_keys, spread_join
 from varve.session import together
 from varve.sources.scratch import Stored, store
 
@@ -68,15 +71,53 @@ def drop_near_duplicates(
     return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
+def similar_pairs(
+    documents: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """The links themselves: ``doc_id``, a lower ``other_id``, and their ``jaccard`` similarity.
+
+    Documents with equal sets are listed only with the lowest of them, at similarity 1, and that one
+    has all links to different sets. Near copies make as many pairs as they have links, so prefer
+    ``similar_groups`` where the groups suffice. Odd rows link as they do there.
+    """
+    texts, link = _texts(documents), partial(all_links, similarity=similarity)
+    with short_lived_shuffles(documents.sparkSession):
+        profiles = _stored_profiles(texts, similarity)
+        with _suspects(texts, profiles, similarity) as suspects:
+            residents = _residents(suspects.hubs.withColumn("label", F.col("doc_id")))
+            with store(_visits_to_cells(residents, suspects, similarity)) as visits:
+                members = residents.unionByName(visits)
+                near = store(join_cells(members, suspects.sets, link, tile_shingles)).rows
+    links = near.unionByName(_links_between_copies(profiles)).where("source != target")
+    ends = F.greatest("source", "target"), F.least("source", "target")
+    return links.groupBy(*ends).agg(F.max("jaccard")).toDF("doc_id", "other_id", "jaccard")
+
+
+class _Suspects(NamedTuple):
+    """The distinct sets that may have a link: their profiles, hubs and whole shingles."""
+
+    profiles: DataFrame
+    hot_tokens: FrequentKeys
+    hubs: DataFrame
+    sets: DataFrame
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def _stored_profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    profiles = prefix_profiles(texts, similarity)
+    return store(profiles.select("*", salt(F.monotonically_increasing_id()))).rows
+
+
 def _profiles_and_components(
     documents: DataFrame, similarity: Similarity, tile_shingles: int
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's profile, and the ``lead`` of each ``doc_id`` that has a link."""
-    spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    spark, texts = documents.sparkSession, _texts(documents)
     with short_lived_shuffles(spark):
-        unsalted = prefix_profiles(texts, similarity)
-        profiles = store(unsalted.select("*", salt(F.monotonically_increasing_id()))).rows
+        profiles = _stored_profiles(texts, similarity)
         copies, near = together(
             spark,
             lambda: store(_links_between_copies(profiles)).rows,
@@ -92,38 +133,50 @@ def _links_between_copies(profiles: DataFrame) -> DataFrame:
         F.min("doc_id").alias("target"), F.max("doc_id").alias("last"), salts_in_use()
     )
     copies = rows.join(per_salt(groups.where("target < last")), ["fingerprint", "salt"])
-    return copies.selectExpr("doc_id AS source", "target")
+    return copies.selectExpr("doc_id AS source", "target", "1D AS jaccard")
 
 
 def _links_between_sets(
     texts: DataFrame, profiles: DataFrame, similarity: Similarity, tile_shingles: int
 ) -> DataFrame:
+    link = partial(spanning_links, similarity=similarity)
+    with _suspects(texts, profiles, similarity) as suspects:
+
+        def compare(members: DataFrame) -> DataFrame:
+            return store(join_cells(members, suspects.sets, link, tile_shingles)).rows
+
+        spokes = compare(_visits_to_hubs(suspects.hubs))
+        linked = spokes.selectExpr("source AS doc_id", "target").distinct()
+        labelled = suspects.hubs.join(linked, "doc_id", "left")
+        labelled = labelled.withColumn("label", F.coalesce("target", "doc_id"))
+        with (
+            store(_residents(labelled)) as residents,
+            store(_visits_to_cells(residents, suspects, similarity)) as visits,
+        ):
+            return spokes.unionByName(compare(residents.unionByName(visits)))
+
+
+@contextmanager
+def _suspects(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> Iterator[_Suspects]:
     traits = [F.first(n).alias(n) for n in ("size", "shared", "matches", "commonness", "prefix")]
     by_set = profiles.where("size(prefix) > 0").groupBy("fingerprint")
     with store(by_set.agg(F.min("doc_id").alias("doc_id"), *traits)) as distinct:
         hot_tokens = hot_keys(distinct.select(F.explode("prefix").alias("token")), ["token"])
-        on_token = partial(spread_join, keys=["token"], how="inner", hot=hot_tokens)
-        hubs = store(_hubs(distinct, on_token))
-        with store(_whole_sets(texts, distinct, hubs, similarity.width)) as sets:
-
-            def compare(members: DataFrame) -> DataFrame:
-                return store(spanning_links(members, sets, similarity, tile_shingles)).rows
-
-            spokes = compare(_visits_to_hubs(hubs.rows))
-            with store(_residents(hubs.rows, spokes)) as residents:
-                visits = store(_visits_to_cells(residents, distinct, similarity, on_token))
-                return spokes.unionByName(compare(residents.unionByName(visits.rows)))
+        hubs = store(_hubs(distinct, hot_tokens))
+        with hubs, store(_whole_sets(texts, distinct, hubs, similarity.width)) as sets:
+            yield _Suspects(distinct, hot_tokens, hubs.rows, sets)
 
 
-def _hubs(distinct: DataFrame, on_token) -> DataFrame:
+def _hubs(distinct: DataFrame, hot_tokens: FrequentKeys) -> DataFrame:
     """The ``hub`` of each document that shares a prefix token; a hub may be its own."""
     # The tiny second term settles ties in the same way for every token.
     rank = F.col("commonness") * (1 + F.hash("doc_id") * 1e-18)
-    postings = distinct.select("doc_id", "size", rank.alias("rank"), F.explode("prefix").alias("token"))
+    tokens = F.explode("prefix").alias("token")
+    postings = distinct.select("doc_id", "size", rank.alias("rank"), tokens)
     typical = postings.groupBy("token").agg(
         F.max_by("doc_id", "rank").alias("hub"), F.count("*").alias("holders")
     )
-    votes = on_token(postings.drop("rank"), typical.where("holders > 1").drop("holders"))
+    votes = spread_join(postings, typical.where("holders > 1"), ["token"], "inner", hot=hot_tokens)
     return (
         votes.groupBy("doc_id", "size", "hub")
         .count()
@@ -162,16 +215,15 @@ def _visits_to_hubs(hubs: DataFrame) -> DataFrame:
     )
 
 
-def _residents(hubs: DataFrame, spokes: DataFrame) -> DataFrame:
-    """Each document in its own cell, labelled by its hub if it links to that."""
-    linked = hubs.join(spokes.distinct().withColumnRenamed("source", "doc_id"), "doc_id", "left")
-    return linked.withColumn("label", F.coalesce("target", "doc_id")).selectExpr(
+def _residents(labelled: DataFrame) -> DataFrame:
+    """Each document in its own cell. Its ``label`` is its hub if it links to that, else its id."""
+    return labelled.selectExpr(
         "xxhash64(hub, label = hub) AS cell", "true AS is_resident", "doc_id", "label", "size"
     )
 
 
 def _visits_to_cells(
-    residents: DataFrame, distinct: DataFrame, similarity: Similarity, on_token
+    residents: DataFrame, suspects: _Suspects, similarity: Similarity
 ) -> DataFrame:
     """Each document with the cells in which it may link to a set that is no larger.
 
@@ -179,7 +231,7 @@ def _visits_to_cells(
     index has one entry per token and cell, which is as lenient as any document in that cell.
     """
     postings = (
-        distinct.join(residents.select("doc_id", "cell", "label"), "doc_id")
+        suspects.profiles.join(residents.select("doc_id", "cell", "label"), "doc_id")
         .select("*", F.posexplode("prefix").alias("place", "token"))
         .withColumn("reach", F.expr("shared - place - 1 + matches"))
         .select("token", "doc_id", "cell", "label", "size", "matches", "reach")
@@ -202,7 +254,7 @@ def _visits_to_cells(
     )
     has_matches = F.count("*") >= F.min(F.least("matches", "fewest"))
     return (
-        on_token(postings.drop("cell"), index, condition=may_link)
+        spread_join(postings.drop("cell"), index, ["token"], "inner", may_link, suspects.hot_tokens)
         .groupBy("cell", "doc_id", "label")
         .agg(has_matches.alias("has_matches"), F.max("size").alias("size"))
         .where("has_matches")

@@ -70,7 +70,8 @@ def prefix_profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Chunks and buckets grow with the root of the corpus, which keeps the messages well filled.
     chunk_bytes = max(_SMALLEST_CHUNK, 10 * isqrt(total))
-    buckets = max(task_count(documents.sparkSession), ceil(total / chunk_bytes / _CHUNKS_PER_BUCKET))
+    fewest_buckets = ceil(total / chunk_bytes / _CHUNKS_PER_BUCKET)
+    buckets = max(fewest_buckets, task_count(documents.sparkSession))
     ask = partial(_questions, width=similarity.width, chunk_bytes=chunk_bytes, buckets=buckets)
     # The sort makes a retried task cut the same chunks.
     questions = map_batches(
@@ -106,8 +107,9 @@ def _questions(batches: Batches, width: int, chunk_bytes: int, buckets: int) ->
                 sets[row] = sets[row][:0]
             else:
                 seen.add(name)
-        post = hash((chunk,)) % buckets
-        yield pa.record_batch([[chunk], [post], [roster.tobytes()], [None], [None]], schema=_MESSAGE)
+        # Any bucket may carry the roster on to where the answers meet.
+        message = {"chunk": chunk, "bucket": hash((chunk,)) % buckets}
+        yield pa.RecordBatch.from_pylist([message | {"documents": roster.tobytes()}], _MESSAGE)
         yield _split_by_bucket(chunk, sets, buckets)
 
 

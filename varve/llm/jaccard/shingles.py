@@ -49,8 +49,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     for place in range(width):
         hashes *= _MULTIPLIER
         hashes += padded[place : place + len(hashes)]
-    shingles = np.maximum(counts - width + 1, counts > 0)
-    return [sorted_distinct(hashes[at : at + n]) for at, n in zip(starts.tolist(), shingles.tolist())]
+    ends = starts[:-1] + np.maximum(counts - width + 1, counts > 0)
+    return [sorted_distinct(hashes[start:end]) for start, end in zip(starts, ends)]
 
 
 def fingerprint(shingles: np.ndarray) -> bytes:

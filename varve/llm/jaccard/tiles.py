@@ -1,12 +1,12 @@
 """Comparing the residents of a cell with its visitors, in tiles of bounded size.
 
-A tile returns only the links that connect what was not connected before, so a group of near copies
-yields about one link per document and never its pairs.
+Where only the groups are wanted, a tile returns just the links that connect what was not connected
+before. A group of near copies then yields about one link per document and never its pairs.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,7 @@ from varve.llm.tasks import Batches, map_batches
 
 # What a document takes in a tile beside its shingles, counted in shingles.
 _DOCUMENT_OVERHEAD = 100
+_LINKS_PER_BATCH = 10_000
 
 
 class Member(NamedTuple):
@@ -36,14 +37,19 @@ class Member(NamedTuple):
     shingles: np.ndarray
 
 
-def spanning_links(
-    members: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int
+Link = tuple[int, int, float]
+TileJoin = Callable[[Sequence[Member], Sequence[Member]], Iterator[Link]]
+
+
+def join_cells(
+    members: DataFrame, sets: DataFrame, join_tile: TileJoin, tile_shingles: int
 ) -> DataFrame:
-    """Links of ``source`` and ``target`` that connect each visitor to all residents it links to.
+    """The links from a visitor, ``source``, to a resident, ``target``, with their ``jaccard``.
 
     Args:
         members: ``cell``, ``is_resident``, ``doc_id``, ``label`` and ``size``; read twice.
         sets: ``doc_id`` and its ``shared``, ``matches``, ``prefix`` and ``shingles``.
+        join_tile: Finds the links between some of a cell's residents and some of its visitors.
         tile_shingles: About how many shingles either side of a tile holds.
     """
     is_resident, weight = F.col("is_resident"), F.col("size") + _DOCUMENT_OVERHEAD
@@ -62,15 +68,14 @@ def spanning_links(
         .join(sets, "doc_id")
         .withColumn("own", F.expr("pmod(hash(doc_id), if(is_resident, rows, cols))").cast("long"))
         .withColumn("other", F.expr("explode(sequence(0, if(is_resident, cols, rows) - 1))"))
-        .withColumn(
-            "tile", F.expr("if(is_resident, xxhash64(cell, own, other), xxhash64(cell, other, own))")
-        )
+        .withColumn("place", F.expr("if(is_resident, own * cols + other, other * cols + own)"))
+        .withColumn("tile", F.xxhash64("cell", "place"))
         .select(*Member._fields)
     )
     return map_batches(
         tiled.repartition("tile").sortWithinPartitions("tile", "doc_id"),
-        partial(_link_tiles, similarity=similarity),
-        "source long, target long",
+        partial(_link_tiles, join_tile=join_tile),
+        "source long, target long, jaccard double",
     )
 
 
@@ -108,50 +113,67 @@ class Residents:
         found = np.flatnonzero((matched >= demanded) & sizes_fit)
         return found[np.argsort(-matched[found], kind="stable")]
 
-    def verified(self, visitor: Member, candidates: np.ndarray) -> np.ndarray:
-        """The candidates whose whole set is alike enough."""
+    def verified(self, visitor: Member, candidates: np.ndarray) -> Iterator[tuple[int, float]]:
+        """The candidates whose whole set is alike enough, each with its similarity."""
         places = np.searchsorted(self._vocabulary, visitor.shingles)
         in_visitor = np.zeros(len(self._vocabulary), bool)
         in_visitor[places[self._vocabulary.take(places, mode="clip") == visitor.shingles]] = True
         sizes = self._sizes[candidates]
         common = in_visitor[self._codes[ranges(self._starts[candidates], sizes)]]
         overlaps = np.add.reduceat(common, offsets_of(sizes)[:-1], dtype=np.int64)
-        return candidates[self._similarity.suffices(overlaps, len(visitor.shingles), sizes)]
+        links = self._similarity.suffices(overlaps, len(visitor.shingles), sizes)
+        jaccard = overlaps / (len(visitor.shingles) + sizes - overlaps)
+        return zip(candidates[links].tolist(), jaccard[links].tolist())
 
 
-def _following(member: Member) -> np.ndarray:
-    """How many of the member's shingles come after each token of its prefix."""
-    return member.shared - 1 - np.arange(len(member.prefix))
-
-
-def _link_tiles(batches: Batches, similarity: Similarity) -> Batches:
-    links = []
-    for _, tile in groupby(_members(batches), key=lambda member: member.tile):
-        sides = {True: [], False: []}
-        for member in tile:
-            sides[member.is_resident].append(member)
-        if all(sides.values()):
-            links += _link_tile(sides[True], sides[False], similarity)
-    ends = np.array(links, np.int64).reshape(-1, 2).T.copy()
-    yield pa.record_batch({"source": ends[0], "target": ends[1]})
-
-
-def _link_tile(
+def spanning_links(
     residents: Sequence[Member], visitors: Sequence[Member], similarity: Similarity
-) -> Iterator[tuple[int, int]]:
+) -> Iterator[Link]:
+    """Enough links to connect each visitor to all the residents that it links to."""
     index = Residents(residents, similarity)
     labels = np.array([member.label for member in (*residents, *visitors)])
     for own, visitor in enumerate(visitors, len(residents)):
         waiting, step = index.candidates(visitor), 1
         # One link makes the rest of its component needless, so the first steps are small.
         while len(waiting := waiting[labels[waiting] != labels[own]]):
-            for other in index.verified(visitor, waiting[:step]):
+            for other, jaccard in index.verified(visitor, waiting[:step]):
                 if labels[other] != labels[own]:
                     labels[labels == labels[other]] = labels[own]
-                    yield visitor.doc_id, residents[other].doc_id
+                    yield visitor.doc_id, residents[other].doc_id, jaccard
             waiting, step = waiting[step:], step * 8
 
 
+def all_links(
+    residents: Sequence[Member], visitors: Sequence[Member], similarity: Similarity
+) -> Iterator[Link]:
+    """Every link of a visitor to a resident."""
+    index = Residents(residents, similarity)
+    for visitor in visitors:
+        for other, jaccard in index.verified(visitor, index.candidates(visitor)):
+            yield visitor.doc_id, residents[other].doc_id, jaccard
+
+
+def _following(member: Member) -> np.ndarray:
+    """How many of the member's shingles come after each token of its prefix."""
+    return member.shared - 1 - np.arange(len(member.prefix))
+
+
+def _link_tiles(batches: Batches, join_tile: TileJoin) -> Batches:
+    links = (link for sides in _tiles(batches) for link in join_tile(*sides))
+    for some in batched(links, _LINKS_PER_BATCH):
+        yield pa.record_batch(list(zip(*some)), ["source", "target", "jaccard"])
+
+
+def _tiles(batches: Batches) -> Iterator[tuple[list[Member], list[Member]]]:
+    """The residents and the visitors of each tile that has both."""
+    for _, tile in groupby(_members(batches), key=lambda member: member.tile):
+        residents, visitors = [], []
+        for member in tile:
+            (residents if member.is_resident else visitors).append(member)
+        if residents and visitors:
+            yield residents, visitors
+
+
 def _members(batches: Batches) -> Iterator[Member]:
     for batch in batches:
         *numbers, prefixes, shingles = batch.columns
