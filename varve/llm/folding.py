@@ -52,7 +52,7 @@ class Folded:
         return [text.strip(" ") for text in joined.split("\0" * self._gap)[1:-1]]
 
     def locate(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For spans of ``codes``: the text at their middle, and their start and end in that text."""
+        """For spans of ``codes``: the text at their middle, and their start and end in it."""
         source = np.flatnonzero(self._kept)
         texts = np.searchsorted(self._starts, source[(starts + ends) // 2], "right") - 1
         first, stop = self._starts[texts], self._starts[texts + 1] - self._gap

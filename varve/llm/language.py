@@ -5,7 +5,7 @@ where references to them are cheapest. A text is reduced to its lower-case words
 every dictionary, piece by piece so that it cannot lean on its own earlier content.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -26,6 +26,7 @@ MAX_LANGUAGES = 1_000
 SMALLEST_MARGIN = 0.02
 
 _LETTERS = "LM"
+_LONGEST_WORD = 32
 _PIECE_BYTES = 4_096
 _LEVEL = 5
 # Zstandard stores a piece unchanged unless it gains enough, which would make all short texts tie.
@@ -44,13 +45,13 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> pa.Array:
         """For each text, its language and by what part that beats the next smallest encoding."""
-        return pa.array(map(self._best, Folded(texts, _LETTERS).texts()), _PREDICTION, size=len(texts))
+        folded = Folded(texts, _LETTERS).texts()
+        return pa.array([self._best(words) for words in folded], _PREDICTION)
 
     def _best(self, words: str) -> tuple[str, float]:
         if not self.dictionaries or not any(map(str.isalpha, words)):
             return UNDETERMINED, 0.0
-        data = f" {words} ".encode()
-        pieces = [data[at : at + _PIECE_BYTES] + _PADDING for at in range(0, len(data), _PIECE_BYTES)]
+        pieces = [piece + _PADDING for piece in _cut(f" {words} ".encode(), _PIECE_BYTES)]
         sizes = [
             sum(len(compressor.compress(piece)) - overhead for piece in pieces)
             for compressor, overhead in self._compressors
@@ -70,9 +71,9 @@ class LanguageModel:
         )
         compressors = []
         for content in contents:
-            dictionary = zstandard.ZstdCompressionDict(
-                content.center(len(content) + 16), zstandard.DICT_TYPE_RAWCONTENT
-            )
+            # Spaces close the outer words, and give even no content the least size allowed.
+            spaced = content.center(len(content) + 16)
+            dictionary = zstandard.ZstdCompressionDict(spaced, zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=settings)
             compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
             compressors.append((compressor, len(compressor.compress(_PADDING))))
@@ -152,10 +153,14 @@ def keep_identified(
     return carried.restore(judged.where(~F.col("rejected")))
 
 
-def _distinct_words(texts: list[str], longest: int = 32) -> pa.Array:
+def _distinct_words(texts: list[str]) -> pa.Array:
     """Each text's words. Long ones, as in scripts without spaces, count as several."""
     words = [
-        list({word[at : at + longest] for word in text.split() for at in range(0, len(word), longest)})
+        list({piece for word in set(text.split()) for piece in _cut(word, _LONGEST_WORD)})
         for text in Folded(texts, _LETTERS).texts()
     ]
     return pa.array(words, pa.list_(pa.string()))
+
+
+def _cut(whole: Sequence, size: int) -> list:
+    return [whole[at : at + size] for at in range(0, len(whole), size)]

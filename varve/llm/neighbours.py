@@ -106,7 +106,7 @@ def _block_count(vectors: DataFrame, block_values: int) -> int:
 def _dealt(vectors: DataFrame, own: str, blocks: int, other: str, other_blocks: int) -> DataFrame:
     """Each distinct row in its ``own`` block, once for every block of the ``other`` table."""
     # New names keep the two sides of the cogroup apart when both come from one table.
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
+    rows = vectors.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
     return (
         rows.where("id IS NOT NULL AND array_size(vector) > 0")
         .distinct()

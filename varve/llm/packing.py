@@ -3,8 +3,8 @@
 As in Gupta and Ho, "A New Heuristic Algorithm for the One-Dimensional Bin-Packing Problem" (1999),
 each sequence takes the fullest combination of the pieces that are left. Pieces of one length are
 interchangeable, so the plan needs only the number of pieces of each length. Its size depends on the
-capacity and not on the corpus, and it covers the whole corpus at once: no slack is lost at the edges
-of partitions. Each piece then finds its place from its rank among those of its length.
+capacity and not on the corpus, and it covers the whole corpus at once: no slack is lost at the
+edges of partitions. Each piece then finds its place from its rank among those of its length.
 """
 
 from bisect import bisect_right

@@ -94,7 +94,8 @@ class QGramIndex:
         for in_text, in_items in self._hits(folded.codes):
             windows = self._candidate_windows(in_text, in_items)
             for at in range(0, len(windows), _WINDOWS_AT_ONCE):
-                found += map(_merged, self._verified(folded.codes, windows[at : at + _WINDOWS_AT_ONCE]))
+                some = windows[at : at + _WINDOWS_AT_ONCE]
+                found += map(_merged, self._verified(folded.codes, some))
         spans = np.sort(_merged(np.concatenate(found)), order=["start", "item"])
         owners, spans["start"], spans["end"] = folded.locate(spans["start"], spans["end"])
         return owners, spans

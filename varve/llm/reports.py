@@ -1,6 +1,6 @@
 """Each corpus operator run over a whole table, with a digest of what it made of every row.
 
-The tables are ``documents``, ``pages``, ``embeddings`` and ``benchmark``, as Parquet in ``data_dir``.
+``data_dir`` holds the tables as Parquet: documents, pages, embeddings and benchmark.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,7 +115,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the plain kinds."""
+    """Each document's secrets as ``kind:start:end``, each span being a whole match.
+
+    The counts and the digest cover only the ``COUNTED_SECRETS``.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda found: found["kind"].isin(*kinds))

@@ -27,7 +27,7 @@ PLACEHOLDER = "[REDACTED]"
 
 _FOLDED_BYTES = bytes(48 if chr(byte) in string.hexdigits else byte for byte in range(256)).lower()
 _FINDINGS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()})
+    pa.struct({"kind": pa.string()} | dict.fromkeys(("start", "end", "value_start"), pa.int64()))
 )
 
 
@@ -54,7 +54,8 @@ RULES = (
     Rule(
         "assign",
         ("password", "passwd", "secret", "token", "apikey", "api_key"),
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)"
+        r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         shortest=6,
     ),
     Rule("access", ("AKIA",), "AKIA[A-Z0-9]+", shortest=20),

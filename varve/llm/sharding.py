@@ -35,8 +35,8 @@ _PLACED = "group_key binary, salts array<int>, shard int"
 def measure(documents: DataFrame, tokens: Column | None = None) -> DataFrame:
     """Add what ``assign_shards`` needs, in place of any columns of the same names.
 
-    ``size`` is the UTF-8 bytes of ``text`` and one for a separator, ``tokens`` by default its words,
-    and ``group_key`` its digest. A null text counts as an empty one.
+    ``size`` is the UTF-8 bytes of ``text`` and one for a separator, ``tokens`` by default its
+    words, and ``group_key`` its digest. A null text counts as an empty one.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return documents.withColumns(
@@ -124,8 +124,8 @@ def _place(groups: DataFrame, capacity: np.ndarray, shards: int, lane_groups: in
         return _with_shards(lane, place_by_dot_product(demands, room * demands.sum(axis=0)))
 
     ship_code(spark)
-    dealt = groups.where(~is_large).withColumn("lane", F.pmod(F.xxhash64("group_key", "piece"), lanes))
-    rest = dealt.groupBy("lane").applyInArrow(pack_lane, _PLACED)
+    dealt = groups.withColumn("lane", F.pmod(F.xxhash64("group_key", "piece"), lanes))
+    rest = dealt.where(~is_large).groupBy("lane").applyInArrow(pack_lane, _PLACED)
     return rest.unionByName(spark.createDataFrame(first, rest.schema))
 
 

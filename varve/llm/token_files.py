@@ -124,7 +124,7 @@ def _write_part(batches: Batches, uri: str, vocabulary: Vocabulary, dtype: str)
     with folder.create(f"{name}.offsets") as stream:
         stream.write(offsets.astype(_OFFSET))
     roster = pa.record_batch({"doc_id": pa.concat_arrays(doc_ids)})
-    with folder.create(f"{name}.documents") as stream, pa.ipc.new_file(stream, roster.schema) as file:
+    with folder.create(f"{name}.documents") as sink, pa.ipc.new_file(sink, roster.schema) as file:
         file.write(roster)
     sizes = {"documents": len(roster), "tokens": int(offsets[-1])}
     yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "dtype": dtype, **sizes}])

@@ -1,9 +1,9 @@
 """Judging URLs by allow and block rules, as a sort-merge range join.
 
 With its labels reversed, a host and all its subdomains are one interval of keys: those that start
-with ``org.example.``. The key space is cut into ranges of equally many URLs, and each rule is copied
-to the ranges that its interval meets. One sorted sweep per range then keeps a stack of the nested
-hosts that are open. The paths of one host's rules are nested intervals in the same way.
+with ``org.example.``. The key space is cut into ranges of equally many URLs, and each rule is
+copied to the ranges that its interval meets. One sorted sweep per range then keeps a stack of the
+nested hosts that are open. The paths of one host's rules are nested intervals in the same way.
 
 Neither table is broadcast, so both may be large. A key ends with a hash of its row, so a host with
 very many URLs spans several ranges. A task holds only the rules of the hosts on its stack.

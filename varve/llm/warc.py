@@ -11,6 +11,7 @@ import gzip
 import hashlib
 import json
 import zlib
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import lru_cache, partial
 from itertools import chain
@@ -36,6 +37,7 @@ _ARCHIVE_SUFFIX = ".warc.gz"
 _INDEX_SUFFIX = ".index.jsonl"
 _SPLIT_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
+_ROWS_AT_ONCE = 256
 _INDEX = "archive string, offset long, length long, record_id string, type string, url string"
 _SUMMARY = pa.schema({"archive": pa.string(), "records": pa.int64(), "error": pa.string()})
 _RECORD = pa.schema(
@@ -137,9 +139,7 @@ def read_records(spark: SparkSession, path: str, index: DataFrame | None = None)
 
 
 def _write_archive(batches: Batches, uri: str, date: str, level: int) -> Batches:
-    pages = (
-        page for b in batches for at in range(0, len(b), 256) for page in b[at : at + 256].to_pylist()
-    )
+    pages = _as_dicts(batches)
     if (first := next(pages, None)) is None:
         return
     name, count = f"pages-{TaskContext.get().partitionId():06d}{_ARCHIVE_SUFFIX}", 0
@@ -150,6 +150,12 @@ def _write_archive(batches: Batches, uri: str, date: str, level: int) -> Batches
     yield pa.record_batch({"archive": [name], "records": [count]})
 
 
+def _as_dicts(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        for at in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch[at : at + _ROWS_AT_ONCE].to_pylist()
+
+
 def _page_record(page: dict, date: str) -> bytes:
     digest, is_revisit = page["digest"].hex(), page["first"] not in (None, page["page_id"])
 
@@ -238,8 +244,11 @@ def _parsed(content: bytes) -> dict:
         "refers_to_record": fields.get("warc-refers-to"),
     }
     if record["record_type"] != "revisit":
-        digest = hashlib.sha256(payload).hexdigest()
-        return record | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
+        return record | {
+            "payload": payload,
+            "payload_bytes": len(payload),
+            "payload_digest": hashlib.sha256(payload).hexdigest(),
+        }
     algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
     return record | {
         "payload_bytes": _integer(http.get("content-length")),
