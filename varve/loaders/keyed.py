@@ -159,7 +159,8 @@ class KeyedLoader(Loader):
         sides = [
             batch.selectExpr(
                 *self._keys,
-                f"{_struct_sql(spec.values)} AS _staged",
+                # A struct without fields cannot be stored.
+                f"{_struct_sql(spec.values) if spec.values else 'struct(0 AS _none)'} AS _staged",
                 f"{_struct_sql(spec.newest_by or spec.values)} AS _order",
             )
         ]
