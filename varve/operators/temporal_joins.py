@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.times import to_the_second, whole_seconds
 from varve.operators.narrowing import TouchedKeys
-from varve.operators.skew import FrequentKeys, frequent_keys, hot_keys, spread_join
+from varve.operators.skew import FrequentKeys, frequent_keys, spread_join
 from varve.sources.scratch import store
 
 LONG_HISTORY_SETTING = "spark.varve.longHistoryVersions"
