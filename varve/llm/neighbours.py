@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from varve.llm.tasks import ship_code
+from varve.llm.tasks import prepare_session
 
 BLOCK_VALUES = 1 << 22
 
@@ -60,7 +60,7 @@ def nearest_neighbours(
     def search(some_queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return _search_blocks(some_queries, candidates, k)
 
-    ship_code(spark)
+    prepare_session(spark)
     pairs = left.groupBy(blocks).cogroup(right.groupBy(blocks))
     found = pairs.applyInArrow(search, from_arrow_schema(_FOUND))
     nearest_first = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from varve.llm.columns import Carried
 from varve.llm.groups import per_salt, salt, salts_in_use, with_position
-from varve.llm.tasks import ship_code
+from varve.llm.tasks import prepare_session
 from varve.sources.scratch import store
 
 # How much each dimension counts in the dot product. Where they conflict, bytes come out most even.
@@ -123,7 +123,7 @@ def _place(groups: DataFrame, capacity: np.ndarray, shards: int, lane_groups: in
         lane, demands = _demands(lane, capacity)
         return _with_shards(lane, place_by_dot_product(demands, room * demands.sum(axis=0)))
 
-    ship_code(spark)
+    prepare_session(spark)
     dealt = groups.withColumn("lane", F.pmod(F.xxhash64("group_key", "piece"), lanes))
     rest = dealt.where(~is_large).groupBy("lane").applyInArrow(pack_lane, _PLACED)
     return rest.unionByName(spark.createDataFrame(first, rest.schema))

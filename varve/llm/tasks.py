@@ -15,16 +15,28 @@ from pyspark.sql import functions as F
 
 from varve.sources.folders import work_folder
 
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 16
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts = WeakSet()
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def ship_code(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Let the session's executors run this package, on small batches unless it says otherwise.
+
+    A batch is held several times over on its way to Python, all of it outside the Java heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_code(spark)
+
+
+def _ship_code(spark: SparkSession) -> None:
     """Make varve importable on every executor, also on those that join later."""
     context = spark.sparkContext
     if context in _supplied_contexts:
@@ -65,8 +77,15 @@ def valid_text(name: str = "text") -> Column:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], columns) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    ship_code(rows.sparkSession)
-    return rows.mapInArrow(function, columns)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker process outlives the task, and would keep its peak memory while it idles.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    prepare_session(rows.sparkSession)
+    return rows.mapInArrow(run, columns)
 
 
 def per_text(
@@ -83,7 +102,7 @@ def per_text(
         results = [function(chunk["text"].to_pylist()) for chunk in distinct] or [function([])]
         return pa.concat_arrays(results).take(coded.indices)
 
-    ship_code(spark)
+    prepare_session(spark)
     # The mark keeps the optimizer from running it once for a filter and again for a projection.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)
 
