@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from varve.llm import warc_format
 from varve.llm.files import SharedFolder, new_output
 from varve.llm.groups import broadcast_if_small, per_salt, salt, salts_in_use
-from varve.llm.tasks import Batches, map_batches, short_lived_shuffles, valid_text
+from varve.llm.tasks import Batches, map_batches, short_lived_shuffles, task_count, valid_text
 from varve.session import control_table
 from varve.sources.folders import Folder
 from varve.sources.scratch import store
@@ -130,7 +130,8 @@ def read_records(spark: SparkSession, path: str, index: DataFrame | None = None)
     """
     index = read_index(spark, path) if index is None else index
     members = index.select("archive", "offset", "length")
-    splits = members.repartition("archive", F.expr(f"offset DIV {_SPLIT_BYTES}"))
+    # The index is tiny beside the records, so Spark must not choose the number of tasks by it.
+    splits = members.repartition(task_count(spark), "archive", F.expr(f"offset DIV {_SPLIT_BYTES}"))
     return map_batches(
         splits.sortWithinPartitions("archive", "offset"),
         partial(_read_members, uri=Folder(spark, path).uri),
