@@ -19,7 +19,7 @@ from varve.llm import packing, token_files
 from varve.llm.tokens import TOKEN_ID, Vocabulary, WordEncoder, works_word_by_word
 
 BY_WORDS, BY_BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = [*"aZ1 '\n\t\x1c\xa0\u0301Σİé😀.", "  ", "'s", "'ll", "<|endoftext|>", "<|"]
+AWKWARD = [*"aZ1 '\n\t\r\v\f\x1c\xa0\u0301Σİé😀.", "  ", "'s", "'ll", "<|endoftext|>", "<|"]
 
 
 def definition(name: str) -> str:

@@ -107,7 +107,7 @@ class WordEncoder(TextEncoder):
         self._offsets = offsets_of([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.split_pattern(texts, " ")
+        split = pc.ascii_split_whitespace(texts)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
         self._words = coded.dictionary
