@@ -11,6 +11,7 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.llm.texts import DOCUMENT, edited, prose, words
+from varve.llm import groups
 from varve.llm.jaccard import join
 from varve.llm.jaccard.join import drop_near_duplicates, similar_groups, similar_pairs
 from varve.llm.jaccard.prefixes import cheapest_matches
@@ -54,8 +55,7 @@ def tangled_corpus(seed: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "similarity, tile_shingles",
-    [(Similarity(), join.TILE_SHINGLES), (Similarity(), 2_000), (Similarity(2, 90), 3_000)],
+    "similarity, tile_shingles", [(Similarity(), join.TILE_SHINGLES), (Similarity(2, 90), 3_000)]
 )
 def test_groups_are_those_of_all_pairs(frame, similarity, tile_shingles):
     rows = tangled_corpus(tile_shingles)
@@ -63,6 +63,13 @@ def test_groups_are_those_of_all_pairs(frame, similarity, tile_shingles):
     assert rows_of(found) == by_brute_force(rows, similarity)
 
 
+def test_groups_are_the_same_on_the_paths_of_a_large_corpus(frame, as_if_large, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 0)
+    rows = tangled_corpus(2_000)
+    found = similar_groups(frame(DOCUMENT, *rows).repartition(5), tile_shingles=2_000)
+    assert rows_of(found) == by_brute_force(rows)
+
+
 def test_no_link_between_different_sets_is_lost(frame):
     rows, firsts, expected = tangled_corpus(1), {}, Counter()
     for doc_id, text in rows:
