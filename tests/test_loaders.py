@@ -318,6 +318,9 @@ def test_a_load_rewrites_only_the_files_of_changed_keys(
     assert load(APR, "Delta", [110], 5) == after_delta
     plan = fact.read()._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan and fact.read().count() == 202
+    with settings(spark, {RETENTION_SETTING: "0"}):
+        expired = {path.rpartition("/")[2] for path in fact.table.unused_folders()}
+    assert {file for file in whole if file.rpartition("/")[2] in expired} == whole - after_delta
 
 
 @pytest.mark.parametrize("size", [1_000, 200_000])
@@ -345,11 +348,13 @@ def test_damage_among_the_older_versions_stops_a_load(loader, story):
         things.run(*story[2])
 
 
-def test_a_writer_that_loses_a_row_fails_the_row_count(loader, story, monkeypatch):
+@pytest.mark.parametrize("lost", [3, 2], ids=["of the batch", "beside it"])
+def test_a_writer_that_loses_a_row_fails_the_row_count(loader, story, batch, monkeypatch, lost):
     things = loader("fact", newest_by=["val"])
-    monkeypatch.setattr(things, "_to_files", lambda rows: rows.where("id != 2"))
+    things.run(*story[0])
+    monkeypatch.setattr(things, "_to_files", lambda rows: rows.where(F.col("id") != lost))
     with pytest.raises(ChecksFailed, match="row_count"):
-        things.run(*story[0])
+        things.run(*batch(FEB, "Delta", (3, "changed")))
 
 
 def test_surrogate_keys_do_not_depend_on_partitioning(loader, spark):
@@ -589,6 +594,6 @@ def test_other_columns_are_an_error_until_the_table_is_recreated(loader, story):
     loader("stage").run(*story[0])
     with pytest.raises(ValueError, match="other columns: val"):
         loader("stage", columns="id bigint").run(*story[1])
-    narrower = loader("stage", columns="id bigint")
+    narrower = loader("stage", columns="id bigint", statistics=True)
     narrower.table.recreate()
     assert narrower.read().isEmpty() and narrower.run(*story[1]).status is Status.SUCCEEDED

@@ -146,12 +146,14 @@ class KeyedLoader(Loader):
 
     def _write(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> Draft:
         changes = self._changes(batch, context, base)
-        if not base.paths(*self.rewritten):
-            return self._checked(*self._merge(changes, {}, context, base), batch, context)
-        located = store(changes, **{part: f"collect_set(_{part}_file)" for part in self.rewritten})
-        with located as changes:
-            draft, counts = self._merge(changes, self._touched_files(located, base), context, base)
-        return self._checked(draft, counts, batch, context)
+        if base.paths(*self.rewritten):
+            tags = {part: f"collect_set(_{part}_file)" for part in self.rewritten}
+            with (located := store(changes, **tags)) as changes:
+                files = self._touched_files(located, base)
+                draft, counts = self._merge(changes, files, context, base)
+        else:
+            draft, counts = self._merge(changes, {}, context, base)
+        return self._checked(draft, counts, batch, context, base)
 
     def _changes(self, batch: DataFrame, context: LoadContext, base: Snapshot) -> DataFrame:
         """The keys to write: their ``_change``, ``_staged`` row, and file in each part."""
@@ -227,7 +229,12 @@ class KeyedLoader(Loader):
         return draft, counts.get
 
     def _checked(
-        self, draft: Snapshot, counts: Mapping[str, int], batch: DataFrame, context: LoadContext
+        self,
+        draft: Snapshot,
+        counts: Mapping[str, int],
+        batch: DataFrame,
+        context: LoadContext,
+        base: Snapshot,
     ) -> Draft:
         """Measure the figures of all checks, and the control totals, on the stored rows."""
         spec, live = self.spec, self.table.read(CURRENT, snapshot=draft)
@@ -243,6 +250,10 @@ class KeyedLoader(Loader):
         # Only a raw batch counts each repeat of a key as a row read.
         if spec.newest_by:
             figures["rows_read"] = keys_read
+        # Losing a row that only shared its file with a changed one must fail the row count too.
+        expected = base.row_count(CURRENT) + counts["rows_new"] - counts["rows_deleted"]
+        if (lost := expected - totals["live_rows"] - figures["unknown_rows"]) > 0:
+            figures["rows_written"] = min(figures["rows_written"], figures["rows_read"] - lost)
         as_text = {name: str(total or 0) for name, total in totals.items()}
         return Draft(draft, figures | counts | more, as_text)
 

@@ -235,18 +235,21 @@ class Table:
         if not self._written:
             return
         now, retention = time.time(), self._retention_seconds()
-        for path in self._written.keys() - self._folders_in_use(since=float("inf")):
+        for path in self._written.keys() - map(_folder_of, self._paths_in_use(since=float("inf"))):
             self._in_use_until[path] = min(now, self._in_use_until.get(path, 0))
             if self._in_use_until[path] + retention <= now:
                 del self._in_use_until[path]
                 self._written.pop(path).remove()
 
     def unused_folders(self) -> list[str]:
-        """Expired folders of earlier runs, which a retention job may delete while no load runs."""
+        """What a retention job may delete while no load runs.
+
+        That is the expired folders of earlier runs, and the expired files of folders still in use.
+        """
         data = self.folder / "data"
         stored = {f"data/{name}/{part}" for name in data.names() for part in (data / name).names()}
-        in_use = self._folders_in_use(since=time.time() - self._retention_seconds())
-        return sorted((self.folder / path).path for path in stored - in_use)
+        in_use = self._paths_in_use(since=time.time() - self._retention_seconds())
+        return [(self.folder / path).path for path in self._without(stored - in_use, in_use)]
 
     def refresh_statistics(self) -> None:
         """Store sketches of each file's columns beside the published state.
@@ -254,7 +257,7 @@ class Table:
         Only the files that were written since the last refresh are read.
         """
         spark, latest = self.folder.spark, self.latest()
-        sketched = (each for each in self.snapshots() if self._statistics_folder(each).names())
+        sketched = (each for each, _ in self._records() if self._statistics_folder(each).names())
         earlier = next(sketched, None)
         if earlier == latest:
             return
@@ -280,7 +283,7 @@ class Table:
         reader = self.folder.spark.read.schema(SKETCH_COLUMNS)
         return reader.parquet(self._statistics_folder(snapshot).path)
 
-    def _without(self, paths: Sequence[str], files: Collection[str]) -> list[str]:
+    def _without(self, paths: Collection[str], files: Collection[str]) -> list[str]:
         """The paths less some files. A folder that loses one gives way to its other files."""
         opened = set(map(_folder_of, files)).intersection(paths)
         inside = [f"{path}/{name}" for path in opened for name in (self.folder / path).names()]
@@ -319,14 +322,14 @@ class Table:
             record = json.loads(self._published.read_text(_record_name(number)))
             yield Snapshot(**record["snapshot"]), record
 
-    def _folders_in_use(self, since: float) -> set[str]:
-        """The folders of the newest generations, and of all that readers saw after ``since``."""
-        folders = set()
+    def _paths_in_use(self, since: float) -> set[str]:
+        """The paths of the newest generations, and of all that readers saw after ``since``."""
+        paths = set()
         for generation, (snapshot, record) in enumerate(self._records(), 1):
-            folders.update(map(_folder_of, snapshot.paths(*snapshot.parts)))
+            paths.update(snapshot.paths(*snapshot.parts))
             if generation >= GENERATIONS_KEPT and record["published_at"] <= since:
                 break
-        return folders
+        return paths
 
 
 def _folder_of(path: str) -> str:
