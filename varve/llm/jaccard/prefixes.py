@@ -37,7 +37,7 @@ _CHUNKS_PER_BUCKET = 3
 _MESSAGE = pa.schema(
     {
         "chunk": pa.int64(),
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "documents": pa.binary(),
         "tokens": pa.binary(),
         "counts": pa.binary(),
@@ -77,7 +77,8 @@ def prefix_profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
     questions = map_batches(
         documents.sortWithinPartitions("doc_id", "text"), ask, from_arrow_schema(_MESSAGE)
     )
-    answers = questions.groupBy("bucket").applyInArrow(_answers, questions.schema)
+    by_bucket = questions.repartitionById(buckets, "bucket").groupBy("bucket")
+    answers = by_bucket.applyInArrow(_answers, questions.schema)
     return answers.groupBy("chunk").applyInArrow(
         lambda messages: _profiles(messages, similarity), from_arrow_schema(_PROFILE)
     )
@@ -122,7 +123,7 @@ def _split_by_bucket(chunk: int, sets: list[np.ndarray], buckets: int) -> pa.Rec
     offsets = np.append(firsts, len(order))
     columns = [
         np.full(len(firsts), chunk),
-        bucket[order[firsts]].astype(np.int64),
+        bucket[order[firsts]].astype(np.int32),
         as_binary(rows[order], offsets),
         as_binary(hashes.astype(np.uint32)[order], offsets),
         pa.nulls(len(firsts), pa.binary()),
@@ -154,7 +155,7 @@ def _profiles(messages: pa.Table, similarity: Similarity) -> pa.Table:
     rows, lengths = _unpacked(answers["documents"], np.uint16)
     counts, _ = _unpacked(answers["counts"], np.uint32)
     tokens, _ = _unpacked(answers["tokens"], np.uint32)
-    tokens = np.repeat(answers["bucket"].to_numpy(), lengths) << 32 | tokens
+    tokens = np.repeat(answers["bucket"].to_numpy().astype(np.int64), lengths) << 32 | tokens
 
     sizes, shared = roster["size"].copy(), np.bincount(rows, minlength=len(roster))
     overlap = similarity.least_overlap(sizes)
