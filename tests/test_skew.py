@@ -13,7 +13,7 @@ from varve.layout import OPEN_END
 from varve.operators import skew
 from varve.operators.narrowing import TouchedKeys
 from varve.operators.ordered import OrderedGroups, Previous, Scan
-from varve.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, spread_join
+from varve.operators.skew import HOT_KEY_ROWS_SETTING, grid_join, hot_keys, spread_join
 from varve.operators.temporal_joins import Timeline, join_overlapping
 
 HISTORY = "key int, sk bigint, dw_start_date timestamp_ntz, dw_end_date timestamp_ntz"
@@ -64,6 +64,21 @@ def test_a_salted_join_spreads_the_hot_key_over_the_tasks(skewed, spark):
     assert max(per_task.values()) < 30_000 / 5
 
 
+def test_a_grid_join_spreads_keys_that_are_hot_on_either_side(spark):
+    def side(name: str, only_hot_here: int):
+        key = f"CASE WHEN id < 300 THEN 900 WHEN id < 600 THEN {only_hot_here} ELSE id END AS key"
+        return spark.range(1_000).selectExpr(key, f"id AS {name}")
+
+    left, right = side("one", 901), side("other", 902)
+    with settings(spark, {**UNAIDED, HOT_KEY_ROWS_SETTING: "100"}):
+        joined = grid_join(left, right, ["key"], hot_keys(left, ["key"]), hot_keys(right, ["key"]))
+        assert rows_of(joined) == rows_of(left.join(right, "key"))
+        per_task = rows_of(joined.select("key", F.spark_partition_id()))
+    for hot_key in (900, 901, 902):
+        pairs = [count for (key, _), count in per_task.items() if key == hot_key]
+        assert max(pairs) < sum(pairs) / 2
+
+
 def test_exact_copies_are_spread_too(spark):
     copies = spark.range(0, 32_000, numPartitions=32).selectExpr("id DIV 32000 AS key")
     with settings(spark, {**UNAIDED, HOT_KEY_ROWS_SETTING: "1000"}):

@@ -4,11 +4,15 @@ Both take far fewer steps than the longest path has edges. Each is written to sh
 keeps plans small and lets a lost executor cost one step at most.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.rows import stack
-from varve.operators.skew import FrequentKeys, hot_keys, spread_join
+from varve.operators.skew import FrequentKeys, grid_join, hot_keys, spread_join
+from varve.session import together
 from varve.sources.scratch import store
 
 
@@ -37,11 +41,11 @@ def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFr
     while known.figures["longest"] == span:
         tails = known.rows.where(F.col("distance") == span).selectExpr("source AS via", "target")
         going_on = tails.selectExpr("via AS source").distinct()
-        unfinished = spread_join(known.rows, going_on, ["source"], "left_semi")
-        # Both sides are shuffled for this join, so adaptive execution splits a hub on either.
+        hot_sources, hot_targets = _hubs(known.rows)
+        unfinished = spread_join(known.rows, going_on, ["source"], "left_semi", hot=hot_sources)
+        hot_vias = [replace(hot, keys=["via"]) for hot in (hot_targets, hot_sources)]
         extended = (
-            unfinished.withColumnRenamed("target", "via")
-            .join(tails, "via")
+            grid_join(unfinished.withColumnRenamed("target", "via"), tails, ["via"], *hot_vias)
             .where("source != target")
             .selectExpr("source", "target", f"distance + {span} AS distance", "wanted")
         )
@@ -57,6 +61,12 @@ def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFr
     return stack(found).where("wanted").drop("wanted")
 
 
+def _hubs(paths: DataFrame) -> list[FrequentKeys]:
+    """The nodes at which very many paths start, and those at which very many end."""
+    samples = [partial(hot_keys, paths, [end]) for end in ("source", "target")]
+    return together(paths.sparkSession, *samples)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with the lowest node of its component, ``lead``.
 

@@ -114,15 +114,7 @@ def spread_join(
     hot = hot_keys(left, keys) if hot is None else hot
     on = list(keys)
     if hot:
-        salts = piece_count(left.sparkSession)
-        # Unlike a random salt, this one is the same when a task is retried. The partition number
-        # spreads exact copies of a row as well.
-        scatter = F.hash(F.spark_partition_id(), *map(quoted, left.columns))
-        as_on_left = {key: F.col(key).try_cast(left.schema[key].dataType) for key in keys}
-        left = hot.marked(left.withColumn("_salt", scatter))
-        left = left.withColumn("_salt", F.pmod("_salt", salts)).drop("_key_rows")
-        each_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-        right = hot.marked(right.withColumns(as_on_left)).select("*", each_salt).drop("_key_rows")
+        left, right = _salted(left, right, hot, "_salt")
         on.append("_salt")
     aliases = {key: f"_right_{number}" for number, key in enumerate(on)}
     tests = [F.expr(f"{quoted(key)} = {alias}") for key, alias in aliases.items()]
@@ -132,5 +124,37 @@ def spread_join(
     return joined.drop("_salt", *aliases.values())
 
 
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot_left: FrequentKeys,
+    hot_right: FrequentKeys,
+) -> DataFrame:
+    """An inner equi-join whose keys may be hot on either side.
+
+    A key that is hot on both is cut into a grid, in which each pair of rows meets in one cell.
+    """
+    if hot_right:
+        right, left = _salted(right, left, hot_right, "_grid_column")
+        keys = [*keys, "_grid_column"]
+    return spread_join(left, right, keys, "inner", hot=hot_left).drop("_grid_column")
+
+
+def _salted(
+    dealt: DataFrame, copied: DataFrame, hot: FrequentKeys, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of ``dealt`` one of its key's salts, and each row of ``copied`` all of them."""
+    salts = piece_count(dealt.sparkSession)
+    # Unlike a random salt, this one is the same when a task is retried. The partition number
+    # spreads exact copies of a row as well.
+    scatter = F.hash(F.spark_partition_id(), *map(quoted, dealt.columns))
+    as_dealt = {key: F.col(key).try_cast(dealt.schema[key].dataType) for key in hot.keys}
+    dealt = hot.marked(dealt.withColumn(name, scatter)).withColumn(name, F.pmod(name, salts))
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias(name)
+    copied = hot.marked(copied.withColumns(as_dealt)).select("*", each_salt)
+    return dealt.drop("_key_rows"), copied.drop("_key_rows")
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(quoted, keys))
