@@ -65,4 +65,5 @@ def comparison_digest_sql(values: Sequence[str]) -> str:
 
 
 def _fingerprint(content: Column) -> Column:
-    return F.upper(F.substring(F.sha2(content, 256), 1, HASH_LENGTH))
+    # `upper` would give the same capitals, but first builds case tables for seconds in each JVM.
+    return F.hex(F.unhex(F.substring(F.sha2(content, 256), 1, HASH_LENGTH)))
