@@ -190,7 +190,7 @@ def test_a_backfill_never_replaces_a_loaded_table(loader, story, extract):
     assert rows_of(things.read()) == before
 
 
-def test_a_backfill_stamps_rejects_and_checks_like_the_series(loader, story, extract, frame):
+def test_a_backfill_stamps_rejects_and_logs_like_the_series(loader, story, extract, frame):
     faulty = frame(f"{COLUMNS}, batch_at timestamp_ntz", (None, "n", FEB), (1, "", JAN))
     dirty = extract.union(faulty)
     series = BatchSeries([context for _, context in story])
@@ -199,10 +199,12 @@ def test_a_backfill_stamps_rejects_and_checks_like_the_series(loader, story, ext
     one_by_one.run_all(Batch(dirty.where(BatchSeries([each]).holds()), each) for each in series)
 
     def account(things) -> list:
-        checks = things.log.outcomes(things.spec.name).select("session_no", F.inline("checks"))
+        outcomes = things.log.outcomes(things.spec.name)
+        checks = outcomes.select("session_no", F.inline("checks"))
+        counts = outcomes.select("session_no", F.explode("counts")).where("key LIKE 'rows%'")
         stamps = rows_of(things.read(), "id", "dw_version", "dw_session_no", "dw_hash")
         of_batches = checks.where(F.col("check_name").isin(*BATCH_CHECKS))
-        return [stamps, rows_of(things.rejects()), rows_of(of_batches)]
+        return [stamps, rows_of(things.rejects()), rows_of(of_batches), rows_of(counts)]
 
     assert account(at_once) == account(one_by_one)
     limited = loader("store_history", "c", newest_by=["val"], row_limits=RowLimits(lower=4))

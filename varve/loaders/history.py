@@ -13,7 +13,13 @@ from varve.layout import UNKNOWN_KEY
 from varve.loaders.base import Draft, LoadRefused, LoadResult, loaded_until
 from varve.loaders.keyed import changed, stored
 from varve.loaders.versioned import LAST_CLOSED, OLDER, VersionedLoader
-from varve.operators.batches import BatchSeries, deliveries, figures_by_batch, history_of
+from varve.operators.batches import (
+    BatchSeries,
+    changes_by_batch,
+    deliveries,
+    figures_by_batch,
+    history_of,
+)
 from varve.operators.checks import BATCH_CHECKS, assess, raise_if_fatal
 from varve.operators.columns import audit_values, cast_to
 from varve.operators.history import rewind_to
@@ -107,12 +113,16 @@ class HistoryLoader(VersionedLoader):
 
         written = self.table.read(snapshot=draft)
         is_unknown = F.col(spec.surrogate_key) == UNKNOWN_KEY if spec.unknown_member else "false"
-        by_batch, of_history, unknown_rows = together(
+        by_batch, changes, of_history, unknown_rows = together(
             self.spark,
             lambda: figures_by_batch(rows, set_aside, written, spec.keys, series),
+            lambda: changes_by_batch(self._without_unknown(written), series),
             lambda: self._more_figures(draft, last),
             written.where(is_unknown).count,
         )
+        for counts, own in zip(by_batch, changes):
+            skipped = counts["rows_read"] - own["rows_new"] - own["rows_updated"]
+            counts.update(own, rows_skipped=skipped)
         of_batches = {check: self.severities[check] for check in BATCH_CHECKS}
         outcomes = []
         for context, counts in zip(earlier, by_batch):

@@ -169,8 +169,29 @@ def figures_by_batch(
         "null_keys": F.count_if(F.isnotnull("_copies") & any_null(keys)),
     }
     totals = stack([per_key, rejects.select("batch_at")]).groupBy("batch_at").agg(*figures.values())
-    by_time = {batch_at: dict(zip(figures, counts)) for batch_at, *counts in totals.collect()}
-    return [by_time.get(time, dict.fromkeys(figures, 0)) for time in series.times]
+    return _per_batch(totals, list(figures), series)
+
+
+def changes_by_batch(history: DataFrame, series: BatchSeries) -> list[dict[str, int]]:
+    """For each batch, how many keys it added to ``history``, updated and deleted."""
+    opened = history.select(F.greatest("dw_start_date", instant(series.times[0])).alias("batch_at"))
+    closed = history.where("NOT dw_is_current").selectExpr(
+        "dw_end_date + INTERVAL 1 SECOND AS batch_at", "dw_is_deleted AS _deletes"
+    )
+    # An update opens a version too.
+    figures = {
+        "rows_new": "count_if(_deletes IS NULL) - count_if(NOT _deletes)",
+        "rows_updated": "count_if(NOT _deletes)",
+        "rows_deleted": "count_if(_deletes)",
+    }
+    totals = stack([opened, closed]).groupBy("batch_at").agg(*map(F.expr, figures.values()))
+    return _per_batch(totals, list(figures), series)
+
+
+def _per_batch(totals: DataFrame, names: list[str], series: BatchSeries) -> list[dict[str, int]]:
+    """The figures that follow ``batch_at`` in each batch's row; zeros if it has none."""
+    by_time = {batch_at: dict(zip(names, counts)) for batch_at, *counts in totals.collect()}
+    return [by_time.get(time, dict.fromkeys(names, 0)) for time in series.times]
 
 
 def restatements(periods: DataFrame, group: str, amount: str) -> DataFrame:
